@@ -1,24 +1,105 @@
 """The themes in each ticker's comments, found by latent Dirichlet allocation.
 
-A comment is too short to show a theme, so all comments on a ticker form one document. A document
-is only ever held as word counts, and is thus bounded by the vocabulary.
+A comment is too short to show a theme, so all comments on a ticker form one document. It holds the
+words that the ticker draws more often than the forum at large, which leaves the shared small talk
+out. Documents are built from word counts, so the busiest ticker's is no larger than any other.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzztape.sources.sinks import no_rows
 from buzztape.sources.workspace import stage
 
+# Words of three letters or more, unless written in capitals like a symbol.
+WORD = r"(?<![\p{L}\p{N}$])\p{L}\p{Ll}{2,}+(?![\p{L}\p{N}])"
+
+VOCABULARY_SIZE = 2_000
+MIN_TICKERS_PER_WORD = 2
+
+# The weights of a longer document are scaled down to this total.
+DOCUMENT_LENGTH = 300
+
+ITERATIONS = 20
+WORDS_PER_TOPIC = 10
+
+# Beside its leading topic, a ticker lists those with at least this share.
+MIN_TOPIC_SHARE = 0.1
+
 TOPIC_SCHEMA = """
     ticker string, topic_rank int, topic_id int, topic_share double, top_words array<string>
 """
 
 
-def ticker_topics(mentions, topic_count):
-    return no_rows(mentions.sparkSession, TOPIC_SCHEMA)
+def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataFrame:
+    """Each ticker's main topics by `topic_rank`, with their share and their `top_words`."""
+    counts = stage(_word_counts(mentions)).rows
+    frequent = (
+        counts.groupBy("word")
+        .agg(F.sum("uses").alias("forum_uses"), F.count("*").alias("tickers"))
+        .where(F.col("tickers") >= MIN_TICKERS_PER_WORD)
+        .orderBy(F.desc("forum_uses"), "word")
+        .limit(VOCABULARY_SIZE)
+        .drop("tickers")
+    )
+    forum_uses = dict(frequent.collect())
+    if not forum_uses:
+        return no_rows(mentions.sparkSession, TOPIC_SCHEMA)
+    vocabulary = list(forum_uses)
+    documents = _documents(counts.join(F.broadcast(frequent), "word"), sum(forum_uses.values()))
+    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    corpus = stage(vectoriser.transform(documents).drop("words")).rows
+    model = LDA(
+        k=topic_count, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed
+    ).fit(corpus)
+    described = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
+    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
+    shares = model.transform(corpus).select(
+        "ticker",
+        F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "topic_share"),
+    )
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("topic_share"), "topic_id"))
+    return (
+        shares.select("ticker", rank.alias("topic_rank"), "topic_id", "topic_share")
+        .where((F.col("topic_rank") == 1) | (F.col("topic_share") >= MIN_TOPIC_SHARE))
+        .withColumn("top_words", F.get(top_words, "topic_id"))
+    )
+
+
+def _word_counts(mentions: DataFrame) -> DataFrame:
+    """Per ticker and word, the distinct comments that use it."""
+    comments = mentions.select("ticker", "comment_id", "comment_body").dropna().distinct()
+    words = F.array_distinct(F.regexp_extract_all("comment_body", F.lit(WORD), 0))
+    return (
+        comments.select("ticker", F.explode(words).alias("word"))
+        .withColumn("word", F.lower("word"))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .where(F.col("word") != F.lower("ticker"))
+        .groupBy("ticker", "word")
+        .agg(F.count("*").alias("uses"))
+    )
+
+
+def _documents(counts: DataFrame, forum_total: int) -> DataFrame:
+    """Per ticker, its characteristic `words`, each repeated according to its weight.
+
+    A word's weight is the Poisson deviance of its uses over those expected at the forum's rate,
+    but no more than its uses. A ticker with nothing characteristic keeps its plain counts.
+    """
+    ticker = Window.partitionBy("ticker")
+    uses, expected, weight = F.col("uses"), F.col("expected"), F.col("weight")
+    deviance = uses * F.log(uses / expected) - (uses - expected)
+    repeats = F.round(weight * F.least(F.lit(1.0), DOCUMENT_LENGTH / F.sum(weight).over(ticker)))
+    return (
+        counts.withColumn("expected", F.sum(uses).over(ticker) * (F.col("forum_uses") / forum_total))
+        .withColumn("weight", F.when(uses > expected, F.least(uses, deviance)).otherwise(0.0))
+        .withColumn("weight", F.when(F.max(weight).over(ticker) >= 1, weight).otherwise(uses))
+        .withColumn("repeats", repeats.cast("int"))
+        .groupBy("ticker")
+        .agg(F.flatten(F.collect_list(F.array_repeat("word", "repeats"))).alias("words"))
+    )

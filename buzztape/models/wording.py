@@ -21,7 +21,7 @@ from buzztape.functions.times import midnight, moment
 
 HASH_BUCKETS = 2**17
 L2_PENALTY = 0.002
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 15
 
 # The stretches of tokens around a ticker that describe its use, as offsets from it.
 CONTEXT_SPANS = ((-1,), (1,), (-2,), (2,), (-2, -1), (1, 2), (-1, 1))

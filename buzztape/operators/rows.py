@@ -9,6 +9,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges are hashed to tasks, so it takes several per task to even out. Their number bounds the
+# size of the plan.
+RANGES_PER_PARTITION = 8
+MAX_RANGES = 50_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the least `order`. Every task picks its own best before the shuffle."""
@@ -38,15 +43,16 @@ def number_in_order(rows: DataFrame, order: str, name: str) -> DataFrame:
     Quantiles cut the column into ranges of about equal size, however its values are spread. A
     row's number is its place within its range plus the exact size of the ranges before.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
     shares = [step / ranges for step in range(ranges)]
-    quantiles = F.percentile_approx(F.col(order).cast("double"), shares, 10 * ranges)
+    quantiles = F.percentile_approx(F.col(order).cast("double"), _numbers(shares, "double"), 10 * ranges)
     cuts = rows.agg(quantiles).first()[0] or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="range").transform(rows)
     sizes = dict(ranged.groupBy("range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(splits))), initial=0))
-    start = F.get(F.lit(starts).cast("array<long>"), F.col("range").cast("int"))
+    start = F.get(_numbers(starts, "long"), F.col("range").cast("int"))
     place = F.row_number().over(Window.partitionBy("range").orderBy(order))
     return ranged.withColumn(name, start + place).drop("range")
 
@@ -60,6 +66,11 @@ def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *by)
 
 
+def _numbers(values: list[float], kind: str) -> Column:
+    """An array literal. F.lit would make one call to the JVM for each element."""
+    return F.split(F.lit(" ".join(map(repr, values))), " ").cast(f"array<{kind}>")
+
+
 def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 

@@ -10,17 +10,18 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from buzztape.sources.sinks import read_written, replace_partitions
 
+# Spark's default would cut timestamps to milliseconds.
+JSON_DIALECT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 # RFC 4180 with a header. Spark's defaults would escape with backslashes and trim outer blanks.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# Spark's default would cut JSON timestamps to milliseconds.
-JSON_DIALECT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-
 RUN_COLUMN = "run_folder"
 
 
@@ -86,12 +87,13 @@ def _dialect(file_format: str) -> dict[str, object]:
 def _is_json(line: Column) -> Column:
     """Whether a line is one JSON value with nothing after it.
 
-    Spark's parsers stop after the first value. Followed by a member that no line can contain,
-    that member is reached only if the line ends where its value does.
+    Spark's parser stops after the first value. So the line is read as the head of a list: the
+    marker behind it comes second only if the line ends where its value does.
     """
-    end = uuid.uuid4().hex
-    keys = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit(f',"{end}":0}}')))
-    return keys.eqNullSafe(F.lit(["line", end]))
+    marker = uuid.uuid4().hex
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{marker}"]')), "array<string>", strict)
+    return F.get(listed, 1).eqNullSafe(marker)
 
 
 def _json_text(member: Column) -> Column:
