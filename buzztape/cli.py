@@ -19,6 +19,7 @@ from buzztape.plans import (
     alerts,
     comments,
     dashboard,
+    files,
     graphs,
     hot_posts,
     learning,
@@ -33,6 +34,7 @@ from buzztape.session import build_session
 Job = Callable[..., DataFrame]
 
 AREAS = (
+    files,
     comments,
     streams,
     hot_posts,

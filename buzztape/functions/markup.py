@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 MAX_NESTING = 4
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_ANY_TAG = rf"</?[A-Za-z]{_TAG_REST}"
+_ANY_TAG = rf"</?\p{{Alpha}}{_TAG_REST}"
 _ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _NOT_CONTENT = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s>]).*?</\1\s*>)"
 _ENTITY = r"&(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}{2,31});"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Named entities, the everyday ones first because Spark searches a map from its start, and the
 # numeric entities 128 to 159, which browsers read as Windows-1252.
@@ -88,11 +89,10 @@ def first_match(text: Column, pattern: str) -> Column:
 
 def plain_text(markup: Column) -> Column:
     """What a reader sees: tags removed, entities decoded, outer white space trimmed."""
-    bare = F.regexp_replace(markup, _ANY_TAG, "")
-    pieces = F.regexp_extract_all(bare, F.lit(f"{_ENTITY}|&|[^&]++"), 0)
+    bare = F.when(markup.contains("<"), F.regexp_replace(markup, _ANY_TAG, "")).otherwise(markup)
+    pieces = F.regexp_extract_all(bare, F.lit(f"[^&]++|{_ENTITY}|&"), 0)
     decoded = F.array_join(F.transform(pieces, _decode_entity), "")
-    text = F.when(markup.contains("&"), decoded).otherwise(bare)
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(F.when(markup.contains("&"), decoded).otherwise(bare), F.lit(_WHITE_SPACE))
 
 
 def escaped(value: Column) -> Column:

@@ -18,7 +18,7 @@ from buzztape.sources.workspace import stage
 RATES = tuple(f"{action}_rate" for action in ACTIONS)
 
 # k-means finds a local optimum, so it is started several times, side by side.
-STARTS = 4
+STARTS = 6
 MAX_ITERATIONS = 200
 
 
@@ -52,17 +52,20 @@ def cluster(rates: DataFrame, clusters: int) -> DataFrame:
 def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
     """The fit with the most non-empty clusters, and among those the least squared distance."""
 
-    def fit(seed: int) -> KMeansModel:
-        # A random start always has distinct centres, even where the points are barely enough.
-        means = KMeans(k=clusters, seed=seed, initMode="k-means||" if seed else "random")
-        means.setParams(maxIter=MAX_ITERATIONS, tol=0, weightCol="count", predictionCol="cluster_id")
-        return means.fit(points)
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        model = KMeans(
+            k=clusters,
+            # A random start always has distinct centres, even where the points are barely enough.
+            initMode="k-means||" if seed else "random",
+            seed=seed,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-12,
+            weightCol="count",
+            predictionCol="cluster_id",
+        ).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return -filled, float(f"{model.summary.trainingCost:.9g}"), model
 
     with ThreadPoolExecutor(STARTS) as pool:
-        fits = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(STARTS)))
-    fits.sort(key=lambda model: round(model.summary.trainingCost, 9))
-
-    def filled(model: KMeansModel) -> int:
-        return sum(size > 0 for size in model.summary.clusterSizes)
-
-    return next((model for model in fits if filled(model) == clusters), None) or max(fits, key=filled)
+        fits = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(STARTS))
+    return min(fits, key=lambda outcome: outcome[:2])[2]

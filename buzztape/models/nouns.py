@@ -3,7 +3,7 @@
 It is naive Bayes over a word and its two neighbours. A small English lexicon and a few suffixes
 give each lemma a prior chance of being a noun; unknown words, symbols among them, are probably
 nouns. Counting those chances beside every lemma of the corpus then shows which neighbours
-announce a noun, so 'ALL' is a noun in '$ALL' and 'ALL puts', and none in 'we ALL know'.
+announce a noun, so 'ALL' is a noun in 'bought $ALL at 5', and none in 'we ALL know'.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ def learn_contexts(rows: DataFrame, text: Column) -> DataFrame:
             noun_prior(F.col(word)).alias("prior"),
         )
 
-    sightings = pairs.select("count", F.inline(F.array(view("first", "second"), view("second", "first"))))
+    views = F.array(view("first", "second"), view("second", "first"))
+    sightings = pairs.select("count", F.inline(views))
     # Words that the lexicon leaves open count as nouns, those that it knows as none.
     is_noun = F.col("prior") == UNKNOWN_PRIOR
     counts = stage(
@@ -100,12 +101,15 @@ def learn_contexts(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def tag_symbols(rows: DataFrame, text: Column, dictionary: DataFrame, model: DataFrame) -> DataFrame:
+def tag_symbols(
+    rows: DataFrame, text: Column, dictionary: DataFrame, model: DataFrame
+) -> DataFrame:
     """One row per occurrence of a dictionary `ticker` in a text, with its `noun_probability`."""
     words = rows.withColumn("tokens", tokens(text)).select(
         "*", F.posexplode_outer("tokens").alias("position", "ticker")
     )
-    tagged = dimension_join(words, dictionary, ["ticker"]).where(passes_guard(F.col("ticker"), text))
+    hits = dimension_join(words, dictionary, ["ticker"])
+    tagged = hits.where(passes_guard(F.col("ticker"), text))
     for side, offset in (("before", -1), ("after", 1)):
         neighbours = tagged.withColumn("lemma", lemma(F.get("tokens", F.col("position") + offset)))
         tagged = dimension_join(neighbours, model.select("lemma", side), ["lemma"], "left")

@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import once
+from buzztape.operators.rows import fill_cores
 from buzztape.sources.sinks import no_rows
 from buzztape.sources.workspace import stage
 
@@ -53,7 +55,9 @@ def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataF
     vocabulary = list(forum_uses)
     documents = _documents(counts.join(F.broadcast(frequent), "word"), sum(forum_uses.values()))
     vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = stage(vectoriser.transform(documents).drop("words")).rows
+    corpus = fill_cores(stage(vectoriser.transform(documents).drop("words")).rows, "ticker")
+    # Each iteration draws documents by position, so a fixed order makes the fit repeatable.
+    corpus = corpus.sortWithinPartitions("ticker")
     model = LDA(
         k=topic_count, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed
     ).fit(corpus)
@@ -63,7 +67,8 @@ def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataF
         "ticker",
         F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "topic_share"),
     )
-    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("topic_share"), "topic_id"))
+    by_share = Window.partitionBy("ticker").orderBy(F.desc("topic_share"), "topic_id")
+    rank = F.row_number().over(by_share)
     return (
         shares.select("ticker", rank.alias("topic_rank"), "topic_id", "topic_share")
         .where((F.col("topic_rank") == 1) | (F.col("topic_share") >= MIN_TOPIC_SHARE))
@@ -77,7 +82,7 @@ def _word_counts(mentions: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all("comment_body", F.lit(WORD), 0))
     return (
         comments.select("ticker", F.explode(words).alias("word"))
-        .withColumn("word", F.lower("word"))
+        .withColumn("word", once(F.lower("word")))
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .where(F.col("word") != F.lower("ticker"))
         .groupBy("ticker", "word")
@@ -95,8 +100,9 @@ def _documents(counts: DataFrame, forum_total: int) -> DataFrame:
     uses, expected, weight = F.col("uses"), F.col("expected"), F.col("weight")
     deviance = uses * F.log(uses / expected) - (uses - expected)
     repeats = F.round(weight * F.least(F.lit(1.0), DOCUMENT_LENGTH / F.sum(weight).over(ticker)))
+    forum_rate = F.col("forum_uses") / forum_total
     return (
-        counts.withColumn("expected", F.sum(uses).over(ticker) * (F.col("forum_uses") / forum_total))
+        counts.withColumn("expected", F.sum(uses).over(ticker) * forum_rate)
         .withColumn("weight", F.when(uses > expected, F.least(uses, deviance)).otherwise(0.0))
         .withColumn("weight", F.when(F.max(weight).over(ticker) >= 1, weight).otherwise(uses))
         .withColumn("repeats", repeats.cast("int"))

@@ -74,7 +74,9 @@ def train(examples: DataFrame, label: str) -> PipelineModel:
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<string>").alias("terms"), F.col("id").cast("double").alias("label")
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
+    )
     regression = LogisticRegression(
         regParam=L2_PENALTY, maxIter=MAX_ITERATIONS, standardization=False, tol=1e-4
     )
@@ -83,8 +85,8 @@ def train(examples: DataFrame, label: str) -> PipelineModel:
 
 def score(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
     """The examples with the probability of label 1 in the column `name`, instead of `terms`."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*examples.drop("terms").columns, probability.alias(name))
+    probability = vector_to_array(F.col("probability"))[1].alias(name)
+    return model.transform(examples).select(*examples.drop("terms").columns, probability)
 
 
 def _examples(

@@ -126,7 +126,8 @@ def _basket_members(mentions: DataFrame, skipped: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .withColumns({"basket": F.monotonically_increasing_id(), "width": F.size("tickers")})
     )
-    return baskets.select("basket", "width", "weight", F.posexplode("tickers").alias("place", "ticker"))
+    member = F.posexplode("tickers").alias("place", "ticker")
+    return baskets.select("basket", "width", "weight", member)
 
 
 def _meetings(offered: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buzztape.functions.times import EPOCH, LOCAL_OFFSET, clock_text, day_of, local_time
 from buzztape.operators.joins import fits_broadcast, lookup_join
-from buzztape.operators.rows import fill_cores, first_per_key
+from buzztape.operators.rows import first_per_key
 
 FORUM_HOST = "https://forum.example"
 
@@ -65,7 +65,8 @@ def with_parents(
     candidates = replies if archive is None else _answered_in(_stored_form(archive), replies)
     copied = [F.col(f"comment_{field}").alias(f"submission_{field}") for field in fields]
     parents = first_deliveries(candidates, *copied).withColumnRenamed("comment_id", "parent_id")
-    return lookup_join(fill_cores(replies, "arrival_seq"), parents, ["parent_id"])
+    # The parents are already partitioned and sorted by id, and they grow with the feed.
+    return lookup_join(replies, parents.hint("merge"), ["parent_id"])
 
 
 def payloads(deliveries: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def archived_comments(archive: DataFrame) -> DataFrame:
 
 def count_mentions(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per run and ticker: the distinct recent posts, comments and authors that name it."""
-    items = recent_items(fill_cores(listings, "run_at", "item_id"))
-    mentions = find_tickers(items.where(F.isnotnull("body")), F.col("body"), dictionary)
+    items = fill_cores(recent_items(listings).where(F.isnotnull("body")))
+    mentions = find_tickers(items, F.col("body"), dictionary)
     is_post = F.col("post_type") == "post"
     return mentions.groupBy("run_at", "ticker").agg(
         F.count_distinct(F.when(is_post, F.col("item_id"))).alias("post_count"),

@@ -16,7 +16,7 @@ DAMPING = 0.85
 ITERATIONS = 20
 
 # Steps computed between two cuts of the lineage. They share one shuffle of the links.
-STEPS_PER_TABLE = 5
+STEPS_PER_TABLE = 7
 
 
 def rank_authors(deliveries: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -29,50 +29,50 @@ def rank_authors(deliveries: DataFrame, iterations: int = ITERATIONS) -> DataFra
     weights follow afterwards from the walks' totals.
     """
     signed = first_deliveries(deliveries, "parent_id", F.col("comment_author").alias("author"))
-    comments = stage(signed.where(F.isnotnull("author")), rows_written=F.count("*"))
-    replies = stage(_reply_counts(comments.rows, comments.totals["rows_written"])).rows
-    sent = replies.groupBy("author").agg(F.sum("replies").alias("sent"))
-    links = lookup_join(replies, sent, ["author"], "inner", comments.totals["rows_written"]).select(
-        "author", "target", (DAMPING * F.col("replies") / F.col("sent")).alias("share")
-    )
-    everyone = comments.rows.select("author").distinct().withColumn("value", F.lit(1.0))
-    walks, totals = _walks(everyone, stage(links).rows, iterations)
-    weighted = walks.select(
-        "author", (F.col("value") * F.get(F.lit(_walk_weights(totals)), "step")).alias("influence")
-    )
-    received = replies.select(F.col("target").alias("author"), "replies")
+    comments = stage(signed.where(F.isnotnull("author"))).rows
+    links = _links(comments)
+    everyone = comments.select("author").distinct().withColumn("value", F.lit(1.0))
+    walks, totals = _walks(everyone, links, iterations)
+    weight = F.get(F.lit(_walk_weights(totals)), "step")
+    weighted = walks.select("author", (F.col("value") * weight).alias("rank"))
+    received = links.select(F.col("target").alias("author"), "replies")
     return (
         weighted.unionByName(received, allowMissingColumns=True)
         .groupBy(F.col("author").alias("comment_author"))
-        .agg(F.sum("influence").alias("influence"), sum_or_zero("replies").alias("replies_received"))
+        .agg(F.sum("rank").alias("influence"), sum_or_zero("replies").alias("replies_received"))
     )
 
 
-def _reply_counts(comments: DataFrame, row_count: int) -> DataFrame:
-    parents = comments.select(F.col("comment_id").alias("parent_id"), F.col("author").alias("target"))
-    answers = lookup_join(comments, parents, ["parent_id"], "inner", row_count)
+def _links(comments: DataFrame) -> DataFrame:
+    """The `replies` from each author to each other `target`, and the `share` of rank they carry."""
+    parents = comments.select("comment_id", "author").toDF("parent_id", "target")
+    answers = lookup_join(comments, parents, ["parent_id"], "inner")
     to_others = answers.where(F.col("author") != F.col("target"))
-    return to_others.groupBy("author", "target").agg(F.count("*").alias("replies"))
+    replies = stage(to_others.groupBy("author", "target").agg(F.count("*").alias("replies"))).rows
+    sent = replies.groupBy("author").agg(F.sum("replies").alias("sent"))
+    share = DAMPING * F.col("replies") / F.col("sent")
+    return stage(lookup_join(replies, sent, ["author"], "inner").withColumn("share", share)).rows
 
 
 def _walks(start: DataFrame, links: DataFrame, steps: int) -> tuple[DataFrame, list[float]]:
     """Every author's `value` after each `step` from 0 to `steps`, and each step's total."""
     join_links = repeated_join(links, ["author"], "target")
-    current, pending, tables, totals = start, {0: start}, [], []
-    for step in range(steps + 1):
-        if step:
-            current = pending[step] = (
-                join_links(current)
-                .groupBy(F.col("target").alias("author"))
-                .agg(F.sum(F.col("value") * F.col("share")).alias("value"))
-            )
-        if step == steps or (step and step % STEPS_PER_TABLE == 0):
-            labelled = [walk.withColumn("step", F.lit(n)) for n, walk in pending.items()]
-            sums = {f"step_{n}": sum_or_zero(F.when(F.col("step") == n, F.col("value"))) for n in pending}
-            table = stage(reduce(DataFrame.unionByName, labelled), **sums)
-            tables.append(table.rows)
-            totals += [table.totals[name] for name in sums]
-            current, pending = table.rows.where(F.col("step") == step).drop("step"), {}
+
+    def advance(walk: DataFrame) -> DataFrame:
+        passed_on = F.sum(F.col("value") * F.col("share")).alias("value")
+        return join_links(walk).groupBy(F.col("target").alias("author")).agg(passed_on)
+
+    walk, tables, totals = start, [], []
+    for first in range(0, steps + 1, STEPS_PER_TABLE):
+        parts, sums = [], {}
+        for step in range(first, min(first + STEPS_PER_TABLE, steps + 1)):
+            walk = advance(walk) if step else walk
+            parts.append(walk.withColumn("step", F.lit(step)))
+            sums[f"step_{step}"] = sum_or_zero(F.when(F.col("step") == step, F.col("value")))
+        table = stage(reduce(DataFrame.unionByName, parts), **sums)
+        tables.append(table.rows)
+        totals += [table.totals[name] for name in sums]
+        walk = table.rows.where(F.col("step") == step).drop("step")
     return reduce(DataFrame.unionByName, tables), totals
 
 

@@ -20,6 +20,8 @@ BROADCAST_ROWS_SETTING = "spark.buzztape.broadcastRows"
 # joined the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+HASH_BYTES = 8
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot."""
@@ -33,14 +35,21 @@ def is_few(rows: DataFrame, row_count: int | None) -> bool:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The row counts of the hot keys, by the keys' hash. Null is a key like any other."""
-    counts = rows.groupBy(F.xxhash64(*keys)).count()
-    hot = counts.where(F.col("count") > hot_key_rows(rows.sparkSession))
+    threshold = hot_key_rows(rows.sparkSession)
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    if _estimated_bytes(hashes) <= threshold * HASH_BYTES:
+        return {}
+    hot = hashes.groupBy("key").count().where(F.col("count") > threshold)
     return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to send to every executor."""
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
+    """Whether a table of narrow rows is small enough to send to every executor.
+
+    The rows are counted, unless their files have fewer bytes than there may be rows.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
+    return _estimated_bytes(rows) <= limit or rows.count() <= limit
 
 
 def lookup_join(
@@ -68,7 +77,7 @@ def lookup_join(
 def dimension_join(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A `lookup_join` with a table that should be small. It is broadcast if a count confirms it."""
+    """A `lookup_join` with a table that should be small. It is broadcast if that is confirmed."""
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)
@@ -120,6 +129,11 @@ def without_words(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
     return rows.join(listed, column, "left_anti").select(*rows.columns)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows, derived from file sizes. Asking costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _slice_count(keys: Sequence[str], hot: dict[int, int], slice_rows: int) -> Column:
     """Slices per key: 1 unless the key is hot. Powers of two keep the expression short."""
     by_slices: dict[int, list[int]] = {}

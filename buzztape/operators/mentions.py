@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import once
 from buzztape.functions.numbers import sum_or_zero
 from buzztape.functions.text import ascii_upper, tokens
 from buzztape.functions.times import day_of
@@ -58,19 +59,21 @@ def find_tickers(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFr
     hits = dimension_join(words, known, ["ticker"])
 
     def is_same_word(token: Column) -> Column:
+        # Folding is the costly test. Length and first letter rule out nearly every token before.
         same_length = F.octet_length(token) == F.octet_length("folded")
-        return same_length & (ascii_upper(token) == F.col("folded"))
-
-    def is_accepted(spellings: Column) -> Column:
-        return (spellings[0] == F.col("ticker")) & passes_guard(F.col("ticker"), text)
-
-    # Filtering inside the generator scans the tokens once; a `where` would scan them again.
-    accepted = F.filter(F.array(F.filter("tokens", is_same_word)), is_accepted)
-    return hits.withColumn("spellings", F.explode(accepted)).select(
-        *rows.columns,
-        "ticker",
-        F.size("spellings").alias("occurrences"),
-        _action_near(F.col("tokens"), F.col("ticker")).alias("action"),
+        same_initial = F.ascii(token).bitwiseXOR(F.ascii("folded")).isin(0, ord("a") - ord("A"))
+        return same_length & same_initial & (ascii_upper(token) == F.col("folded"))
+
+    ticker = F.col("ticker")
+    neighbours = [F.get("tokens", F.col("position") + offset) for offset in ACTION_OFFSETS]
+    action = F.coalesce(*(F.when(F.col("near").contains(word.upper()), word) for word in ACTIONS))
+    return (
+        hits.withColumn("spellings", once(F.filter("tokens", is_same_word)))
+        .where((F.col("spellings")[0] == ticker) & passes_guard(ticker, text))
+        .withColumn("position", F.array_position("tokens", ticker).cast("int") - 1)
+        .withColumn("near", ascii_upper(F.concat_ws(" ", *neighbours)))
+        .withColumns({"occurrences": F.size("spellings"), "action": action})
+        .select(*rows.columns, "ticker", "occurrences", "action")
     )
 
 
@@ -104,10 +107,9 @@ def action_counts(
 
 def flush_numbers(deliveries: DataFrame, flush_size: int = FLUSH_SIZE) -> DataFrame:
     """The `flush_no` of each arrival_seq. Deliveries of the unfinished last flush have no row."""
-    sequence = deliveries.select("arrival_seq")
-    flushed = sequence.count() // flush_size * flush_size
-    numbered = number_in_order(sequence, "arrival_seq", "place").where(F.col("place") <= flushed)
-    return numbered.select("arrival_seq", F.ceil(F.col("place") / flush_size).alias("flush_no"))
+    numbered, count = number_in_order(deliveries.select("arrival_seq"), "arrival_seq", "place")
+    flushed = numbered.where(F.col("place") <= count // flush_size * flush_size)
+    return flushed.select("arrival_seq", F.ceil(F.col("place") / flush_size).alias("flush_no"))
 
 
 def daily_rollup(mentions: DataFrame) -> DataFrame:
@@ -120,12 +122,5 @@ def daily_rollup(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _action_near(text_tokens: Column, ticker: Column) -> Column:
-    """The first action word contained in a neighbour of the ticker's first occurrence."""
-    index = (F.array_position(text_tokens, ticker) - 1).cast("int")
-    near = F.concat_ws(" ", *(F.get(text_tokens, index + offset) for offset in ACTION_OFFSETS))
-    return F.coalesce(*(F.when(near.rlike(f"(?i){action}"), action) for action in ACTIONS))
-
-
 def _occurrences_with(action: str) -> Column:
     return sum_or_zero(F.when(F.col("action") == action, F.col("occurrences")))

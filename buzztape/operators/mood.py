@@ -60,7 +60,8 @@ def fetched_mood(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
     covered_day = F.date_sub(day_of("run_at"), 1).alias("day")
     items = recent_items(listings).dropna(subset=["item_id", "body"])
     versions = items.select(covered_day, "post_type", "item_id", "run_at", "ups", "body")
-    latest = last_per_key(versions, ["day", "post_type", "item_id"], F.struct("run_at", "ups", "body"))
+    recency = F.struct("run_at", "ups", "body")
+    latest = last_per_key(versions, ["day", "post_type", "item_id"], recency)
     daily = (
         find_tickers(latest, F.col("body"), dictionary)
         .groupBy("day", "ticker")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.functions import markup
+from buzztape.functions.evaluation import once
 from buzztape.functions.numbers import number_like
 from buzztape.functions.text import digest
 from buzztape.operators.joins import lookup_join
@@ -33,26 +34,26 @@ QUANTITIES = ("buy_order_quantity", "sell_order_quantity")
 
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
+# The percentages in a price cell, '+1.50 (2.00%)', and in a split title, '60% Buys, 40% Sells'.
+# The price's must fill the space from the first '(' to the last '%)'.
+PRICE_PERCENT = rf"(?s)\A[^(]*+\(\s*({_DECIMAL})\s*%\)(?!.*%\))"
+BUY_PERCENT = rf"\A({_DECIMAL})\s*%\sBuys"
+SELL_PERCENT = rf"\A[^,]*+,\s+({_DECIMAL})\s*%\sSells"
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One typed row per row of each page's order table. A page without that table gives none.
 
     Whatever is missing or unreadable in a row nulls that column only.
     """
-    if not pages.isStreaming:
-        pages = fill_cores(pages, "page_id")
-    rows = pages.select(
-        "page_id",
-        "process_datetime",
-        F.posexplode(F.transform(_table_rows(), lambda row: markup.children(row, "td"))).alias(
-            "position", "cells"
-        ),
+    cells = F.transform(_table_rows(), lambda row: markup.children(row, "td"))
+    rows = fill_cores(pages, "page_id").select(
+        "page_id", "process_datetime", F.posexplode(cells).alias("position", "cells")
     )
     fields = _raw_fields(F.col("cells"))
-    # One generator cleans all fields, so later filters reuse the texts instead of parsing again.
     cleaned = F.transform(F.array(*fields.values()), markup.plain_text)
     text = {name: F.col("texts")[index] for index, name in enumerate(fields)}
-    return rows.withColumn("texts", F.explode(F.array(cleaned))).select(
+    return rows.withColumn("texts", once(cleaned)).select(
         "page_id",
         (F.col("position") + 1).alias("row_no"),
         "process_datetime",
@@ -60,10 +61,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         text["symbol"].alias("symbol"),
         text["company"].alias("company_name"),
         number_like(text["price_move"], _DECIMAL, "double").alias("abs_price_change"),
-        _share(text["price_cell"], r"(?s)\((.*)%\)").alias("rel_price_change"),
+        _share(text["price_cell"], PRICE_PERCENT).alias("rel_price_change"),
         _quantity(text["buys"]).alias("buy_order_quantity"),
-        _share(text["split"], r"\A(.*)%\sBuys").alias("buy_ratio"),
-        _share(text["split"], r",\s(.*)%\sSells").alias("sell_ratio"),
+        _share(text["split"], BUY_PERCENT).alias("buy_ratio"),
+        _share(text["split"], SELL_PERCENT).alias("sell_ratio"),
         _quantity(text["sells"]).alias("sell_order_quantity"),
         text["headline"].alias("news_title"),
         F.concat(F.lit(BROKER_HOST), text["link"]).alias("new_url"),
@@ -90,7 +91,7 @@ def new_rows(parsed: DataFrame, order_flow: DataFrame) -> DataFrame:
     """The rows to append to `order_flow`: the first sound row of each key that it lacks."""
     firsts = first_per_key(parsed.where(defect().isNull()), LOAD_KEY, F.struct(*ROW_KEY))
     unseen = firsts.join(_stored_keys(order_flow), list(LOAD_KEY), "left_anti")
-    return unseen.select(*(F.col(field.name).cast(field.dataType) for field in order_flow.schema))
+    return unseen.to(order_flow.schema)
 
 
 def refused_rows(parsed: DataFrame, order_flow: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def _quantity(text: Column) -> Column:
 
 def _share(text: Column, percent_pattern: str) -> Column:
     """The percentage that the pattern captures, as a fraction."""
-    return number_like(F.trim(markup.first_match(text, percent_pattern)), _DECIMAL, "double") / 100
+    return markup.first_match(text, percent_pattern).try_cast("double") / 100
 
 
 def _stored_keys(order_flow: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import once
 from buzztape.functions.numbers import count_text, number_like
 from buzztape.functions.times import day_of, leading_date
 from buzztape.operators.mentions import ACTION_COUNTS
@@ -29,7 +30,7 @@ def sentiment_text() -> Column:
 def typed_rows(rollup: DataFrame) -> DataFrame:
     """Every row with TYPED_COLUMNS, its `load_status`, and the original texts in a struct `raw`."""
     typed = rollup.select(
-        leading_date(F.col("stock_match_date")).alias("day"),
+        once(leading_date(F.col("stock_match_date"))).alias("day"),
         "ticker",
         *(count_text(name).alias(name) for name in TEXT_COUNTS),
         sentiment_text().alias("avg_sentiment_score"),

@@ -37,16 +37,16 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def number_in_order(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Number all rows from 1 by a unique, non-null numeric column.
+def number_in_order(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 by a unique, non-null numeric column. Also returns their count.
 
     Quantiles cut the column into ranges of about equal size, however its values are spread. A
     row's number is its place within its range plus the exact size of the ranges before.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    shares = [step / ranges for step in range(ranges)]
-    quantiles = F.percentile_approx(F.col(order).cast("double"), _numbers(shares, "double"), 10 * ranges)
+    shares = _numbers([step / ranges for step in range(ranges)], "double")
+    quantiles = F.percentile_approx(F.col(order).cast("double"), shares, 10 * ranges)
     cuts = rows.agg(quantiles).first()[0] or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="range").transform(rows)
@@ -54,16 +54,23 @@ def number_in_order(rows: DataFrame, order: str, name: str) -> DataFrame:
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(splits))), initial=0))
     start = F.get(_numbers(starts, "long"), F.col("range").cast("int"))
     place = F.row_number().over(Window.partitionBy("range").orderBy(order))
-    return ranged.withColumn(name, start + place).drop("range")
+    return ranged.withColumn(name, start + place).drop("range"), starts[-1]
 
 
 def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread a scan that has too few splits to keep the cluster busy with per-row work.
 
-    A large scan is returned as it is, so this never shuffles a big table.
+    A large scan is returned as it is, so this never shuffles a big table. A stream is always
+    spread, since its batches are often a single file.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *by)
+    if rows.isStreaming or has_few_splits(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows
+
+
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether the cluster reads all of a scan in one wave of tasks."""
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def _numbers(values: list[float], kind: str) -> Column:

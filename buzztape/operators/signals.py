@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from buzztape.functions.numbers import wide
+from buzztape.functions.numbers import sum_or_zero, wide
 from buzztape.functions.times import week_start
 from buzztape.operators.order_flow import daily_orders
-from buzztape.operators.rollup import countable_mentions, daily_counts
+from buzztape.operators.rollup import countable_mentions, daily_counts, dated_rows
+from buzztape.sources.workspace import stage
 
 
 def days_around(key: str, first: int, last: int) -> WindowSpec:
@@ -56,6 +57,34 @@ def spikes(
     )
 
 
+def day_health(rollup: DataFrame, lookback_days: int = 14, factor: int = 3) -> DataFrame:
+    """Every calendar day of the rollup, with a `status` that tells whether to trust it.
+
+    A day is 'missing' without rows, and 'thin' or 'swollen' if its posts are more than `factor`
+    times below or above the median of the days before. Such days distort the weekly changes.
+    """
+    totals = (
+        dated_rows(rollup)
+        .groupBy("day")
+        .agg(F.count("*").alias("rollup_rows"), sum_or_zero("post_count").alias("post_count"))
+    )
+    days = stage(totals).rows
+    span = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    usual = (
+        days.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(lookback_days))))
+        .groupBy(F.date_add("day", "age").alias("day"))
+        .agg(F.median("post_count").alias("usual_posts"))
+    )
+    status = (
+        F.when(F.col("rollup_rows") == 0, "missing")
+        .when(F.col("post_count") * factor < F.col("usual_posts"), "thin")
+        .when(F.col("post_count") > F.col("usual_posts") * factor, "swollen")
+        .otherwise("ok")
+    )
+    calendar = span.select(F.explode("days").alias("day")).join(days, "day", "left").fillna(0)
+    return calendar.join(usual, "day", "left").withColumn("status", status)
+
+
 def put_call_lean(rollup: DataFrame) -> DataFrame:
     """Each ticker's puts and calls over a rolling week, its `lean`, and whether that `turned`."""
     week = days_around("ticker", -6, 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import once
 from buzztape.functions.numbers import sum_or_zero
 from buzztape.functions.text import ascii_upper, cashtags, digest, tokens
 from buzztape.functions.times import local_time
@@ -64,7 +65,7 @@ def audit_spellings(deliveries: DataFrame, listings: DataFrame, words: DataFrame
         .select("tokens", F.posexplode_outer("tokens").alias("position", "spelling"))
         .groupBy("spelling")
         .agg(F.count("*").alias("uses"), F.count_if(after_dollar).alias("tagged"))
-        .withColumn("symbol", F.explode(F.array(ascii_upper(F.col("spelling")))))
+        .withColumn("symbol", once(ascii_upper(F.col("spelling"))))
     )
     candidates = listings.where(F.col("symbol").rlike(r"\A[A-Z]+\z")).select("symbol")
     exact = F.col("spelling") == F.col("symbol")

@@ -42,17 +42,21 @@ def mention_alerts(
     mentions = read_table(spark, data_dir, "stored_mentions")
     positions = read_table(spark, data_dir, "positions")
     contacts = read_table(spark, data_dir, "analyst_contacts")
-    raised = stage(alerts.check_alerts(mentions, positions, log, contacts, now, threshold)).rows
-
-    dated = raised.withColumn("day", F.lit(now.date()))
-    routed = dated.where("routed")
-    evidence = messages.daily_evidence(mentions.where(falls_on(F.col("created_utc"), now.date())))
-    outbox = messages.render_messages(routed, evidence, ["day", "ticker"])
-    append_new(outbox, f"{folder}/outbox", ALERT_KEY)
-    append_new(dated.where(~F.col("routed")), f"{folder}/unrouted", ALERT_KEY)
-    entries = routed.select(*(F.col(field.name).cast(field.dataType) for field in log.schema))
-    entries.write.mode("append").parquet(log_path)
-    return raised
+    raised = stage(
+        alerts.check_alerts(mentions, positions, log, contacts, now, threshold),
+        routed=F.count_if("routed"),
+        unrouted=F.count_if(~F.col("routed")),
+    )
+    dated = raised.rows.withColumn("day", F.lit(now.date()))
+    if raised.totals["unrouted"]:
+        append_new(dated.where(~F.col("routed")), f"{folder}/unrouted", ALERT_KEY)
+    if raised.totals["routed"]:
+        routed = dated.where("routed")
+        today = mentions.where(falls_on(F.col("created_utc"), now.date()))
+        outbox = messages.render_messages(routed, messages.daily_evidence(today), ["day", "ticker"])
+        append_new(outbox, f"{folder}/outbox", ALERT_KEY)
+        routed.to(log.schema).write.mode("append").parquet(log_path)
+    return raised.rows
 
 
 def alert_evidence(

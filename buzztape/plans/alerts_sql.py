@@ -62,7 +62,8 @@ QUALIFY evidence_rank <= 10
 ALERT_MESSAGES_WITHOUT_HTML = """
 SELECT a.*, email, strftime(alert_datetime, '%m/%d/%Y %H:%M:%S') AS as_of_text,
        coalesce((
-           SELECT list(full_name ORDER BY submission_ups DESC NULLS LAST, created_utc DESC, full_name)
+           SELECT list(full_name
+                       ORDER BY submission_ups DESC NULLS LAST, created_utc DESC, full_name)
            FROM stored_mentions m
            WHERE m.ticker = a.ticker AND created_utc BETWEEN alert_datetime::DATE AND alert_datetime
        )[1:10], []) AS evidence_names

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buzztape.operators import comments, mentions, sketches, symbols
 from buzztape.plans.common import archive_mentions

@@ -105,7 +105,8 @@ def action_sums(amount: str) -> str:
 TYPED_ROLLUP = f"""(
     SELECT CASE WHEN regexp_matches(stock_match_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                 THEN try_cast(substr(stock_match_date, 1, 10) AS DATE) END AS day,
-           ticker, {digits("r.post_count")} AS post_count, {digits("r.author_count")} AS author_count,
+           ticker, {digits("r.post_count")} AS post_count,
+           {digits("r.author_count")} AS author_count,
            put_count, call_count, pump_count, dump_count,
            r.post_count AS post_text, r.author_count AS author_text,
            avg_sentiment_score AS score_text

@@ -39,7 +39,8 @@ SELECT day, symbol,
        sum(post_count)::BIGINT AS post_count, sum(buy_order_quantity)::BIGINT AS buy_total,
        sum(sell_order_quantity)::BIGINT AS sell_total
 FROM (
-    SELECT *, process_datetime::DATE AS day, true AS is_flow FROM order_flow WHERE symbol IS NOT NULL
+    SELECT *, process_datetime::DATE AS day, true AS is_flow
+    FROM order_flow WHERE symbol IS NOT NULL
     UNION ALL BY NAME SELECT day, ticker AS symbol, post_count FROM {DATED_ROLLUP}
 )
 GROUP BY 1, 2

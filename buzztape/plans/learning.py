@@ -70,7 +70,9 @@ def order_volume_forecast(
     return forecast.predict(saved, examples)
 
 
-def ticker_chatter_clusters(spark: SparkSession, data_dir: str, cluster_count: int = 4) -> DataFrame:
+def ticker_chatter_clusters(
+    spark: SparkSession, data_dir: str, cluster_count: int = 4
+) -> DataFrame:
     """Group tickers by their mix of put, call, pump and dump talk."""
     rates = clusters.action_rates(read_table(spark, data_dir, "mention_rollup"))
     return clusters.cluster(rates, cluster_count)

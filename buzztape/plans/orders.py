@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzztape.operators import order_flow, order_pages
+from buzztape.operators import order_flow, order_pages, price_moves
 from buzztape.plans.common import report_weeks
 from buzztape.sources.schemas import SCHEMAS
 from buzztape.sources.sinks import append_new, read_written, seed_table
@@ -15,7 +15,9 @@ from buzztape.sources.tables import read_table, word_list
 from buzztape.sources.workspace import job_folder, stage
 
 
-def parse_order_table(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
+def parse_order_table(
+    spark: SparkSession, data_dir: str, pages_dir: str | None = None
+) -> DataFrame:
     """Turn the order table in each fetched HTML page into typed rows."""
     return order_pages.parse_pages(read_table(spark, data_dir, "order_pages", pages_dir))
 
@@ -97,6 +99,16 @@ def order_rank_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_flow.rank_streaks(read_table(spark, data_dir, "order_flow"))
 
 
+def buy_pressure_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether prices rise or fall on the day after retail mostly buys or sells."""
+    return price_moves.next_day_moves(read_table(spark, data_dir, "order_flow"))
+
+
+def headline_order_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each headline lifted its symbol's orders above the week before."""
+    return price_moves.headline_lift(read_table(spark, data_dir, "order_flow"))
+
+
 def _load_pages(
     spark: SparkSession, data_dir: str, pages_dir: str | None, output_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:

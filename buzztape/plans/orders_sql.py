@@ -103,7 +103,8 @@ _LAST_WEEK = "process_datetime >= '2021-01-18' AND process_datetime < '2021-01-2
 
 def _weekly_report(table: str) -> str:
     totals = f"""
-        SELECT symbol, sum({digits("order_rank")}) AS ranks, count({digits("order_rank")}) AS ranked,
+        SELECT symbol, sum({digits("order_rank")}) AS ranks,
+               count({digits("order_rank")}) AS ranked,
                sum(buy_order_quantity)::BIGINT AS buys, sum(sell_order_quantity)::BIGINT AS sells,
                {hundredths("buys", "sells")} AS ratio
         FROM {table}
@@ -174,3 +175,40 @@ SELECT symbol, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day):
        min(place) AS best_rank, max(day) = (SELECT max(day) FROM dated) AS ongoing
 FROM on_top GROUP BY symbol, streak
 """
+
+BUY_PRESSURE_PRICE_MOVES = """
+WITH closes AS (
+    SELECT symbol, process_datetime::DATE AS day, rel_price_change,
+           buy_order_quantity::BIGINT AS buys, sell_order_quantity::BIGINT AS sells
+    FROM order_flow
+    WHERE buys >= 0 AND sells >= 0 AND buys + sells > 0 AND NOT isnan(rel_price_change)
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, day
+        ORDER BY process_datetime DESC, buys DESC, sells DESC, rel_price_change DESC
+    ) = 1
+), followed AS (
+    SELECT c.buys, c.sells, arg_min(n.rel_price_change, n.day) AS next_change
+    FROM closes c JOIN closes n ON n.symbol = c.symbol AND n.day - c.day BETWEEN 1 AND 4
+    GROUP BY c.symbol, c.day, c.buys, c.sells
+)
+SELECT (least(buys * 10 // (buys + sells), 9) * 10)::INT AS buy_share_from, count(*) AS symbol_days,
+       avg(next_change) AS mean_next_change, avg((next_change > 0)::INT) AS rising_share
+FROM followed GROUP BY 1
+"""
+
+HEADLINE_ORDER_LIFT = """
+WITH volumes AS (
+    SELECT symbol, process_datetime::DATE AS day,
+           avg(buy_order_quantity::BIGINT + sell_order_quantity) AS volume
+    FROM order_flow GROUP BY 1, 2
+), headlines AS (
+    SELECT symbol, news_title, min(process_datetime) AS first_seen
+    FROM order_flow WHERE symbol IS NOT NULL AND news_title <> '' GROUP BY 1, 2
+)
+SELECT symbol, news_title, first_seen, max(volume) FILTER (day = first_seen::DATE) AS orders,
+       CASE WHEN orders IS NOT NULL
+            THEN avg(volume) FILTER (first_seen::DATE - day BETWEEN 1 AND 7) END AS usual_orders,
+       orders / nullif(usual_orders, 0) AS order_lift
+FROM headlines LEFT JOIN volumes USING (symbol)
+GROUP BY 1, 2, 3
+"""

@@ -15,6 +15,11 @@ def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.spikes(read_table(spark, data_dir, "mention_rollup"))
 
 
+def rollup_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find days on which the rollup is missing, thin or swollen, before they skew a report."""
+    return signals.day_health(read_table(spark, data_dir, "mention_rollup"))
+
+
 def put_call_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each ticker's rolling seven-day put/call ratio and flag when the lean turns."""
     return signals.put_call_lean(read_table(spark, data_dir, "mention_rollup"))

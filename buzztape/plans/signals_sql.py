@@ -17,6 +17,20 @@ GROUP BY 1, 2, 3
 HAVING baseline_days >= 7 AND d.posts >= 10 AND d.posts > baseline_mean + 3 * baseline_stddev + 1e-9
 """
 
+ROLLUP_DAY_HEALTH = f"""
+WITH days AS MATERIALIZED (
+    SELECT day, count(*) AS row_count, coalesce(sum(post_count), 0)::BIGINT AS posts
+    FROM {DATED_ROLLUP} GROUP BY 1
+), calendar AS (
+    SELECT day, (SELECT median(posts) FROM days WHERE c.day - day BETWEEN 1 AND 14) AS usual_posts
+    FROM (SELECT min(day) + unnest(range(max(day) - min(day) + 1))::INT AS day FROM days) c
+)
+SELECT day, coalesce(row_count, 0) AS rollup_rows, coalesce(posts, 0) AS post_count, usual_posts,
+       CASE WHEN posts IS NULL THEN 'missing' WHEN posts * 3 < usual_posts THEN 'thin'
+            WHEN posts > usual_posts * 3 THEN 'swollen' ELSE 'ok' END AS status
+FROM calendar LEFT JOIN days USING (day)
+"""
+
 PUT_CALL_TREND = f"""
 WITH rolling AS (
     SELECT d.day, d.ticker, coalesce(sum(put_count), 0)::BIGINT AS puts_7d,

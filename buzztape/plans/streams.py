@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buzztape.operators.alerts import ALERT_THRESHOLD
 from buzztape.operators.comments import decode_events
@@ -25,8 +24,9 @@ from buzztape.streaming import (
     mention_counts,
     order_board,
     parent_join,
+    velocity,
 )
-from buzztape.streaming.runner import StreamJob, read_landed
+from buzztape.streaming.runner import StreamJob, TableReader, read_landed
 
 
 @dataclass(frozen=True)
@@ -132,8 +132,8 @@ def stream_mention_alerts(
 ) -> DataFrame:
     """Raise each analyst's once-a-day alert as soon as streamed mentions reach the threshold."""
     job, mentions = _open(spark, data_dir, "stored_mentions", options)
-    positions = read_table(spark, data_dir, "positions")
-    alert_log = read_table(spark, data_dir, "alert_log")
+    positions = partial(read_table, spark, data_dir, "positions")
+    alert_log = partial(read_table, spark, data_dir, "alert_log")
     mention_counts.raise_alerts(job, mentions, positions, alert_log, threshold)
     return mention_counts.read_alerts(job)
 
@@ -143,8 +143,8 @@ def stream_mention_velocity(
 ) -> DataFrame:
     """Watch each ticker's comments over the last hour, moving every five minutes."""
     job, mentions = _open(spark, data_dir, "stored_mentions", options)
-    mention_counts.keep_velocity(job, mentions)
-    return mention_counts.velocity_table(job).read().where(F.col("comment_count") >= min_comments)
+    velocity.keep_velocity(job, mentions)
+    return velocity.read_velocity(job, min_comments)
 
 
 def stream_ticker_bursts(
@@ -184,5 +184,5 @@ def _open(
     return StreamJob(spark, output_dir, restart_dir, options.interval), stream
 
 
-def _archive(spark: SparkSession, data_dir: str, options: StreamOptions) -> ingest.ArchiveReader:
+def _archive(spark: SparkSession, data_dir: str, options: StreamOptions) -> TableReader:
     return partial(read_table, spark, data_dir, "forum_comments", options.landing_dir)

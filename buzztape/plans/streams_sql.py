@@ -65,7 +65,8 @@ WITH gaps AS (
                             + INTERVAL 30 MINUTE AS after_silence
     FROM (SELECT DISTINCT ticker, comment_id, created_utc FROM {COUNTABLE})
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY ticker ORDER BY created_utc) AS burst
+    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY ticker ORDER BY created_utc)
+              AS burst
     FROM gaps
 )
 SELECT ticker, min(created_utc) AS burst_start, max(created_utc) AS burst_end,

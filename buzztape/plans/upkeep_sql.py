@@ -26,7 +26,8 @@ WITH target AS (
     SELECT day, ticker, sum(COLUMNS('_count$'))::BIGINT, true AS known
     FROM {DATED_ROLLUP} GROUP BY 1, 2
 ), recount AS (
-    SELECT day, ticker, count(DISTINCT comment_id) AS posts, count(DISTINCT comment_author) AS authors
+    SELECT day, ticker, count(DISTINCT comment_id) AS posts,
+           count(DISTINCT comment_author) AS authors
     FROM {COUNTABLE} GROUP BY 1, 2
 )
 SELECT day, ticker, coalesce(posts, post_count) AS post_count,

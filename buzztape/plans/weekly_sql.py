@@ -124,7 +124,8 @@ WITH shorts AS (
         (SELECT max(demand_1w_pct) FROM short_interest WHERE bbg = s.ticker) AS demand_1w_pct
     FROM shorts s
 )
-SELECT *, posts_current > 10 AND posts_current > posts_previous AND buy_total > sell_total AS at_risk
+SELECT *,
+       posts_current > 10 AND posts_current > posts_previous AND buy_total > sell_total AS at_risk
 FROM figures
 """
 

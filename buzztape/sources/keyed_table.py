@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzztape.sources.folders import finished_folders
+from buzztape.sources.folders import MARK_SUCCESS, finished_folders
 from buzztape.sources.sinks import no_rows
 
 
@@ -48,15 +48,19 @@ class KeyedTable:
             # A stream commits its state only when the batch is consumed.
             changed.write.format("noop").mode("append").save()
             return
-        changed.write.mode("overwrite").parquet(self._folder("changes", version))
+        self._write(changed, "changes", version)
         compacted = max(self._versions("snapshots"), default=-1)
         if sum(n > compacted for n in committed) + 1 >= self.compact_after:
-            self.read().write.mode("overwrite").parquet(self._folder("snapshots", version))
+            self._write(self.read(), "snapshots", version)
 
     def next_version(self) -> int:
         """The number for a writer that has no batch ids of its own; 0 for a new table."""
         return max(self._versions("changes") + self._versions("snapshots"), default=-1) + 1
 
+    def _write(self, rows: DataFrame, part: str, version: int) -> None:
+        """Write a version, in place of anything that an uncommitted attempt at it has left."""
+        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(self._folder(part, version))
+
     def _folder(self, part: str, version: int) -> str:
         return f"{self.path}/{part}/version={version}"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buzztape.sources.folders import exists
+from buzztape.sources.folders import MARK_SUCCESS, exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -92,7 +92,7 @@ def seed_table(rows: DataFrame, path: str) -> None:
     if exists(spark, path):
         # A copy that stopped while committing has left some rows behind; only the rest is added.
         rows = rows.exceptAll(read_written(spark, path, rows.schema))
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**MARK_SUCCESS).mode("append").parquet(path)
 
 
 def publish(rows: DataFrame, name: str, path: str) -> DataFrame:

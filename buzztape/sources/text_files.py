@@ -92,8 +92,8 @@ def _is_json(line: Column) -> Column:
     """
     marker = uuid.uuid4().hex
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{marker}"]')), "array<string>", strict)
-    return F.get(listed, 1).eqNullSafe(marker)
+    listed = F.concat(F.lit("["), line, F.lit(f',"{marker}"]'))
+    return F.get(F.from_json(listed, "array<string>", strict), 1).eqNullSafe(marker)
 
 
 def _json_text(member: Column) -> Column:

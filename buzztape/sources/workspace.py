@@ -21,13 +21,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 logger = logging.getLogger(__name__)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="buzztape-"))
     return context.getCheckpointDir()

@@ -34,8 +34,8 @@ def keep_bursts(job: StreamJob, mentions: DataFrame) -> None:
             stored = _within_reach(table.read(before=batch_id), pieces)
             table.upsert(_merge(stored, pieces), batch_id)
 
-    distinct = first_seen(countable_mentions(mentions).select("ticker", "comment_id", "created_utc"))
-    job.run(distinct, handle)
+    sightings = countable_mentions(mentions).select("ticker", "comment_id", "created_utc")
+    job.run(first_seen(sightings), handle)
 
 
 def read_bursts(job: StreamJob, min_mentions: int = 1) -> DataFrame:
@@ -77,12 +77,12 @@ def _merge(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("ticker").orderBy("burst_start", F.desc("was_stored"))
     quiet_since = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("burst_start") > quiet_since + F.lit(BURST_GAP), F.lit(True))
-    numbered = spans.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_order))
     burst = Window.partitionBy("ticker", "burst")
-    merged = numbered.withColumns(
-        {
-            "burst_end": F.max("burst_end").over(burst),
-            "mention_count": F.when(F.col("opens"), F.sum("mention_count").over(burst)).otherwise(0),
-        }
+    total = F.when(F.col("opens"), F.sum("mention_count").over(burst)).otherwise(0)
+    return (
+        spans.withColumn("opens", opens)
+        .withColumn("burst", F.count_if("opens").over(in_order))
+        .withColumns({"burst_end": F.max("burst_end").over(burst), "mention_count": total})
+        .where(F.col("opens") | F.col("was_stored"))
+        .select(*stored.columns)
     )
-    return merged.where(F.col("opens") | F.col("was_stored")).select(*stored.columns)

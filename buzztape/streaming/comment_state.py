@@ -18,6 +18,9 @@ STATE_SCHEMA = """
     comment_score int, first_seq bigint, last_seq bigint, deliveries bigint, edited boolean
 """
 
+# The state table is as large as the feed, so it is rewritten rarely: weekly at five-minute batches.
+BATCHES_PER_SNAPSHOT = 2_016
+
 
 def append_versions(job: StreamJob, deliveries: DataFrame) -> None:
     """Store each text of each comment once. The state holds a digest, not the text."""
@@ -39,7 +42,8 @@ def read_versions(job: StreamJob) -> DataFrame:
 
 def state_table(job: StreamJob) -> KeyedTable:
     """One row per comment: its latest delivery, how often it came, and whether it was edited."""
-    return KeyedTable(job.spark, job.path("comment_state"), STATE_SCHEMA, ["full_name"])
+    path = job.path("comment_state")
+    return KeyedTable(job.spark, path, STATE_SCHEMA, ["full_name"], BATCHES_PER_SNAPSHOT)
 
 
 def keep_state(job: StreamJob, deliveries: DataFrame) -> None:

@@ -1,13 +1,12 @@
 """The comment collector: deliveries in; mentions, action counts and a keyed event log out.
 
 Every output is appended in folders named after the batch, so a batch that is replayed after a
-stop replaces its own first attempt in each of them.
+stop replaces its own first attempt in each of them. Parents are looked up in `archive`, the
+table of all deliveries landed so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +19,12 @@ from buzztape.operators.comments import (
     keyed_events,
     with_parents,
 )
+from buzztape.operators.joins import fits_broadcast
 from buzztape.operators.mentions import ACTION_COUNTS, action_counts, comment_mentions
+from buzztape.operators.rows import has_few_splits
 from buzztape.sources.sinks import append_batch, read_days, read_written
 from buzztape.sources.text_files import JSON_DIALECT
-from buzztape.streaming.runner import StreamJob, days_in
+from buzztape.streaming.runner import StreamJob, TableReader, days_in
 
 MENTION_SCHEMA = f"{PAYLOAD_SCHEMA}, ticker string"
 ACTION_SCHEMA = """
@@ -31,17 +32,14 @@ ACTION_SCHEMA = """
     dump_count bigint
 """
 
-# Gives all deliveries landed so far. It is called for every batch, so new parents are seen.
-ArchiveReader = Callable[[], DataFrame]
-
 
 def collect_all(
-    job: StreamJob, deliveries: DataFrame, archive: ArchiveReader, dictionary: DataFrame
+    job: StreamJob, deliveries: DataFrame, archive: TableReader, dictionary: DataFrame
 ) -> None:
     """Write all three outputs. Each batch is joined and tokenised once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with job.detached(with_parents(batch, archive())) as records:
+        with job.detached(with_parents(batch, parent_files(archive(), batch))) as records:
             _append_events(job, records, batch_id)
             with job.detached(comment_mentions(records, dictionary)) as mentions:
                 _append_actions(job, mentions, batch_id)
@@ -51,26 +49,41 @@ def collect_all(
 
 
 def collect_actions(
-    job: StreamJob, deliveries: DataFrame, archive: ArchiveReader, dictionary: DataFrame
+    job: StreamJob, deliveries: DataFrame, archive: TableReader, dictionary: DataFrame
 ) -> None:
     """Write the action counts only."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = with_parents(batch, archive(), fields=("body",))
+        records = with_parents(batch, parent_files(archive(), batch), fields=("body",))
         _append_actions(job, comment_mentions(records, dictionary), batch_id)
 
     job.run(deliveries, handle)
 
 
-def collect_events(job: StreamJob, deliveries: DataFrame, archive: ArchiveReader) -> None:
+def collect_events(job: StreamJob, deliveries: DataFrame, archive: TableReader) -> None:
     """Write the event log only."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_events(job, with_parents(batch, archive()), batch_id)
+        _append_events(job, with_parents(batch, parent_files(archive(), batch)), batch_id)
 
     job.run(deliveries, handle)
 
 
+def parent_files(archive: DataFrame, batch: DataFrame) -> DataFrame:
+    """The archive, less the files that hold no comment that the batch answers.
+
+    Finding them reads the id column only. Replies mostly answer recent comments, so the bodies in
+    nearly all of a large archive stay unread. An archive of a few splits is not worth the look.
+    """
+    wanted = batch.select(F.col("parent_id").alias("comment_id"))
+    if has_few_splits(archive) or not fits_broadcast(wanted):
+        return archive
+    file = F.col("_metadata.file_path")
+    found = archive.select("comment_id", file).join(F.broadcast(wanted), "comment_id", "left_semi")
+    files = [row.file_path for row in found.select("file_path").distinct().collect()]
+    return archive.where(file.isin(files))
+
+
 def read_mentions(job: StreamJob) -> DataFrame:
     """The mention table: one row per distinct stored record and ticker."""
     return read_written(job.spark, job.path("mentions"), MENTION_SCHEMA)

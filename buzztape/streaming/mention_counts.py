@@ -12,20 +12,14 @@ from pyspark.sql import functions as F
 from buzztape.operators.alerts import ALERT_KEY, owed_alerts
 from buzztape.operators.rollup import countable_mentions
 from buzztape.sources.keyed_table import KeyedTable
-from buzztape.sources.sinks import BATCH_COLUMN, append_batch, read_written
+from buzztape.sources.sinks import append_batch, read_days, read_written
 from buzztape.streaming.dedup import first_seen
-from buzztape.streaming.runner import StreamJob
-
-VELOCITY_WINDOW = "1 hour"
-VELOCITY_SLIDE = "5 minutes"
+from buzztape.streaming.runner import StreamJob, TableReader, days_in
 
 DAILY_SCHEMA = """
     day date, ticker string, comment_count bigint, author_count bigint,
     first_comment_at timestamp_ntz, last_comment_at timestamp_ntz
 """
-VELOCITY_SCHEMA = """
-    window_start timestamp_ntz, window_end timestamp_ntz, ticker string, comment_count bigint
-"""
 ALERT_SCHEMA = "day date, analyst string, ticker string, comment_num bigint"
 
 
@@ -53,29 +47,12 @@ def keep_daily_counts(job: StreamJob, mentions: DataFrame) -> None:
     job.run(counts, daily_table(job).upsert, "update")
 
 
-def velocity_table(job: StreamJob) -> KeyedTable:
-    """Per sliding hour and ticker: the distinct comments."""
-    return KeyedTable(job.spark, job.path("velocity"), VELOCITY_SCHEMA, ["window_start", "ticker"])
-
-
-def keep_velocity(job: StreamJob, mentions: DataFrame) -> None:
-    """Keep `velocity_table` current."""
-    window = F.window("created_utc", VELOCITY_WINDOW, VELOCITY_SLIDE)
-    sightings = countable_mentions(mentions).select(
-        window["start"].alias("window_start"), "ticker", "comment_id"
-    )
-    window_end = F.col("window_start") + F.expr(f"INTERVAL {VELOCITY_WINDOW}")
-    counts = (
-        first_seen(sightings)
-        .groupBy("window_start", "ticker")
-        .agg(F.count("*").alias("comment_count"))
-        .withColumn("window_end", window_end)
-    )
-    job.run(counts, velocity_table(job).upsert, "update")
-
-
 def raise_alerts(
-    job: StreamJob, mentions: DataFrame, positions: DataFrame, alert_log: DataFrame, threshold: int
+    job: StreamJob,
+    mentions: DataFrame,
+    positions: TableReader,
+    alert_log: TableReader,
+    threshold: int,
 ) -> None:
     """Append each alert in the batch in which its ticker reaches the threshold.
 
@@ -86,11 +63,11 @@ def raise_alerts(
     counts = comments.groupBy("day", "ticker").agg(F.count("*").alias("comment_num"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raised = read_written(job.spark, path, f"{ALERT_SCHEMA}, {BATCH_COLUMN} bigint")
-        earlier = raised.where(F.col(BATCH_COLUMN) < batch_id).select(*ALERT_KEY)
         with job.detached(batch) as reached:
-            owed = owed_alerts(reached, positions, alert_log, threshold)
-            append_batch(owed.join(earlier, ALERT_KEY, "left_anti"), path, batch_id)
+            raised = read_days(job.spark, path, ALERT_SCHEMA, days_in(reached), batch_id)
+            owed = owed_alerts(reached, positions(), alert_log(), threshold)
+            unsent = owed.join(raised, ALERT_KEY, "left_anti")
+            append_batch(unsent, path, batch_id, divided_by="day")
 
     job.run(counts.where(F.col("comment_num") >= threshold), handle, "update")
 

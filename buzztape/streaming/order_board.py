@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.operators.order_pages import QUANTITIES, parse_pages
+from buzztape.operators.order_pages import QUANTITIES, ROW_KEY, parse_pages
 from buzztape.operators.rows import last_per_key
 from buzztape.sources.keyed_table import KeyedTable
 from buzztape.streaming.runner import StreamJob
@@ -24,7 +24,7 @@ def board_table(job: StreamJob) -> KeyedTable:
 def keep_board(job: StreamJob, pages: DataFrame) -> None:
     """Keep `board_table` current. The newest run wins; within it, the first page and row."""
     rows = parse_pages(pages).where(F.col("symbol") != "")
-    shown = rows.select("symbol", "process_datetime", "page_id", "row_no", "order_rank", *QUANTITIES)
+    shown = rows.select("symbol", "process_datetime", *ROW_KEY, "order_rank", *QUANTITIES)
     precedence = F.struct("process_datetime", F.bitwise_not("page_id"), F.bitwise_not("row_no"))
     latest = last_per_key(shown, ["symbol"], precedence).drop("row_no")
     job.run(latest, board_table(job).upsert, "update")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.sources.folders import is_file
-from buzztape.sources.workspace import stage
+from buzztape.sources.workspace import is_local, stage
 
 # No row is ever dropped as late, so state only grows and has to live on disk rather than on the
 # heap. These apply unless the session has made its own choice.
@@ -26,6 +27,12 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A static table for a stream. It is called for every batch, so that new files are seen.
+TableReader = Callable[[], DataFrame]
+
+# A stream copies the session's settings as it starts, so streams must start one at a time.
+_START_LOCK = threading.Lock()
+
 
 def read_landed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -64,7 +71,7 @@ class StreamJob:
         """Feed batches to the handler. After a stop, the unfinished batch is handed over again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _START_LOCK, _state_defaults(self.spark):
             query = writer.option("checkpointLocation", self.restart_dir).start()
         try:
             query.awaitTermination()
@@ -91,7 +98,11 @@ def days_in(rows: DataFrame) -> list[date | None]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for 200 stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
     for name, value in unset.items():
         spark.conf.set(name, value)

@@ -16,9 +16,10 @@ ANALYSTS = ["ANN", "BOB", "CAT", "NOBODY"]
 POSITION_TYPES = ["LONG", "SHORT", "PIPELINE", "PASS", "long", None]
 COUNT_TEXTS = ["0", "1", "2", "3", "8", "007", "40", "", "12.0", "-1", "5\n", "1234567890", None]
 WORDS = [
-    *"HOT HOT HOT AB CD EF.B RH TV ALL K hot Ab all rh $HOT $NEW $NEW.A $NEWER1 (X:CD) AB.Then".split(),
+    *"HOT HOT HOT AB CD EF.B RH TV ALL K hot Ab all rh".split(),
+    *"$HOT $NEW $NEW.A $NEWER1 (X:CD) AB.Then".split(),
     *"puts CALLS pump dumped computer on the , ¢ restoration Hardware 🚀 <b>&".split(),
-    *["K", "\n", "\r\n", "\x0b", " ", '"', "\\", "pad " * 260],
+    *["\u212a", "\n", "\r\n", "\x0b", "\u00a0", '"', "\\", "pad " * 260],
 ]
 FIRST_DAY = datetime(2021, 1, 16)
 
@@ -75,12 +76,13 @@ class _Maker(random.Random):
 
     def delivery(self, seq: int) -> dict:
         comment_id = self.skewed("g", 150)
+        parents = ["k0", "g1", self.skewed("g", 170), f"g{self.randrange(150)}"]
         return {
             "arrival_seq": seq,
             "received_at": self.time(8, 4),
             "full_name": self.maybe(f"c_{comment_id}"),
             "comment_id": comment_id,
-            "parent_id": self.choice(["k0", "g1", self.skewed("g", 170), f"g{self.randrange(150)}"]),
+            "parent_id": self.choice(parents),
             "link_id": self.skewed("k", 2),
             "link_title": self.maybe("title"),
             "comment_body": self.maybe(self.text()),
@@ -157,6 +159,8 @@ class _Maker(random.Random):
             "company_name": self.maybe(self.choice("aZé")),
             "buy_order_quantity": self.choice(quantities),
             "sell_order_quantity": self.choice(quantities),
+            "rel_price_change": self.choice([-0.5, 0.0, 0.25, float("nan"), None]),
+            "news_title": self.choice(["", self.skewed("Headline ", 30)]),
         }
 
     def page_row(self) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from buzztape.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from buzztape.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "buzztape tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -50,14 +50,12 @@ def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small tables down the routes for large ones, in a time zone other than UTC."""
-    large = {
-        HOT_KEY_ROWS_SETTING: "8",
-        BROADCAST_ROWS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, large):
-        yield
+@pytest.fixture(scope="session")
+def large_spark(spark: SparkSession) -> SparkSession:
+    """A session that sends small tables down the routes for large ones, outside UTC."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "8")
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    return session

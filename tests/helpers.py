@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -79,6 +80,12 @@ def evaluate(
     return [result for (result,) in rows.select(expression(rows["value"])).collect()]
 
 
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Do `work` for several cases at a time, since one small job leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -23,7 +23,7 @@ def test_a_report_takes_its_time_and_is_saved(spark, tables, tmp_path):
 
 
 def test_a_stream_takes_its_locations(tables, tmp_path, capsys):
-    data_dir = tables(forum_comments=[delivery(1, "only once"), delivery(2, "only once", comment_id="1")])
+    data_dir = tables(forum_comments=[delivery(n, "only once", comment_id="1") for n in (1, 2)])
     places = ["--output-dir", f"{tmp_path}/tables", "--restart-dir", f"{tmp_path}/restart"]
     cli.main(["stream_comment_dedup", data_dir, *places])
     assert capsys.readouterr().out.count("only once") == 1
@@ -31,8 +31,22 @@ def test_a_stream_takes_its_locations(tables, tmp_path, capsys):
 
 
 def test_bound_values_are_not_sql(tables, capsys):
-    data_dir = tables(positions=[{"securityid": "AB", "analyst": "x' OR '1'='1"}, {"securityid": "CD"}])
+    book = [{"securityid": "AB", "analyst": "x' OR '1'='1"}, {"securityid": "CD"}]
+    data_dir = tables(positions=book)
     statement = "SELECT securityid FROM positions WHERE analyst = :who"
     cli.main(["sql", data_dir, "--statement", statement, "--bind", "who=x' OR '1'='1"])
     printed = capsys.readouterr().out
     assert "AB" in printed and "CD" not in printed
+
+
+def test_text_files_are_loaded_from_their_folders(spark, tmp_path, capsys):
+    # The second comment line is made up for the test and damaged on purpose.
+    files = {"csv": "Symbol,Name\nNA,x\n", "json": '{"full_name":"c_1","comment_body":"hi"}\n{"f\n'}
+    for name, text in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"landed.{name}").write_text(text)
+    cli.main(["load_symbol_files", f"{tmp_path}/csv"])
+    cli.main(["load_comment_files", f"{tmp_path}/json", "--quarantine-dir", f"{tmp_path}/broken"])
+    printed = capsys.readouterr().out
+    assert "NA|" in printed and "c_1|" in printed
+    assert_rows(spark.read.text(f"{tmp_path}/broken").select("value"), [('{"f',)])

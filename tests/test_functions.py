@@ -30,14 +30,16 @@ def test_quotients_round_exactly_with_halves_away_from_zero(spark):
 
 
 def test_counts_are_one_to_nine_ascii_digits(spark):
-    texts = ["0", "007", "999999999", "1234567890", "", " 1", "1\n", "-1", "1.0", "1,204", "١", None]
-    assert evaluate(spark, texts, lambda _: numbers.count_text("value")) == [0, 7, 999999999] + [None] * 9
+    cases = {"0": 0, "007": 7, "999999999": 999999999}
+    cases |= dict.fromkeys(["1234567890", "", " 1", "1\n", "-1", "1.0", "1,204", "\u0661", None])
+    found = evaluate(spark, list(cases), lambda _: numbers.count_text("value"))
+    assert found == list(cases.values())
 
 
 def test_dates_must_be_real_and_complete(spark):
-    texts = ["2020-02-29 00:00:00.0000000", "2021-01-05x", "2021-02-29", "2021-1-5", " 2021-01-05", ""]
-    expected = [date(2020, 2, 29), date(2021, 1, 5), None, None, None, None]
-    assert evaluate(spark, texts, times.leading_date) == expected
+    cases = {"2020-02-29 00:00:00.0000000": date(2020, 2, 29), "2021-01-05x": date(2021, 1, 5)}
+    cases |= dict.fromkeys(["2021-02-29", "2021-1-5", " 2021-01-05", "", None])
+    assert evaluate(spark, list(cases), times.leading_date) == list(cases.values())
 
 
 def test_local_time_has_no_daylight_saving_and_survives_nonsense(spark):

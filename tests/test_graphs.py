@@ -16,7 +16,8 @@ CHAIN = 700
 
 
 def brute_force_influence(data_dir: str) -> list[tuple]:
-    _, comments = run_sql(data_dir, f"SELECT comment_id, parent_id, comment_author FROM {FIRST_DELIVERIES}")
+    firsts = f"SELECT comment_id, parent_id, comment_author FROM {FIRST_DELIVERIES}"
+    _, comments = run_sql(data_dir, firsts)
     author_of = {comment: author for comment, _, author in comments if author is not None}
     weights = Counter(
         (author, author_of[parent])
@@ -42,9 +43,9 @@ def test_influence_on_the_sample_tables(spark, sample_dir):
     assert_rows(graphs.author_influence(spark, sample_dir), brute_force_influence(sample_dir))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_influence_with_a_hot_author(spark, awkward_dir):
-    assert_rows(graphs.author_influence(spark, awkward_dir), brute_force_influence(awkward_dir))
+def test_influence_with_a_hot_author(large_spark, awkward_dir):
+    ranked = graphs.author_influence(large_spark, awkward_dir)
+    assert_rows(ranked, brute_force_influence(awkward_dir))
 
 
 @pytest.fixture
@@ -60,10 +61,9 @@ def chain_and_loops(tables):
 
 def test_depths_of_a_long_chain_and_of_loops(spark, chain_and_loops):
     data_dir, endless = chain_and_loops
-    assert_rows(
-        graphs.reply_tree_depth(spark, data_dir),
-        [(str(n), "0", n, True) for n in range(CHAIN)] + [(name, None, None, None) for name in endless],
-    )
+    rooted = [(str(n), "0", n, True) for n in range(CHAIN)]
+    rootless = [(name, None, None, None) for name in endless]
+    assert_rows(graphs.reply_tree_depth(spark, data_dir), rooted + rootless)
 
 
 def test_cascades_of_a_long_chain_leave_loops_out(spark, chain_and_loops):

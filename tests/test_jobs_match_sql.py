@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
-import importlib
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from buzztape.cli import jobs
-from buzztape.plans import ad_hoc, learning, streams
+from buzztape.plans import streams
 from tests.compare import assert_matches_sql
+from tests.helpers import side_by_side
 
 
-def stated_jobs() -> list:
-    found = []
+def statements() -> dict[str, str]:
+    """The statement of each batch job that has one of its own name beside it."""
+    found = {}
     for name, job in jobs().items():
-        if job.__module__ not in (streams.__name__, learning.__name__, ad_hoc.__name__):
-            statements = importlib.import_module(f"{job.__module__}_sql")
-            if hasattr(statements, name.upper()):
-                found.append(pytest.param(job, getattr(statements, name.upper()), id=name))
+        module = f"{job.__module__}_sql"
+        if job.__module__ != streams.__name__ and find_spec(module):
+            if sql := getattr(import_module(module), name.upper(), None):
+                found[name] = sql
     return found
 
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert assert_matches_sql(job(spark, sample_dir), sample_dir, sql) > 0
+def compare_all(spark, data_dir: str) -> dict:
+    def compare(name: str) -> int:
+        return assert_matches_sql(jobs()[name](spark, data_dir), data_dir, statements()[name])
 
+    return side_by_side(compare, statements())
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_on_awkward_tables_by_the_routes_for_large_data(spark, awkward_dir, job, sql):
-    assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql) > 0
+
+@pytest.fixture(scope="module")
+def matched_sample_rows(spark, sample_dir):
+    return compare_all(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def matched_awkward_rows(large_spark, awkward_dir):
+    return compare_all(large_spark, awkward_dir)
+
+
+@pytest.mark.parametrize("job", statements())
+def test_on_the_sample_tables(matched_sample_rows, job):
+    assert matched_sample_rows[job].result() > 0
+
+
+@pytest.mark.parametrize("job", statements())
+def test_on_awkward_tables_by_the_routes_for_large_data(matched_awkward_rows, job):
+    assert matched_awkward_rows[job].result() > 0

@@ -41,10 +41,9 @@ def test_the_first_spelling_speaks_for_all(spark, forum):
 
 @pytest.mark.parametrize(("count_first", "puts", "pumps"), [(False, 2, 0), (True, 3, 1)])
 def test_the_first_mention_only_opens_the_counter(spark, forum, count_first, puts, pumps):
-    assert_rows(
-        comments.ticker_actions(spark, forum, count_first).drop("publish_date"),
-        [("AAPL", puts, 0, 0, 0), ("TSLA", 0, 0, pumps, 0), ("GME", 0, 0, 0, 0), ("RH", 0, 0, 0, 0)],
-    )
+    counts = comments.ticker_actions(spark, forum, count_first).drop("publish_date")
+    silent = [("GME", 0, 0, 0, 0), ("RH", 0, 0, 0, 0)]
+    assert_rows(counts, [("AAPL", puts, 0, 0, 0), ("TSLA", 0, 0, pumps, 0), *silent])
 
 
 def test_hot_posts_are_searched_to_their_end(spark, tables):
@@ -59,7 +58,8 @@ def test_rebuilding_one_day_of_the_rollup_leaves_the_others(spark, tables, tmp_p
 
     def build(body, day):
         reply = delivery(2, "yes", parent_id="1", created_epoch=epoch_of(tomorrow))
-        data_dir = tables(forum_comments=[delivery(1, body), reply], ticker_listings=listed("A", "B"))
+        feed = [delivery(1, body), reply]
+        data_dir = tables(forum_comments=feed, ticker_listings=listed("A", "B"))
         return upkeep.daily_rollup_from_comments(spark, data_dir, day, str(tmp_path))
 
     build("A", None)

@@ -36,7 +36,9 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 @pytest.mark.parametrize(("job", "keys", "label"), CLASSIFIERS)
-def test_classifiers_generalise_and_never_see_test_labels(spark, sample_dir, tables, job, keys, label):
+def test_classifiers_generalise_and_never_see_test_labels(
+    spark, sample_dir, tables, job, keys, label
+):
     scored = job(spark, sample_dir)
     probability = scored.columns[-1]
     examples = f"""
@@ -152,8 +154,9 @@ def test_mood_comes_from_the_fetch_where_there_is_one(spark, tables):
         mention_rollup=[stored | {"ticker": "AB"}, stored | {"ticker": "CD"}, {"ticker": "EF"}],
     )
     filled = learning.rollup_sentiment_popularity(spark, data_dir)
+    mood = ("avg_sentiment_score", "end_popularity", "popularity_change")
     assert_rows(
-        filled.select("day", "ticker", "avg_sentiment_score", "end_popularity", "popularity_change"),
+        filled.select("day", "ticker", *mood),
         [
             (date(2021, 1, 4), "AB", 1.0, 10, None),
             (date(2021, 1, 5), "AB", -1.0, 15, 0.5),

@@ -47,7 +47,8 @@ def test_only_the_first_body_of_the_first_order_table_counts(spark):
         order_table("a") + order_table("b"): ["a"],
         order_table("a").replace("</table>", "<tbody><tr>b</tr></tbody></table>"): ["a"],
         '<table id="topOrdersTable"></table>' + order_table("b"): None,
-        f"<!-- {order_table('a')} --><script>'{order_table('b')}'</script>{order_table('c')}": ["c"],
+        f"<!-- {order_table('a')} -->{order_table('b')}": ["b"],
+        f"<script>'{order_table('a')}'</script>{order_table('b')}": ["b"],
         "<TABLE title='a>b' ID = topOrdersTable><TBODY class=x><TR>a<tr>b</TBODY>": ["a", "b"],
         order_table("a").replace(" id=", " data-id="): None,
         order_table("a").replace("topOrdersTable", "topOrdersTable2"): None,
@@ -99,7 +100,8 @@ def test_a_very_long_page_is_parsed_whole(spark, tables):
 
 def test_loading_the_same_pages_again_changes_nothing(spark, tables, tmp_path):
     too_many = FULL_ROW.replace("823", "2,147,483,648")
-    pages = [page(1, None), page(2, order_table(too_many, FULL_ROW, FULL_ROW.replace("ABC", "OLD")))]
+    known = FULL_ROW.replace("ABC", "OLD")
+    pages = [page(1, None), page(2, order_table(too_many, FULL_ROW, known))]
     stored = [{"process_datetime": NOON, "symbol": "OLD"}] * 2
     data_dir = tables(order_pages=pages, order_flow=stored)
     for _ in range(2):

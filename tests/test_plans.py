@@ -51,7 +51,11 @@ def test_top_comments_are_cut_before_the_shuffle(spark, sample_dir, job):
 
 @pytest.mark.parametrize(
     "job",
-    [alerts.alert_follow_through, alerts.alert_threshold_sweep, dashboard.dashboard_yearly_measures],
+    [
+        alerts.alert_follow_through,
+        alerts.alert_threshold_sweep,
+        dashboard.dashboard_yearly_measures,
+    ],
 )
 def test_every_join_has_a_key(spark, sample_dir, job):
     assert not re.search("Cartesian|NestedLoop", plan_of(job(spark, sample_dir)))

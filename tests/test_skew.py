@@ -73,6 +73,7 @@ def test_a_dimension_is_broadcast_only_if_it_is_small(spark, lookup):
 
 def test_numbering_is_exact_and_spread_however_the_values_bunch(spark):
     values = [-(2**63), *range(1_000), *range(2**62, 2**62 + 50), 2**63 - 1]
-    numbered = number_in_order(spark.createDataFrame(values[::-1], "long"), "value", "place")
+    numbered, count = number_in_order(spark.createDataFrame(values[::-1], "long"), "value", "place")
+    assert count == len(values)
     assert_rows(numbered, [(value, place) for place, value in enumerate(values, 1)])
     assert busiest_task_share(numbered.where("place > 0")) < 0.2

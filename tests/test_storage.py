@@ -19,7 +19,7 @@ from tests.compare import assert_rows
 from tests.helpers import NOON, mention
 
 TROUBLESOME_TEXTS = [
-    *(None, "", " ", " a ", "\t", "\n", "a\r\nb", "a\rb", "a\x00b", "﻿a", "é🚀 "),
+    *(None, "", " ", " a ", "\t", "\n", "a\r\nb", "a\rb", "a\x00b", "\ufeffa", "é🚀\u2028"),
     *('"', '""', '"a"', '",', "\\", '\\"', "a\\", "a,b", "#a", "\\N", "null", "NA"),
 ]
 
@@ -97,7 +97,8 @@ def test_a_half_copied_table_is_completed(spark, tmp_path):
 
 def test_merging_the_rollup_again_changes_no_count(spark, awkward_dir, tmp_path):
     def merge():
-        return upkeep.rollup_upsert(spark, awkward_dir, str(tmp_path)).drop("merge_action").collect()
+        table = upkeep.rollup_upsert(spark, awkward_dir, str(tmp_path))
+        return table.drop("merge_action").collect()
 
     assert_rows(merge(), merge())
 

@@ -6,6 +6,7 @@ import json
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,36 @@ from pyspark.errors import StreamingQueryException
 from buzztape.operators.comments import PAYLOAD_COLUMNS
 from buzztape.plans import alerts_sql, comments_sql, streams, streams_sql
 from buzztape.plans.streams import StreamOptions
+from buzztape.sources.tables import read_table
 from buzztape.streaming import ingest
 from buzztape.streaming.runner import STATE_SETTINGS, StreamJob
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.helpers import NOON, delivery, listed, mention, write_rows
+from tests.helpers import NOON, delivery, listed, mention, settings, side_by_side, write_rows
+
+READERS = {
+    "forum_comments": [
+        streams.comment_stream_ingest,
+        streams.stream_ticker_actions,
+        streams.keyed_json_events,
+        streams.stream_parent_join,
+        streams.stream_comment_dedup,
+        streams.comment_state_upsert,
+    ],
+    "stored_mentions": [
+        streams.stream_distinct_comments,
+        streams.stream_mention_alerts,
+        streams.stream_mention_velocity,
+        streams.stream_ticker_bursts,
+        streams.stream_alert_evidence,
+    ],
+    "order_pages": [streams.stream_order_board],
+}
+STATED = [
+    stream
+    for readers in READERS.values()
+    for stream in readers
+    if hasattr(streams_sql, stream.__name__.upper())
+]
 
 
 class Feed:
@@ -37,71 +64,60 @@ class Feed:
     def run(self, stream):
         return stream(self.spark, self.data_dir, self.options)
 
-    def run_until_crash(self, stream, monkeypatch, batch_no: int) -> None:
-        """Stop after a batch has written its outputs but before Spark has recorded that."""
-        run = StreamJob.run
 
-        def crashing_run(job, rows, handle_batch, mode="append"):
-            def handle_then_crash(batch, batch_id):
-                handle_batch(batch, batch_id)
-                if batch_id == batch_no:
-                    raise RuntimeError("power cut")
+@pytest.fixture(scope="module")
+def interrupted(large_spark, awkward_dir, tmp_path_factory):
+    """Gives a stream's result and job after reading an awkward table in three unordered batches.
 
-            run(job, rows, handle_then_crash, mode)
+    The second batch crashes once: after it has written its outputs, before Spark has noted that.
+    """
+    feeds = {
+        stream: Feed(large_spark, awkward_dir, tmp_path_factory.mktemp("stream"), table)
+        for table, readers in READERS.items()
+        for stream in readers
+    }
+    run, crashed = StreamJob.run, set()
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
-            patch.setattr(StreamJob, "run", crashing_run)
-            self.run(stream)
+    def run_with_crash(job, rows, handle_batch, mode="append"):
+        def handle_then_crash(batch, batch_id):
+            handle_batch(batch, batch_id)
+            if batch_id == 1 and job not in crashed:
+                crashed.add(job)
+                raise RuntimeError("power cut")
 
+        run(job, rows, handle_then_crash, mode)
 
-@pytest.fixture
-def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
-    """Runs a stream over an awkward table in three unordered batches; the second is replayed."""
-
-    def run(stream, table):
-        rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
-        feed = Feed(spark, awkward_dir, tmp_path, table)
+    def crash_and_resume(stream):
+        feed = feeds[stream]
+        rows = pq.read_table(f"{awkward_dir}/{feed.table}.parquet").to_pylist()
         for part in range(3):
             feed.land(rows[part::3])
-        feed.run_until_crash(stream, monkeypatch, batch_no=1)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            feed.run(stream)
         return feed.run(stream), feed.job
 
-    return run
-
-
-@pytest.mark.parametrize(
-    ("stream", "table"),
-    [
-        (streams.stream_ticker_actions, "forum_comments"),
-        (streams.comment_state_upsert, "forum_comments"),
-        (streams.stream_distinct_comments, "stored_mentions"),
-        (streams.stream_mention_velocity, "stored_mentions"),
-        (streams.stream_ticker_bursts, "stored_mentions"),
-        (streams.stream_alert_evidence, "stored_mentions"),
-        (streams.stream_order_board, "order_pages"),
-    ],
-)
-def test_interrupted_stream_matches_sql(interrupted, awkward_dir, stream, table):
-    result, _ = interrupted(stream, table)
-    assert assert_matches_sql(result, awkward_dir, getattr(streams_sql, stream.__name__.upper())) > 0
+    with patch.object(StreamJob, "run", run_with_crash):
+        outcomes = side_by_side(crash_and_resume, feeds)
+    return lambda stream: outcomes[stream].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_replies_find_parents_of_earlier_and_later_batches(interrupted, awkward_dir):
-    pairs, _ = interrupted(streams.stream_parent_join, "forum_comments")
-    assert_matches_sql(pairs, awkward_dir, streams_sql.STREAM_PARENT_JOIN)
+@pytest.mark.parametrize("stream", STATED)
+def test_interrupted_stream_matches_sql(interrupted, awkward_dir, stream):
+    result, _ = interrupted(stream)
+    sql = getattr(streams_sql, stream.__name__.upper())
+    assert assert_matches_sql(result, awkward_dir, sql) > 0
 
 
-def test_collector_neither_loses_nor_doubles_rows_in_any_output(interrupted, awkward_dir):
-    mentions, job = interrupted(streams.comment_stream_ingest, "forum_comments")
-    assert_matches_sql(mentions, awkward_dir, streams_sql.COMMENT_STREAM_INGEST)
-    assert_matches_sql(ingest.read_action_totals(job), awkward_dir, streams_sql.STREAM_TICKER_ACTIONS)
+def test_collector_neither_loses_nor_doubles_rows_in_its_other_outputs(interrupted, awkward_dir):
+    _, job = interrupted(streams.comment_stream_ingest)
+    totals = ingest.read_action_totals(job)
+    assert_matches_sql(totals, awkward_dir, streams_sql.STREAM_TICKER_ACTIONS)
     keys = f"SELECT arrival_seq, event_key FROM ({streams_sql.KEYED_EVENTS_WITHOUT_VALUE})"
     assert_matches_sql(ingest.read_events(job).drop("event_value"), awkward_dir, keys)
 
 
 def test_events_hold_the_whole_record_with_nulls_written_out(interrupted, awkward_dir):
-    events, _ = interrupted(streams.keyed_json_events, "forum_comments")
+    events, _ = interrupted(streams.keyed_json_events)
     without_value = events.drop("event_value")
     assert_matches_sql(without_value, awkward_dir, streams_sql.KEYED_EVENTS_WITHOUT_VALUE)
     values = {row.arrival_seq: json.loads(row.event_value) for row in events.collect()}
@@ -112,7 +128,7 @@ def test_events_hold_the_whole_record_with_nulls_written_out(interrupted, awkwar
 
 
 def test_each_version_passes_once_with_the_values_of_one_delivery(interrupted, awkward_dir):
-    versions, _ = interrupted(streams.stream_comment_dedup, "forum_comments")
+    versions, _ = interrupted(streams.stream_comment_dedup)
     texts = versions.select("full_name", "comment_body")
     assert_matches_sql(texts, awkward_dir, streams_sql.COMMENT_VERSIONS)
     _, delivered = run_sql(awkward_dir, f"SELECT {', '.join(versions.columns)} FROM forum_comments")
@@ -120,7 +136,7 @@ def test_each_version_passes_once_with_the_values_of_one_delivery(interrupted, a
 
 
 def test_each_owed_alert_is_raised_once(interrupted, awkward_dir):
-    alerts, _ = interrupted(streams.stream_mention_alerts, "stored_mentions")
+    alerts, _ = interrupted(streams.stream_mention_alerts)
     final_counts = {row[:3]: row[3] for row in run_sql(awkward_dir, alerts_sql.OWED_ALERTS)[1]}
     assert_rows(alerts.drop("comment_num"), final_counts)
     assert all(5 <= row.comment_num <= final_counts[row[:3]] for row in alerts.collect())
@@ -158,3 +174,15 @@ def test_a_batch_without_tickers_is_only_logged(spark, tables, tmp_path):
     assert streams.comment_stream_ingest(spark, data_dir, options).count() == 0
     assert ingest.read_events(StreamJob(spark, str(tmp_path), "")).count() == 1
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
+def test_only_the_files_that_hold_parents_are_read(spark, tables, tmp_path):
+    feed = Feed(spark, tables(), tmp_path, "forum_comments")
+    for file_no in range(spark.sparkContext.defaultParallelism + 2):
+        feed.land([delivery(2 * file_no), delivery(2 * file_no + 1)])
+    archive = read_table(spark, "", "forum_comments", str(feed.landing))
+    batch = spark.createDataFrame([("0",), ("5",), ("post",), (None,)], "parent_id string")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        narrowed = ingest.parent_files(archive, batch)
+    assert_rows(narrowed.select("arrival_seq"), [(0,), (1,), (4,), (5,)])
+    assert narrowed.rdd.getNumPartitions() <= 2

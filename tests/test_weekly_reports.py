@@ -25,8 +25,9 @@ def test_order_weeks_leave_out_the_turn_and_a_replay_ignores_the_future(spark, t
     ]
     data_dir = tables(order_flow=snapshots)
     figures = ("total_weekly_buy", "wow_buy_change", "total_weekly_order")
-    assert_rows(orders.weekly_order_flow(spark, data_dir, AS_OF).select(*figures), [(257, 0.29, None)])
-    assert_rows(orders.weekly_order_flow(spark, data_dir).select(*figures), [(300, 0.5, None)])
+    replay, live = (orders.weekly_order_flow(spark, data_dir, as_of) for as_of in (AS_OF, None))
+    assert_rows(replay.select(*figures), [(257, 0.29, None)])
+    assert_rows(live.select(*figures), [(300, 0.5, None)])
 
 
 def test_growth_segments(spark, tables):
@@ -39,33 +40,30 @@ def test_growth_segments(spark, tables):
         if count is not None
     ]
     report = weekly.mentions_by_growth(spark, tables(mention_rollup=rollup))
-    assert_rows(
-        report.select("segment", "ticker", "wow_post_count_change"),
-        [("new", "FRESH", None), ("new", "ZERO", None), ("growth", "UP", 0.5), ("decline", "DOWN", -0.5)],
-    )
+    new = [("new", "FRESH", None), ("new", "ZERO", None)]
+    moving = [("growth", "UP", 0.5), ("decline", "DOWN", -0.5)]
+    assert_rows(report.select("segment", "ticker", "wow_post_count_change"), new + moving)
 
 
 def test_the_unreliable_day_counts_only_as_a_base(spark, tables):
     days = {"2020-09-15": 20, "2020-09-16": 80, "2020-09-22": 50}
     data_dir = tables(mention_rollup=[posts("AB", day, count) for day, count in days.items()])
-    for as_of, expected in ((datetime(2020, 9, 21), (20, None)), (datetime(2020, 9, 28), (50, -0.5))):
-        report = weekly.weekly_mentions(spark, data_dir, as_of)
+    for day, expected in {21: (20, None), 28: (50, -0.5)}.items():
+        report = weekly.weekly_mentions(spark, data_dir, datetime(2020, 9, day))
         assert_rows(report.select("post_count", "wow_post_count_change"), [expected])
 
 
 def test_reports_come_in_order(spark, sample_dir):
     ranks = [row.average_rank or 0 for row in orders.weekly_order_flow(spark, sample_dir).collect()]
     assert ranks == sorted(ranks)
-    counts = [
-        [-1 if count is None else count for count in (row.post_count, row.put_count, row.call_count)]
-        for row in weekly.weekly_mentions(spark, sample_dir).collect()
-    ]
+    report = weekly.weekly_mentions(spark, sample_dir)
+    counts = report.select("post_count", "put_count", "call_count").fillna(-1).collect()
     assert counts == sorted(counts, reverse=True)
 
 
 def test_the_dashboard_table_follows_the_latest_run(spark, tables, tmp_path):
-    rollup = [posts("AB", "2021-01-04", 1), posts("AB", "2021-01-05", 2), posts("CD", "2021-01-05", 3)]
-    data_dir = tables(mention_rollup=rollup)
+    days = [("AB", "2021-01-04", 1), ("AB", "2021-01-05", 2), ("CD", "2021-01-05", 3)]
+    data_dir = tables(mention_rollup=[posts(*day) for day in days])
     target = {"table_name": "chart", "output_dir": str(tmp_path)}
     dashboard.flow_vs_mentions(spark, data_dir, **target)
     assert_rows(spark.sql("SELECT post_count FROM chart"), [(1,), (2,), (3,)])
