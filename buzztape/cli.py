@@ -68,7 +68,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the folder of the input tables")
         _add_options(command, job)
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
@@ -100,6 +105,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for parameter in _parameters(target):
         kind, flag = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
         if dataclasses.is_dataclass(kind):
+            command.epilog = inspect.getdoc(kind)
             _add_options(command, kind)
             continue
         if isinstance(kind, UnionType):

@@ -25,7 +25,7 @@ HASH_BYTES = 8
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
 
 
 def is_few(rows: DataFrame, row_count: int | None) -> bool:
@@ -126,7 +126,7 @@ def repeated_join(
 def without_words(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
     """The rows whose `column` is not a `word` of a hand-kept list."""
     listed = words.select(F.col("word").alias(column))
-    return rows.join(listed, column, "left_anti").select(*rows.columns)
+    return dimension_join(rows, listed, [column], "left_anti").select(*rows.columns)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

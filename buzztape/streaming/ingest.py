@@ -75,11 +75,15 @@ def parent_files(archive: DataFrame, batch: DataFrame) -> DataFrame:
     Finding them reads the id column only. Replies mostly answer recent comments, so the bodies in
     nearly all of a large archive stay unread. An archive of a few splits is not worth the look.
     """
-    wanted = batch.select(F.col("parent_id").alias("comment_id"))
-    if has_few_splits(archive) or not fits_broadcast(wanted):
+    if has_few_splits(archive):
         return archive
     file = F.col("_metadata.file_path")
-    found = archive.select("comment_id", file).join(F.broadcast(wanted), "comment_id", "left_semi")
+    held = archive.select("comment_id", file)
+    wanted = batch.select(F.col("parent_id").alias("comment_id"))
+    if fits_broadcast(wanted):
+        found = held.join(F.broadcast(wanted), "comment_id", "left_semi")
+    else:
+        found = held.distinct().join(wanted.distinct(), "comment_id", "left_semi")
     files = [row.file_path for row in found.select("file_path").distinct().collect()]
     return archive.where(file.isin(files))
 

@@ -12,10 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from buzztape.models import nouns
 from buzztape.models.clusters import RATES
+from buzztape.operators.mentions import thread_text, ticker_dictionary
 from buzztape.operators.mood import sentiment
 from buzztape.plans import learning
+from buzztape.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.helpers import NOON, delivery, epoch_of, evaluate, listed, mention
 
@@ -136,6 +140,23 @@ def test_context_decides_whether_a_symbol_is_a_noun(spark, tables):
     assert_rows(found.select("arrival_seq", "ticker"), [(1, "ALL"), (2, "ABC")])
 
 
+def test_nouns_are_the_words_that_people_labelled_as_stocks(spark, sample_dir):
+    corpus = read_table(spark, sample_dir, "forum_comments")
+    model = nouns.learn_contexts(corpus, F.col("comment_body"))
+    dictionary = ticker_dictionary(read_table(spark, sample_dir, "ticker_listings"))
+    labelled = read_table(spark, sample_dir, "stored_mentions").dropna(subset="stock_label")
+    unseen = labelled.withColumnRenamed("ticker", "labelled_word")
+    tagged = nouns.tag_symbols(unseen, thread_text(), dictionary, model)
+    found = tagged.where("ticker = labelled_word").toPandas()
+    assert area_under_roc(found.stock_label, found.noun_probability) >= 0.7
+
+
+def test_sentiment_agrees_with_hand_labels(spark, sample_dir):
+    labelled = read_table(spark, sample_dir, "stored_mentions").dropna(subset="stance_label")
+    found = labelled.select("stance_label", sentiment(F.col("comment_body"))).toPandas()
+    assert area_under_roc(found.stance_label, found.iloc[:, 1]) >= 0.7
+
+
 def test_sentiment_understands_negation(spark):
     texts = ["Bullish 🚀", "not a bargain", "no bubble here", "calls or puts", "computer", None]
     assert evaluate(spark, texts, sentiment) == [1.0, -1.0, 1.0, 0.0, 0.0, 0.0]

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from buzztape.operators.comments import PAYLOAD_COLUMNS
+from buzztape.operators.joins import BROADCAST_ROWS_SETTING
 from buzztape.plans import alerts_sql, comments_sql, streams, streams_sql
 from buzztape.plans.streams import StreamOptions
 from buzztape.sources.tables import read_table
@@ -176,13 +177,15 @@ def test_a_batch_without_tickers_is_only_logged(spark, tables, tmp_path):
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
-def test_only_the_files_that_hold_parents_are_read(spark, tables, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", ["0", "100"])
+def test_only_the_files_that_hold_parents_are_read(spark, tables, tmp_path, broadcast_rows):
     feed = Feed(spark, tables(), tmp_path, "forum_comments")
     for file_no in range(spark.sparkContext.defaultParallelism + 2):
         feed.land([delivery(2 * file_no), delivery(2 * file_no + 1)])
     archive = read_table(spark, "", "forum_comments", str(feed.landing))
     batch = spark.createDataFrame([("0",), ("5",), ("post",), (None,)], "parent_id string")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+    split_per_file = {"spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, **split_per_file}):
         narrowed = ingest.parent_files(archive, batch)
     assert_rows(narrowed.select("arrival_seq"), [(0,), (1,), (4,), (5,)])
     assert narrowed.rdd.getNumPartitions() <= 2
