@@ -30,6 +30,8 @@ from buzztape.plans import (
     weekly,
 )
 from buzztape.session import build_session
+from buzztape.sources.schemas import SCHEMAS
+from buzztape.sources.tables import TABLE_SETTING
 
 Job = Callable[..., DataFrame]
 
@@ -76,6 +78,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder of the input tables")
         _add_options(command, job)
+        command.add_argument(
+            "--table",
+            type=_moved_table,
+            action="append",
+            default=[],
+            metavar="NAME=PATH",
+            help="read one input table from another place",
+        )
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
         command.add_argument("--show", type=int, default=20, help="else print this many rows")
     return parser
@@ -87,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("buzztape").setLevel(logging.INFO)
     job = jobs()[arguments.job]
-    spark = build_session(f"buzztape {arguments.job}")
+    spark = build_session(f"buzztape {arguments.job}", dict(arguments.table))
     result = job(spark, arguments.data_dir, **_values(job, arguments))
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -95,6 +105,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show)
 
 
+def _moved_table(option: str) -> tuple[str, str]:
+    name, _, path = option.partition("=")
+    if name not in SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(SCHEMAS)}")
+    return TABLE_SETTING + name, path
+
+
 def _parameters(target: Callable) -> list[inspect.Parameter]:
     found = inspect.signature(target, eval_str=True).parameters.values()
     return [parameter for parameter in found if parameter.name not in ("spark", "data_dir")]

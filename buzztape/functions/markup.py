@@ -19,7 +19,7 @@ MAX_NESTING = 4
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = rf"</?\p{{Alpha}}{_TAG_REST}"
 _ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_NOT_CONTENT = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s>]).*?</\1\s*>)"
+_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 _ENTITY = r"&(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}{2,31});"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 

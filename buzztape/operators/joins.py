@@ -22,10 +22,16 @@ MAX_HOT_KEYS = 10_000
 
 HASH_BYTES = 8
 
+# Where both sides repeat a key their rows multiply, so it is hot at this fraction of the rows.
+PAIRING_FRACTION = 1 / 25
+
+# More slices than this per shuffle partition would only copy the other side more often.
+MAX_SLICES_PER_PARTITION = 4
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
 
 
 def is_few(rows: DataFrame, row_count: int | None) -> bool:
@@ -33,9 +39,8 @@ def is_few(rows: DataFrame, row_count: int | None) -> bool:
     return row_count is not None and row_count <= hot_key_rows(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int) -> dict[int, int]:
     """The row counts of the hot keys, by the keys' hash. Null is a key like any other."""
-    threshold = hot_key_rows(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
     if _estimated_bytes(hashes) <= threshold * HASH_BYTES:
         return {}
@@ -65,7 +70,7 @@ def lookup_join(
     broadcast. `rows` is read more than once, so it should be a scan or a staged table. A
     known `row_count` saves the count if it is too low for any key to be hot.
     """
-    hot = {} if is_few(rows, row_count) else hot_keys(rows, keys)
+    hot = {} if is_few(rows, row_count) else hot_keys(rows, keys, hot_key_rows(rows.sparkSession))
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(list(hot))
@@ -92,12 +97,11 @@ def salted_join(
     other side, so every matching pair meets exactly once. The salt is a hash, not a random
     number, so a retried task makes the same slices.
     """
-    left_hot, right_hot = hot_keys(left, keys), hot_keys(right, keys)
-    if not left_hot and not right_hot:
+    slice_rows = math.ceil(hot_key_rows(left.sparkSession) * PAIRING_FRACTION)
+    counts = [_slice_count(side, keys, slice_rows) for side in (left, right)]
+    if all(count is None for count in counts):
         return left.join(right, list(keys))
-    slice_rows = hot_key_rows(left.sparkSession)
-    left_slices = _slice_count(keys, left_hot, slice_rows)
-    right_slices = _slice_count(keys, right_hot, slice_rows)
+    left_slices, right_slices = (F.lit(1) if count is None else count for count in counts)
     left = left.withColumn("left_slice", _own_slice(left_id, left_slices))
     left = left.withColumn("right_slice", _every_slice(right_slices))
     right = right.withColumn("right_slice", _own_slice(right_id, right_slices))
@@ -110,10 +114,9 @@ def repeated_join(
     rows: DataFrame, keys: Sequence[str], row_id: str
 ) -> Callable[[DataFrame], DataFrame]:
     """Salt `rows` once for many inner joins with tables that have one row per key."""
-    hot = hot_keys(rows, keys)
-    if not hot:
+    slices = _slice_count(rows, keys, hot_key_rows(rows.sparkSession))
+    if slices is None:
         return lambda lookup: rows.join(lookup, list(keys))
-    slices = _slice_count(keys, hot, hot_key_rows(rows.sparkSession))
     salted = rows.withColumn("slice", _own_slice(row_id, slices))
 
     def join(lookup: DataFrame) -> DataFrame:
@@ -134,13 +137,15 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _slice_count(keys: Sequence[str], hot: dict[int, int], slice_rows: int) -> Column:
-    """Slices per key: 1 unless the key is hot. Powers of two keep the expression short."""
+def _slice_count(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> Column | None:
+    """Slices per key, or None if no key needs two. Powers of two keep the expression short."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_slices: dict[int, list[int]] = {}
-    for key, count in hot.items():
-        by_slices.setdefault(2 ** math.ceil(math.log2(count / slice_rows)), []).append(key)
+    for key, count in hot_keys(rows, keys, slice_rows).items():
+        needed = 2 ** math.ceil(math.log2(count / slice_rows))
+        by_slices.setdefault(min(needed, partitions * MAX_SLICES_PER_PARTITION), []).append(key)
     choices = [F.when(F.xxhash64(*keys).isin(group), n) for n, group in by_slices.items()]
-    return F.coalesce(*choices, F.lit(1))
+    return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
 def _own_slice(row_id: str, slices: Column) -> Column:

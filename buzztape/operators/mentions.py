@@ -31,12 +31,13 @@ FLUSH_SIZE = 100
 
 def listed_symbols(listings: DataFrame) -> DataFrame:
     """The distinct listed symbols, as spelled, in a column `ticker`."""
-    return listings.select(F.col("symbol").alias("ticker")).dropna().distinct()
+    return listings.where(F.isnotnull("symbol")).select(F.col("symbol").alias("ticker")).distinct()
 
 
 def ticker_dictionary(listings: DataFrame, non_nouns: DataFrame | None = None) -> DataFrame:
     """The words that can be a ticker: listed symbols, less common words that are never nouns."""
-    guarded = listings.sparkSession.range(1).select(F.lit(GUARDED_SYMBOL).alias("symbol"))
+    one_row = listings.sparkSession.range(1, numPartitions=1)
+    guarded = one_row.select(F.lit(GUARDED_SYMBOL).alias("symbol"))
     symbols = listed_symbols(listings.select("symbol").unionByName(guarded))
     return symbols if non_nouns is None else without_words(symbols, "ticker", non_nouns)
 

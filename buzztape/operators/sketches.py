@@ -9,6 +9,10 @@ from buzztape.functions.text import symbol_like_words
 from buzztape.functions.times import EPOCH, day_of, local_time, moment, seconds_between
 from buzztape.operators.rows import fill_cores
 
+# A busy group's reducer merges one sketch from every task. The splits of a huge scan are therefore
+# shared out among this many tasks at most, which takes no shuffle.
+MAX_SKETCHING_TASKS = 32_000
+
 # An author sketch keeps the 2^13 least hashes: at most 64 kB, exact up to 8,192 authors and with
 # a standard error of 1.1% beyond. It depends on the set of authors only, not on the row order.
 AUTHOR_SKETCH_BITS = 13
@@ -29,6 +33,7 @@ def author_sketches(mentions: DataFrame) -> DataFrame:
     authors = F.theta_sketch_agg(F.xxhash64("comment_author"), AUTHOR_SKETCH_BITS)
     return (
         mentions.dropna(subset=["ticker", "comment_author", "created_utc"])
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy(day_of("created_utc").alias("day"), "ticker")
         .agg(F.count("*").alias("mention_rows"), authors.alias("authors"))
     )
@@ -52,9 +57,8 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 
 def trending_terms(deliveries: DataFrame, share: float = TRENDING_SHARE) -> DataFrame:
     """Each day's symbol-like words that make up at least `share` of all such words."""
-    dated = fill_cores(deliveries, "arrival_seq").withColumn(
-        "day", day_of(local_time(F.col("created_epoch")))
-    )
+    spread = fill_cores(deliveries.coalesce(MAX_SKETCHING_TASKS), "arrival_seq")
+    dated = spread.withColumn("day", day_of(local_time(F.col("created_epoch"))))
     terms = dated.where(F.isnotnull("day")).select(
         "day", F.explode(symbol_like_words(F.col("comment_body"))).alias("term")
     )
@@ -77,7 +81,8 @@ def arrival_delays(deliveries: DataFrame) -> DataFrame:
         day_of("received_at").alias("day"), (received - F.col("created_epoch")).alias("delay")
     )
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
-    return delays.groupBy("day").agg(
+    per_day = delays.coalesce(MAX_SKETCHING_TASKS).groupBy("day")
+    return per_day.agg(
         F.count("*").alias("deliveries"),
         F.count_if(F.col("delay") > 3600).alias("over_one_hour"),
         *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),

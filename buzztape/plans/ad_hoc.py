@@ -17,6 +17,6 @@ def sql(spark: SparkSession, data_dir: str, statement: str, bind: Sequence[str]
     Each `bind` entry, NAME=VALUE, fills the marker :NAME. Values are never spliced into the text.
     """
     for name in SCHEMAS:
-        if exists(spark, table_path(data_dir, name)):
+        if exists(spark, table_path(spark, data_dir, name)):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(statement, dict(entry.split("=", 1) for entry in bind))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buzztape.operators.alerts import ALERT_THRESHOLD
 from buzztape.operators.comments import decode_events
 from buzztape.plans.common import read_dictionary
+from buzztape.sources.folders import exists
 from buzztape.sources.schemas import SCHEMAS
 from buzztape.sources.tables import read_table, table_path
 from buzztape.sources.workspace import job_folder
@@ -179,10 +180,13 @@ def _open(
 ) -> tuple[StreamJob, DataFrame]:
     output_dir = job_folder(spark, f"{table}_stream", options.output_dir)
     restart_dir = options.restart_dir or f"{output_dir}/restart"
-    landing_dir = options.landing_dir or table_path(data_dir, table)
+    landing_dir = options.landing_dir or table_path(spark, data_dir, table)
     stream = read_landed(spark, landing_dir, SCHEMAS[table], options.files_per_batch)
     return StreamJob(spark, output_dir, restart_dir, options.interval), stream
 
 
 def _archive(spark: SparkSession, data_dir: str, options: StreamOptions) -> TableReader:
-    return partial(read_table, spark, data_dir, "forum_comments", options.landing_dir)
+    """All known deliveries: the input table, and the landing folder if that is another one."""
+    table = table_path(spark, data_dir, "forum_comments")
+    paths = [path for path in {table, options.landing_dir or table} if exists(spark, path)]
+    return lambda: spark.read.schema(SCHEMAS["forum_comments"]).parquet(*paths)

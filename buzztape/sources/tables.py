@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buzztape.sources.schemas import SCHEMAS
 
+# Followed by a table's name, this setting points the table elsewhere, such as at a job's output.
+TABLE_SETTING = "spark.buzztape.table."
 
-def table_path(data_dir: str, name: str) -> str:
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return spark.conf.get(TABLE_SETTING + name, f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
-    """Read an input table with its declared schema, from `path` if it lies outside `data_dir`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path or table_path(data_dir, name))
+    """Read an input table with its declared columns only, from `path` if one is given."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    rows = spark.read.schema(schema).parquet(path or table_path(spark, data_dir, name))
+    return rows.select(*schema.names)
 
 
 def word_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:

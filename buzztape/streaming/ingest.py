@@ -2,7 +2,7 @@
 
 Every output is appended in folders named after the batch, so a batch that is replayed after a
 stop replaces its own first attempt in each of them. Parents are looked up in `archive`, the
-table of all deliveries landed so far.
+deliveries known when the batch runs; a record is not rewritten if its parent lands later.
 """
 
 from __future__ import annotations

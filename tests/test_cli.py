@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from buzztape import cli
+from buzztape.sources.tables import TABLE_SETTING
 from tests.compare import assert_rows
-from tests.helpers import NOON, delivery
+from tests.helpers import NOON, delivery, listed
 
 
 @pytest.mark.parametrize("job", ["", *cli.jobs()])
@@ -30,6 +31,22 @@ def test_a_stream_takes_its_locations(tables, tmp_path, capsys):
     assert (tmp_path / "restart" / "commits" / "0").exists()
 
 
+def test_the_alert_check_reads_what_the_collector_wrote(spark, tables, tmp_path):
+    data_dir = tables(
+        forum_comments=[delivery(n, "AB calls") for n in range(5)],
+        ticker_listings=listed("AB"),
+        positions=[{"securityid": "AB", "analyst": "ANN"}],
+    )
+    cli.main(["comment_stream_ingest", data_dir, "--output-dir", f"{tmp_path}/collector"])
+    collected = f"stored_mentions={tmp_path}/collector/mentions"
+    try:
+        cli.main(["mention_alerts", data_dir, "--table", collected, "--save", f"{tmp_path}/raised"])
+    finally:
+        spark.conf.unset(f"{TABLE_SETTING}stored_mentions")
+    raised = spark.read.parquet(f"{tmp_path}/raised")
+    assert_rows(raised.select("analyst", "ticker", "comment_num"), [("ANN", "AB", 5)])
+
+
 def test_bound_values_are_not_sql(tables, capsys):
     book = [{"securityid": "AB", "analyst": "x' OR '1'='1"}, {"securityid": "CD"}]
     data_dir = tables(positions=book)

@@ -169,6 +169,14 @@ def test_a_comment_reenters_the_evidence_with_its_best_values(spark, tables, tmp
     assert (ranked[0].submission_ups, ranked[0].created_utc) == (9, later)
 
 
+def test_parents_come_from_the_archive_and_from_the_landing_folder(spark, tables, tmp_path):
+    data_dir = tables(forum_comments=[delivery(1, "AB puts")], ticker_listings=listed("AB", "CD"))
+    feed = Feed(spark, data_dir, tmp_path, "forum_comments")
+    feed.land([delivery(2, parent_id="1"), delivery(3, parent_id="4"), delivery(4, "CD puts")])
+    totals = feed.run(streams.stream_ticker_actions)
+    assert_rows(totals.select("ticker", "put_count"), [("AB", 1), ("CD", 2)])
+
+
 def test_a_batch_without_tickers_is_only_logged(spark, tables, tmp_path):
     data_dir = tables(forum_comments=[delivery(1, "quiet day")], ticker_listings=listed("AB"))
     options = StreamOptions(output_dir=str(tmp_path))
