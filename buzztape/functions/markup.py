@@ -1,7 +1,7 @@
 """Reading and writing small pieces of HTML with native string functions.
 
 Tag and attribute names match in any case. Attribute values may be quoted either way or not at
-all, and may contain '>'. All loops are possessive, so page size does not strain the regex stack.
+all, and may contain '>'. Repeated groups are possessive, so a long page cannot exhaust the stack.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 # How deep an element may contain others of its own name, such as a span in a span.
 MAX_NESTING = 4
 
+# A tag from behind its name to its '>', passing over quoted values.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = rf"</?\p{{Alpha}}{_TAG_REST}"
 _ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+
+# Comments, scripts and styles, which may hold text that only looks like markup.
 _NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
+
 _ENTITY = r"&(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}{2,31});"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -62,6 +66,7 @@ def table_body(page: Column, table_id: str) -> Column:
     inside = content("tbody", nested="table")
     pattern = rf"(?i){table}{inside}({opening('tbody')}{inside})?"
     found = F.regexp_extract_all(F.regexp_replace(page, _NOT_CONTENT, ""), F.lit(pattern), 1)
+    # The group takes in the tbody tag, so it is empty only if the table has no body at all.
     return F.get(F.array_remove(F.slice(found, 1, 1), ""), 0)
 
 

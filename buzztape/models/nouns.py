@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import once
 from buzztape.functions.text import ascii_upper, tokens
 from buzztape.operators.joins import dimension_join
 from buzztape.operators.mentions import passes_guard
@@ -108,13 +109,14 @@ def tag_symbols(
     words = rows.withColumn("tokens", tokens(text)).select(
         "*", F.posexplode_outer("tokens").alias("position", "ticker")
     )
-    hits = dimension_join(words, dictionary, ["ticker"])
+    prior = F.greatest(noun_prior(F.col("ticker")), F.lit(FUNCTION_PRIOR))
+    hits = dimension_join(words, dictionary.withColumn("prior", prior), ["ticker"])
     tagged = hits.where(passes_guard(F.col("ticker"), text))
     for side, offset in (("before", -1), ("after", 1)):
-        neighbours = tagged.withColumn("lemma", lemma(F.get("tokens", F.col("position") + offset)))
+        neighbour = F.get("tokens", F.col("position") + offset)
+        neighbours = tagged.withColumn("lemma", once(lemma(neighbour)))
         tagged = dimension_join(neighbours, model.select("lemma", side), ["lemma"], "left")
-    prior = F.greatest(noun_prior(F.col("ticker")), F.lit(FUNCTION_PRIOR))
-    log_odds = _log_odds(prior) + F.zeroifnull("before") + F.zeroifnull("after")
+    log_odds = _log_odds(F.col("prior")) + F.zeroifnull("before") + F.zeroifnull("after")
     probability = 1 / (1 + F.exp(-log_odds))
     return tagged.select(*rows.columns, "ticker", probability.alias("noun_probability"))
 

@@ -62,11 +62,13 @@ def with_parents(
     reply. It is looked up among `deliveries`, or in `archive` when they are only a batch of it.
     """
     replies = _stored_form(deliveries)
-    candidates = replies if archive is None else _answered_in(_stored_form(archive), replies)
+    known = replies if archive is None else _answered_in(_stored_form(archive), replies)
     copied = [F.col(f"comment_{field}").alias(f"submission_{field}") for field in fields]
-    parents = first_deliveries(candidates, *copied).withColumnRenamed("comment_id", "parent_id")
-    # The parents are already partitioned and sorted by id, and they grow with the feed.
-    return lookup_join(replies, parents.hint("merge"), ["parent_id"])
+    parents = first_deliveries(known.where(is_valid()), *copied)
+    # The parents grow with the feed, and picking them has already partitioned and sorted them.
+    by_id = parents.withColumnRenamed("comment_id", "parent_id").hint("merge")
+    # Filtering last still happens in the scan, but spares the count of hot keys reading the bodies.
+    return lookup_join(replies, by_id, ["parent_id"]).where(is_valid())
 
 
 def payloads(deliveries: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def audit_fields(deliveries: DataFrame) -> DataFrame:
 
 
 def _stored_form(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(is_valid()).withColumns(
+    return deliveries.withColumns(
         {
             "comment_body": stored_body(),
             "comment_permalink": F.concat(F.lit(FORUM_HOST), "comment_permalink"),

@@ -11,7 +11,7 @@ from buzztape.functions.text import digest
 from buzztape.functions.times import day_of, folder_text, utc_time
 from buzztape.operators.comments import is_valid
 from buzztape.operators.joins import lookup_join
-from buzztape.operators.mentions import find_tickers
+from buzztape.operators.mentions import tickers_in_long_text
 from buzztape.operators.rows import fill_cores
 
 HOT_POSTS = 10
@@ -75,7 +75,7 @@ def archived_comments(archive: DataFrame) -> DataFrame:
 def count_mentions(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per run and ticker: the distinct recent posts, comments and authors that name it."""
     items = fill_cores(recent_items(listings).where(F.isnotnull("body")))
-    mentions = find_tickers(items, F.col("body"), dictionary)
+    mentions = tickers_in_long_text(items, F.col("body"), dictionary)
     is_post = F.col("post_type") == "post"
     return mentions.groupBy("run_at", "ticker").agg(
         F.count_distinct(F.when(is_post, F.col("item_id"))).alias("post_count"),

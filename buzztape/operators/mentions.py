@@ -13,6 +13,7 @@ from buzztape.functions.text import ascii_upper, tokens
 from buzztape.functions.times import day_of
 from buzztape.operators.joins import dimension_join, without_words
 from buzztape.operators.rows import number_in_order
+from buzztape.sources.workspace import stage
 
 # The action words, in order of precedence.
 ACTIONS = ("put", "call", "pump", "dump")
@@ -25,7 +26,7 @@ ACTION_OFFSETS = (1, -1, -2)
 GUARDED_SYMBOL = "RH"
 GUARD_PATTERN = "(?i)[$¢]|restoration hardware"
 
-# The collector writes and resets its counters after this many comments.
+# A flush is this many comments, after which the action counters start again.
 FLUSH_SIZE = 100
 
 
@@ -35,11 +36,13 @@ def listed_symbols(listings: DataFrame) -> DataFrame:
 
 
 def ticker_dictionary(listings: DataFrame, non_nouns: DataFrame | None = None) -> DataFrame:
-    """The words that can be a ticker: listed symbols, less common words that are never nouns."""
+    """The words that can be a ticker: the listed symbols less `non_nouns`, and the guarded one."""
+    symbols = listings.select("symbol")
+    if non_nouns is not None:
+        symbols = without_words(symbols, "symbol", non_nouns)
     one_row = listings.sparkSession.range(1, numPartitions=1)
     guarded = one_row.select(F.lit(GUARDED_SYMBOL).alias("symbol"))
-    symbols = listed_symbols(listings.select("symbol").unionByName(guarded))
-    return symbols if non_nouns is None else without_words(symbols, "ticker", non_nouns)
+    return listed_symbols(symbols.unionByName(guarded))
 
 
 def passes_guard(ticker: Column, text: Column) -> Column:
@@ -56,8 +59,7 @@ def find_tickers(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFr
     """
     tokenised = rows.withColumn("tokens", tokens(text))
     words = tokenised.withColumn("ticker", F.explode(F.array_distinct("tokens")))
-    known = dictionary.withColumn("folded", ascii_upper(F.col("ticker")))
-    hits = dimension_join(words, known, ["ticker"])
+    hits = _in_dictionary(words, dictionary)
 
     def is_same_word(token: Column) -> Column:
         # Folding is the costly test. Length and first letter rule out nearly every token before.
@@ -78,6 +80,24 @@ def find_tickers(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFr
     )
 
 
+def tickers_in_long_text(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFrame:
+    """The `ticker` rows of `find_tickers`, without counts or actions, for texts of any length.
+
+    `find_tickers` goes through a text's tokens once for each of its tickers, which is the faster
+    way at the stored width. Here the distinct tokens are folded once and never copied.
+    """
+    folded_words = F.split(ascii_upper(F.array_join("words", " ")), " ")
+    words = (
+        rows.withColumn("words", F.array_distinct(tokens(text)))
+        .withColumn("folded_words", folded_words)
+        .select("*", F.posexplode_outer("words").alias("position", "ticker"))
+    )
+    # From a plain equality Spark would infer a not-null filter, and tokenise again to apply it.
+    is_first = F.array_position("folded_words", F.col("folded")).eqNullSafe(F.col("position") + 1)
+    hits = _in_dictionary(words, dictionary).where(is_first & passes_guard(F.col("ticker"), text))
+    return hits.select(*rows.columns, "ticker")
+
+
 def thread_text() -> Column:
     """The text of a row of `with_parents`. A reply also names what its parent names."""
     return F.concat_ws(" ", "submission_body", "comment_body")
@@ -108,7 +128,8 @@ def action_counts(
 
 def flush_numbers(deliveries: DataFrame, flush_size: int = FLUSH_SIZE) -> DataFrame:
     """The `flush_no` of each arrival_seq. Deliveries of the unfinished last flush have no row."""
-    numbered, count = number_in_order(deliveries.select("arrival_seq"), "arrival_seq", "place")
+    sequence = stage(deliveries.select("arrival_seq")).rows
+    numbered, count = number_in_order(sequence, "arrival_seq", "place")
     flushed = numbered.where(F.col("place") <= count // flush_size * flush_size)
     return flushed.select("arrival_seq", F.ceil(F.col("place") / flush_size).alias("flush_no"))
 
@@ -123,5 +144,10 @@ def daily_rollup(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _in_dictionary(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+    known = dictionary.withColumn("folded", ascii_upper(F.col("ticker")))
+    return dimension_join(words, known, ["ticker"])
+
+
 def _occurrences_with(action: str) -> Column:
     return sum_or_zero(F.when(F.col("action") == action, F.col("occurrences")))

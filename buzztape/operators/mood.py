@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buzztape.functions.numbers import count_text
 from buzztape.functions.times import day_of, leading_date
 from buzztape.operators.hot_posts import recent_items
-from buzztape.operators.mentions import find_tickers
+from buzztape.operators.mentions import tickers_in_long_text
 from buzztape.operators.rollup import sentiment_text
 from buzztape.operators.rows import last_per_key
 from buzztape.operators.signals import days_around
@@ -62,12 +62,13 @@ def fetched_mood(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
     versions = items.select(covered_day, "post_type", "item_id", "run_at", "ups", "body")
     recency = F.struct("run_at", "ups", "body")
     latest = last_per_key(versions, ["day", "post_type", "item_id"], recency)
+    scored = latest.withColumn("sentiment", sentiment(F.col("body")))
     daily = (
-        find_tickers(latest, F.col("body"), dictionary)
+        tickers_in_long_text(scored, F.col("body"), dictionary)
         .groupBy("day", "ticker")
         .agg(
             F.count("*").alias("fetched_items"),
-            F.avg(sentiment(F.col("body"))).alias("avg_sentiment_score"),
+            F.avg("sentiment").alias("avg_sentiment_score"),
             F.sum(F.greatest("ups", F.lit(0)).cast("long") + 1).alias("end_popularity"),
         )
     )

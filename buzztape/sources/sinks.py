@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buzztape.sources.folders import MARK_SUCCESS, exists
+from buzztape.sources.folders import MARK_SUCCESS, exists, qualified
 
 BATCH_COLUMN = "batch_id"
 
@@ -101,6 +101,8 @@ def publish(rows: DataFrame, name: str, path: str) -> DataFrame:
     Readers see the previous edition until the new one is complete.
     """
     spark = rows.sparkSession
+    # The catalog would look for a relative path in its warehouse, not where the writer put it.
+    path = qualified(spark, path)
     rows.write.parquet(path)
     if spark.catalog.tableExists(name):
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})

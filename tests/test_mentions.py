@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from buzztape.plans import comments, hot_posts, upkeep
+from buzztape.plans import comments, hot_posts, learning, upkeep
 from tests.compare import assert_rows
 from tests.helpers import NOON, delivery, epoch_of, listed
 
@@ -46,11 +46,15 @@ def test_the_first_mention_only_opens_the_counter(spark, forum, count_first, put
     assert_rows(counts, [("AAPL", puts, 0, 0, 0), ("TSLA", 0, 0, pumps, 0), *silent])
 
 
-def test_hot_posts_are_searched_to_their_end(spark, tables):
+def test_a_huge_post_with_thousands_of_tickers_is_searched_to_its_end(spark, tables):
+    symbols = [f"T{n}" for n in range(3_000)]
+    filler = " ".join(f"word{n % 20_000}" for n in range(300_000))
     post = {"run_at": NOON, "board": "b", "hot_rank": 1, "item_id": "k", "author": "u"}
-    post |= {"body": "word " * 20_000 + "GME", "created_epoch": epoch_of(NOON)}
-    data_dir = tables(hot_listings=[post], ticker_listings=listed("GME"))
-    assert_rows(hot_posts.hot_post_mentions(spark, data_dir), [(NOON, "GME", 1, 0, 1)])
+    post |= {"body": f"t0 {filler} {' '.join(symbols)}", "created_epoch": epoch_of(NOON)}
+    data_dir = tables(hot_listings=[post], ticker_listings=listed(*symbols))
+    expected = [(NOON, symbol, 1, 0, 1) for symbol in symbols[1:]]
+    assert_rows(hot_posts.hot_post_mentions(spark, data_dir), expected)
+    assert learning.rollup_sentiment_popularity(spark, data_dir).count() == len(expected)
 
 
 def test_rebuilding_one_day_of_the_rollup_leaves_the_others(spark, tables, tmp_path):

@@ -52,6 +52,7 @@ def test_top_comments_are_cut_before_the_shuffle(spark, sample_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
+        comments.extract_mentions,
         alerts.alert_follow_through,
         alerts.alert_threshold_sweep,
         dashboard.dashboard_yearly_measures,

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -17,7 +20,7 @@ from buzztape.operators.joins import BROADCAST_ROWS_SETTING
 from buzztape.plans import alerts_sql, comments_sql, streams, streams_sql
 from buzztape.plans.streams import StreamOptions
 from buzztape.sources.tables import read_table
-from buzztape.streaming import ingest
+from buzztape.streaming import comment_state, ingest
 from buzztape.streaming.runner import STATE_SETTINGS, StreamJob
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.helpers import NOON, delivery, listed, mention, settings, side_by_side, write_rows
@@ -59,8 +62,10 @@ class Feed:
         self.job = StreamJob(spark, self.options.output_dir, "")
 
     def land(self, rows: list[dict]) -> None:
-        number = len(os.listdir(self.landing))
-        write_rows(self.landing / f"{number}.parquet", self.table, rows)
+        """A running stream must not see a file before it is complete."""
+        unfinished = self.landing.parent / f"{len(os.listdir(self.landing))}.parquet"
+        write_rows(unfinished, self.table, rows)
+        unfinished.rename(self.landing / unfinished.name)
 
     def run(self, stream):
         return stream(self.spark, self.data_dir, self.options)
@@ -177,6 +182,25 @@ def test_parents_come_from_the_archive_and_from_the_landing_folder(spark, tables
     assert_rows(totals.select("ticker", "put_count"), [("AB", 1), ("CD", 2)])
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tables, tmp_path):
+    feed = Feed(spark, tables(), tmp_path, "forum_comments")
+    feed.options = replace(feed.options, interval="200 milliseconds")
+    table = comment_state.state_table(feed.job)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.run, streams.comment_state_upsert)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for seq, body in enumerate(["first", "edited"]):
+                feed.land([delivery(seq, body, comment_id="1")])
+                while table.next_version() <= seq and query.isActive:
+                    time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_rows(running.result().select("comment_body", "edited"), [("edited", True)])
+
+
 def test_a_batch_without_tickers_is_only_logged(spark, tables, tmp_path):
     data_dir = tables(forum_comments=[delivery(1, "quiet day")], ticker_listings=listed("AB"))
     options = StreamOptions(output_dir=str(tmp_path))

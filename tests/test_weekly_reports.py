@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 
 from buzztape.plans import dashboard, orders, weekly
@@ -64,7 +65,7 @@ def test_reports_come_in_order(spark, sample_dir):
 def test_the_dashboard_table_follows_the_latest_run(spark, tables, tmp_path):
     days = [("AB", "2021-01-04", 1), ("AB", "2021-01-05", 2), ("CD", "2021-01-05", 3)]
     data_dir = tables(mention_rollup=[posts(*day) for day in days])
-    target = {"table_name": "chart", "output_dir": str(tmp_path)}
+    target = {"table_name": "chart", "output_dir": os.path.relpath(tmp_path)}
     dashboard.flow_vs_mentions(spark, data_dir, **target)
     assert_rows(spark.sql("SELECT post_count FROM chart"), [(1,), (2,), (3,)])
     dashboard.flow_vs_mentions(spark, data_dir, date(2021, 1, 5), ["AB"], **target)
