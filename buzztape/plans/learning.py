@@ -1,15 +1,15 @@
 """Jobs that train a model and apply it.
 
 Where a job takes a `model_dir`, the model is saved to that new folder and the scores come from the
-saved copy, so they are what any later job that loads it will get.
+saved copy. With `retrain` off, the job scores with the model that an earlier run saved there.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from typing import TypeVar
 
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,21 +25,21 @@ from buzztape.sources.workspace import job_folder, stage
 DEFAULT_COMMENT_TEST_DAY = date(2021, 1, 27)
 DEFAULT_ORDER_TEST_DAY = date(2021, 1, 25)
 
-SavedModel = TypeVar("SavedModel", bound=Model)
-
 
 def ticker_sense_model(
     spark: SparkSession,
     data_dir: str,
     test_from: date = DEFAULT_COMMENT_TEST_DAY,
     model_dir: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn whether a matched word means the stock or is an ordinary word, and score each one."""
     mentions = read_table(spark, data_dir, "stored_mentions")
     examples = stage(wording.sense_examples(mentions, test_from)).rows
-    model = wording.train(examples, "stock_label")
-    saved = _saved(model, job_folder(spark, "ticker_sense_model", model_dir))
-    return wording.score(saved, examples, "stock_probability")
+    path = job_folder(spark, "ticker_sense_model", model_dir)
+    if retrain:
+        wording.train(examples, "stock_label").save(path)
+    return wording.score(PipelineModel.load(path), examples, "stock_probability")
 
 
 def comment_sentiment_model(
@@ -47,13 +47,15 @@ def comment_sentiment_model(
     data_dir: str,
     test_from: date = DEFAULT_COMMENT_TEST_DAY,
     model_dir: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn bullish against bearish wording from labelled comments, and score every comment."""
     mentions = read_table(spark, data_dir, "stored_mentions")
     examples = stage(wording.stance_examples(mentions, test_from)).rows
-    model = wording.train(examples, "stance_label")
-    saved = _saved(model, job_folder(spark, "comment_sentiment_model", model_dir))
-    return wording.score(saved, examples, "bullish_probability")
+    path = job_folder(spark, "comment_sentiment_model", model_dir)
+    if retrain:
+        wording.train(examples, "stance_label").save(path)
+    return wording.score(PipelineModel.load(path), examples, "bullish_probability")
 
 
 def order_volume_forecast(
@@ -61,13 +63,16 @@ def order_volume_forecast(
     data_dir: str,
     test_from: date = DEFAULT_ORDER_TEST_DAY,
     model_dir: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Predict each symbol's next-day retail order volume from earlier orders and chatter."""
     order_flow = read_table(spark, data_dir, "order_flow")
     rollup = read_table(spark, data_dir, "mention_rollup")
     examples = stage(forecast.order_examples(order_flow, rollup, test_from)).rows
-    saved = _saved(forecast.train(examples), job_folder(spark, "order_volume_forecast", model_dir))
-    return forecast.predict(saved, examples)
+    path = job_folder(spark, "order_volume_forecast", model_dir)
+    if retrain:
+        forecast.train(examples).save(path)
+    return forecast.predict(LinearRegressionModel.load(path), examples)
 
 
 def ticker_chatter_clusters(
@@ -110,8 +115,3 @@ def rollup_sentiment_popularity(spark: SparkSession, data_dir: str) -> DataFrame
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
     fetched = mood.fetched_mood(read_table(spark, data_dir, "hot_listings"), dictionary)
     return mood.fill_mood(read_table(spark, data_dir, "mention_rollup"), fetched)
-
-
-def _saved(model: SavedModel, path: str) -> SavedModel:
-    model.save(path)
-    return type(model).load(path)

@@ -89,12 +89,16 @@ def test_forecast_beats_yesterday_and_never_sees_its_own_day(spark, sample_dir,
     assert_rows(after, before.collect())
 
 
-def test_forecast_without_training_days_repeats_yesterday(spark, tables):
+def test_forecast_without_training_days_repeats_yesterday(spark, sample_dir, tables, tmp_path):
     quantities = {"symbol": "AB", "buy_order_quantity": 5, "sell_order_quantity": 2}
     flow = [{"process_datetime": NOON + timedelta(day), **quantities} for day in (0, 1, 3)]
-    (row,) = learning.order_volume_forecast(spark, tables(order_flow=flow)).collect()
+    saved = {"model_dir": f"{tmp_path}/model"}
+    (row,) = learning.order_volume_forecast(spark, tables(order_flow=flow), **saved).collect()
     assert row.predicted_level == row.previous_level == pytest.approx(np.log(8))
 
+    rescored = learning.order_volume_forecast(spark, sample_dir, retrain=False, **saved).collect()
+    assert rescored and all(row.predicted_level == row.previous_level for row in rescored)
+
 
 def test_every_ticker_is_nearest_to_its_own_cluster(spark, sample_dir):
     found = learning.ticker_chatter_clusters(spark, sample_dir).toPandas()
