@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.operators.joins import is_few, lookup_join, without_words
+from buzztape.operators.components import connected_stars
+from buzztape.operators.joins import lookup_join, without_words
 from buzztape.sources.workspace import stage
 
 # Pairs of one basket are matched in tiles of this many tickers a side, each a join key of its own.
@@ -78,40 +79,6 @@ def communities(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_stars(edges: DataFrame, edge_count: int) -> DataFrame:
-    """Rewire edges (`high` > `low`) until each node is tied only to its component's least node.
-
-    This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond". The edges never multiply, and the passes grow with the
-    logarithm of a chain's length.
-    """
-
-    def with_least(rows: DataFrame, end: str) -> DataFrame:
-        least = rows.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-        return lookup_join(rows, least, [end], row_count=edge_count)
-
-    moved = edge_count
-    while moved:
-        large = with_least(edges, "low").select(
-            "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-        )
-        if not is_few(edges, edge_count):
-            large = stage(large).rows
-        is_least = F.col("low") == F.col("least")
-        small = (
-            with_least(large, "high")
-            .groupBy(
-                F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
-                F.col("least").alias("low"),
-            )
-            .agg(F.bool_or(F.col("moved") | ~is_least).alias("moved"))
-        )
-        table = stage(small, edges=F.count("*"), moved=F.count_if("moved"))
-        edges = table.rows.drop("moved")
-        edge_count, moved = table.totals["edges"], table.totals["moved"]
-    return edges
-
-
 def _basket_members(mentions: DataFrame, skipped: DataFrame) -> DataFrame:
     """One row per ticker of each distinct set of tickers; `weight` comments name just that set.
 

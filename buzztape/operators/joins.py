@@ -42,7 +42,7 @@ def is_few(rows: DataFrame, row_count: int | None) -> bool:
 def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int) -> dict[int, int]:
     """The row counts of the hot keys, by the keys' hash. Null is a key like any other."""
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    if _estimated_bytes(hashes) <= threshold * HASH_BYTES:
+    if estimated_bytes(hashes) <= threshold * HASH_BYTES:
         return {}
     hot = hashes.groupBy("key").count().where(F.col("count") > threshold)
     return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
@@ -54,7 +54,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     The rows are counted, unless their files have fewer bytes than there may be rows.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
-    return _estimated_bytes(rows) <= limit or rows.count() <= limit
+    return estimated_bytes(rows) <= limit or rows.count() <= limit
 
 
 def lookup_join(
@@ -132,7 +132,7 @@ def without_words(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
     return dimension_join(rows, listed, [column], "left_anti").select(*rows.columns)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows, derived from file sizes. Asking costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

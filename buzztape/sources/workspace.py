@@ -64,7 +64,7 @@ class Staged:
         file_system.delete(location, True)
 
 
-def stage(rows: DataFrame, **totals: Column) -> Staged:
+def stage(rows: DataFrame, /, **totals: Column) -> Staged:
     """Compute `rows` once and cut their lineage. The table goes when the application ends.
 
     `totals` are aggregates over all rows. They are taken during the write and cost no job.
