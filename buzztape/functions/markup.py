@@ -2,6 +2,7 @@
 
 Tag and attribute names match in any case. Attribute values may be quoted either way or not at
 all, and may contain '>'. Repeated groups are possessive, so a long page cannot exhaust the stack.
+Elements may nest to any depth.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How deep an element may contain others of its own name, such as a span in a span.
-MAX_NESTING = 4
+from buzztape.functions.evaluation import let
+
+# Stands in for the '<' of nested elements while a pattern runs. Unicode keeps it for such use.
+_HIDDEN = "\ufdd0"
 
 # A tag from behind its name to its '>', passing over quoted values.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
@@ -24,7 +27,11 @@ _ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 # Comments, scripts and styles, which may hold text that only looks like markup.
 _NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 
-_ENTITY = r"&(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}{2,31});"
+# The names that HTML accepts without a semicolon, the longest first.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
+_ENTITY = rf"&(?:#[0-9]{{1,8}};?|#[xX]\p{{XDigit}}{{1,7}};?|\p{{Alnum}}{{2,31}};|{_BARE_NAMES})"
+# In an attribute, a bare name that goes on, as in '?a=1&copy=2', is no entity.
+_LITERAL_AMPERSAND = rf"&(?=\p{{Alnum}}++(?!;))(?!(?:{_BARE_NAMES})(?![=\p{{Alnum}}]))"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Named entities, the everyday ones first because Spark searches a map from its start, and the
@@ -33,8 +40,8 @@ _ENTITIES = {
     entity: html.unescape(entity)
     for entity in (
         *("&amp;", "&quot;", "&lt;", "&gt;", "&#x27;", "&#39;", "&nbsp;"),
-        *(f"&{name}" for name in html5 if name.endswith(";")),
-        *(f"&#{code};" for code in range(128, 160)),
+        *(f"&{name}" for name in html5),
+        *(f"&#{code}{end}" for code in range(128, 160) for end in (";", "")),
     )
 }
 
@@ -44,47 +51,43 @@ def opening(tag: str) -> str:
     return rf"<{tag}(?=[\s/>]){_TAG_REST}"
 
 
-def content(tag: str, nested: str | None = None) -> str:
-    """Pattern for what follows an opening tag, up to the next opening or closing `tag`.
-
-    Whole elements named `nested` are passed over, so a table in a cell does not end its row.
-    """
-    plain = rf"[^<]++|(?!</?(?:{tag}|{nested or tag})[\s/>])(?:{_ANY_TAG}|<)"
-    if nested is None:
-        return rf"(?:{plain})*+"
-    inner = rf"[^<]++|(?!</?{nested}[\s/>])<"
-    element = rf"{opening(nested)}(?:{inner})*+</{nested}\s*>"
-    for _ in range(MAX_NESTING - 1):
-        element = rf"{opening(nested)}(?:{inner}|{element})*+</{nested}\s*>"
-    return rf"(?:{plain}|{element})*+"
+def content(tags: str) -> str:
+    """Pattern for everything up to the next opening or closing tag of these names ('a|b')."""
+    return rf"(?:[^<]++|(?!</?(?:{tags})[\s/>])(?:{_ANY_TAG}|<))*+"
 
 
 def table_body(page: Column, table_id: str) -> Column:
     """The first tbody of the page's first table with this id; null if there is none."""
     value = rf"""(?:"(?-i:{table_id})"|'(?-i:{table_id})'|(?-i:{table_id})(?=[\s>]))"""
-    table = rf"{_up_to_attribute('table', 'id')}\s*+=\s*+{value}{_TAG_REST}"
-    inside = content("tbody", nested="table")
-    pattern = rf"(?i){table}{inside}({opening('tbody')}{inside})?"
-    found = F.regexp_extract_all(F.regexp_replace(page, _NOT_CONTENT, ""), F.lit(pattern), 1)
-    # The group takes in the tbody tag, so it is empty only if the table has no body at all.
-    return F.get(F.array_remove(F.slice(found, 1, 1), ""), 0)
+    table = rf"(?is){_up_to_attribute('table', 'id')}\s*+=\s*+{value}{_TAG_REST}(.*)"
+    rest = first_match(F.regexp_replace(page, _NOT_CONTENT, ""), table)
+    inside = content("tbody|table")
+    return _leading_part(rest, rf"{inside}({opening('tbody')}{inside})", "table")
 
 
 def children(markup: Column, tag: str) -> Column:
     """The contents of the rows of a table body, or of the cells of a row. End tags are optional."""
-    pattern = rf"(?i){opening(tag)}({content(tag, nested='table')})"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+    pattern = F.lit(rf"(?i){opening(tag)}({content(tag)})")
+
+    def parts(text: Column) -> Column:
+        around_tables = F.regexp_extract_all(_hide_elements(text, "table"), pattern, 1)
+        found = F.when(text.rlike("(?i)<table"), F.transform(around_tables, _reveal))
+        return found.otherwise(F.regexp_extract_all(text, pattern, 1))
+
+    return let(markup, parts)
 
 
 def first_element(markup: Column, tag: str) -> Column:
     """The content of the first element with this name; null if there is none."""
-    return first_match(markup, rf"(?i){opening(tag)}({content(tag, nested=tag)})")
+    rest = first_match(markup, rf"(?is){opening(tag)}(.*)")
+    return _leading_part(rest, f"({content(tag)})", tag)
 
 
 def first_attribute(markup: Column, tag: str, name: str) -> Column:
     """An attribute of the first element with this name; null if either is missing."""
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return first_match(markup, rf"(?i)\A{content(tag)}{_up_to_attribute(tag, name)}{value}")
+    found = first_match(markup, rf"(?i)\A{content(tag)}{_up_to_attribute(tag, name)}{value}")
+    return F.regexp_replace(found, _LITERAL_AMPERSAND, "&amp;")
 
 
 def first_match(text: Column, pattern: str) -> Column:
@@ -108,6 +111,60 @@ def escaped(value: Column) -> Column:
     return text
 
 
+def _leading_part(rest: Column, pattern: str, tag: str) -> Column:
+    """Group 1 of a pattern at the start of a `tag` element's content, passing over nested ones.
+
+    Nested elements are only looked for if the pattern runs into one.
+    """
+    pattern = rf"(?i)\A{pattern}(?!{opening(tag)})"
+
+    def find(text: Column) -> Column:
+        past_nested = _reveal(first_match(_hide_elements(text, tag), pattern))
+        return F.coalesce(first_match(text, pattern), past_nested)
+
+    return let(rest, find)
+
+
+def _hide_elements(markup: Column, tag: str) -> Column:
+    """Turn every `tag` element into what patterns take for plain text, however deeply it nests.
+
+    The markup is cut before each such tag. If the closing tag at place i has j closing tags before
+    it, then i - j have opened, so i - 2j elements are open. No running count is needed.
+    """
+    cut = rf"(?i)(?:\A<>|<(?=/?{tag}[\s/>])(?:{_TAG_REST})?+){content(tag)}"
+    # The empty tag in front opens an element around it all, which adds one to every depth.
+    pieces = F.regexp_extract_all(F.concat(F.lit("<>"), markup), F.lit(cut), 0)
+
+    def hide(numbered: Column) -> Column:
+        def is_closing(piece: Column) -> Column:
+            return piece.text.startswith("</")
+
+        def opened(piece: Column) -> Column:
+            text = F.when(piece.place == 0, F.substr(piece.text, F.lit(3)))
+            return piece.withField("text", text.otherwise(_hide(piece.text)))
+
+        def closed(piece: Column, closed_before: Column) -> Column:
+            depth = piece.place - 2 * closed_before
+            only_the_tag = F.overlay(piece.text, F.lit(_HIDDEN), 1)
+            text = F.when(depth > 2, _hide(piece.text)).when(depth == 2, only_the_tag)
+            return piece.withField("text", text.otherwise(piece.text))
+
+        openings = F.transform(F.filter(numbered, lambda piece: ~is_closing(piece)), opened)
+        closings = F.transform(F.filter(numbered, is_closing), closed)
+        return F.array_join(F.sort_array(F.concat(openings, closings)).text, "")
+
+    numbered = F.transform(pieces, lambda text, i: F.struct(i.alias("place"), text.alias("text")))
+    return let(numbered, hide)
+
+
+def _hide(markup: Column) -> Column:
+    return F.replace(markup, F.lit("<"), F.lit(_HIDDEN))
+
+
+def _reveal(markup: Column) -> Column:
+    return F.replace(markup, F.lit(_HIDDEN), F.lit("<"))
+
+
 def _up_to_attribute(tag: str, name: str) -> str:
     """Pattern for an opening tag from its start to the end of an attribute's name."""
     wanted = rf"{name}(?=[\s/>=])"
@@ -119,8 +176,8 @@ def _decode_entity(piece: Column) -> Column:
     """The character that an entity stands for. Other text and unknown entities stay as they are."""
     known = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string,string>")
     code = F.coalesce(
-        first_match(piece, r"\A&#([0-9]+);"),
-        F.conv(first_match(piece, r"\A&#[xX](\p{XDigit}+);"), 16, 10),
+        first_match(piece, r"\A&#([0-9]+)"),
+        F.conv(first_match(piece, r"\A&#[xX](\p{XDigit}+)"), 16, 10),
     ).cast("int")
     valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     code_point = F.when(valid, code).when(code.isNotNull(), 0xFFFD)

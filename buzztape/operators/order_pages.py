@@ -50,9 +50,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     rows = fill_cores(pages, "page_id").select(
         "page_id", "process_datetime", F.posexplode(cells).alias("position", "cells")
     )
-    fields = _raw_fields(F.col("cells"))
-    cleaned = F.transform(F.array(*fields.values()), markup.plain_text)
-    text = {name: F.col("texts")[index] for index, name in enumerate(fields)}
+    names, fields = _raw_fields(F.col("cells"))
+    cleaned = F.transform(fields, markup.plain_text)
+    text = {name: F.col("texts")[index] for index, name in enumerate(names)}
     return rows.withColumn("texts", once(cleaned)).select(
         "page_id",
         (F.col("position") + 1).alias("row_no"),
@@ -133,21 +133,19 @@ def _table_rows() -> Column:
     return markup.children(markup.table_body(F.col("html"), ORDER_TABLE_ID), "tr")
 
 
-def _raw_fields(cells: Column) -> dict[str, Column]:
-    """The markup that holds each value, by the layout of the table's eight cells."""
+def _raw_fields(cells: Column) -> tuple[list[str], Column]:
+    """The names of the values, and the markup that holds each, by the layout of the eight cells."""
     rank, symbol, company, price, buys, split, sells, news = (F.get(cells, n) for n in range(8))
-    return {
-        "rank": markup.first_element(rank, "span"),
-        "symbol": markup.first_element(symbol, "span"),
+    in_spans = {"rank": rank, "symbol": symbol, "price_move": price, "buys": buys, "sells": sells}
+    spans = F.transform(F.array(*in_spans.values()), lambda x: markup.first_element(x, "span"))
+    others = {
         "company": company,
-        "price_move": markup.first_element(price, "span"),
         "price_cell": price,
-        "buys": markup.first_element(buys, "span"),
         "split": markup.first_attribute(split, "img", "title"),
-        "sells": markup.first_element(sells, "span"),
         "headline": markup.first_attribute(news, "a", "title"),
         "link": markup.first_attribute(news, "a", "href"),
     }
+    return [*in_spans, *others], F.concat(spans, F.array(*others.values()))
 
 
 def _quantity(text: Column) -> Column:

@@ -77,6 +77,7 @@ def test_attributes_come_from_the_first_element_only(spark):
         """<abbr title="x"></abbr><a href=/n title='say "hi"'/>""": 'say "hi"',
         "<a title=bare>": "bare",
         '<a title="">': "",
+        '<a title="?a=1&copy=2&amp;b &amp c">': "?a=1&amp;copy=2&amp;b &amp c",
         '<a href="/n"></a><a title="second">': None,
     }
     found = evaluate(spark, list(cases), lambda value: markup.first_attribute(value, "a", "title"))
@@ -89,10 +90,27 @@ def test_entities_are_decoded_once_as_python_does(spark):
         "&nbsp;Soci&eacute;t&#233;&#xE9; &#128640;\n",
         "R&D & co &nosuchthing; &apos;&percnt;",
         "&#146; &#0; &#xD800; &#99999999;",
+        "AT&amp T, AT&ampT &copy 2021 &#39s &#x41 &#146",
     ]
     assert evaluate(spark, texts, markup.plain_text) == [html.unescape(t).strip() for t in texts]
 
 
+def test_nesting_of_any_depth_loses_no_row(spark, tables):
+    deep_table = "<table><tbody><tr><td>" * 20 + "Deep" + "</td></tr></tbody></table>" * 20
+    deep_span = "<span>" * 300 + "AB" + "</span>" * 300 + "<span title='<span>'>C</span>"
+    nested = FULL_ROW.replace("Abc", deep_table + deep_table).replace("ABC", deep_span)
+    source = order_table(nested, FULL_ROW, nested).replace("<tbody>", f"{deep_table}<tbody>", 1)
+    parsed = orders.parse_order_table(spark, tables(order_pages=[page(1, source + deep_table)]))
+    assert_rows(
+        parsed.select("row_no", "symbol", "company_name", "sell_order_quantity"),
+        [
+            (1, "ABC", "DeepDeep Corp", 823),
+            (2, "ABC", "Abc Corp", 823),
+            (3, "ABC", "DeepDeep Corp", 823),
+        ],
+    )
+
+
 def test_a_very_long_page_is_parsed_whole(spark, tables):
     data_dir = tables(order_pages=[page(1, order_table(*[FULL_ROW] * 5_000))])
     assert orders.parse_order_table(spark, data_dir).where("sell_ratio = 0.4").count() == 5_000
