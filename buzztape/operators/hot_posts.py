@@ -12,7 +12,6 @@ from buzztape.functions.times import day_of, folder_text, utc_time
 from buzztape.operators.comments import is_valid
 from buzztape.operators.joins import lookup_join
 from buzztape.operators.mentions import tickers_in_long_text
-from buzztape.operators.rows import fill_cores
 
 HOT_POSTS = 10
 COMMENT_AGE = timedelta(hours=24)
@@ -74,7 +73,9 @@ def archived_comments(archive: DataFrame) -> DataFrame:
 
 def count_mentions(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per run and ticker: the distinct recent posts, comments and authors that name it."""
-    items = fill_cores(recent_items(listings).where(F.isnotnull("body")))
+    items = recent_items(listings).where(F.isnotnull("body"))
+    # Dropping repeats also deals a huge thread's comments to many tasks before they are tokenised.
+    items = items.select("run_at", "post_type", "item_id", "author", "body").distinct()
     mentions = tickers_in_long_text(items, F.col("body"), dictionary)
     is_post = F.col("post_type") == "post"
     return mentions.groupBy("run_at", "ticker").agg(

@@ -21,7 +21,7 @@ def hot_posts_daily_export(
     listings = read_table(spark, data_dir, "hot_listings", listings_dir)
     rows = hot_posts.with_run_folder(hot_posts.recent_items(listings)).drop("run_at").distinct()
     folder = job_folder(spark, "hot_posts_daily_export", output_dir)
-    write_runs(rows, folder, "csv")
+    write_runs(rows, folder, "csv", runs=hot_posts.with_run_folder(listings))
     return read_runs(spark, folder, rows.schema, "csv")
 
 

@@ -38,3 +38,17 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return [marker.getPath().getParent().getName() for marker in found]
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly under `path`; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Give a folder the marker by which `finished_folders` knows it."""
+    file_system, marker = locate(spark, f"{path}/_SUCCESS")
+    file_system.create(marker).close()

@@ -58,3 +58,11 @@ SCHEMAS = {
     "analyst_contacts": "analyst string, first_name string, email string",
     "word_lists": "list_name string, word string",
 }
+
+# The rollup as this library's jobs write it. Columns that a job does not fill read as null.
+TYPED_ROLLUP_SCHEMA = """
+    day date, ticker string, post_count bigint, author_count bigint, avg_sentiment_score double,
+    put_count bigint, call_count bigint, pump_count bigint, dump_count bigint,
+    process_date timestamp_ntz, start_popularity bigint, end_popularity bigint,
+    popularity_change double
+"""

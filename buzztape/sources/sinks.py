@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buzztape.sources.folders import MARK_SUCCESS, exists, qualified
+from buzztape.sources.folders import MARK_SUCCESS, exists, names_in, qualified
 
 BATCH_COLUMN = "batch_id"
 
@@ -24,6 +25,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def partition_folder(path: str, column: str, value: object) -> str:
+    """The folder of a table that holds one value of a column. It always lies under `path`."""
+    return f"{path}/{column}={NULL_FOLDER if value is None else quote(str(value), safe='')}"
+
+
 def read_written(
     spark: SparkSession,
     path: str,
@@ -42,7 +48,7 @@ def read_days(
     spark: SparkSession, path: str, schema: str, days: Iterable[date | None], before_batch: int
 ) -> DataFrame:
     """What earlier batches appended to some days of a table. Other days are not even listed."""
-    folders = (f"{path}/day={day or NULL_FOLDER}" for day in set(days))
+    folders = (partition_folder(path, "day", day) for day in set(days))
     present = [folder for folder in folders if exists(spark, folder)]
     if not present:
         return no_rows(spark, schema)
@@ -52,13 +58,30 @@ def read_days(
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, column: str, file_format: str = "parquet", **options: object
+    rows: DataFrame,
+    path: str,
+    column: str,
+    file_format: str = "parquet",
+    asked: DataFrame | Sequence = (),
+    **options: object,
 ) -> None:
-    """Write one folder per value of `column`, replacing only the folders that `rows` cover.
+    """Write one folder per value of `column`, replacing only those of `rows` and of `asked`.
 
+    `asked` has the values that the job was run for; one that has no rows any more is left empty.
     The rebalance splits a busy value over many tasks and gives a quiet one a single file.
     """
+    spark = rows.sparkSession
+    if isinstance(asked, DataFrame):
+        distinct = asked.select(column).distinct()
+        asked = [value for (value,) in distinct.collect()] if exists(spark, path) else []
+    folders = (partition_folder(path, column, value) for value in asked)
+    before = {folder: names_in(spark, folder) for folder in folders}
     _overwrite_covered(rows.hint("rebalance", column), path, [column], file_format, options)
+    for folder, files in before.items():
+        # Every write gives its files new names.
+        if files and files == names_in(spark, folder):
+            nothing = no_rows(spark, rows.drop(column).schema)
+            nothing.write.save(folder, file_format, "overwrite", **options)
 
 
 def append_batch(
@@ -70,21 +93,24 @@ def append_batch(
     **options: object,
 ) -> None:
     """Append a batch in folders of its own, so that a replay replaces its first attempt."""
-    folders = [BATCH_COLUMN]
     if divided_by:
-        rows, folders = rows.hint("rebalance", divided_by), [divided_by, BATCH_COLUMN]
-    labelled = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
-    _overwrite_covered(labelled, path, folders, file_format, options)
+        labelled = rows.hint("rebalance", divided_by).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        _overwrite_covered(labelled, path, [divided_by, BATCH_COLUMN], file_format, options)
+    else:
+        folder = partition_folder(path, BATCH_COLUMN, batch_id)
+        rows.write.save(folder, file_format, "overwrite", **options)
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+def append_new(
+    rows: DataFrame, path: str, keys: Sequence[str], divided_by: str | None = None
+) -> None:
     """Append the rows whose key the table lacks. Keys are unique in `rows` and never null."""
     stored = read_written(rows.sparkSession, path, rows.schema).select(*keys)
     unseen = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-    unseen.write.mode("append").parquet(path)
+    unseen.write.parquet(path, "append", divided_by)
 
 
-def seed_table(rows: DataFrame, path: str) -> None:
+def seed_table(rows: DataFrame, path: str, divided_by: str | None = None) -> None:
     """Start a table as a copy of `rows`, unless an earlier run already did."""
     spark = rows.sparkSession
     if exists(spark, f"{path}/_SUCCESS"):
@@ -92,7 +118,7 @@ def seed_table(rows: DataFrame, path: str) -> None:
     if exists(spark, path):
         # A copy that stopped while committing has left some rows behind; only the rest is added.
         rows = rows.exceptAll(read_written(spark, path, rows.schema))
-    rows.write.options(**MARK_SUCCESS).mode("append").parquet(path)
+    rows.write.options(**MARK_SUCCESS).parquet(path, "append", divided_by)
 
 
 def publish(rows: DataFrame, name: str, path: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buzztape.sources.schemas import SCHEMAS
+from buzztape.sources.folders import is_file
+from buzztape.sources.schemas import SCHEMAS, TYPED_ROLLUP_SCHEMA
 
 # Followed by a table's name, this setting points the table elsewhere, such as at a job's output.
 TABLE_SETTING = "spark.buzztape.table."
@@ -24,7 +26,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return rows.select(*schema.names)
 
 
+def read_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The daily rollup: the outside feed with its text columns, or a folder that a job wrote."""
+    path = path or table_path(spark, data_dir, "mention_rollup")
+    if is_file(spark, path) or "stock_match_date" in _stored_columns(spark, path):
+        return read_table(spark, data_dir, "mention_rollup", path)
+    return spark.read.schema(TYPED_ROLLUP_SCHEMA).parquet(path)
+
+
 def word_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """One of the hand-kept lists ('skip_funds', 'skip_wide', 'non_noun') as a column `word`."""
     lists = read_table(spark, data_dir, "word_lists")
     return lists.where(F.col("list_name") == list_name).select("word")
+
+
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the files in a folder; none if it holds no file."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []

@@ -64,9 +64,15 @@ def split_json_lines(lines: DataFrame, schema: str) -> tuple[DataFrame, DataFram
     return records, lines.where(~is_json)
 
 
-def write_runs(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write 'csv' or 'json' files in a folder per RUN_COLUMN. A repeated run replaces its own."""
-    replace_partitions(rows, folder, RUN_COLUMN, file_format, **_dialect(file_format))
+def write_runs(
+    rows: DataFrame, folder: str, file_format: str, runs: DataFrame | None = None
+) -> None:
+    """Write 'csv' or 'json' files in a folder per RUN_COLUMN. A repeated run replaces its own.
+
+    That includes any of `runs` that has no rows this time.
+    """
+    asked = () if runs is None else runs
+    replace_partitions(rows, folder, RUN_COLUMN, file_format, asked, **_dialect(file_format))
 
 
 def read_runs(spark: SparkSession, folder: str, schema: StructType, file_format: str) -> DataFrame:
