@@ -7,9 +7,10 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from functools import partial
+from types import ModuleType, NoneType, UnionType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from buzztape.plans import (
     graphs,
     hot_posts,
     learning,
+    nightly,
     orders,
     signals,
     streams,
@@ -45,6 +47,7 @@ AREAS = (
     alerts,
     dashboard,
     upkeep,
+    nightly,
     signals,
     graphs,
     learning,
@@ -54,21 +57,23 @@ AREAS = (
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Job]:
     """Every job by name: the public functions of the plan modules."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    areas: Sequence[ModuleType] = AREAS, tables: Collection[str] = tuple(SCHEMAS)
+) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="buzztape", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -80,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument(
             "--table",
-            type=_moved_table,
+            type=partial(_moved_table, tables),
             action="append",
             default=[],
             metavar="NAME=PATH",
@@ -91,12 +96,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    arguments = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    areas: Sequence[ModuleType] = AREAS,
+    tables: Collection[str] = tuple(SCHEMAS),
+) -> None:
+    """Run one of the jobs in `areas`, which read some of `tables`."""
+    arguments = build_parser(areas, tables).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("buzztape").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = jobs(areas)[arguments.job]
     spark = build_session(f"buzztape {arguments.job}", dict(arguments.table))
     result = job(spark, arguments.data_dir, **_values(job, arguments))
     if arguments.save:
@@ -105,10 +114,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show)
 
 
-def _moved_table(option: str) -> tuple[str, str]:
+def _moved_table(tables: Collection[str], option: str) -> tuple[str, str]:
     name, _, path = option.partition("=")
-    if name not in SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(SCHEMAS)}")
+    if name not in tables or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(tables)}")
     return TABLE_SETTING + name, path
 
 

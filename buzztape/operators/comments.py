@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import EPOCH, LOCAL_OFFSET, clock_text, day_of, local_time
-from buzztape.operators.joins import fits_broadcast, lookup_join
+from buzztape.functions.times import EPOCH, LOCAL_OFFSET, clock_text, day_of, local_time, midnight
+from buzztape.operators.joins import fits_broadcast, repeated_join
 from buzztape.operators.rows import first_per_key
+from buzztape.sources.workspace import stage
 
 FORUM_HOST = "https://forum.example"
 
@@ -19,6 +20,10 @@ BODY_WIDTH = 1000
 # The comment_ fields that a reply repeats from its parent under the prefix submission_.
 PARENT_FIELDS = ("id", "body", "permalink", "ups", "downs", "likes")
 
+# About the most stretches of the landing log that are broadcast to narrow a scan of the archive.
+MAX_STRETCHES = 4_000_000
+STRETCH_BITS = (*range(0, 24, 3), 32, 48)
+
 PAYLOAD_SCHEMA = """
     full_name string, comment_id string, comment_body string, comment_author string,
     comment_likes boolean, comment_ups int, comment_downs int, comment_score int,
@@ -41,6 +46,16 @@ def written_from(start: datetime) -> Column:
     return F.col("created_epoch") >= (start - LOCAL_OFFSET - EPOCH).total_seconds()
 
 
+def written_on(day: date) -> Column:
+    """Whether a delivery was written on a local day, in a form that reaches the scan."""
+    return written_from(midnight(day)) & ~written_from(midnight(day + timedelta(days=1)))
+
+
+def days_written(deliveries: DataFrame) -> DataFrame:
+    """The local `day` on which each delivery was written."""
+    return deliveries.select(day_of(local_time(F.col("created_epoch"))).alias("day"))
+
+
 def stored_body() -> Column:
     """The comment's body at the width of the stored column."""
     return F.substring("comment_body", 1, BODY_WIDTH)
@@ -53,22 +68,63 @@ def first_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame
     return first_per_key(slim, ["comment_id"], "arrival_seq").drop("arrival_seq")
 
 
+def stored_form(deliveries: DataFrame, whole_bodies: bool = False) -> DataFrame:
+    """The deliveries with full links and local times, and with bodies of the stored width."""
+    return deliveries.withColumns(
+        {
+            "comment_body": F.col("comment_body") if whole_bodies else stored_body(),
+            "comment_permalink": F.concat(F.lit(FORUM_HOST), "comment_permalink"),
+            "created_utc": local_time(F.col("created_epoch")),
+            "post_type": F.lit("comment"),
+        }
+    )
+
+
+def as_parent(fields: tuple[str, ...] = PARENT_FIELDS) -> list[Column]:
+    """What a delivery gives its replies: `parent_seq`, and `fields` as submission_ columns."""
+    copied = (F.col(f"comment_{field}").alias(f"submission_{field}") for field in fields)
+    return [F.col("arrival_seq").alias("parent_seq"), *copied]
+
+
 def with_parents(
-    deliveries: DataFrame, archive: DataFrame | None = None, fields: tuple[str, ...] = PARENT_FIELDS
+    deliveries: DataFrame,
+    archive: DataFrame | None = None,
+    fields: tuple[str, ...] = PARENT_FIELDS,
+    whole_bodies: bool = False,
 ) -> DataFrame:
     """The valid deliveries in stored form, each with the given `fields` of its parent comment.
 
     The parent is the first valid delivery of the answered comment, even if it arrived after the
-    reply. It is looked up among `deliveries`, or in `archive` when they are only a batch of it.
+    reply. It is looked up among `deliveries`, or in `archive` when they are only a part of it.
     """
-    replies = _stored_form(deliveries)
-    known = replies if archive is None else _answered_in(_stored_form(archive), replies)
-    copied = [F.col(f"comment_{field}").alias(f"submission_{field}") for field in fields]
-    parents = first_deliveries(known.where(is_valid()), *copied)
+    replies = stored_form(deliveries, whole_bodies)
+    known = deliveries if archive is None else answered_in(archive, deliveries)
+    offered = stored_form(known, whole_bodies).where(is_valid())
+    parents = first_deliveries(offered, *as_parent(fields))
     # The parents grow with the feed, and picking them has already partitioned and sorted them.
     by_id = parents.withColumnRenamed("comment_id", "parent_id").hint("merge")
     # Filtering last still happens in the scan, but spares the count of hot keys reading the bodies.
-    return lookup_join(replies, by_id, ["parent_id"]).where(is_valid())
+    return repeated_join(replies, ["parent_id"], "arrival_seq", "left")(by_id).where(is_valid())
+
+
+def answered_in(archive: DataFrame, replies: DataFrame) -> DataFrame:
+    """The archive, narrowed in its scan to the comments that `replies` answer. No body is shuffled.
+
+    Few ids are broadcast. Many are first matched with the id column alone, which tells where in
+    the landing log the parents lie. Those places are broadcast instead, merged into the shortest
+    stretches that are few enough; only then do some neighbours of the parents come along.
+    """
+    wanted = replies.select(F.col("parent_id").alias("comment_id"))
+    if fits_broadcast(wanted):
+        return archive.join(F.broadcast(wanted), "comment_id", "left_semi")
+    ids = archive.select("comment_id", "arrival_seq")
+    matched = repeated_join(ids, ["comment_id"], "arrival_seq")(wanted.distinct())
+    stretches = {str(bits): F.shiftright("arrival_seq", bits) for bits in STRETCH_BITS}
+    counts = {name: F.approx_count_distinct(stretch) for name, stretch in stretches.items()}
+    places = stage(matched.select("arrival_seq"), **counts)
+    stretch = next(stretches[name] for name in stretches if places.totals[name] <= MAX_STRETCHES)
+    needed = F.broadcast(places.rows.select(stretch.alias("stretch")).distinct())
+    return archive.join(needed, stretch == F.col("stretch"), "left_semi")
 
 
 def payloads(deliveries: DataFrame) -> DataFrame:
@@ -80,7 +136,10 @@ def keyed_events(records: DataFrame) -> DataFrame:
     """Rows of `with_parents` as key and JSON value, the shape that a message log takes."""
     value = F.to_json(F.struct(*PAYLOAD_COLUMNS), {"ignoreNullFields": "false"})
     return records.withColumn("created_utc", clock_text(F.col("created_utc"))).select(
-        "arrival_seq", F.col("parent_id").alias("event_key"), value.alias("event_value")
+        "arrival_seq",
+        F.col("parent_id").alias("event_key"),
+        value.alias("event_value"),
+        "parent_seq",
     )
 
 
@@ -125,22 +184,3 @@ def audit_fields(deliveries: DataFrame) -> DataFrame:
     counts = fields.join(originals, "day", "left").join(orphans, "day", "left").fillna(0)
     redelivered = F.col("deliveries") - F.col("dropped") - F.col("originals")
     return counts.select(*fields.columns, redelivered.alias("redelivered"), "orphans")
-
-
-def _stored_form(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumns(
-        {
-            "comment_body": stored_body(),
-            "comment_permalink": F.concat(F.lit(FORUM_HOST), "comment_permalink"),
-            "created_utc": local_time(F.col("created_epoch")),
-            "post_type": F.lit("comment"),
-        }
-    )
-
-
-def _answered_in(archive: DataFrame, replies: DataFrame) -> DataFrame:
-    """Narrow the archive in its scan to the comments that a small batch answers."""
-    wanted = replies.select(F.col("parent_id").alias("comment_id"))
-    if not fits_broadcast(wanted):
-        return archive
-    return archive.join(F.broadcast(wanted), "comment_id", "left_semi")

@@ -111,17 +111,20 @@ def salted_join(
 
 
 def repeated_join(
-    rows: DataFrame, keys: Sequence[str], row_id: str
+    rows: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
-    """Salt `rows` once for many inner joins with tables that have one row per key."""
+    """Salt `rows` once for any number of joins with tables that have one row per key.
+
+    Unlike `lookup_join`, each join reads both of its sides only once.
+    """
     slices = _slice_count(rows, keys, hot_key_rows(rows.sparkSession))
     if slices is None:
-        return lambda lookup: rows.join(lookup, list(keys))
+        return lambda lookup: rows.join(lookup, list(keys), how)
     salted = rows.withColumn("slice", _own_slice(row_id, slices))
 
     def join(lookup: DataFrame) -> DataFrame:
         copies = lookup.withColumn("slice", _every_slice(slices))
-        return salted.join(copies, [*keys, "slice"]).drop("slice")
+        return salted.join(copies, [*keys, "slice"], how).drop("slice")
 
     return join
 

@@ -140,10 +140,15 @@ def daily_rollup(mentions: DataFrame) -> DataFrame:
     return dated.groupBy(day_of("created_utc").alias("day"), "ticker").agg(
         F.count_distinct("comment_id").alias("post_count"),
         F.count_distinct("comment_author").alias("author_count"),
-        *(_occurrences_with(action).alias(name) for action, name in zip(ACTIONS, ACTION_COUNTS)),
+        *action_sums(),
     )
 
 
+def action_sums() -> list[Column]:
+    """Aggregates: the occurrences with each action, under the names in ACTION_COUNTS."""
+    return [_occurrences_with(action).alias(name) for action, name in zip(ACTIONS, ACTION_COUNTS)]
+
+
 def _in_dictionary(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     known = dictionary.withColumn("folded", ascii_upper(F.col("ticker")))
     return dimension_join(words, known, ["ticker"])

@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import day_of
+from buzztape.functions.times import day_of, week_start
 from buzztape.operators.order_flow import daily_orders
 from buzztape.operators.rows import last_per_key
 from buzztape.operators.signals import days_around
 
-# The next trading day lies at most a long weekend ahead.
-NEXT_DAY_WITHIN = 4
-
 
 def next_day_moves(order_flow: DataFrame) -> DataFrame:
     """Per tenth of buy share: how prices moved on the symbol's next day on the list.
 
     A day is represented by its last complete snapshot. `buy_share_from` 70 stands for days on
-    which 70% to under 80% of the orders were buys; 100% falls under 90.
+    which 70% to under 80% of the orders were buys; 100% falls under 90. The next day counts however
+    long the symbol was away; `mean_gap_days` and `max_gap_days` tell how far ahead it lay.
     """
     buys, sells = F.col("buy_order_quantity").cast("long"), F.col("sell_order_quantity")
     values = ("process_datetime", "buy_order_quantity", "sell_order_quantity", "rel_price_change")
     complete = order_flow.where((buys >= 0) & (sells >= 0) & (buys + sells > 0))
     dated = complete.select("symbol", day_of("process_datetime").alias("day"), *values).dropna()
     by_day = Window.partitionBy("symbol").orderBy("day")
-    follows_soon = F.datediff(F.lead("day").over(by_day), "day") <= NEXT_DAY_WITHIN
     tenth = F.least(F.call_function("div", buys * 10, buys + sells), F.lit(9))
     days = last_per_key(dated, ["symbol", "day"], F.struct(*values)).select(
         (tenth * 10).cast("int").alias("buy_share_from"),
-        F.when(follows_soon, F.lead("rel_price_change").over(by_day)).alias("next_change"),
+        F.lead("rel_price_change").over(by_day).alias("next_change"),
+        F.datediff(F.lead("day").over(by_day), "day").alias("gap_days"),
     )
     return (
         days.dropna()
@@ -38,10 +38,39 @@ def next_day_moves(order_flow: DataFrame) -> DataFrame:
             F.count("*").alias("symbol_days"),
             F.avg("next_change").alias("mean_next_change"),
             (F.count_if(F.col("next_change") > 0) / F.count("*")).alias("rising_share"),
+            F.avg("gap_days").alias("mean_gap_days"),
+            F.max("gap_days").alias("max_gap_days"),
         )
     )
 
 
+def week_after(picks: DataFrame, order_flow: DataFrame) -> DataFrame:
+    """How the price of each week's picked tickers moved from the next Monday to Friday.
+
+    A day's move is that of its last snapshot with a finite one. `price_factor` compounds a
+    symbol's moves, and `market_factor` is its mean over all symbols priced that week.
+    """
+    change, day = F.col("rel_price_change"), day_of("process_datetime")
+    priced = order_flow.where(F.isnotnull("symbol") & (F.abs(change) < math.inf))
+    factors = (
+        priced.where(F.weekday(day) < 5)
+        .groupBy(F.col("symbol").alias("ticker"), day.alias("day"))
+        .agg(F.max_by(change, F.struct("process_datetime", change)).alias("move"))
+        .groupBy(week_start("day").alias("as_of"), "ticker")
+        .agg(F.count("*").alias("days"), F.product(1 + F.col("move")).alias("price_factor"))
+    )
+    market = factors.groupBy("as_of").agg(F.avg("price_factor").alias("market_factor"))
+    dated = picks.select(
+        F.date_add("week_start", 7).alias("as_of"), "ticker", "segment", "post_count"
+    )
+    priced_days = F.zeroifnull("days").cast("int").alias("priced_days")
+    return (
+        dated.join(factors, ["as_of", "ticker"], "left")
+        .join(market, "as_of", "left")
+        .select(*dated.columns, priced_days, "price_factor", "market_factor")
+    )
+
+
 def headline_lift(order_flow: DataFrame, baseline_days: int = 7) -> DataFrame:
     """Each headline's first day beside a symbol, and that day's orders over the days before."""
     headlines = (

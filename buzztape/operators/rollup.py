@@ -15,6 +15,8 @@ from buzztape.operators.mentions import ACTION_COUNTS
 TEXT_COUNTS = ("post_count", "author_count")
 TEXT_COLUMNS = ("stock_match_date", *TEXT_COUNTS, "avg_sentiment_score")
 TYPED_COLUMNS = ("day", "ticker", *TEXT_COUNTS, "avg_sentiment_score", *ACTION_COUNTS)
+POPULARITY_COLUMNS = ("start_popularity", "end_popularity", "popularity_change")
+FEED_COLUMNS = ("process_date", *POPULARITY_COLUMNS)
 
 MERGED_SCHEMA = """
     day date, ticker string, post_count bigint, author_count bigint, put_count bigint,
@@ -28,13 +30,20 @@ def sentiment_text() -> Column:
 
 
 def typed_rows(rollup: DataFrame) -> DataFrame:
-    """Every row with TYPED_COLUMNS, its `load_status`, and the original texts in a struct `raw`."""
+    """Every row with TYPED_COLUMNS and FEED_COLUMNS, whichever form the rollup is stored in."""
+    typed = rollup if _is_typed(rollup) else converted_rows(rollup)
+    return typed.select(*TYPED_COLUMNS, *FEED_COLUMNS)
+
+
+def converted_rows(rollup: DataFrame) -> DataFrame:
+    """The text form's rows typed, with their `load_status` and their texts in a struct `raw`."""
     typed = rollup.select(
         once(leading_date(F.col("stock_match_date"))).alias("day"),
         "ticker",
         *(count_text(name).alias(name) for name in TEXT_COUNTS),
         sentiment_text().alias("avg_sentiment_score"),
         *ACTION_COUNTS,
+        *FEED_COLUMNS,
         F.struct(*TEXT_COLUMNS).alias("raw"),
     )
     bad_posts, bad_authors = (F.isnull(name) & F.isnotnull(f"raw.{name}") for name in TEXT_COUNTS)
@@ -48,7 +57,9 @@ def typed_rows(rollup: DataFrame) -> DataFrame:
 
 
 def from_day(rollup: DataFrame, first_day: date) -> DataFrame:
-    """Skip earlier days in the file scan. Dates in this form sort as text, so none is parsed."""
+    """Skip earlier days in the file scan. The text form's dates sort, so none is parsed."""
+    if _is_typed(rollup):
+        return rollup.where(F.col("day") >= first_day)
     return rollup.where(F.col("stock_match_date") >= first_day.isoformat())
 
 
@@ -85,3 +96,7 @@ def recounted_rows(target: DataFrame, mentions: DataFrame) -> DataFrame:
     )
     known = target.select("day", "ticker", *ACTION_COUNTS, F.lit("updated").alias("merge_action"))
     return recount.join(known, ["day", "ticker"], "left").fillna({"merge_action": "inserted"})
+
+
+def _is_typed(rollup: DataFrame) -> bool:
+    return "stock_match_date" not in rollup.columns

@@ -6,15 +6,20 @@ however large its share of the input.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buzztape.functions.numbers import sum_or_zero, wide
 from buzztape.functions.times import week_start
 from buzztape.operators.order_flow import daily_orders
-from buzztape.operators.rollup import countable_mentions, daily_counts, dated_rows
+from buzztape.operators.rollup import countable_mentions, daily_counts, dated_rows, from_day
 from buzztape.sources.workspace import stage
 
+# A day of the rollup is judged against this many days before it.
+HEALTH_LOOKBACK_DAYS = 14
+
 
 def days_around(key: str, first: int, last: int) -> WindowSpec:
     """The rows of the same `key` whose day lies from `first` to `last` days after this row's."""
@@ -57,11 +62,14 @@ def spikes(
     )
 
 
-def day_health(rollup: DataFrame, lookback_days: int = 14, factor: int = 3) -> DataFrame:
-    """Every calendar day of the rollup, with a `status` that tells whether to trust it.
+def day_health(
+    rollup: DataFrame, lookback_days: int = HEALTH_LOOKBACK_DAYS, factor: int = 3
+) -> DataFrame:
+    """Every day of the rollup and every gap between two, with a `status` that says what to trust.
 
-    A day is 'missing' without rows, and 'thin' or 'swollen' if its posts are more than `factor`
-    times below or above the median of the days before. Such days distort the weekly changes.
+    A day is 'thin' or 'swollen' if its posts are more than `factor` times below or above the median
+    of the days before, which distorts the weekly changes. A gap is one 'missing' row from `day` to
+    `last_day`, however long it is.
     """
     totals = (
         dated_rows(rollup)
@@ -69,20 +77,32 @@ def day_health(rollup: DataFrame, lookback_days: int = 14, factor: int = 3) -> D
         .agg(F.count("*").alias("rollup_rows"), sum_or_zero("post_count").alias("post_count"))
     )
     days = stage(totals).rows
-    span = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
     usual = (
         days.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(lookback_days))))
         .groupBy(F.date_add("day", "age").alias("day"))
         .agg(F.median("post_count").alias("usual_posts"))
     )
     status = (
-        F.when(F.col("rollup_rows") == 0, "missing")
-        .when(F.col("post_count") * factor < F.col("usual_posts"), "thin")
+        F.when(F.col("post_count") * factor < F.col("usual_posts"), "thin")
         .when(F.col("post_count") > F.col("usual_posts") * factor, "swollen")
         .otherwise("ok")
     )
-    calendar = span.select(F.explode("days").alias("day")).join(days, "day", "left").fillna(0)
-    return calendar.join(usual, "day", "left").withColumn("status", status)
+    present = days.select("day", F.col("day").alias("last_day"), "rollup_rows", "post_count")
+    judged = present.join(usual, "day", "left").withColumn("status", status)
+    gaps = days.select(
+        F.date_add("day", 1).alias("day"),
+        F.date_sub(F.lead("day").over(Window.orderBy("day")), 1).alias("last_day"),
+        F.lit("missing").alias("status"),
+    ).where(F.col("day") <= F.col("last_day"))
+    everything = judged.unionByName(gaps, allowMissingColumns=True)
+    return everything.fillna(0, ["rollup_rows", "post_count"])
+
+
+def unhealthy_days(rollup: DataFrame, first: date, last: date) -> list[date]:
+    """The thin and swollen days from `first` to `last`."""
+    health = day_health(from_day(rollup, first - timedelta(days=HEALTH_LOOKBACK_DAYS)))
+    flagged = F.col("status").isin("thin", "swollen") & F.col("day").between(first, last)
+    return [row.day for row in health.where(flagged).collect()]
 
 
 def put_call_lean(rollup: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +51,17 @@ def busiest_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in COMPARED_COUNTS]
 
 
-def growth_segments(changes: DataFrame, size: int, min_posts: int = NOTABLE_POSTS) -> DataFrame:
-    """The top `size` tickers of each `segment`: 'new', 'growth' and 'decline'."""
+def growth_segments(
+    changes: DataFrame, size: int, min_posts: int = NOTABLE_POSTS, per: Sequence[str] = ()
+) -> DataFrame:
+    """The top `size` tickers of each `segment` ('new', 'growth', 'decline') and value of `per`."""
     change = F.col("wow_post_count_change")
     notable = changes.where(F.col("post_count") >= min_posts)
     segmented = notable.select(_segment(change).alias("segment"), "*")
     moving = segmented.where(F.col("segment") != "flat")
     strength = F.coalesce(F.abs(change), F.col("post_count"))
-    return top_per_group(moving, ["segment"], [strength.desc(), "ticker"], size, "n").drop("n")
+    order = [strength.desc(), "ticker"]
+    return top_per_group(moving, [*per, "segment"], order, size, "n").drop("n")
 
 
 def top_holdings(

@@ -22,11 +22,13 @@ class ReportWeeks:
     """The week that ends at `as_of`, and the week before it.
 
     A `live` report takes everything stored since its week began, as a report made right now
-    would. Otherwise rows after `as_of` are left out, which replays a past report.
+    would. Otherwise rows after `as_of` are left out, which replays a past report. The
+    `unreliable_days` of the rollup count only in the previous week.
     """
 
     as_of: datetime
     live: bool = False
+    unreliable_days: tuple[date, ...] = (UNRELIABLE_DAY,)
 
     @property
     def turn(self) -> datetime:
@@ -51,7 +53,8 @@ class ReportWeeks:
         """The rows whose `day` begins in one of the weeks, with `is_current`."""
         begins = F.col("day").cast("timestamp_ntz")
         is_current = begins >= moment(self.turn)
-        wanted = (begins >= moment(self.start)) & ~(is_current & (F.col("day") == UNRELIABLE_DAY))
+        is_unreliable = F.col("day").isin(*self.unreliable_days)
+        wanted = (begins >= moment(self.start)) & ~(is_current & is_unreliable)
         if not self.live:
             wanted &= begins < moment(self.as_of)
         return rows.where(wanted).withColumn("is_current", is_current)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from buzztape.operators.comments import with_parents
 from buzztape.operators.mentions import comment_mentions, ticker_dictionary
@@ -26,7 +26,12 @@ def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_dictionary(listings, word_list(spark, data_dir, "non_noun"))
 
 
-def archive_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per archived delivery and ticker that it or its parent names."""
-    records = with_parents(read_table(spark, data_dir, "forum_comments"), fields=("body",))
+def archive_mentions(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """One row per archived delivery and ticker that it or its parent names.
+
+    `only` selects the deliveries to tokenise; their parents may be any in the archive.
+    """
+    archive = read_table(spark, data_dir, "forum_comments")
+    sides = (archive,) if only is None else (archive.where(only), archive)
+    records = with_parents(*sides, fields=("body",))
     return comment_mentions(records, read_dictionary(spark, data_dir))

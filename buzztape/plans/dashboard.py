@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.operators import dashboard
 from buzztape.sources.sinks import publish
-from buzztape.sources.tables import read_table
+from buzztape.sources.tables import read_rollup, read_table
 from buzztape.sources.workspace import job_folder
 
 DEFAULT_FIRST_DAY = date(2020, 12, 16)
@@ -23,13 +23,15 @@ def flow_vs_mentions(
     symbols: Sequence[str] | None = None,
     table_name: str = "flow_vs_mentions",
     output_dir: str | None = None,
+    rollup_dir: str | None = None,
 ) -> DataFrame:
     """Publish order rank, buys and sells beside posts, calls and puts per ticker and day.
 
     The result becomes the catalog table `table_name`. Each run writes a new edition under
-    `output_dir`, so a dashboard never reads a half-written one.
+    `output_dir`, so a dashboard never reads a half-written one. `rollup_dir` names a rollup that
+    another job wrote.
     """
-    view = dashboard.daily_view(*_sides(spark, data_dir), first_day, symbols)
+    view = dashboard.daily_view(*_sides(spark, data_dir, rollup_dir), first_day, symbols)
     folder = job_folder(spark, "flow_vs_mentions", output_dir)
     return publish(view, table_name, f"{folder}/edition-{uuid.uuid4().hex}")
 
@@ -44,5 +46,7 @@ def dashboard_yearly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.yearly_measures(*_sides(spark, data_dir))
 
 
-def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "order_flow"), read_table(spark, data_dir, "mention_rollup")
+def _sides(
+    spark: SparkSession, data_dir: str, rollup_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "order_flow"), read_rollup(spark, data_dir, rollup_dir)

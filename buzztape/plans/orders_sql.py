@@ -187,12 +187,14 @@ WITH closes AS (
         ORDER BY process_datetime DESC, buys DESC, sells DESC, rel_price_change DESC
     ) = 1
 ), followed AS (
-    SELECT c.buys, c.sells, arg_min(n.rel_price_change, n.day) AS next_change
-    FROM closes c JOIN closes n ON n.symbol = c.symbol AND n.day - c.day BETWEEN 1 AND 4
+    SELECT c.buys, c.sells, arg_min(n.rel_price_change, n.day) AS next_change,
+           min(n.day) - c.day AS gap
+    FROM closes c JOIN closes n ON n.symbol = c.symbol AND n.day > c.day
     GROUP BY c.symbol, c.day, c.buys, c.sells
 )
 SELECT (least(buys * 10 // (buys + sells), 9) * 10)::INT AS buy_share_from, count(*) AS symbol_days,
-       avg(next_change) AS mean_next_change, avg((next_change > 0)::INT) AS rising_share
+       avg(next_change) AS mean_next_change, avg((next_change > 0)::INT) AS rising_share,
+       avg(gap) AS mean_gap_days, max(gap)::INT AS max_gap_days
 FROM followed GROUP BY 1
 """
 

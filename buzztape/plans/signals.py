@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.operators import signals, sketches
 from buzztape.sources.sinks import read_written, replace_partitions
-from buzztape.sources.tables import read_table
+from buzztape.sources.tables import read_rollup, read_table
 from buzztape.sources.workspace import job_folder
 
 
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a ticker's posts jump far above its own past two weeks."""
-    return signals.spikes(read_table(spark, data_dir, "mention_rollup"))
+    return signals.spikes(read_rollup(spark, data_dir))
 
 
 def rollup_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find days on which the rollup is missing, thin or swollen, before they skew a report."""
-    return signals.day_health(read_table(spark, data_dir, "mention_rollup"))
+    return signals.day_health(read_rollup(spark, data_dir))
 
 
 def put_call_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each ticker's rolling seven-day put/call ratio and flag when the lean turns."""
-    return signals.put_call_lean(read_table(spark, data_dir, "mention_rollup"))
+    return signals.put_call_lean(read_rollup(spark, data_dir))
 
 
 def mention_flow_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per ticker whether chatter leads or trails retail order volume."""
     return signals.lagged_correlation(
-        read_table(spark, data_dir, "mention_rollup"), read_table(spark, data_dir, "order_flow")
+        read_rollup(spark, data_dir), read_table(spark, data_dir, "order_flow")
     )
 
 

@@ -21,14 +21,16 @@ ROLLUP_DAY_HEALTH = f"""
 WITH days AS MATERIALIZED (
     SELECT day, count(*) AS row_count, coalesce(sum(post_count), 0)::BIGINT AS posts
     FROM {DATED_ROLLUP} GROUP BY 1
-), calendar AS (
-    SELECT day, (SELECT median(posts) FROM days WHERE c.day - day BETWEEN 1 AND 14) AS usual_posts
-    FROM (SELECT min(day) + unnest(range(max(day) - min(day) + 1))::INT AS day FROM days) c
+), judged AS (
+    SELECT *, (SELECT median(posts) FROM days WHERE d.day - day BETWEEN 1 AND 14) AS usual_posts,
+           (SELECT min(day) FROM days WHERE day > d.day) AS next_day
+    FROM days d
 )
-SELECT day, coalesce(row_count, 0) AS rollup_rows, coalesce(posts, 0) AS post_count, usual_posts,
-       CASE WHEN posts IS NULL THEN 'missing' WHEN posts * 3 < usual_posts THEN 'thin'
-            WHEN posts > usual_posts * 3 THEN 'swollen' ELSE 'ok' END AS status
-FROM calendar LEFT JOIN days USING (day)
+SELECT day, day AS last_day, row_count AS rollup_rows, posts AS post_count, usual_posts,
+       CASE WHEN posts * 3 < usual_posts THEN 'thin' WHEN posts > usual_posts * 3 THEN 'swollen'
+            ELSE 'ok' END AS status
+FROM judged
+UNION ALL SELECT day + 1, next_day - 1, 0, 0, NULL, 'missing' FROM judged WHERE next_day > day + 1
 """
 
 PUT_CALL_TREND = f"""

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import falls_on, midnight
-from buzztape.operators import compaction, rollup
-from buzztape.operators.comments import with_parents, written_from
-from buzztape.operators.mentions import comment_mentions, daily_rollup
-from buzztape.plans.common import archive_mentions, read_dictionary
+from buzztape.functions.times import day_of, falls_on
+from buzztape.operators import compaction, purge, rollup
+from buzztape.operators.comments import days_written, payloads, written_on
+from buzztape.operators.mentions import daily_rollup
+from buzztape.plans.common import archive_mentions
 from buzztape.sources.keyed_table import KeyedTable
-from buzztape.sources.sinks import append_batch, read_written, replace_partitions
-from buzztape.sources.tables import read_table
-from buzztape.sources.workspace import job_folder
+from buzztape.sources.rewrites import restore_missing, rewrite_days
+from buzztape.sources.sinks import append_batch, read_written, replace_partitions, seed_table
+from buzztape.sources.tables import read_rollup, read_table
+from buzztape.sources.workspace import job_folder, stage
 
 
 def daily_rollup_from_comments(
@@ -23,18 +24,14 @@ def daily_rollup_from_comments(
 ) -> DataFrame:
     """Build the daily per-ticker rollup from raw comments, and return the stored table.
 
-    With `day`, only that day's comments are tokenised and only its folder is replaced.
+    With `day`, only that day's comments are tokenised and only its folder is replaced. A day that
+    is rebuilt but has no mentions any more becomes empty. The reports can read the result.
     """
-    if day is None:
-        mentions = archive_mentions(spark, data_dir)
-    else:
-        archive, start = read_table(spark, data_dir, "forum_comments"), midnight(day)
-        written = archive.where(written_from(start) & ~written_from(start + timedelta(days=1)))
-        records = with_parents(written, archive, fields=("body",))
-        mentions = comment_mentions(records, read_dictionary(spark, data_dir))
-    days = daily_rollup(mentions)
+    archive = read_table(spark, data_dir, "forum_comments")
+    written = None if day is None else written_on(day)
+    days = daily_rollup(archive_mentions(spark, data_dir, written))
     path = job_folder(spark, "daily_rollup_from_comments", output_dir)
-    replace_partitions(days, path, "day")
+    replace_partitions(days, path, "day", asked=[day] if day else days_written(archive))
     return read_written(spark, path, days.schema)
 
 
@@ -47,11 +44,11 @@ def rollup_typed_load(
     A rerun with the same `load_id` replaces its own rows. Returns every row with its status.
     """
     folder = job_folder(spark, "rollup_typed_load", output_dir)
-    typed = rollup.typed_rows(read_table(spark, data_dir, "mention_rollup"))
+    typed = rollup.converted_rows(read_table(spark, data_dir, "mention_rollup"))
     is_ok = F.col("load_status") == "ok"
-    append_batch(typed.where(is_ok).select(*rollup.TYPED_COLUMNS), f"{folder}/typed", load_id)
+    append_batch(typed.where(is_ok).drop("raw", "load_status"), f"{folder}/typed", load_id)
     append_batch(typed.where(~is_ok), f"{folder}/quarantine", load_id)
-    return typed.drop("raw")
+    return typed.select(*rollup.TYPED_COLUMNS, "load_status")
 
 
 def rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +59,7 @@ def rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     path = job_folder(spark, "rollup_upsert", output_dir)
     table = KeyedTable(spark, path, rollup.MERGED_SCHEMA, ["day", "ticker"])
     if table.next_version() == 0:
-        start = rollup.daily_counts(read_table(spark, data_dir, "mention_rollup"))
+        start = rollup.daily_counts(read_rollup(spark, data_dir))
         table.upsert(start.withColumn("merge_action", F.lit("kept")), 0)
     mentions = read_table(spark, data_dir, "stored_mentions")
     table.upsert(rollup.recounted_rows(table.read(), mentions), table.next_version())
@@ -86,3 +83,28 @@ def mention_table_compaction(
     if day:
         written = written.where(F.col("day") == day)
     return compaction.compaction_report(mentions, written)
+
+
+def deleted_comment_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Erase withdrawn comments from the stored records, and from the replies that quote them.
+
+    The first run writes all records to `output_dir`/records. Only days with something left to
+    erase are rewritten, in place, so no file keeps the old text. Returns the whole table.
+    """
+    folder = job_folder(spark, "deleted_comment_purge", output_dir)
+    path, journal = f"{folder}/records", f"{folder}/journal"
+    deliveries = read_table(spark, data_dir, "forum_comments")
+    records = payloads(deliveries).withColumns(
+        {"purge_action": F.lit("none"), "day": day_of("created_utc")}
+    )
+    seed_table(records.hint("rebalance", "day"), path, divided_by="day")
+    restore_missing(spark, path, journal, records.schema, "arrival_seq")
+
+    withdrawn = stage(purge.withdrawn_ids(deliveries, read_table(spark, data_dir, "hot_listings")))
+    purged = purge.erase(read_written(spark, path, records.schema), withdrawn.rows)
+    days = [row.day for row in purged.where("changed").select("day").distinct().collect()]
+    rewrite_days(purged.drop("changed"), days, path, journal)
+    withdrawn.discard()
+    return read_written(spark, path, records.schema).select(*purge.REPORT_COLUMNS)

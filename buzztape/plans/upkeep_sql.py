@@ -1,6 +1,13 @@
 """DuckDB statements of the jobs that maintain the rollup and mention tables."""
 
-from buzztape.plans.common_sql import COUNTABLE, DATED_ROLLUP, MENTIONS, TYPED_ROLLUP, action_sums
+from buzztape.plans.common_sql import (
+    COUNTABLE,
+    DATED_ROLLUP,
+    MENTIONS,
+    RECORDS,
+    TYPED_ROLLUP,
+    action_sums,
+)
 
 DAILY_ROLLUP_FROM_COMMENTS = f"""
 SELECT created_utc::DATE AS day, ticker, count(DISTINCT comment_id) AS post_count,
@@ -43,3 +50,21 @@ SELECT created_utc::DATE AS day, ticker, count(*) AS rows_before, count(DISTINCT
        count(DISTINCT comment_id) AS comment_count
 FROM stored_mentions m GROUP BY 1, 2
 """
+
+DELETED_COMMENT_PURGE = f"""
+WITH withdrawn AS (
+    SELECT id FROM (
+        SELECT comment_id AS id, comment_body AS body FROM forum_comments
+        UNION ALL SELECT c.item_id, c.body FROM (SELECT unnest(comments) AS c FROM hot_listings)
+    ) WHERE id IS NOT NULL AND body IN ('[deleted]', '[removed]')
+), marked AS (
+    SELECT *, comment_id IN (FROM withdrawn) AS own, submission_id IN (FROM withdrawn) AS parent
+    FROM {RECORDS}
+)
+SELECT arrival_seq, comment_id, created_utc, if(own, NULL, comment_author) AS comment_author,
+       if(own, '[deleted]', comment_body) AS comment_body, comment_score, submission_id,
+       if(parent, '[deleted]', submission_body) AS submission_body,
+       CASE WHEN own AND parent THEN 'both' WHEN own THEN 'own' WHEN parent THEN 'parent'
+            ELSE 'none' END AS purge_action
+FROM marked
+"""

@@ -2,36 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzztape.operators import book
+from buzztape.operators import book, price_moves, signals
 from buzztape.operators import weekly_mentions as weekly
-from buzztape.operators.comments import with_parents, written_from
-from buzztape.operators.mentions import comment_mentions, daily_rollup
-from buzztape.plans.common import read_dictionary, report_weeks
-from buzztape.sources.tables import read_table, word_list
+from buzztape.operators.comments import written_from
+from buzztape.operators.mentions import daily_rollup
+from buzztape.plans.common import archive_mentions, report_weeks
+from buzztape.sources.tables import read_rollup, read_table, word_list
 
 
-def weekly_mentions(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class RollupOptions:
+    """Which rollup a report reads, and which of its days it trusts.
+
+    rollup_dir: a rollup that another job wrote; by default the input table.
+    skip_unhealthy_days: leave out the current week's days that are thin or swollen.
+    """
+
+    rollup_dir: str | None = None
+    skip_unhealthy_days: bool = False
+
+
+DEFAULTS = RollupOptions()
+
+
+def weekly_mentions(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    options: RollupOptions = DEFAULTS,
+) -> DataFrame:
     """Compare each ticker's posts, puts and calls with last week, beside its short interest."""
-    return _most_discussed(spark, data_dir, _changes(spark, data_dir, as_of, "skip_wide"))
+    return _most_discussed(spark, data_dir, _changes(spark, data_dir, as_of, "skip_wide", options))
 
 
 def mentions_by_growth(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None, size: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    size: int = 30,
+    options: RollupOptions = DEFAULTS,
 ) -> DataFrame:
     """List the week's top new, fastest growing and fastest fading tickers."""
-    segments = weekly.growth_segments(_changes(spark, data_dir, as_of, "skip_wide"), size)
+    segments = weekly.growth_segments(_changes(spark, data_dir, as_of, "skip_wide", options), size)
     return weekly.with_short_interest(segments, read_table(spark, data_dir, "short_interest"))
 
 
 def mentions_by_portfolio(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None, size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    size: int = 100,
+    options: RollupOptions = DEFAULTS,
 ) -> DataFrame:
     """List the most discussed holdings of each position type, with their analysts."""
-    changes = _changes(spark, data_dir, as_of, "skip_funds")
+    changes = _changes(spark, data_dir, as_of, "skip_funds", options)
     holdings = weekly.top_holdings(changes, read_table(spark, data_dir, "positions"), size)
     return weekly.with_short_interest(holdings, read_table(spark, data_dir, "short_interest"))
 
@@ -44,23 +73,29 @@ def comments_to_weekly_report(
     Only the two weeks' comments are tokenised; their parents may be of any age.
     """
     weeks = report_weeks(as_of)
-    archive = read_table(spark, data_dir, "forum_comments")
-    records = with_parents(archive.where(written_from(weeks.start)), archive, fields=("body",))
-    days = daily_rollup(comment_mentions(records, read_dictionary(spark, data_dir)))
+    days = daily_rollup(archive_mentions(spark, data_dir, written_from(weeks.start)))
     changes = weekly.compare_weeks(weeks.days(days), word_list(spark, data_dir, "skip_wide"))
     return _most_discussed(spark, data_dir, changes)
 
 
+def growth_report_backtest(spark: SparkSession, data_dir: str, size: int = 30) -> DataFrame:
+    """Replay the growth report every Monday, and show how its picks' prices moved that week."""
+    rollup = read_rollup(spark, data_dir)
+    changes = weekly.compare_calendar_weeks(rollup, word_list(spark, data_dir, "skip_wide"))
+    picks = weekly.growth_segments(changes, size, per=["week_start"])
+    return price_moves.week_after(picks, read_table(spark, data_dir, "order_flow"))
+
+
 def weekly_mentions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the week-over-week mention figures for every calendar week in one run."""
-    rollup = read_table(spark, data_dir, "mention_rollup")
+    rollup = read_rollup(spark, data_dir)
     changes = weekly.compare_calendar_weeks(rollup, word_list(spark, data_dir, "skip_wide"))
     return weekly.most_discussed(changes)
 
 
 def growth_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how tickers move between the growth segments from one week to the next."""
-    rollup = read_table(spark, data_dir, "mention_rollup")
+    rollup = read_rollup(spark, data_dir)
     return weekly.segment_transitions(rollup, word_list(spark, data_dir, "skip_wide"))
 
 
@@ -70,7 +105,7 @@ def short_squeeze_watchlist(
     """Put chatter, retail buying and borrow demand side by side for every ticker held short."""
     return book.squeeze_watchlist(
         read_table(spark, data_dir, "positions"),
-        read_table(spark, data_dir, "mention_rollup"),
+        read_rollup(spark, data_dir),
         read_table(spark, data_dir, "order_flow"),
         read_table(spark, data_dir, "short_interest"),
         report_weeks(as_of),
@@ -83,7 +118,7 @@ def analyst_exposure_totals(
     """Total the week's chatter on held tickers by analyst, by position type, by both and in all."""
     return book.exposure_totals(
         read_table(spark, data_dir, "positions"),
-        read_table(spark, data_dir, "mention_rollup"),
+        read_rollup(spark, data_dir),
         report_weeks(as_of),
     )
 
@@ -95,9 +130,14 @@ def position_short_interest_match(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _changes(spark: SparkSession, data_dir: str, as_of: datetime | None, skip: str) -> DataFrame:
-    rows = report_weeks(as_of).rollup_rows(read_table(spark, data_dir, "mention_rollup"))
-    return weekly.compare_weeks(rows, word_list(spark, data_dir, skip))
+def _changes(
+    spark: SparkSession, data_dir: str, as_of: datetime | None, skip: str, options: RollupOptions
+) -> DataFrame:
+    rollup, weeks = read_rollup(spark, data_dir, options.rollup_dir), report_weeks(as_of)
+    if options.skip_unhealthy_days:
+        found = signals.unhealthy_days(rollup, weeks.turn.date(), weeks.as_of.date())
+        weeks = replace(weeks, unreliable_days=(*weeks.unreliable_days, *found))
+    return weekly.compare_weeks(weeks.rollup_rows(rollup), word_list(spark, data_dir, skip))
 
 
 def _most_discussed(spark: SparkSession, data_dir: str, changes: DataFrame) -> DataFrame:

@@ -156,3 +156,35 @@ FROM (SELECT DISTINCT securityid, {folded("rtrim(securityid, ' ')")} AS match_ke
 LEFT JOIN short_interest ON {folded("rtrim(bbg, ' ')")} = match_key
 GROUP BY 1, 2
 """
+
+GROWTH_REPORT_BACKTEST = f"""
+WITH days AS (SELECT *, date_trunc('week', day)::DATE + 7 AS as_of FROM {DATED_ROLLUP}),
+weeks AS (
+    SELECT c.as_of, c.ticker, c.post_count, {change("c.post_count", "p.post_count")} AS wow
+    FROM (SELECT as_of, ticker, {_SUMS} FROM days WHERE day <> '2020-09-16' GROUP BY 1, 2) c
+    LEFT JOIN (SELECT as_of, ticker, {_SUMS} FROM days GROUP BY 1, 2) p
+        ON p.ticker = c.ticker AND p.as_of = c.as_of - 7
+    WHERE c.post_count >= 10 AND {not_on("c.ticker", "skip_wide")}
+), picks AS (
+    SELECT *, CASE WHEN wow IS NULL THEN 'new' WHEN wow > 0 THEN 'growth' ELSE 'decline'
+              END AS segment
+    FROM weeks WHERE wow IS DISTINCT FROM 0
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, segment ORDER BY coalesce(abs(wow), post_count) DESC, ticker
+    ) <= 30
+), moves AS (
+    FROM order_flow
+    WHERE symbol IS NOT NULL AND isfinite(rel_price_change) AND isodow(process_datetime) <= 5
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, process_datetime::DATE
+        ORDER BY process_datetime DESC, rel_price_change DESC
+    ) = 1
+), factors AS (
+    SELECT date_trunc('week', process_datetime)::DATE AS as_of, symbol AS ticker,
+           count(*)::INT AS days, product(1 + rel_price_change) AS price_factor
+    FROM moves GROUP BY 1, 2
+)
+SELECT as_of, ticker, segment, post_count, coalesce(days, 0) AS priced_days, price_factor,
+       (SELECT avg(f.price_factor) FROM factors f WHERE f.as_of = picks.as_of) AS market_factor
+FROM picks LEFT JOIN factors USING (as_of, ticker)
+"""

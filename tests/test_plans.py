@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from buzztape.operators import comments as comment_operators
 from buzztape.plans import alerts, comments, dashboard, hot_posts, orders, weekly
-from tests.helpers import plan_of
+from buzztape.sources.tables import read_table
+from tests.compare import assert_rows
+from tests.helpers import delivery, plan_of
 
 
 def scans_of(plan: str, table: str) -> list[str]:
@@ -60,3 +63,23 @@ def test_top_comments_are_cut_before_the_shuffle(spark, sample_dir, job):
 )
 def test_every_join_has_a_key(spark, sample_dir, job):
     assert not re.search("Cartesian|NestedLoop", plan_of(job(spark, sample_dir)))
+
+
+def test_parents_are_built_once_even_with_hot_keys(large_spark, sample_dir):
+    plan = plan_of(comments.comment_payloads(large_spark, sample_dir))
+    assert len(scans_of(plan, "forum_comments")) == 2
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(3, [3, 5, 70]), (2, [*range(8), *range(64, 72)])])
+def test_too_many_ids_to_broadcast_still_narrow_the_scan(
+    large_spark, tables, monkeypatch, limit, kept
+):
+    monkeypatch.setattr(comment_operators, "MAX_STRETCHES", limit)
+    data_dir = tables(forum_comments=[delivery(seq) for seq in range(100)])
+    replies = large_spark.createDataFrame(["3", "5", "5", "70", "post", None], "string")
+    archive = read_table(large_spark, data_dir, "forum_comments")
+    narrowed = comment_operators.answered_in(archive, replies.toDF("parent_id"))
+    assert_rows(narrowed.select("arrival_seq"), [(seq,) for seq in kept])
+    nodes = plan_of(narrowed).split("\n\n")
+    exchanges = [node for node in nodes if re.match(r"\S+ Exchange", node)]
+    assert exchanges and not any("comment_body" in node for node in exchanges)
