@@ -1,0 +1,73 @@
+"""A small grammar of English: word classes, and what each says about nouns at and beside it."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+
+class WordClass(NamedTuple):
+    """The log-odds of a noun that a class gives to its own word, the `next` and the `previous`.
+
+    A word belongs to the first class that lists its lemma, or else whose `ending` it has.
+    """
+
+    own: float
+    next: float
+    previous: float
+    words: str
+    ending: str | None = None
+
+
+WORD_CLASSES = {
+    "currency sign": WordClass(-9, 7, 0, "$"),
+    "number": WordClass(-9, 0.5, 0.3, "0"),
+    "apostrophe": WordClass(-9, 0, 1.5, "' ’"),
+    "article": WordClass(-4, 1.2, -1.3, "a an the my your his its our their every each another no"),
+    "pointer": WordClass(-3, 0, -0.6, "this that these those some any all both much many such her"),
+    "subject": WordClass(-4, -4, 0, "i we they he she who"),
+    "subject or object": WordClass(-4, -2, -1.3, "you it everyone nobody someone people"),
+    "object": WordClass(-4, -0.5, -2.5, "me him us them myself yourself everything nothing"),
+    "modal": WordClass(-3, -4, 1.5, "can could will would shall should may might must cannot ll"),
+    "before a verb": WordClass(-3, -3.5, 0, "please t gonna wanna gotta"),
+    "do": WordClass(-3, -0.5, 1, "do does did don doesn didn"),
+    "be": WordClass(-4, -1.8, 2, "be am is are was were been being isn aren wasn re m"),
+    "linking verb": WordClass(-2, -2, 1.5, "seem look feel sound become became stay remain felt"),
+    "have": WordClass(-4, -0.3, 1.5, "have has had ve"),
+    "to": WordClass(-4, -1.6, -0.2, "to"),
+    "preposition": WordClass(
+        -4,
+        1.5,
+        0.3,
+        """of in on at for from by with without about into over under after before against between
+        through during than like vs""",
+    ),
+    "particle": WordClass(-3, 0.3, -0.3, "up down out off away back"),
+    "degree": WordClass(
+        -3, -3.5, 0, "very so too quite rather pretty really extremely fairly super most how"
+    ),
+    "conjunction": WordClass(
+        -4, 0, 0, "and or but if because though while when where why what which as then more less"
+    ),
+    "adverb": WordClass(
+        -3,
+        -1.8,
+        -0.6,
+        "not never always often just only also still even already again here there now ever soon",
+        "LY",
+    ),
+    "verb": WordClass(
+        -1.5,
+        0.7,
+        0.7,
+        """get got go goes went make made take took see saw know knew think keep kept say said need
+        want let give gave come came buy bought sell sold hold held love eat run ran fell rose""",
+        "ING|ED",
+    ),
+    "adjective": WordClass(
+        -1.5,
+        1.2,
+        -0.2,
+        "good bad big small new old real next last first long short high low best own other same",
+        "OUS|FUL|ISH|ABLE|LESS|IVE",
+    ),
+}

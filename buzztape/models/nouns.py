@@ -1,9 +1,9 @@
-"""A part-of-speech model that tells nouns from other words, learned from the forum's own text.
+"""A part-of-speech model that tells nouns from other words in context, ignoring case.
 
-It is naive Bayes over a word and its two neighbours. A small English lexicon and a few suffixes
-give each lemma a prior chance of being a noun; unknown words, symbols among them, are probably
-nouns. Counting those chances beside every lemma of the corpus then shows which neighbours
-announce a noun, so 'ALL' is a noun in 'bought $ALL at 5', and none in 'we ALL know'.
+It adds up log-odds in the manner of naive Bayes: those of the word's own lemma and those that its
+two neighbours give it. The closed classes and common words come from a small grammar of English.
+Any other word starts unlabelled and is learned from the corpus, by how often it follows a word that
+announces a noun ('the', 'of') against one that announces something else ('will', 'very', 'they').
 """
 
 from __future__ import annotations
@@ -11,114 +11,144 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.evaluation import once
+from buzztape.functions.evaluation import let, once
 from buzztape.functions.text import ascii_upper, tokens
-from buzztape.operators.joins import dimension_join
-from buzztape.operators.mentions import passes_guard
+from buzztape.models.english import WORD_CLASSES
+from buzztape.operators.joins import dimension_join, without_words
+from buzztape.operators.mentions import passes_guard, thread_text
 from buzztape.sources.workspace import stage
 
-# English words of the closed classes, which are next to never nouns.
-FUNCTION_WORDS = """
-    a an the this that these those some any all each every no much many more most such both
-    i you he she it we they me him her us them my your his its our their who what which
-    of in on at to for from by with about into over under after before up down out off as than
-    and or but so if because though while when where why how then not very too also just only
-    be am is are was were been do does did have has had can could will would should may might must
-    here there now never always again still even
-""".upper().split()
-
-# Common words that are mostly verbs or adjectives.
-MOSTLY_NOT_NOUNS = """
-    get got go make made take see know think feel keep say said like need want let give come
-    buy sell sold hold love eat run play open good bad big new real next last first long short
-""".upper().split()
-
-# Endings of verb forms, adverbs and adjectives.
-NOT_NOUN_ENDING = r"\A[A-Z]{3,}(?:ING|ED|LY|OUS|FUL|ISH|ABLE|LESS)\z"
-
-# The prior chance that a word of each kind is a noun.
-FUNCTION_PRIOR, UNLIKELY_PRIOR, UNKNOWN_PRIOR = 0.1, 0.25, 0.9
-
-# A neighbour is treated as if it had also been seen this often beside an average word.
+# The log-odds that a word outside the grammar is a noun. Most of an open vocabulary is.
+OPEN_CLASS_ODDS = 1.0
+
+# A neighbour with log-odds of at least this size labels the word after it.
+DECISIVE_ODDS = 1.2
+
+# A lemma is treated as if it had also been seen this often with the labels of an average word.
 SMOOTHING = 20
 
+# What the corpus says of a lemma counts for at most this much, so that a clear context prevails.
+MAX_HABIT = 1.5
+
 
 def lemma(token: Column) -> Column:
     """A token in capitals and in the singular; all numbers are '0', and the text's edge is ''."""
     word = F.regexp_replace(ascii_upper(token), r"(?<=[A-Z]{2})IES\z", "Y")
-    word = F.regexp_replace(word, r"(?:(?<=SS|CH|SH|X)ES|(?<=[A-Z]{2}[A-HJ-RTV-Z])S)\z", "")
-    return F.coalesce(F.regexp_replace(word, r"\A[0-9.]+\z", "0"), F.lit(""))
-
-
-def noun_prior(token: Column) -> Column:
-    """The chance that a token is a noun, judged without its context; 0 unless it is a word."""
-    word = ascii_upper(token)
-    return (
-        F.when(word.isin(FUNCTION_WORDS), FUNCTION_PRIOR)
-        .when(word.isin(MOSTLY_NOT_NOUNS) | word.rlike(NOT_NOUN_ENDING), UNLIKELY_PRIOR)
-        .when(word.rlike(r"\A[A-Z]"), UNKNOWN_PRIOR)
-        .otherwise(0.0)
-    )
+    plural = r"(?:(?<=SS|CH|SH|X)ES|(?<=[A-Z]{2}[A-HJ-RTV-Z])(?<!ALWAY|\ADOE|\AGOE)S)\z"
+    word = F.regexp_replace(word, plural, "")
+    return F.coalesce(F.regexp_replace(word, r"\A[0-9][0-9.]*\z", "0"), F.lit(""))
 
 
-def learn_contexts(rows: DataFrame, text: Column) -> DataFrame:
-    """The model: per `lemma`, the log-odds it adds to a noun that follows or precedes it.
+def learn_habits(rows: DataFrame, text: Column) -> DataFrame:
+    """The model: per `lemma` outside the grammar, the log-odds `habit` that its uses add.
 
     Adjacent tokens are counted as spelled first, so only the distinct pairs are lemmatised.
     """
-    pairs = (
-        rows.select(F.array_append(tokens(text), "").alias("tokens"))
-        .select("tokens", F.posexplode_outer("tokens").alias("position", "second"))
-        .groupBy(F.get("tokens", F.col("position") - 1).alias("first"), "second")
+    pairs = _in_context(rows.select(text.alias("text")), F.col("text"))
+    seeds = (
+        pairs.groupBy("previous", "word")
         .count()
+        .select("word", "count", once(_grammar(lemma(F.col("previous")), "next")).alias("odds"))
+        .where(F.abs("odds") >= DECISIVE_ODDS)
+        .withColumn("lemma", once(lemma(F.col("word"))))
+        .where(F.col("lemma").rlike(r"\A[A-Z]") & _grammar(F.col("lemma"), "own").isNull())
     )
-
-    def view(neighbour: str, word: str) -> Column:
-        return F.struct(
-            lemma(F.col(neighbour)).alias("lemma"),
-            F.lit(neighbour == "first").alias("stands_before"),
-            noun_prior(F.col(word)).alias("prior"),
-        )
-
-    views = F.array(view("first", "second"), view("second", "first"))
-    sightings = pairs.select("count", F.inline(views))
-    # Words that the lexicon leaves open count as nouns, those that it knows as none.
-    is_noun = F.col("prior") == UNKNOWN_PRIOR
     counts = stage(
-        sightings.where(F.col("prior") > 0)
-        .groupBy("lemma", "stands_before")
-        .agg(
-            F.sum(F.when(is_noun, F.col("count")).otherwise(0)).alias("nouns"),
-            F.sum("count").alias("words"),
+        seeds.groupBy("lemma").agg(
+            F.sum(F.when(F.col("odds") > 0, F.col("count")).otherwise(0)).alias("nouns"),
+            F.sum("count").alias("uses"),
         ),
-        base_rate=(F.sum("nouns") + 1) / (F.sum("words") + 2),
+        base_rate=(F.sum("nouns") + 1) / (F.sum("uses") + 2),
     )
     base_rate = F.lit(counts.totals["base_rate"] or 0.5)
-    share = (F.col("nouns") + SMOOTHING * base_rate) / (F.col("words") + SMOOTHING)
-    evidence = _log_odds(share) - _log_odds(base_rate)
-    return counts.rows.groupBy("lemma").agg(
-        F.max(F.when(F.col("stands_before"), evidence)).alias("before"),
-        F.max(F.when(~F.col("stands_before"), evidence)).alias("after"),
-    )
+    share = (F.col("nouns") + SMOOTHING * base_rate) / (F.col("uses") + SMOOTHING)
+    habit = MAX_HABIT * F.tanh((_log_odds(share) - _log_odds(base_rate)) / MAX_HABIT)
+    return counts.rows.select("lemma", habit.alias("habit"))
 
 
 def tag_symbols(
     rows: DataFrame, text: Column, dictionary: DataFrame, model: DataFrame
 ) -> DataFrame:
     """One row per occurrence of a dictionary `ticker` in a text, with its `noun_probability`."""
+    words = _in_context(rows, text).withColumn("ticker", F.col("word"))
+    hits = dimension_join(words, dictionary, ["ticker"]).where(passes_guard(F.col("ticker"), text))
+    return _tagged(hits, model).select(*rows.columns, "ticker", "noun_probability")
+
+
+def is_noun() -> Column:
+    """The verdict on a tagged word."""
+    return F.col("noun_probability") > 0.5
+
+
+def gate_scorecard(
+    mentions: DataFrame, model: DataFrame, word_lists: dict[str, DataFrame]
+) -> DataFrame:
+    """Per ticker and hand-labelled `sense`: its `examples`, and how many each check keeps.
+
+    An example is a comment and ticker. Each of `word_lists` gives a column of its name, and
+    `tagger_kept` counts the examples in which the ticker, in any case, is tagged as a noun.
+    """
+    keys = ["comment_id", "ticker"]
+    labelled = mentions.dropna(subset=keys)
+    texts = labelled.select(*keys, thread_text().alias("text")).distinct()
+    word, ticker = F.col("word"), F.col("ticker")
+    same_length = F.octet_length(word) == F.octet_length(ticker)
+    is_ticker = same_length & (ascii_upper(word) == ascii_upper(ticker))
+    uses = _in_context(texts, F.col("text")).where(is_ticker)
+    nouns = _tagged(uses, model).select(*keys, is_noun().alias("is_noun"))
+    label = F.max("stock_label")
+    sense = F.when(label == 1, "stock").when(label == 0, "word").otherwise("unlabelled")
+    card = stage(
+        labelled.select(*keys, "stock_label")
+        .unionByName(nouns, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(sense.alias("sense"), F.bool_or("is_noun").alias("is_noun"))
+        .groupBy("ticker", "sense")
+        .agg(F.count("*").alias("examples"), F.count_if("is_noun").alias("tagger_kept"))
+    ).rows
+    scored = card
+    for name, words in word_lists.items():
+        kept = without_words(card, "ticker", words).withColumnRenamed("examples", name)
+        scored = scored.join(kept.select("ticker", "sense", name), ["ticker", "sense"], "left")
+    return scored.fillna(0).select("ticker", "sense", "examples", *word_lists, "tagger_kept")
+
+
+def _in_context(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per token: `word`, and the `previous` and `next` ones, null at the text's edges."""
     words = rows.withColumn("tokens", tokens(text)).select(
-        "*", F.posexplode_outer("tokens").alias("position", "ticker")
+        "*", F.posexplode_outer("tokens").alias("position", "word")
+    )
+    sides = {"previous": -1, "next": 1}
+    around = (F.get("tokens", F.col("position") + step).alias(side) for side, step in sides.items())
+    return words.select(*rows.columns, "word", *around)
+
+
+def _tagged(words: DataFrame, model: DataFrame) -> DataFrame:
+    lemmas = words.withColumn("lemma", once(lemma(F.col("word"))))
+    odds = (
+        F.coalesce(_grammar(F.col("lemma"), "own"), OPEN_CLASS_ODDS + F.zeroifnull("habit"))
+        + F.coalesce(_grammar(lemma(F.col("previous")), "next"), F.lit(0))
+        + F.coalesce(_grammar(lemma(F.col("next")), "previous"), F.lit(0))
     )
-    prior = F.greatest(noun_prior(F.col("ticker")), F.lit(FUNCTION_PRIOR))
-    hits = dimension_join(words, dictionary.withColumn("prior", prior), ["ticker"])
-    tagged = hits.where(passes_guard(F.col("ticker"), text))
-    for side, offset in (("before", -1), ("after", 1)):
-        neighbour = F.get("tokens", F.col("position") + offset)
-        neighbours = tagged.withColumn("lemma", once(lemma(neighbour)))
-        tagged = dimension_join(neighbours, model.select("lemma", side), ["lemma"], "left")
-    log_odds = _log_odds(F.col("prior")) + F.zeroifnull("before") + F.zeroifnull("after")
-    probability = 1 / (1 + F.exp(-log_odds))
-    return tagged.select(*rows.columns, "ticker", probability.alias("noun_probability"))
+    known = dimension_join(lemmas, model, ["lemma"], "left")
+    return known.withColumn("noun_probability", once(1 / (1 + F.exp(-odds))))
+
+
+def _grammar(word: Column, role: str) -> Column:
+    """The log-odds that a lemma's class gives in a role; null for a lemma outside the grammar."""
+
+    def look_up(known: Column) -> Column:
+        listed, by_ending = [], []
+        for word_class in WORD_CLASSES.values():
+            odds = float(getattr(word_class, role))
+            members = F.split(F.lit(word_class.words.upper()), r"\s+")
+            listed.append(F.when(F.array_contains(members, known), odds))
+            if word_class.ending:
+                has_ending = known.rlike(rf"\A[A-Z]{{3,}}(?:{word_class.ending})\z")
+                by_ending.append(F.when(has_ending, odds))
+        return F.coalesce(*listed, *by_ending)
+
+    return let(word, look_up)
 
 
 def _log_odds(chance: Column) -> Column:

@@ -2,77 +2,80 @@
 
 A comment is too short to show a theme, so all comments on a ticker form one document. It holds the
 words that the ticker draws more often than the forum at large, which leaves the shared small talk
-out. Documents are built from word counts, so the busiest ticker's is no larger than any other.
+out. Words are hashed to a fixed width, so every word counts and no vocabulary is collected.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buzztape.functions.evaluation import once
-from buzztape.operators.rows import fill_cores
+from buzztape.operators.joins import dimension_join, lookup_join
+from buzztape.operators.rows import top_per_group
 from buzztape.sources.sinks import no_rows
 from buzztape.sources.workspace import stage
 
 # Words of three letters or more, unless written in capitals like a symbol.
 WORD = r"(?<![\p{L}\p{N}$])\p{L}\p{Ll}{2,}+(?![\p{L}\p{N}])"
 
-VOCABULARY_SIZE = 2_000
-MIN_TICKERS_PER_WORD = 2
-
-# The weights of a longer document are scaled down to this total.
-DOCUMENT_LENGTH = 300
-
+HASH_BUCKETS = 2**15
 ITERATIONS = 20
-WORDS_PER_TOPIC = 10
+WORDS_SHOWN = 10
+
+# The fit depends on how the documents are partitioned, so that follows their number alone.
+DOCUMENTS_PER_TASK = 250
 
 # Beside its leading topic, a ticker lists those with at least this share.
 MIN_TOPIC_SHARE = 0.1
 
 TOPIC_SCHEMA = """
-    ticker string, topic_rank int, topic_id int, topic_share double, top_words array<string>
+    ticker string, topic_rank int, topic_id int, topic_share double, top_words array<string>,
+    ticker_words array<string>
 """
 
 
 def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataFrame:
-    """Each ticker's main topics by `topic_rank`, with their share and their `top_words`."""
-    counts = stage(_word_counts(mentions)).rows
-    frequent = (
-        counts.groupBy("word")
-        .agg(F.sum("uses").alias("forum_uses"), F.count("*").alias("tickers"))
-        .where(F.col("tickers") >= MIN_TICKERS_PER_WORD)
-        .orderBy(F.desc("forum_uses"), "word")
-        .limit(VOCABULARY_SIZE)
-        .drop("tickers")
-    )
-    forum_uses = dict(frequent.collect())
-    if not forum_uses:
+    """Each ticker's main topics by `topic_rank`, with their share and their `top_words`.
+
+    `ticker_words` are the ticker's own most characteristic words, however rare they are elsewhere.
+    """
+    weights = stage(_word_weights(stage(_word_counts(mentions)).rows)).rows
+    documents = stage(_documents(weights), tickers=F.count("*"))
+    if not documents.totals["tickers"]:
         return no_rows(mentions.sparkSession, TOPIC_SCHEMA)
-    vocabulary = list(forum_uses)
-    documents = _documents(counts.join(F.broadcast(frequent), "word"), sum(forum_uses.values()))
-    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = fill_cores(stage(vectoriser.transform(documents).drop("words")).rows, "ticker")
-    # Each iteration draws documents by position, so a fixed order makes the fit repeatable.
-    corpus = corpus.sortWithinPartitions("ticker")
+    tasks = math.ceil(documents.totals["tickers"] / DOCUMENTS_PER_TASK)
+    corpus = documents.rows.repartition(tasks, "ticker").sortWithinPartitions("ticker")
     model = LDA(
         k=topic_count, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed
     ).fit(corpus)
-    described = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
-    shares = model.transform(corpus).select(
-        "ticker",
-        F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "topic_share"),
+    mixture = F.posexplode(vector_to_array(F.col("topicDistribution")))
+    shares = model.transform(corpus).select("ticker", mixture.alias("topic_id", "topic_share"))
+    shares = stage(shares).rows
+
+    mixtures = shares.groupBy("ticker").agg(
+        F.collect_list(F.struct("topic_id", "topic_share")).alias("topics")
+    )
+    in_topics = (
+        dimension_join(weights, mixtures, ["ticker"])
+        .select("word", "weight", F.inline("topics"))
+        .groupBy("topic_id", "word")
+        .agg(F.sum(F.col("weight") * F.col("topic_share")).alias("weight"))
     )
     by_share = Window.partitionBy("ticker").orderBy(F.desc("topic_share"), "topic_id")
-    rank = F.row_number().over(by_share)
     return (
-        shares.select("ticker", rank.alias("topic_rank"), "topic_id", "topic_share")
+        shares.withColumn("topic_rank", F.row_number().over(by_share))
         .where((F.col("topic_rank") == 1) | (F.col("topic_share") >= MIN_TOPIC_SHARE))
-        .withColumn("top_words", F.get(top_words, "topic_id"))
+        .join(_heaviest_words(in_topics, "topic_id", "top_words"), "topic_id")
+        .join(_heaviest_words(weights, "ticker", "ticker_words"), "ticker")
+        .select(*StructType.fromDDL(TOPIC_SCHEMA).names)
     )
 
 
@@ -90,22 +93,48 @@ def _word_counts(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _documents(counts: DataFrame, forum_total: int) -> DataFrame:
-    """Per ticker, its characteristic `words`, each repeated according to its weight.
+def _word_weights(counts: DataFrame) -> DataFrame:
+    """Per ticker, the `weight` of each word that it draws more often than the forum does.
 
-    A word's weight is the Poisson deviance of its uses over those expected at the forum's rate,
-    but no more than its uses. A ticker with nothing characteristic keeps its plain counts.
+    That is the Poisson deviance of its uses over those expected, but no more than the uses, on a
+    logarithmic scale so that the busiest ticker does not set all topics. A ticker with nothing
+    characteristic, such as the only one, is weighed by its plain uses.
     """
-    ticker = Window.partitionBy("ticker")
-    uses, expected, weight = F.col("uses"), F.col("expected"), F.col("weight")
+    of_words = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
+    of_tickers = stage(
+        counts.groupBy("ticker").agg(F.sum("uses").alias("ticker_uses")), all=F.sum("ticker_uses")
+    )
+    uses = F.col("uses")
+    expected = F.col("word_uses") * (F.col("ticker_uses") / (of_tickers.totals["all"] or 1))
     deviance = uses * F.log(uses / expected) - (uses - expected)
-    repeats = F.round(weight * F.least(F.lit(1.0), DOCUMENT_LENGTH / F.sum(weight).over(ticker)))
-    forum_rate = F.col("forum_uses") / forum_total
-    return (
-        counts.withColumn("expected", F.sum(uses).over(ticker) * forum_rate)
-        .withColumn("weight", F.when(uses > expected, F.least(uses, deviance)).otherwise(0.0))
-        .withColumn("weight", F.when(F.max(weight).over(ticker) >= 1, weight).otherwise(uses))
-        .withColumn("repeats", repeats.cast("int"))
-        .groupBy("ticker")
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", "repeats"))).alias("words"))
+    totalled = dimension_join(lookup_join(counts, of_words, ["word"]), of_tickers.rows, ["ticker"])
+    excess = F.when(uses > expected, F.least(uses, deviance)).otherwise(0.0).alias("excess")
+    scored = stage(totalled.select("ticker", "word", "uses", excess)).rows
+    peaks = scored.groupBy("ticker").agg(F.max("excess").alias("peak"))
+    weight = F.log1p(F.when(F.col("peak") >= 1, F.col("excess")).otherwise(uses))
+    weighed = dimension_join(scored, peaks, ["ticker"]).withColumn("weight", weight)
+    return weighed.where(F.col("weight") > 0).select("ticker", "word", "weight")
+
+
+def _documents(weights: DataFrame) -> DataFrame:
+    """Per ticker, the `features`: its weights summed by hash bucket."""
+    bucket = F.pmod(F.hash("word"), F.lit(HASH_BUCKETS)).alias("bucket")
+    cells = weights.groupBy("ticker", bucket).agg(F.sum("weight").alias("weight"))
+    listed = cells.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("cells")
     )
+    features = _sparse_vector(F.col("cells.bucket"), F.col("cells.weight"))
+    return listed.select("ticker", features.alias("features"))
+
+
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """SQL has no constructor for MLlib vectors, but its JSON reader makes one from their fields."""
+    fields = {"type": F.lit(0), "size": F.lit(HASH_BUCKETS), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def _heaviest_words(weights: DataFrame, key: str, name: str) -> DataFrame:
+    top = top_per_group(weights, [key], [F.desc("weight"), "word"], WORDS_SHOWN, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
+    return top.groupBy(key).agg(in_order.alias(name))

@@ -21,7 +21,7 @@ from buzztape.functions.times import midnight, moment
 
 HASH_BUCKETS = 2**17
 L2_PENALTY = 0.002
-MAX_ITERATIONS = 15
+ITERATIONS = 15
 
 # The stretches of tokens around a ticker that describe its use, as offsets from it.
 CONTEXT_SPANS = ((-1,), (1,), (-2,), (2,), (-2, -1), (1, 2), (-1, 1))
@@ -62,7 +62,7 @@ def sense_examples(mentions: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, label: str) -> PipelineModel:
+def train(examples: DataFrame, label: str, iterations: int = ITERATIONS) -> PipelineModel:
     """Fit a model to the 'train' examples.
 
     One example without terms is added for each label. This is add-one smoothing of the base rate:
@@ -78,7 +78,7 @@ def train(examples: DataFrame, label: str) -> PipelineModel:
         inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
     )
     regression = LogisticRegression(
-        regParam=L2_PENALTY, maxIter=MAX_ITERATIONS, standardization=False, tol=1e-4
+        regParam=L2_PENALTY, maxIter=iterations, standardization=False, tol=1e-4
     )
     return PipelineModel([hashing, regression.fit(hashing.transform(labelled.unionByName(prior)))])
 

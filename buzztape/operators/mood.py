@@ -1,15 +1,18 @@
-"""The rollup's sentiment and popularity columns, derived from the daily fetch of hot posts."""
+"""The rollup's sentiment and popularity columns: from the outside feed, the fetch, or a model.
+
+The three sources measure in different units, so none ever fills another's columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.numbers import count_text
-from buzztape.functions.times import day_of, leading_date
-from buzztape.operators.hot_posts import recent_items
-from buzztape.operators.mentions import tickers_in_long_text
-from buzztape.operators.rollup import sentiment_text
+from buzztape.functions.times import LOCAL_OFFSET, day_of
+from buzztape.operators.hot_posts import all_items
+from buzztape.operators.joins import lookup_join
+from buzztape.operators.mentions import ACTION_COUNTS, tickers_in_long_text
+from buzztape.operators.rollup import POPULARITY_COLUMNS, TEXT_COUNTS, typed_rows
 from buzztape.operators.rows import last_per_key
 from buzztape.operators.signals import days_around
 
@@ -28,14 +31,8 @@ WORD_ENDINGS = "(?:e?s|ed|ing)?"
 # 'no bubble' and 'not a bargain' mean the opposite of their last word.
 NEGATION = r"(?:\b(?:no|not|never)|n't)\s+(?:\w+\s+)?"
 
-LOOKBACK_HOURS = 24
-POPULARITY_COLUMNS = (
-    "lookback_hours",
-    "start_popularity",
-    "end_popularity",
-    "popularity_change",
-    "is_relative",
-)
+KEYS = ["day", "ticker"]
+MOOD_COLUMNS = ("avg_sentiment_score", *POPULARITY_COLUMNS)
 
 
 def sentiment(text: Column) -> Column:
@@ -51,65 +48,77 @@ def sentiment(text: Column) -> Column:
     return F.coalesce(F.try_divide(net, bullish + bearish), F.lit(0.0))
 
 
+def stored_mood(rollup: DataFrame) -> DataFrame:
+    """Per day and ticker: summed counts, the score weighted by posts, and the last popularity."""
+    posts, score = F.col("post_count"), F.col("avg_sentiment_score")
+    weighted = F.try_divide(F.sum(score * posts), F.sum(F.when(score.isNotNull(), posts)))
+    reading = F.struct("process_date", "end_popularity", "start_popularity", "popularity_change")
+    last = F.max(F.when(F.isnotnull("end_popularity"), reading))
+    return (
+        typed_rows(rollup)
+        .dropna(subset=KEYS)
+        .groupBy(*KEYS)
+        .agg(
+            *(F.sum(name).alias(name) for name in (*TEXT_COUNTS, *ACTION_COUNTS)),
+            weighted.alias("avg_sentiment_score"),
+            *(last[name].alias(name) for name in POPULARITY_COLUMNS),
+        )
+    )
+
+
 def fetched_mood(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per day and ticker: the mean sentiment and the popularity of the items that name it.
+    """Per day and ticker: the mean sentiment and the popularity of the fetched items that name it.
 
-    An early-morning run covers the day before. Popularity counts each item once, plus its
-    upvotes. It starts where the day before ended, which is unknown if that day was not fetched.
+    Every distinct post and comment counts once, as last fetched, on the local day it was written,
+    or else fetched. Popularity is one for each item plus its upvotes. It starts where the day
+    before ended, which is unknown if nothing at all was fetched of that day.
     """
-    covered_day = F.date_sub(day_of("run_at"), 1).alias("day")
-    items = recent_items(listings).dropna(subset=["item_id", "body"])
-    versions = items.select(covered_day, "post_type", "item_id", "run_at", "ups", "body")
-    recency = F.struct("run_at", "ups", "body")
-    latest = last_per_key(versions, ["day", "post_type", "item_id"], recency)
+    day = day_of(F.coalesce("created_utc", "run_at") + F.lit(LOCAL_OFFSET)).alias("day")
+    content = F.xxhash64("full_name", "author", "created_utc", "body").cast("string")
+    item = F.coalesce("item_id", content).alias("item")
+    items = all_items(listings).where(F.isnotnull("body"))
+    versions = items.select("post_type", item, day, "run_at", "ups", "body")
+    latest = last_per_key(versions, ["post_type", "item"], F.struct("run_at", "ups", "body", "day"))
     scored = latest.withColumn("sentiment", sentiment(F.col("body")))
     daily = (
         tickers_in_long_text(scored, F.col("body"), dictionary)
-        .groupBy("day", "ticker")
+        .groupBy(*KEYS)
         .agg(
             F.count("*").alias("fetched_items"),
             F.avg("sentiment").alias("avg_sentiment_score"),
             F.sum(F.greatest("ups", F.lit(0)).cast("long") + 1).alias("end_popularity"),
         )
     )
-    after_a_fetch = listings.select(day_of("run_at").alias("day"), F.lit(0).alias("unnamed"))
+    after_a_fetched_day = versions.select(F.date_add("day", 1).alias("day")).distinct()
     day_before = F.max("end_popularity").over(days_around("ticker", -1, -1))
     start, end = F.col("start_popularity"), F.col("end_popularity")
     return (
-        daily.join(after_a_fetch.distinct(), "day", "left")
+        daily.join(after_a_fetched_day.withColumn("unnamed", F.lit(0)), "day", "left")
         .withColumn("start_popularity", F.coalesce(day_before, "unnamed"))
         .withColumn("popularity_change", F.try_divide(end - start, start))
-        .withColumns({"lookback_hours": F.lit(LOOKBACK_HOURS), "is_relative": F.lit(True)})
-        .drop("unnamed")
+        .select(*KEYS, "fetched_items", *MOOD_COLUMNS)
     )
 
 
 def fill_mood(rollup: DataFrame, fetched: DataFrame) -> DataFrame:
-    """One row per day and ticker of either side, with the rollup's posts.
+    """The rollup with the fetch's mood, and with the outside feed's under the prefix feed_."""
+    fed = stored_mood(rollup).withColumnsRenamed({name: f"feed_{name}" for name in MOOD_COLUMNS})
+    return fed.join(fetched, KEYS, "full").fillna(0, ["fetched_items"])
+
 
-    Sentiment and popularity come from the fetch where it names the ticker (`mood_source`
-    'fetched'). Elsewhere they are the mean stored score and the last stored popularity ('stored').
+def with_model_mood(rollup: DataFrame, mentions: DataFrame, scores: DataFrame) -> DataFrame:
+    """The rollup with `scored_comments` and their mean `model_sentiment`, from -1 to 1.
+
+    `scores` has the `bullish_probability` of each comment_id.
     """
-    keys = ["day", "ticker"]
-    fed = F.when(F.isnotnull("end_popularity"), F.struct("process_date", *POPULARITY_COLUMNS))
-    stored = (
-        rollup.groupBy(leading_date(F.col("stock_match_date")).alias("day"), "ticker")
+    named = mentions.select(day_of("created_utc").alias("day"), "ticker", "comment_id")
+    distinct = named.dropna(subset=KEYS).distinct()
+    learned = (
+        lookup_join(distinct, scores.select("comment_id", "bullish_probability"), ["comment_id"])
+        .groupBy(*KEYS)
         .agg(
-            F.sum(count_text("post_count")).alias("post_count"),
-            F.avg(sentiment_text()).alias("avg_sentiment_score"),
-            *(F.max(fed)[name].alias(name) for name in POPULARITY_COLUMNS),
+            F.count("comment_id").alias("scored_comments"),
+            F.avg(2 * F.col("bullish_probability") - 1).alias("model_sentiment"),
         )
-        .dropna(subset=keys)
-    )
-    is_fetched = F.isnotnull("fetched_items")
-    mood = [
-        F.when(is_fetched, F.col(f"fetched.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
-        for name in ("avg_sentiment_score", *POPULARITY_COLUMNS)
-    ]
-    return stored.alias("stored").join(fetched.alias("fetched"), keys, "full").select(
-        *keys,
-        "post_count",
-        F.zeroifnull("fetched_items").alias("fetched_items"),
-        *mood,
-        F.when(is_fetched, "fetched").otherwise("stored").alias("mood_source"),
     )
+    return stored_mood(rollup).join(learned, KEYS, "full").fillna(0, ["scored_comments"])

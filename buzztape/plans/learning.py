@@ -1,7 +1,7 @@
 """Jobs that train a model and apply it.
 
-Where a job takes a `model_dir`, the model is saved to that new folder and the scores come from the
-saved copy. With `retrain` off, the job scores with the model that an earlier run saved there.
+Where a job takes a `model_dir`, the model is saved there as a new version and the scores come from
+the saved copy. With `retrain` off, the job scores with the newest version of an earlier run.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from buzztape.operators import mood
 from buzztape.operators.comments import is_valid, with_parents
 from buzztape.operators.mentions import thread_text, ticker_dictionary
 from buzztape.operators.rows import fill_cores
-from buzztape.sources.tables import read_table
+from buzztape.sources.model_store import latest_version, save_version
+from buzztape.sources.sinks import read_written, replace_partitions
+from buzztape.sources.tables import read_rollup, read_table, word_list
 from buzztape.sources.workspace import job_folder, stage
 
 # Examples from these days on are held out of training.
@@ -32,14 +34,16 @@ def ticker_sense_model(
     test_from: date = DEFAULT_COMMENT_TEST_DAY,
     model_dir: str | None = None,
     retrain: bool = True,
+    iterations: int = wording.ITERATIONS,
 ) -> DataFrame:
     """Learn whether a matched word means the stock or is an ordinary word, and score each one."""
     mentions = read_table(spark, data_dir, "stored_mentions")
     examples = stage(wording.sense_examples(mentions, test_from)).rows
     path = job_folder(spark, "ticker_sense_model", model_dir)
     if retrain:
-        wording.train(examples, "stock_label").save(path)
-    return wording.score(PipelineModel.load(path), examples, "stock_probability")
+        save_version(spark, wording.train(examples, "stock_label", iterations), path)
+    model = PipelineModel.load(latest_version(spark, path))
+    return wording.score(model, examples, "stock_probability")
 
 
 def comment_sentiment_model(
@@ -48,14 +52,16 @@ def comment_sentiment_model(
     test_from: date = DEFAULT_COMMENT_TEST_DAY,
     model_dir: str | None = None,
     retrain: bool = True,
+    iterations: int = wording.ITERATIONS,
 ) -> DataFrame:
     """Learn bullish against bearish wording from labelled comments, and score every comment."""
     mentions = read_table(spark, data_dir, "stored_mentions")
     examples = stage(wording.stance_examples(mentions, test_from)).rows
     path = job_folder(spark, "comment_sentiment_model", model_dir)
     if retrain:
-        wording.train(examples, "stance_label").save(path)
-    return wording.score(PipelineModel.load(path), examples, "bullish_probability")
+        save_version(spark, wording.train(examples, "stance_label", iterations), path)
+    model = PipelineModel.load(latest_version(spark, path))
+    return wording.score(model, examples, "bullish_probability")
 
 
 def order_volume_forecast(
@@ -67,19 +73,19 @@ def order_volume_forecast(
 ) -> DataFrame:
     """Predict each symbol's next-day retail order volume from earlier orders and chatter."""
     order_flow = read_table(spark, data_dir, "order_flow")
-    rollup = read_table(spark, data_dir, "mention_rollup")
+    rollup = read_rollup(spark, data_dir)
     examples = stage(forecast.order_examples(order_flow, rollup, test_from)).rows
     path = job_folder(spark, "order_volume_forecast", model_dir)
     if retrain:
-        forecast.train(examples).save(path)
-    return forecast.predict(LinearRegressionModel.load(path), examples)
+        save_version(spark, forecast.train(examples), path)
+    return forecast.predict(LinearRegressionModel.load(latest_version(spark, path)), examples)
 
 
 def ticker_chatter_clusters(
     spark: SparkSession, data_dir: str, cluster_count: int = 4
 ) -> DataFrame:
     """Group tickers by their mix of put, call, pump and dump talk."""
-    rates = clusters.action_rates(read_table(spark, data_dir, "mention_rollup"))
+    rates = clusters.action_rates(read_rollup(spark, data_dir))
     return clusters.cluster(rates, cluster_count)
 
 
@@ -92,16 +98,16 @@ def noun_tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the tickers that a part-of-speech model, reading them in context, takes for nouns.
 
     One row per delivery and ticker. `occurrences` counts the uses tagged as nouns, and
-    `noun_probability` is that of the clearest one. No hand-kept word list is involved.
+    `noun_probability` is that of the clearest one. A comment and its parent are read uncut.
     """
     deliveries = read_table(spark, data_dir, "forum_comments")
     corpus = fill_cores(deliveries.where(is_valid()), "arrival_seq")
-    model = nouns.learn_contexts(corpus, F.col("comment_body"))
+    model = nouns.learn_habits(corpus, F.col("comment_body"))
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
-    records = with_parents(deliveries, fields=("body",))
+    records = with_parents(deliveries, fields=("body",), whole_bodies=True)
     return (
         nouns.tag_symbols(records, thread_text(), dictionary, model)
-        .where(F.col("noun_probability") > 0.5)
+        .where(nouns.is_noun())
         .groupBy("arrival_seq", "ticker", "comment_id", "created_utc")
         .agg(
             F.count("*").cast("int").alias("occurrences"),
@@ -110,8 +116,53 @@ def noun_tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rollup_sentiment_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the daily rollup's sentiment and popularity columns from the fetched posts."""
+def noun_gate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure against hand labels what the noun check and the hand-kept word lists let through."""
+    mentions = read_table(spark, data_dir, "stored_mentions")
+    model = nouns.learn_habits(mentions.select("comment_body").distinct(), F.col("comment_body"))
+    lists = {"list_kept": "non_noun", "skip_kept": "skip_wide"}
+    words = {column: word_list(spark, data_dir, name) for column, name in lists.items()}
+    return nouns.gate_scorecard(mentions, model, words)
+
+
+def rollup_sentiment_popularity(
+    spark: SparkSession, data_dir: str, day: date | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the daily rollup's sentiment and popularity columns from all fetched posts and comments.
+
+    The outside feed's values stay beside them, under the prefix feed_. The result is stored in
+    `output_dir`, where the reports can read it. With `day`, only that day is replaced.
+    """
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
     fetched = mood.fetched_mood(read_table(spark, data_dir, "hot_listings"), dictionary)
-    return mood.fill_mood(read_table(spark, data_dir, "mention_rollup"), fetched)
+    filled = mood.fill_mood(read_rollup(spark, data_dir), fetched)
+    return _store_days(filled, day, job_folder(spark, "rollup_sentiment_popularity", output_dir))
+
+
+def rollup_mood_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = None,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    retrain: bool = True,
+) -> DataFrame:
+    """Store the learned mood of each ticker's comments beside the feed's score and popularity.
+
+    The result is stored in `output_dir` with the rollup's counts, so the reports can read it. With
+    `day`, only that day is replaced.
+    """
+    scores = comment_sentiment_model(spark, data_dir, model_dir=model_dir, retrain=retrain)
+    mentions = read_table(spark, data_dir, "stored_mentions")
+    enriched = mood.with_model_mood(read_rollup(spark, data_dir), mentions, scores)
+    stored = _store_days(enriched, day, job_folder(spark, "rollup_mood_enrichment", output_dir))
+    return stored.select(
+        *mood.KEYS, "post_count", *mood.MOOD_COLUMNS, "scored_comments", "model_sentiment"
+    )
+
+
+def _store_days(rows: DataFrame, day: date | None, path: str) -> DataFrame:
+    """Write all days or one to the table in `path`, and read the whole table back."""
+    chosen = rows.where(F.col("day") == day) if day else rows
+    replace_partitions(chosen, path, "day", asked=[day] if day else [])
+    return read_written(rows.sparkSession, path, rows.schema)

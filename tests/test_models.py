@@ -6,7 +6,10 @@ The comments written out here are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from buzztape.models import nouns
 from buzztape.models.clusters import RATES
+from buzztape.models.english import WORD_CLASSES
 from buzztape.operators.mentions import thread_text, ticker_dictionary
 from buzztape.operators.mood import sentiment
 from buzztape.plans import learning
@@ -135,6 +139,96 @@ def test_tickers_of_one_trade_share_a_topic(spark, tables):
     assert learning.discussion_topics(spark, tables()).count() == 0
 
 
+def test_rare_words_and_very_many_equal_words_both_give_topics(spark, tables):
+    many = ["word" + "".join(end) for end in islice(product(ascii_lowercase, repeat=3), 700)]
+    rows = [mention("WIDE", n, comment_body=" ".join(many)) for n in range(12)]
+    rows += [mention("RARE", "r", comment_body="zirconium kiln")]
+    rows += [mention("BUSY", f"b{n}", comment_body="copper ore") for n in range(3000)]
+    topics = learning.discussion_topics(spark, tables(stored_mentions=rows), topic_count=3)
+    leading = {row.ticker: row for row in topics.where("topic_rank = 1").collect()}
+    assert leading["RARE"].ticker_words == ["kiln", "zirconium"]
+    assert leading["WIDE"].topic_share > 0.5 and set(leading["WIDE"].top_words) & set(many)
+    assert {"copper", "ore"} <= set(leading["BUSY"].top_words)
+
+
+def test_hand_tagged_words_outside_the_grammar(spark, tables):
+    as_nouns = """the PLAN failed | my GAIN was small | a RIDE in the park | shares of ZINC fell
+        | their CASH is gone | we talked about the TEAM | every STEP counts | FUEL is cheap
+        | she bought GOLD yesterday | no HOPE for us | with CARE and luck | WELL has run dry
+        | your LOAN will grow | the old SHIP sank | money for FOOD | that is a good DEAL
+        | after LUNCH we left | its GROWTH slowed | he lost the RACE | two of our JOBS were cut"""
+    as_others = """they will GROW quickly | this is very NICE | please SAVE your money
+        | it moves so FAST | we should SWIM home | it is very TALL | they PLAN to sell
+        | I HOPE you win | you can RIDE it | that looks SAFE | we don't CARE | he is too CALM
+        | she wants to GAIN weight | never LEND them money | it was really COOL | FUEL the car
+        | they are not WELL | we always WALK there | who OWNS it | a rather WILD idea"""
+    kinds = {as_nouns: True, as_others: False}
+    cases = [(text.strip(), kinds[group]) for group in kinds for text in group.split("|")]
+    symbols = {word for text, _ in cases for word in re.findall("[A-Z]{3,}", text)}
+    assert not symbols & {w for known in WORD_CLASSES.values() for w in known.words.upper().split()}
+    feed = [delivery(seq, text) for seq, (text, _) in enumerate(cases)]
+    data_dir = tables(forum_comments=feed, ticker_listings=listed(*symbols))
+    found = {row.arrival_seq for row in learning.noun_tagged_mentions(spark, data_dir).collect()}
+    wrong = [seq for seq, (_, is_noun) in enumerate(cases) if is_noun != (seq in found)]
+    assert len(wrong) <= len(cases) // 10 and not found & set(range(20, 27))
+
+
+def test_the_corpus_settles_words_without_a_telling_context(spark, tables):
+    chatter = ["we will SOAR", "shares of ABC"] * 100
+    probes = ["SOAR", "ABC", "word " * 1000 + "and $ABC"]
+    feed = [delivery(seq, body) for seq, body in enumerate(probes + chatter)]
+    data_dir = tables(forum_comments=feed, ticker_listings=listed("SOAR", "ABC"))
+    found = learning.noun_tagged_mentions(spark, data_dir).where(f"arrival_seq < {len(probes)}")
+    assert_rows(found.select("arrival_seq", "ticker"), [(1, "ABC"), (2, "ABC")])
+
+
+def test_the_scorecard_counts_what_each_check_keeps(spark, tables, sample_dir):
+    rows = [
+        mention("PLAN", 1, comment_body="they PLAN to sell", stock_label=0),
+        mention("PLAN", 2, comment_body="hm", submission_body="THE plan FAILED", stock_label=0),
+        mention("PLAN", 2, comment_body="hm", stock_label=1),
+        mention("TALL", 3, comment_body="it is very TALL"),
+        mention(None, 4),
+    ]
+    lists = [{"list_name": "non_noun", "word": "TALL"}, {"list_name": "skip_wide", "word": "PLAN"}]
+    assert_rows(
+        learning.noun_gate_scorecard(spark, tables(stored_mentions=rows, word_lists=lists * 2)),
+        [
+            ("PLAN", "word", 1, 1, 0, 0),
+            ("PLAN", "stock", 1, 1, 0, 1),
+            ("TALL", "unlabelled", 1, 0, 1, 0),
+        ],
+    )
+    totals = learning.noun_gate_scorecard(spark, sample_dir).toPandas().groupby("sense").sum()
+    kept = totals.tagger_kept / totals.examples
+    assert kept["stock"] > 0.85 and kept["stock"] > kept["word"]
+
+
+def test_learned_mood_stands_beside_the_feed_and_days_can_be_refreshed(spark, tables, tmp_path):
+    early, fed = datetime(2021, 1, 5), {"stock_match_date": "2021-01-05", "ticker": "AB"}
+    newer = fed | {"process_date": NOON}
+    rollup = [
+        fed | {"post_count": "3", "avg_sentiment_score": "1", "end_popularity": 7},
+        newer | {"post_count": "1", "avg_sentiment_score": "-1", "end_popularity": 2},
+        fed | {"post_count": "6"},
+    ]
+    rows = [
+        mention(ticker, (ticker, n), comment_body=body, stance_label=label, created_utc=early)
+        for ticker, body, label in (("AB", "liftoff", 1), ("CD", "sinking", 0))
+        for n in range(20)
+    ]
+    places = {"output_dir": f"{tmp_path}/rollup", "model_dir": f"{tmp_path}/model"}
+    unnamed = mention("EF", 0) | {"comment_id": None}
+    first = tables(mention_rollup=rollup, stored_mentions=[*rows, unnamed])
+    ab, cd, ef = sorted(learning.rollup_mood_enrichment(spark, first, **places).collect())
+    assert ab[2:8] == (10, 0.5, None, 2, None, 20) and ab.model_sentiment > 0.8
+    assert cd[2:8] == (None, None, None, None, None, 20) and cd.model_sentiment < -0.8
+    assert ef[-2:] == (0, None)
+    second = tables(stored_mentions=rows[:3])
+    assert_rows(learning.rollup_mood_enrichment(spark, second, NOON.date(), **places), [ab, cd])
+    assert {path.name for path in (tmp_path / "model").iterdir()} == {"version=0", "version=1"}
+
+
 def test_context_decides_whether_a_symbol_is_a_noun(spark, tables):
     chatter = ["we will know it", "we can know more", "bought $ABC at 5", "sold $XYZ at 9"] * 40
     probes = ["we ALL know it", "bought $ALL at 5", "ABC", "RH is down", "", None]
@@ -146,7 +240,7 @@ def test_context_decides_whether_a_symbol_is_a_noun(spark, tables):
 
 def test_nouns_are_the_words_that_people_labelled_as_stocks(spark, sample_dir):
     corpus = read_table(spark, sample_dir, "forum_comments")
-    model = nouns.learn_contexts(corpus, F.col("comment_body"))
+    model = nouns.learn_habits(corpus, F.col("comment_body"))
     dictionary = ticker_dictionary(read_table(spark, sample_dir, "ticker_listings"))
     labelled = read_table(spark, sample_dir, "stored_mentions").dropna(subset="stock_label")
     unseen = labelled.withColumnRenamed("ticker", "labelled_word")
@@ -166,25 +260,27 @@ def test_sentiment_understands_negation(spark):
     assert evaluate(spark, texts, sentiment) == [1.0, -1.0, 1.0, 0.0, 0.0, 0.0]
 
 
-def test_mood_comes_from_the_fetch_where_there_is_one(spark, tables):
-    def post(day, body, ups):
-        run_at = datetime(2021, 1, day + 1, 5)
-        fields = {"item_id": f"k{day}", "body": body, "ups": ups, "created_epoch": epoch_of(run_at)}
-        return {"run_at": run_at, "board": "b", "hot_rank": 1, **fields}
+def test_every_fetched_item_counts_once_on_its_own_day(spark, tables, tmp_path):
+    def post(day, body, ups, fetched=20, rank=1):
+        written = epoch_of(datetime(2021, 1, day, 23))
+        fields = {"item_id": f"k{day}", "body": body, "ups": ups, "created_epoch": written}
+        return {"run_at": datetime(2021, 1, fetched, 5), "board": "b", "hot_rank": rank, **fields}
 
-    stored = {"stock_match_date": "2021-01-05", "avg_sentiment_score": "0.25", "end_popularity": 7}
+    stored = {"stock_match_date": "2021-01-05", "post_count": "2", "avg_sentiment_score": "0.25"}
+    posts = [post(4, "AB will soar", 9, rank=11), post(5, "AB puts", 2, 6), post(5, "AB puts", 14)]
     data_dir = tables(
-        hot_listings=[post(4, "AB will soar", 9), post(5, "AB puts", 14), post(5, "AB puts", 14)],
+        hot_listings=posts + posts,
         ticker_listings=listed("AB"),
-        mention_rollup=[stored | {"ticker": "AB"}, stored | {"ticker": "CD"}, {"ticker": "EF"}],
+        mention_rollup=[stored | {"ticker": x, "end_popularity": 7} for x in ("AB", "CD", None)],
     )
-    filled = learning.rollup_sentiment_popularity(spark, data_dir)
+    learning.rollup_sentiment_popularity(spark, data_dir, output_dir=str(tmp_path))
     mood = ("avg_sentiment_score", "end_popularity", "popularity_change")
+    fed = ("feed_avg_sentiment_score", "feed_end_popularity")
     assert_rows(
-        filled.select("day", "ticker", *mood),
+        spark.read.parquet(str(tmp_path)).select("day", "ticker", *mood, *fed),
         [
-            (date(2021, 1, 4), "AB", 1.0, 10, None),
-            (date(2021, 1, 5), "AB", -1.0, 15, 0.5),
-            (date(2021, 1, 5), "CD", 0.25, 7, None),
+            (date(2021, 1, 4), "AB", 1.0, 10, None, None, None),
+            (date(2021, 1, 5), "AB", -1.0, 15, 0.5, 0.25, 7),
+            (date(2021, 1, 5), "CD", None, None, None, 0.25, 7),
         ],
     )
