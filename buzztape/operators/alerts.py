@@ -51,13 +51,20 @@ def daily_comments(mentions: DataFrame) -> DataFrame:
 
 
 def owed_alerts(
-    counts: DataFrame, positions: DataFrame, alert_log: DataFrame, threshold: int = ALERT_THRESHOLD
+    counts: DataFrame,
+    positions: DataFrame,
+    alert_log: DataFrame,
+    threshold: int = ALERT_THRESHOLD,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The alerts that daily comment counts call for and the log does not hold yet."""
+    """The alerts that daily comment counts call for and the log does not hold yet.
+
+    `carry` names further columns of `counts` to keep.
+    """
     due = counts.where(F.col("comment_num") >= threshold).join(watchers(positions), "ticker")
     logged = alert_log.withColumn("day", day_of("alert_datetime")).select(*ALERT_KEY)
     unsent = due.join(logged, ALERT_KEY, "left_anti")
-    return unsent.select(*ALERT_KEY, "position_type", "comment_num")
+    return unsent.select(*ALERT_KEY, "position_type", "comment_num", *carry)
 
 
 def check_alerts(

@@ -43,7 +43,7 @@ def daily_evidence(mentions: DataFrame, size: int = EVIDENCE_SIZE) -> DataFrame:
     """The most prominent mention rows of each day and ticker, with their `evidence_rank`."""
     tie_breaks = ("comment_id", "comment_ups", "comment_author", "comment_body")
     order = [*most_prominent_first(), *tie_breaks, "submission_permalink"]
-    dated = _excerpts(mentions).withColumn("day", day_of("created_utc"))
+    dated = excerpts(mentions).withColumn("day", day_of("created_utc"))
     return top_per_group(dated, ["day", "ticker"], order, size, "evidence_rank")
 
 
@@ -57,7 +57,7 @@ def evidence_at_alerts(
     tie_breaks = ("full_name", *COMMENT_HEADINGS)
     order = [*most_prominent_first(), *(F.asc_nulls_last(name) for name in tie_breaks)]
     stretches = (
-        with_later_alerts(_excerpts(mentions), "created_utc", alerts)
+        with_later_alerts(excerpts(mentions), "created_utc", alerts)
         .withColumn("stretch", F.get("later_alerts", 0))
         .where(F.isnotnull("stretch"))
     )
@@ -66,14 +66,16 @@ def evidence_at_alerts(
     return top_per_group(per_alert, ["ticker", "alert_datetime"], order, size, "evidence_rank")
 
 
-def render_messages(alerts: DataFrame, evidence: DataFrame, keys: list[str]) -> DataFrame:
+def render_messages(
+    alerts: DataFrame, evidence: DataFrame, keys: list[str], named_by: str = "full_name"
+) -> DataFrame:
     """Add `as_of_text`, `evidence_names` and `message_html` to alerts that carry a first_name.
 
-    `evidence` holds the ranked top rows for each value of `keys`.
+    `evidence` holds the ranked top rows for each value of `keys`; `named_by` gives their names.
     """
     comments = evidence.groupBy(*keys).agg(
         F.sort_array(
-            F.collect_list(F.struct("evidence_rank", "full_name", *COMMENT_HEADINGS))
+            F.collect_list(F.struct("evidence_rank", named_by, *COMMENT_HEADINGS))
         ).alias("comments")
     )
     shown = F.coalesce("comments", F.array())
@@ -96,12 +98,13 @@ def render_messages(alerts: DataFrame, evidence: DataFrame, keys: list[str]) ->
     return alerts.join(comments, keys, "left").select(
         *alerts.columns,
         as_of_text.alias("as_of_text"),
-        shown["full_name"].alias("evidence_names"),
+        shown[named_by].alias("evidence_names"),
         message.alias("message_html"),
     )
 
 
-def _excerpts(mentions: DataFrame) -> DataFrame:
+def excerpts(mentions: DataFrame) -> DataFrame:
+    """The mentions that have a ticker and a time, with the part of the body that is quoted."""
     placed = mentions.where(F.isnotnull("ticker") & F.isnotnull("created_utc"))
     return placed.withColumn("comment_body", F.substring("comment_body", 1, EXCERPT_WIDTH))
 

@@ -6,14 +6,14 @@ Run a job again with the same locations and it resumes where it stopped.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.operators.alerts import ALERT_THRESHOLD
 from buzztape.operators.comments import decode_events
 from buzztape.plans.common import read_dictionary
-from buzztape.sources.folders import exists
+from buzztape.sources.folders import exists, is_file
 from buzztape.sources.schemas import SCHEMAS
 from buzztape.sources.tables import read_table, table_path
 from buzztape.sources.workspace import job_folder
@@ -24,10 +24,12 @@ from buzztape.streaming import (
     ingest,
     mention_counts,
     order_board,
+    outbox,
     parent_join,
     velocity,
 )
-from buzztape.streaming.runner import StreamJob, TableReader, read_landed
+from buzztape.streaming.parents import CommentFeed
+from buzztape.streaming.runner import StreamJob, read_all_landed, read_landed
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,8 @@ def comment_stream_ingest(
     spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
 ) -> DataFrame:
     """Run the comment collector: append mentions, action counts and an event log."""
-    job, deliveries = _open(spark, data_dir, "forum_comments", options)
-    archive = _archive(spark, data_dir, options)
-    ingest.collect_all(job, deliveries, archive, read_dictionary(spark, data_dir))
+    job, feed = _open_comments(spark, data_dir, options)
+    ingest.collect_all(job, feed, read_dictionary(spark, data_dir))
     return ingest.read_mentions(job)
 
 
@@ -65,9 +66,8 @@ def stream_ticker_actions(
     spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
 ) -> DataFrame:
     """Append put, call, pump and dump counts from the comment stream, and total them."""
-    job, deliveries = _open(spark, data_dir, "forum_comments", options)
-    archive = _archive(spark, data_dir, options)
-    ingest.collect_actions(job, deliveries, archive, read_dictionary(spark, data_dir))
+    job, feed = _open_comments(spark, data_dir, options)
+    ingest.collect_actions(job, feed, read_dictionary(spark, data_dir))
     return ingest.read_action_totals(job)
 
 
@@ -75,8 +75,8 @@ def keyed_json_events(
     spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
 ) -> DataFrame:
     """Publish every valid comment and its parent as a JSON record keyed by the parent's id."""
-    job, deliveries = _open(spark, data_dir, "forum_comments", options)
-    ingest.collect_events(job, deliveries, _archive(spark, data_dir, options))
+    job, feed = _open_comments(spark, data_dir, options)
+    ingest.collect_events(job, feed)
     events = ingest.read_events(job)
     return decode_events(events).select(
         *events.columns,
@@ -89,6 +89,20 @@ def keyed_json_events(
     )
 
 
+def stream_comments_to_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = DEFAULTS,
+    threshold: int = ALERT_THRESHOLD,
+) -> DataFrame:
+    """Turn raw comments into an addressed message once a held ticker reaches the threshold."""
+    job, feed = _open_comments(spark, data_dir, options)
+    tables = ("positions", "analyst_contacts", "alert_log")
+    recipients = outbox.Recipients(*(partial(read_table, spark, data_dir, name) for name in tables))
+    outbox.send_alerts(job, feed, read_dictionary(spark, data_dir), recipients, threshold)
+    return outbox.read_raised(job)
+
+
 def stream_comment_dedup(
     spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
 ) -> DataFrame:
@@ -185,8 +199,14 @@ def _open(
     return StreamJob(spark, output_dir, restart_dir, options.interval), stream
 
 
-def _archive(spark: SparkSession, data_dir: str, options: StreamOptions) -> TableReader:
-    """All known deliveries: the input table, and the landing folder if that is another one."""
+def _open_comments(
+    spark: SparkSession, data_dir: str, options: StreamOptions
+) -> tuple[StreamJob, CommentFeed]:
+    """Parents come from the input table, and from the landing folder if that is another one."""
+    job, deliveries = _open(spark, data_dir, "forum_comments", options)
     table = table_path(spark, data_dir, "forum_comments")
-    paths = [path for path in {table, options.landing_dir or table} if exists(spark, path)]
-    return lambda: spark.read.schema(SCHEMAS["forum_comments"]).parquet(*paths)
+    paths = sorted(path for path in {table, options.landing_dir or table} if exists(spark, path))
+    if len(paths) == 1 and is_file(spark, paths[0]):
+        return job, CommentFeed(deliveries, None)
+    sources = (read_all_landed(spark, path, SCHEMAS["forum_comments"]) for path in paths)
+    return job, CommentFeed(deliveries, reduce(DataFrame.union, sources))

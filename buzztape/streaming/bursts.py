@@ -1,19 +1,21 @@
 """Bursts of talk: a ticker's mentions with no long silence between them.
 
 Spark's session windows need a watermark, or rewrite all sessions in every batch. Here a batch is
-merged into the stored bursts near it, so a mention may come at any time and still join two.
+merged into the stored bursts of its own days, so a mention may come at any time and still join two.
+A burst that crosses midnight is stored as one part per day, and joined when it is read.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import time_slot
+from buzztape.functions.times import day_of, time_slot
 from buzztape.operators.rollup import countable_mentions
-from buzztape.sources.keyed_table import KeyedTable
+from buzztape.sources.day_table import DayTable
 from buzztape.streaming.dedup import first_seen
 from buzztape.streaming.runner import StreamJob
 
@@ -21,18 +23,17 @@ from buzztape.streaming.runner import StreamJob
 BURST_GAP = timedelta(minutes=30)
 
 BURST_SCHEMA = """
-    ticker string, burst_start timestamp_ntz, burst_end timestamp_ntz, mention_count bigint
+    day date, ticker string, burst_start timestamp_ntz, burst_end timestamp_ntz,
+    mention_count bigint
 """
 
 
 def keep_bursts(job: StreamJob, mentions: DataFrame) -> None:
     """Merge every batch of new distinct mentions into the stored bursts."""
-    table = _burst_table(job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with job.detached(_pieces(batch)) as pieces:
-            stored = _within_reach(table.read(before=batch_id), pieces)
-            table.upsert(_merge(stored, pieces), batch_id)
+            _burst_table(job).merge(pieces, batch_id, partial(_join_spans, per=["day", "ticker"]))
 
     sightings = countable_mentions(mentions).select("ticker", "comment_id", "created_utc")
     job.run(first_seen(sightings), handle)
@@ -40,18 +41,18 @@ def keep_bursts(job: StreamJob, mentions: DataFrame) -> None:
 
 def read_bursts(job: StreamJob, min_mentions: int = 1) -> DataFrame:
     """The bursts so far, open ones included, that have at least `min_mentions` mentions."""
-    return _burst_table(job).read().where(F.col("mention_count") >= max(min_mentions, 1))
+    bursts = _join_spans(_burst_table(job).read(), per=["ticker"])
+    return bursts.where(F.col("mention_count") >= min_mentions)
 
 
-def _burst_table(job: StreamJob) -> KeyedTable:
-    """All bursts. One that was absorbed by an earlier burst keeps its key, with a count of 0."""
-    return KeyedTable(job.spark, job.path("bursts"), BURST_SCHEMA, ["ticker", "burst_start"])
+def _burst_table(job: StreamJob) -> DayTable:
+    return DayTable(job.spark, job.path("bursts"), BURST_SCHEMA)
 
 
 def _pieces(mentions: DataFrame) -> DataFrame:
     """Mentions per slot as long as the gap: at most 48 rows a day, even for the busiest ticker."""
     slot = time_slot(F.col("created_utc"), BURST_GAP).alias("slot")
-    per_slot = mentions.groupBy("ticker", slot).agg(
+    per_slot = mentions.groupBy(day_of("created_utc").alias("day"), "ticker", slot).agg(
         F.min("created_utc").alias("burst_start"),
         F.max("created_utc").alias("burst_end"),
         F.count("*").alias("mention_count"),
@@ -59,30 +60,19 @@ def _pieces(mentions: DataFrame) -> DataFrame:
     return per_slot.drop("slot")
 
 
-def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    reach = pieces.groupBy("ticker").agg(
-        (F.min("burst_start") - F.lit(BURST_GAP)).alias("earliest"),
-        (F.max("burst_end") + F.lit(BURST_GAP)).alias("latest"),
-    )
-    overlaps = (F.col("burst_end") >= F.col("earliest")) & (F.col("burst_start") <= F.col("latest"))
-    live = stored.where(F.col("mention_count") > 0)
-    return live.join(reach, "ticker").where(overlaps).select(*stored.columns)
-
-
-def _merge(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The rows to upsert: the merged bursts, and a zero for every stored one that was absorbed."""
-    spans = pieces.withColumn("was_stored", F.lit(False)).unionByName(
-        stored.withColumn("was_stored", F.lit(True))
-    )
-    in_order = Window.partitionBy("ticker").orderBy("burst_start", F.desc("was_stored"))
+def _join_spans(spans: DataFrame, per: list[str]) -> DataFrame:
+    """Within each value of `per`, merge the spans that no long silence separates."""
+    in_order = Window.partitionBy(*per).orderBy("burst_start")
     quiet_since = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("burst_start") > quiet_since + F.lit(BURST_GAP), F.lit(True))
-    burst = Window.partitionBy("ticker", "burst")
-    total = F.when(F.col("opens"), F.sum("mention_count").over(burst)).otherwise(0)
     return (
         spans.withColumn("opens", opens)
         .withColumn("burst", F.count_if("opens").over(in_order))
-        .withColumns({"burst_end": F.max("burst_end").over(burst), "mention_count": total})
-        .where(F.col("opens") | F.col("was_stored"))
-        .select(*stored.columns)
+        .groupBy(*per, "burst")
+        .agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("mention_count").alias("mention_count"),
+        )
+        .drop("burst")
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from buzztape.operators.messages import EVIDENCE_SIZE, most_prominent_first
 from buzztape.operators.rollup import countable_mentions
 from buzztape.operators.rows import top_per_group
-from buzztape.sources.keyed_table import KeyedTable
-from buzztape.streaming.runner import StreamJob, days_in
+from buzztape.sources.day_table import DayTable
+from buzztape.streaming.runner import StreamJob
 
 GROUP = ["day", "ticker"]
 EVIDENCE_SCHEMA = """
@@ -18,9 +18,9 @@ EVIDENCE_SCHEMA = """
 """
 
 
-def evidence_table(job: StreamJob) -> KeyedTable:
+def evidence_table(job: StreamJob) -> DayTable:
     """The top distinct comments per day and ticker, by `evidence_rank`."""
-    return KeyedTable(job.spark, job.path("evidence"), EVIDENCE_SCHEMA, [*GROUP, "evidence_rank"])
+    return DayTable(job.spark, job.path("evidence"), EVIDENCE_SCHEMA)
 
 
 def keep_evidence(job: StreamJob, mentions: DataFrame, size: int = EVIDENCE_SIZE) -> None:
@@ -29,18 +29,14 @@ def keep_evidence(job: StreamJob, mentions: DataFrame, size: int = EVIDENCE_SIZE
     The stream's state remembers every comment's best values, and those only rise. The new top is
     therefore among the stored top and the comments that the batch changed.
     """
-    table = evidence_table(job)
     order = [*most_prominent_first(), "comment_id"]
 
     def best(comments: DataFrame) -> DataFrame:
-        return top_per_group(comments, GROUP, order, size, "evidence_rank")
+        return top_per_group(_per_comment(comments), GROUP, order, size, "evidence_rank")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with job.detached(batch) as changed:
-            stored = table.read(before=batch_id).where(F.col("day").isin(days_in(changed)))
-            rivals = stored.join(changed.select(*GROUP).distinct(), GROUP, "left_semi")
-            contenders = changed.unionByName(rivals.drop("evidence_rank"))
-            table.upsert(best(_per_comment(contenders)), batch_id)
+            evidence_table(job).merge(changed, batch_id, best)
 
     job.run(_per_comment(countable_mentions(mentions)), handle, "update")
 

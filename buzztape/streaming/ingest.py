@@ -1,8 +1,8 @@
 """The comment collector: deliveries in; mentions, action counts and a keyed event log out.
 
 Every output is appended in folders named after the batch, so a batch that is replayed after a
-stop replaces its own first attempt in each of them. Parents are looked up in `archive`, the
-deliveries known when the batch runs; a record is not rewritten if its parent lands later.
+stop replaces its own first attempt in each of them. A reply whose parent lands later is appended
+again with it. Its first counts are then subtracted, and the readers here skip its first rows.
 """
 
 from __future__ import annotations
@@ -10,99 +10,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.text import digest
 from buzztape.functions.times import day_of
-from buzztape.operators.comments import (
-    EVENT_SCHEMA,
-    PAYLOAD_COLUMNS,
-    PAYLOAD_SCHEMA,
-    keyed_events,
-    with_parents,
-)
-from buzztape.operators.joins import fits_broadcast
-from buzztape.operators.mentions import ACTION_COUNTS, action_counts, comment_mentions
-from buzztape.operators.rows import has_few_splits
-from buzztape.sources.sinks import append_batch, read_days, read_written
-from buzztape.sources.text_files import JSON_DIALECT
-from buzztape.streaming.runner import StreamJob, TableReader, days_in
-
-MENTION_SCHEMA = f"{PAYLOAD_SCHEMA}, ticker string"
+from buzztape.operators.comments import EVENT_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA, keyed_events
+from buzztape.operators.mentions import ACTION_COUNTS, action_sums, comment_mentions
+from buzztape.sources.sinks import append_batch, read_written
+from buzztape.streaming.parents import VERSION, CommentFeed, Records, current, run_with_parents
+from buzztape.streaming.runner import StreamJob
+
+MENTION_SCHEMA = f"{PAYLOAD_SCHEMA}, ticker string, parent_id string, parent_seq bigint"
 ACTION_SCHEMA = """
-    publish_date date, ticker string, put_count bigint, call_count bigint, pump_count bigint,
-    dump_count bigint
+    publish_date date, ticker string, occurrences bigint, put_count bigint, call_count bigint,
+    pump_count bigint, dump_count bigint
 """
 
 
-def collect_all(
-    job: StreamJob, deliveries: DataFrame, archive: TableReader, dictionary: DataFrame
-) -> None:
+def collect_all(job: StreamJob, feed: CommentFeed, dictionary: DataFrame) -> None:
     """Write all three outputs. Each batch is joined and tokenised once."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with job.detached(with_parents(batch, parent_files(archive(), batch))) as records:
-            _append_events(job, records, batch_id)
-            with job.detached(comment_mentions(records, dictionary)) as mentions:
-                _append_actions(job, mentions, batch_id)
+    def handle(records: Records, batch_id: int) -> None:
+        with job.detached(records.issued) as issued:
+            _append_events(job, issued, batch_id)
+            with job.detached(comment_mentions(issued, dictionary)) as mentions:
+                _append_actions(job, _net(mentions, records, dictionary), batch_id)
                 _append_mentions(job, mentions, batch_id)
 
-    job.run(deliveries, handle)
+    run_with_parents(job, feed, handle)
 
 
-def collect_actions(
-    job: StreamJob, deliveries: DataFrame, archive: TableReader, dictionary: DataFrame
-) -> None:
+def collect_actions(job: StreamJob, feed: CommentFeed, dictionary: DataFrame) -> None:
     """Write the action counts only."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = with_parents(batch, parent_files(archive(), batch), fields=("body",))
-        _append_actions(job, comment_mentions(records, dictionary), batch_id)
+    def handle(records: Records, batch_id: int) -> None:
+        mentions = comment_mentions(records.issued, dictionary)
+        _append_actions(job, _net(mentions, records, dictionary), batch_id)
 
-    job.run(deliveries, handle)
+    run_with_parents(job, feed, handle, fields=("body",))
 
 
-def collect_events(job: StreamJob, deliveries: DataFrame, archive: TableReader) -> None:
+def collect_events(job: StreamJob, feed: CommentFeed) -> None:
     """Write the event log only."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_events(job, with_parents(batch, parent_files(archive(), batch)), batch_id)
-
-    job.run(deliveries, handle)
-
-
-def parent_files(archive: DataFrame, batch: DataFrame) -> DataFrame:
-    """The archive, less the files that hold no comment that the batch answers.
-
-    Finding them reads the id column only. Replies mostly answer recent comments, so the bodies in
-    nearly all of a large archive stay unread. An archive of a few splits is not worth the look.
-    """
-    if has_few_splits(archive):
-        return archive
-    file = F.col("_metadata.file_path")
-    held = archive.select("comment_id", file)
-    wanted = batch.select(F.col("parent_id").alias("comment_id"))
-    if fits_broadcast(wanted):
-        found = held.join(F.broadcast(wanted), "comment_id", "left_semi")
-    else:
-        found = held.distinct().join(wanted.distinct(), "comment_id", "left_semi")
-    files = [row.file_path for row in found.select("file_path").distinct().collect()]
-    return archive.where(file.isin(files))
+    run_with_parents(job, feed, lambda records, n: _append_events(job, records.issued, n))
 
 
 def read_mentions(job: StreamJob) -> DataFrame:
     """The mention table: one row per distinct stored record and ticker."""
-    return read_written(job.spark, job.path("mentions"), MENTION_SCHEMA)
+    stored = read_written(job.spark, job.path("mentions"), MENTION_SCHEMA)
+    return current(job, stored).drop(*VERSION).distinct()
 
 
 def read_action_totals(job: StreamJob) -> DataFrame:
     """The action counts of all batches, totalled per day and ticker."""
     batches = read_written(job.spark, job.path("actions"), ACTION_SCHEMA)
-    totals = (F.sum(name).alias(name) for name in ACTION_COUNTS)
-    return batches.groupBy("publish_date", "ticker").agg(*totals)
+    sums = (F.sum(name).alias(name) for name in ("occurrences", *ACTION_COUNTS))
+    totals = batches.groupBy("publish_date", "ticker").agg(*sums)
+    return totals.where(F.col("occurrences") > 0).drop("occurrences")
 
 
 def read_events(job: StreamJob) -> DataFrame:
-    """The event log: one keyed JSON record per valid delivery."""
-    return read_written(job.spark, job.path("events"), EVENT_SCHEMA, "json")
+    """The event log: the last keyed JSON record of each valid delivery."""
+    log = read_written(job.spark, job.path("events"), f"{EVENT_SCHEMA}, parent_seq bigint", "json")
+    return current(job, log.withColumn("parent_id", F.col("event_key"))).drop(*VERSION)
+
+
+def _net(mentions: DataFrame, records: Records, dictionary: DataFrame) -> DataFrame:
+    """The batch's mentions, and those of the records that it withdrew with negative counts."""
+    if records.withdrew is None:
+        return mentions
+    undone = comment_mentions(records.withdrew, dictionary)
+    return mentions.unionByName(undone.withColumn("occurrences", -F.col("occurrences")))
 
 
 def _append_events(job: StreamJob, records: DataFrame, batch_id: int) -> None:
@@ -110,15 +85,15 @@ def _append_events(job: StreamJob, records: DataFrame, batch_id: int) -> None:
 
 
 def _append_actions(job: StreamJob, mentions: DataFrame, batch_id: int) -> None:
-    append_batch(action_counts(mentions), job.path("actions"), batch_id)
+    counts = (
+        mentions.where(F.isnotnull("created_utc"))
+        .groupBy(day_of("created_utc").alias("publish_date"), "ticker")
+        .agg(F.sum("occurrences").alias("occurrences"), *action_sums())
+    )
+    append_batch(counts, job.path("actions"), batch_id)
 
 
 def _append_mentions(job: StreamJob, mentions: DataFrame, batch_id: int) -> None:
-    """Append the rows that no earlier batch stored. An equal row can only lie in the same day."""
-    path = job.path("mentions")
-    columns = [*PAYLOAD_COLUMNS, "ticker"]
-    dated = mentions.select(*columns, day_of("created_utc").alias("day"))
-    row_key = digest(F.to_json(F.struct(*columns), JSON_DIALECT))
-    stored = read_days(job.spark, path, "row_key binary", days_in(dated), batch_id)
-    unseen = dated.distinct().withColumn("row_key", row_key).join(stored, "row_key", "left_anti")
-    append_batch(unseen, path, batch_id, divided_by="day")
+    day = day_of("created_utc").alias("day")
+    dated = mentions.select(*PAYLOAD_COLUMNS, "ticker", *VERSION, day)
+    append_batch(dated.distinct(), job.path("mentions"), batch_id, divided_by="day")

@@ -1,7 +1,7 @@
 """Exact running counts over the mention stream, and the alerts that they trigger.
 
 Distinct counts are a deduplication followed by a count. There is no watermark, so a row counts
-however late it comes. Each batch upserts only the counts that it changed.
+however late it comes. Each batch rewrites only the days that it changed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from buzztape.operators.alerts import ALERT_KEY, owed_alerts
 from buzztape.operators.rollup import countable_mentions
-from buzztape.sources.keyed_table import KeyedTable
+from buzztape.sources.day_table import DayTable
 from buzztape.sources.sinks import append_batch, read_days, read_written
 from buzztape.streaming.dedup import first_seen
 from buzztape.streaming.runner import StreamJob, TableReader, days_in
@@ -23,9 +23,9 @@ DAILY_SCHEMA = """
 ALERT_SCHEMA = "day date, analyst string, ticker string, comment_num bigint"
 
 
-def daily_table(job: StreamJob) -> KeyedTable:
+def daily_table(job: StreamJob) -> DayTable:
     """Per day and ticker: distinct comments and authors, and the first and last comment's time."""
-    return KeyedTable(job.spark, job.path("daily_counts"), DAILY_SCHEMA, ["day", "ticker"])
+    return DayTable(job.spark, job.path("daily_counts"), DAILY_SCHEMA)
 
 
 def keep_daily_counts(job: StreamJob, mentions: DataFrame) -> None:
@@ -44,7 +44,19 @@ def keep_daily_counts(job: StreamJob, mentions: DataFrame) -> None:
             F.max("created_utc").alias("last_comment_at"),
         )
     )
-    job.run(counts, daily_table(job).upsert, "update")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "ticker").agg(
+            *(F.max(name).alias(name) for name in ("comment_count", "author_count")),
+            F.min("first_comment_at").alias("first_comment_at"),
+            F.max("last_comment_at").alias("last_comment_at"),
+        )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with job.detached(batch) as changed:
+            daily_table(job).merge(changed, batch_id, newest)
+
+    job.run(counts, handle, "update")
 
 
 def raise_alerts(

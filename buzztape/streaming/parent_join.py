@@ -7,16 +7,16 @@ days within reach of its own rows, and a pair is written by the batch that bring
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import day_of, time_slot
+from buzztape.functions.times import day_of, moment, time_slot
 from buzztape.operators.comments import is_valid, stored_body
 from buzztape.operators.joins import salted_join
-from buzztape.sources.sinks import append_batch, read_days, read_written
-from buzztape.streaming.runner import StreamJob, days_in
+from buzztape.sources.sinks import append_batch, no_rows, read_days, read_written
+from buzztape.streaming.runner import StreamJob
 
 # A parent counts if it was received from this long before its reply to this long after it.
 PARENT_BEFORE = timedelta(hours=24)
@@ -35,12 +35,9 @@ PAIR_SCHEMA = """
 def pair_replies(job: StreamJob, deliveries: DataFrame) -> None:
     """Append each batch's deliveries, and the pairs that they complete."""
     path = job.path("deliveries")
-    reach = max(PARENT_BEFORE, PARENT_AFTER).days + 1
-    shifts = [timedelta(days=days) for days in range(-reach, reach + 1)]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nearby = (day + shift for day in days_in(batch) for shift in shifts)
-        earlier = read_days(job.spark, path, DELIVERY_SCHEMA, nearby, batch_id)
+        earlier = _within_reach(job, path, batch, batch_id)
         pairs = _pairs(batch, earlier.unionByName(batch))
         if not earlier.isEmpty():
             pairs = pairs.unionByName(_pairs(earlier, batch))
@@ -70,6 +67,19 @@ def read_pairs(job: StreamJob) -> DataFrame:
     return pairs.unionByName(waiting, allowMissingColumns=True)
 
 
+def _within_reach(job: StreamJob, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The deliveries of earlier batches that are close enough in time to pair with this one."""
+    reach = F.lit(max(PARENT_BEFORE, PARENT_AFTER))
+    per_day = batch.groupBy("day").agg(F.min("received_at") - reach, F.max("received_at") + reach)
+    spans = [(first, last) for _, first, last in per_day.collect()]
+    if not spans:
+        return no_rows(job.spark, DELIVERY_SCHEMA)
+    days = {n for first, last in spans for n in range(first.toordinal(), last.toordinal() + 1)}
+    stored = read_days(job.spark, path, DELIVERY_SCHEMA, map(date.fromordinal, days), batch_id)
+    firsts, lasts = zip(*spans)
+    return stored.where(F.col("received_at").between(moment(min(firsts)), moment(max(lasts))))
+
+
 def _pairs(replies: DataFrame, parents: DataFrame) -> DataFrame:
     """Join on id and time slot. A reply's reach spans two slots, so far copies are never tried."""
     slot_length = PARENT_BEFORE + PARENT_AFTER

@@ -44,11 +44,12 @@ def read_landed(
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    if is_file(spark, path):
-        # The file source accepts a folder or a pattern, but not the name of a file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(_as_source(spark, path))
+
+
+def read_all_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like `read_landed`, but every batch takes all the files that are new."""
+    return spark.readStream.schema(schema).parquet(_as_source(spark, path))
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,12 @@ def days_in(rows: DataFrame) -> list[date | None]:
     return [row.day for row in rows.select("day").distinct().collect()]
 
 
+def _as_source(spark: SparkSession, path: str) -> str:
+    """The file source accepts a folder or a pattern, but not the name of a file."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     settings = dict(STATE_SETTINGS)

@@ -1,8 +1,8 @@
 """Each ticker's distinct comments in a sliding hour.
 
-Deduplicating per window would keep twelve state rows for every mention. Here the state records
-only the five-minute slots in which a comment was seen. The windows that a batch adds for a comment
-are those covered by its new slots and by none of its older ones.
+Deduplicating per window would keep twelve state rows for every mention. Here the windows that start
+in one clock hour share a row, with a bit for each five-minute slot in which the comment was seen.
+The windows that a batch adds are those covered by its new slots and by none of the older ones.
 """
 
 from __future__ import annotations
@@ -14,39 +14,34 @@ from pyspark.sql import functions as F
 
 from buzztape.functions.times import EPOCH, day_of, moment, time_slot
 from buzztape.operators.rollup import countable_mentions
-from buzztape.sources.keyed_table import KeyedTable
+from buzztape.sources.day_table import DayTable
 from buzztape.streaming.dedup import first_seen
-from buzztape.streaming.runner import StreamJob, days_in
+from buzztape.streaming.runner import StreamJob
 
 WINDOW = timedelta(hours=1)
 SLIDE = timedelta(minutes=5)
+SLOTS = WINDOW // SLIDE
 
 WINDOW_KEY = ["day", "window_start", "ticker"]
+STATE_KEY = ["ticker", "comment_id", "base_slot"]
 COUNT_SCHEMA = "day date, window_start timestamp_ntz, ticker string, comment_count bigint"
 
 
 def keep_velocity(job: StreamJob, mentions: DataFrame) -> None:
     """Add every batch's new comments to the stored window counts."""
-    table = _count_table(job)
-    slot = time_slot(F.col("created_utc"), SLIDE).alias("slot")
-    # In a stream, current_timestamp is fixed for a batch and the same when the batch is replayed.
-    batch_time = F.current_timestamp()
-    comments = (
-        first_seen(countable_mentions(mentions).select("ticker", "comment_id", slot))
-        .withColumn("batch", batch_time)
-        .groupBy("ticker", "comment_id")
-        .agg(F.collect_list(F.struct("slot", "batch")).alias("seen"))
-        .withColumn("seen_before", F.filter("seen", lambda seen: seen["batch"] != batch_time))
-    )
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*WINDOW_KEY).agg(F.sum("comment_count").alias("comment_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with job.detached(_gains(batch)) as gains:
-            stored = table.read(before=batch_id).where(F.col("day").isin(days_in(gains)))
-            touched = gains.unionByName(stored.join(gains, WINDOW_KEY, "left_semi"))
-            totals = touched.groupBy(*WINDOW_KEY).agg(F.sum("comment_count").alias("comment_count"))
-            table.upsert(totals, batch_id)
+            _count_table(job).merge(gains, batch_id, add_up)
 
-    job.run(comments, handle, "update")
+    slot = time_slot(F.col("created_utc"), SLIDE).alias("slot")
+    sightings = countable_mentions(mentions).select("ticker", "comment_id", slot)
+    ever = _slot_bits(sightings, "ever").groupBy(*STATE_KEY).agg(F.bit_or("ever").alias("ever"))
+    new = _slot_bits(first_seen(sightings), "new")
+    job.run(ever.unionByName(new, allowMissingColumns=True), handle, "update")
 
 
 def read_velocity(job: StreamJob, min_comments: int = 1) -> DataFrame:
@@ -56,22 +51,34 @@ def read_velocity(job: StreamJob, min_comments: int = 1) -> DataFrame:
     return busy.select("window_start", window_end, "ticker", "comment_count")
 
 
-def _count_table(job: StreamJob) -> KeyedTable:
-    return KeyedTable(job.spark, job.path("velocity"), COUNT_SCHEMA, WINDOW_KEY)
+def _count_table(job: StreamJob) -> DayTable:
+    return DayTable(job.spark, job.path("velocity"), COUNT_SCHEMA)
+
 
+def _slot_bits(sightings: DataFrame, name: str) -> DataFrame:
+    """Each sighting as a bit counted from the `base_slot` of its own hour and of the one before."""
+    hour = F.col("slot") - F.pmod("slot", F.lit(SLOTS))
+    based = sightings.withColumn("base_slot", F.explode(F.array(hour, hour - SLOTS)))
+    bit = F.call_function("shiftleft", F.lit(1), (F.col("slot") - F.col("base_slot")).cast("int"))
+    return based.select(*STATE_KEY, bit.alias(name))
 
-def _gains(comments: DataFrame) -> DataFrame:
+
+def _gains(batch: DataFrame) -> DataFrame:
     """Per window and ticker, the comments that it holds for the first time."""
-    entered = F.array_except(_windows(F.col("seen.slot")), _windows(F.col("seen_before.slot")))
+
+    def covered(bits: Column) -> Column:
+        from_window_start = F.call_function("shiftright", bits, F.col("offset"))
+        return from_window_start.bitwiseAND(2**SLOTS - 1) != 0
+
+    ever, before = F.col("ever"), F.col("ever").bitwiseXOR(F.col("new"))
     start = moment(EPOCH) + F.lit(SLIDE) * F.col("first_slot")
     return (
-        comments.select("ticker", F.explode(entered).alias("first_slot"))
-        .groupBy("ticker", "first_slot")
+        batch.groupBy(*STATE_KEY)
+        .agg(F.bit_or("ever").alias("ever"), F.bit_or("new").alias("new"))
+        .where(F.isnotnull("new"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+        .where(covered(ever) & ~covered(before))
+        .groupBy("ticker", (F.col("base_slot") + F.col("offset")).alias("first_slot"))
         .agg(F.count("*").alias("comment_count"))
         .select(day_of(start).alias("day"), start.alias("window_start"), "ticker", "comment_count")
     )
-
-
-def _windows(slots: Column) -> Column:
-    """The first slots of all windows that cover any of `slots`."""
-    return F.flatten(F.transform(slots, lambda slot: F.sequence(slot - WINDOW // SLIDE + 1, slot)))

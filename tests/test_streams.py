@@ -15,21 +15,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from buzztape.operators.comments import PAYLOAD_COLUMNS
-from buzztape.operators.joins import BROADCAST_ROWS_SETTING
+from buzztape.operators.comments import PAYLOAD_COLUMNS, decode_events
 from buzztape.plans import alerts_sql, comments_sql, streams, streams_sql
 from buzztape.plans.streams import StreamOptions
 from buzztape.sources.tables import read_table
 from buzztape.streaming import comment_state, ingest
 from buzztape.streaming.runner import STATE_SETTINGS, StreamJob
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.helpers import NOON, delivery, listed, mention, settings, side_by_side, write_rows
+from tests.helpers import NOON, delivery, listed, mention, side_by_side, write_rows
+
+TOMORROW = NOON + timedelta(days=1)
 
 READERS = {
     "forum_comments": [
         streams.comment_stream_ingest,
         streams.stream_ticker_actions,
         streams.keyed_json_events,
+        streams.stream_comments_to_outbox,
         streams.stream_parent_join,
         streams.stream_comment_dedup,
         streams.comment_state_upsert,
@@ -71,6 +73,16 @@ class Feed:
         return stream(self.spark, self.data_dir, self.options)
 
 
+def damage(*folders: Path) -> dict[Path, bytes]:
+    """Make the Parquet files under some folders unreadable on purpose. Returns what they held."""
+    files = (file for folder in folders for file in folder.rglob("*.parquet"))
+    originals = {file: file.read_bytes() for file in files}
+    assert originals
+    for file, content in originals.items():
+        file.write_bytes(bytes(len(content)))
+    return originals
+
+
 @pytest.fixture(scope="module")
 def interrupted(large_spark, awkward_dir, tmp_path_factory):
     """Gives a stream's result and job after reading an awkward table in three unordered batches.
@@ -209,15 +221,101 @@ def test_a_batch_without_tickers_is_only_logged(spark, tables, tmp_path):
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
-@pytest.mark.parametrize("broadcast_rows", ["0", "100"])
-def test_only_the_files_that_hold_parents_are_read(spark, tables, tmp_path, broadcast_rows):
-    feed = Feed(spark, tables(), tmp_path, "forum_comments")
-    for file_no in range(spark.sparkContext.defaultParallelism + 2):
-        feed.land([delivery(2 * file_no), delivery(2 * file_no + 1)])
-    archive = read_table(spark, "", "forum_comments", str(feed.landing))
-    batch = spark.createDataFrame([("0",), ("5",), ("post",), (None,)], "parent_id string")
-    split_per_file = {"spark.sql.files.maxPartitionBytes": "1m"}
-    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, **split_per_file}):
-        narrowed = ingest.parent_files(archive, batch)
-    assert_rows(narrowed.select("arrival_seq"), [(0,), (1,), (4,), (5,)])
-    assert narrowed.rdd.getNumPartitions() <= 2
+def test_late_parents_repair_all_three_outputs(spark, tables, tmp_path):
+    runs = [
+        [delivery(5, "CD calls", parent_id="p"), delivery(6, "EF", parent_id="never")],
+        [delivery(7, "AB puts", comment_id="p"), delivery(8, parent_id="p", received_at=TOMORROW)],
+        [delivery(1, "cd and AB pump", comment_id="p", comment_ups=3), delivery(9, parent_id="5")],
+    ]
+    symbols = listed("AB", "CD", "EF")
+    feed = Feed(spark, tables(ticker_listings=symbols), tmp_path, "forum_comments")
+    for number, rows in enumerate(runs, 1):
+        feed.land(rows)
+        mentions = feed.run(streams.comment_stream_ingest)
+        at_once = tables(forum_comments=sum(runs[:number], []), ticker_listings=symbols)
+        assert_matches_sql(mentions, at_once, streams_sql.COMMENT_STREAM_INGEST)
+        totals = ingest.read_action_totals(feed.job)
+        assert_matches_sql(totals, at_once, streams_sql.STREAM_TICKER_ACTIONS)
+        events = decode_events(ingest.read_events(feed.job)).drop("event_key", "event_value")
+        assert_matches_sql(events, at_once, comments_sql.COMMENT_PAYLOADS)
+
+
+def test_repairs_survive_a_replay_in_any_landing_order(large_spark, awkward_dir, tables, tmp_path):
+    stored = {
+        name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist()
+        for name in ("forum_comments", "ticker_listings", "word_lists")
+    }
+    rows = stored.pop("forum_comments")
+    feed = Feed(large_spark, tables(**stored), tmp_path, "forum_comments")
+    for part in (rows[1::2], rows[::2]):
+        feed.land(part)
+        feed.run(streams.stream_ticker_actions)
+    for record in (tmp_path / "out" / "restart" / "commits").glob("*1*"):
+        record.unlink()
+    totals = feed.run(streams.stream_ticker_actions)
+    assert assert_matches_sql(totals, awkward_dir, streams_sql.STREAM_TICKER_ACTIONS) > 0
+
+
+def test_a_batch_finds_parents_without_opening_the_archive(spark, tables, tmp_path):
+    feed = Feed(spark, tables(ticker_listings=listed("AB")), tmp_path, "forum_comments")
+    feed.land([delivery(1, "AB puts", parent_id="post")])
+    feed.run(streams.stream_ticker_actions)
+    damage(feed.landing, tmp_path / "out" / "replies")
+    feed.land([delivery(2, parent_id="1")])
+    assert_rows(feed.run(streams.stream_ticker_actions).select("put_count"), [(2,)])
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [streams.stream_ticker_bursts, streams.stream_mention_velocity, streams.stream_alert_evidence],
+)
+def test_a_batch_opens_only_its_own_days_and_midnight_splits_nothing(
+    spark, tables, tmp_path, stream
+):
+    midnight = NOON + timedelta(hours=12)
+    rows = [mention("AB", n, created_utc=midnight + timedelta(minutes=7 * n)) for n in range(-4, 4)]
+    feed = Feed(spark, tables(), tmp_path, "stored_mentions")
+    feed.land(rows[:4])
+    feed.run(stream)
+    originals = damage(*(tmp_path / "out").glob(f"*/day={NOON.date()}"))
+    feed.land([mention("AB", "far", created_utc=NOON + timedelta(days=9))])
+    feed.run(stream)
+    for file, content in originals.items():
+        file.write_bytes(content)
+    feed.land(rows[4:])
+    at_once = tables(stored_mentions=pq.read_table(feed.landing).to_pylist())
+    sql = getattr(streams_sql, stream.__name__.upper())
+    assert assert_matches_sql(feed.run(stream), at_once, sql) > 0
+
+
+def test_each_owed_message_is_written_once_with_its_evidence(interrupted, awkward_dir):
+    alerts, job = interrupted(streams.stream_comments_to_outbox)
+    _, owed = run_sql(awkward_dir, alerts_sql.COMMENTS_TO_ALERTS)
+    final_counts = {row[:3]: row[3] for row in owed}
+    raised = alerts.collect()
+    assert_rows([row[:3] for row in raised], final_counts)
+    assert all(5 <= row.comment_num <= final_counts[row[:3]] for row in raised)
+    routed = [row for row in raised if row.routed]
+    assert all(row.message_html.count("<tr>") == len(row.evidence_seqs) + 1 for row in routed)
+    assert all(row.message_html is None for row in raised if not row.routed)
+    paths = map(job.path, ("outbox", "unrouted", "alert_log"))
+    outbox, unrouted, log = map(job.spark.read.parquet, paths)
+    assert_rows(outbox.select(*alerts.columns), routed)
+    assert unrouted.count() == len(raised) - len(routed)
+    assert log.count() == len(routed) + read_table(job.spark, awkward_dir, "alert_log").count()
+
+
+def test_later_comments_never_change_a_written_message(spark, tables, tmp_path):
+    data_dir = tables(
+        ticker_listings=listed("AB"),
+        positions=[{"securityid": "AB", "analyst": "ANN", "position_type": "LONG"}],
+        # The contact is made up for the test.
+        analyst_contacts=[{"analyst": "ANN", "first_name": "Ann", "email": "ann@fund.example"}],
+    )
+    feed = Feed(spark, data_dir, tmp_path, "forum_comments")
+    feed.land([delivery(0, "a <b>", comment_ups=9), *(delivery(n, "AB") for n in (1, 2, 3, 4))])
+    feed.land([delivery(5, "AB & more", parent_id="0")])
+    feed.land([delivery(6, "AB", parent_id="0")])
+    (alert,) = feed.run(streams.stream_comments_to_outbox).collect()
+    assert (alert.comment_num, alert.evidence_seqs) == (5, [5, 1, 2, 3, 4])
+    assert all(part in alert.message_html for part in ("Hello Ann", "01/28/2021", "AB &amp; more"))
