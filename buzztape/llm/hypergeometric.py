@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import let
 from buzztape.llm.documents import uniform
 
 # Outcomes beyond this many standard deviations are rarer than a double can resolve.
@@ -78,7 +79,7 @@ def _left_counts(seed: int) -> Column:
 
     def draw(state: Column, part: Column) -> Column:
         key = F.xxhash64(F.lit(seed), "shard", "width", part.source_no)
-        return _let(
+        return let(
             hypergeometric(state.total, part["count"], state.wanted, key),
             lambda drawn: _struct(
                 total=state.total - part["count"],
@@ -88,7 +89,7 @@ def _left_counts(seed: int) -> Column:
         )
 
     total = F.aggregate("parts.count", F.lit(0).cast("long"), lambda sum_, count: sum_ + count)
-    return F.aggregate("parts", _let(total, start), draw).lefts
+    return F.aggregate("parts", let(total, start), draw).lefts
 
 
 def _children() -> Column:
@@ -111,10 +112,5 @@ def _children() -> Column:
     return F.filter(both, lambda node: F.size(node.parts) > 0)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -24,6 +24,7 @@ from buzztape.llm.runtime import settle
 from buzztape.operators.joins import dimension_join
 from buzztape.sources.tables import table_path
 
+TABLES = ("documents", "embeddings", "labels", "pages")
 SOURCE_WEIGHTS = (1, 2, 3)
 
 

@@ -169,7 +169,8 @@ def _meet(queries: DataFrame, partners: DataFrame, search: Broadcast) -> DataFra
     # New aliases keep Spark from confusing the two sides, which come from the same table.
     names = ("band", "block", "row", "vec_id", "vector", "norm")
     asking = queries.select(*(F.col(name).alias(name) for name in (*names, "floor")))
-    tiles = asking.groupBy("band", "block").cogroup(partners.select(*names).groupBy("band", "block"))
+    offering = partners.select(*names)
+    tiles = asking.groupBy("band", "block").cogroup(offering.groupBy("band", "block"))
     return tiles.applyInArrow(scan, from_arrow_schema(_FOUND))
 
 

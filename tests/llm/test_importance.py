@@ -54,4 +54,5 @@ def test_awkward_rows_in_any_order(spark):
 def test_empty_tables(spark):
     nothing, docs = table(spark, []), table(spark, numbered(["a", "b c"]))
     assert resample(nothing, docs, 0.5).collect() == []
-    assert_rows(resample(docs, nothing, 0.5).select("log_weight", "kept"), [(0.0, True), (0.0, False)])
+    sample = resample(docs, nothing, 0.5)
+    assert_rows(sample.select("log_weight", "kept"), [(0.0, True), (0.0, False)])

@@ -56,7 +56,8 @@ def test_piece_ids_equal_those_of_the_library(spark, sample_dir):
 
 
 def test_the_quality_sample_prefers_good_documents(spark, sample_dir):
-    judged = jobs.quality_sample(spark, sample_dir).join(stored(spark, sample_dir, "labels"), "doc_id")
+    labels = stored(spark, sample_dir, "labels")
+    judged = jobs.quality_sample(spark, sample_dir).join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.9 and kept[0] < 0.4
 
@@ -79,8 +80,8 @@ def test_native_jobs_run_no_python(spark, sample_dir, job, monkeypatch, capsys):
 
 
 def test_each_stage_drops_what_it_should(spark, tmp_path):
-    chance = random.Random(0)
-    clean = [(i, prose(chance, 200, x), x, "ab"[i % 2]) for i, x in enumerate(["en", "de", "ru"] * 20)]
+    chance, languages = random.Random(0), ["en", "de", "ru"] * 20
+    clean = [(i, prose(chance, 200, x), x, "ab"[i % 2]) for i, x in enumerate(languages)]
     planted = [
         (100, clean[0][1].replace(" ", ""), "en", "a"),
         (101, clean[1][1] + " more", "de", "a"),

@@ -54,7 +54,8 @@ def test_every_position_counts_and_is_labelled(spark, model):
     chance = random.Random(2)
     opening, rest = prose(chance, 1000, "en") + " ", prose(chance, 3000, "ru")
     docs = table(spark, numbered([None, opening + rest, "42"]))
-    none, mixed, digits = language_id.label_spans(language_id.identify(docs, model), model).collect()
+    identified = language_id.identify(docs, model)
+    none, mixed, digits = language_id.label_spans(identified, model).collect()
     size = len(mixed.text.encode())
     assert mixed.lang_pred == "ru"
     assert mixed.score == pytest.approx(1 - len(opening) / size, abs=0.03)

@@ -42,7 +42,11 @@ def test_draws_have_the_hypergeometric_distribution(spark):
 def test_the_tree_deals_every_block_once_to_even_shards(spark, shards):
     quotas = [(1, 20_000), (2, 0), (3, 1), (4, 10_100)]
     ranges = split_quotas(spark.createDataFrame(quotas, "source_no int, quota long"), shards, 0)
-    dealt = [(s, number, i) for s, number, first, n in ranges.collect() for i in range(first, first + n)]
+    dealt = [
+        (shard, source_no, block)
+        for shard, source_no, first, count in ranges.collect()
+        for block in range(first, first + count)
+    ]
     assert sorted(block[1:] for block in dealt) == [(s, i) for s, n in quotas for i in range(n)]
     loads = Counter(block[0] for block in dealt)
     assert sorted(loads) == list(range(shards))

@@ -86,7 +86,8 @@ def test_awkward_rows_match_the_library_and_come_back(spark, bpe, options):
     unbroken = "".join(random.Random(0).choices("acgt", k=2000))
     docs = table(spark, awkward_rows() + numbered([unbroken, " " * 333, " lead and trail "]))
     encoded = encode(docs.withColumn("token_ids", docs.lang), **options).cache()
-    expected = [(r.doc_id, None if r.text is None else bpe[1].encode(r.text)) for r in docs.collect()]
+    texts = docs.select("doc_id", "text").collect()
+    expected = [(doc_id, None if text is None else bpe[1].encode(text)) for doc_id, text in texts]
     assert_rows(encoded.select("doc_id", "token_ids"), expected)
     assert_rows(decode(encoded).select(*(f"`{name}`" for name in docs.columns)), docs.collect())
     encoded.unpersist()
