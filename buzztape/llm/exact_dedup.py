@@ -21,13 +21,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from buzztape.llm.cuckoo import CuckooFilter, fingerprint
 from buzztape.llm.documents import SPACE, identity
-from buzztape.llm.runtime import fresh_name, map_batches, settle, ship_library, slices
+from buzztape.llm.runtime import fresh_name, map_batches, prepare_workers, settle, slices
 from buzztape.operators.joins import estimated_bytes, lookup_join
 
 # Input bytes per shard, as Spark estimates them from compressed files.
 SHARD_BYTES = 4 << 20
 MAX_SHARDS = 1 << 26
 
+# A task merges copies among this much distinct content before it sends any to the shards.
+MERGE_BYTES = 32 << 20
+ENTRY_BYTES = 500
+ROWS_PER_BATCH = 1000
+
 # The kinds of row that a shard receives, in the order in which it needs them.
 _FILTER, _ENTRY, _INSERT, _DELETE = range(4)
 
@@ -131,7 +136,7 @@ class DigestIndex:
             hits = [digest for digest in asked["digest"].to_pylist() if digest in live]
             return pa.table({"digest": pa.array(hits, pa.binary())})
 
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         asked = self._keyed(docs).select("shard", "digest").distinct().groupBy("shard")
         filters = self.rows.where(F.col("kind") == _FILTER).select("shard", "content")
         hits = asked.cogroup(filters.groupBy("shard")).applyInArrow(probe, "digest binary")
@@ -226,21 +231,27 @@ def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch[part].to_pylist()
 
 
-def _filled_shard(rows: Iterable[dict]) -> Shard:
-    shard = Shard()
-    for row in rows:
-        shard.apply(row)
-    return shard
+def _batches_of(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(rows), ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows[start : start + ROWS_PER_BATCH], _ROWS)
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = Shard()
     for batch in batches:
-        yield pa.RecordBatch.from_pylist(_filled_shard(_rows_of([batch])).entries(), _ROWS)
+        for row in _rows_of([batch]):
+            held.apply(row)
+        if sum(len(entry["content"]) + ENTRY_BYTES for entry in held.entries()) > MERGE_BYTES:
+            yield from _batches_of(held.entries())
+            held = Shard()
+    yield from _batches_of(held.entries())
 
 
 def _update_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, rows in groupby(_rows_of(batches), itemgetter("shard")):
-        shard = _filled_shard(rows)
+        shard = Shard()
+        for row in rows:
+            shard.apply(row)
         stored = [entry | {"kind": _ENTRY} for entry in shard.entries()]
         stored.append({"shard": number, "kind": _FILTER, "content": shard.filter.to_bytes()})
-        yield pa.RecordBatch.from_pylist(stored, _ROWS)
+        yield from _batches_of(stored)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from buzztape.llm.documents import identity
-from buzztape.llm.runtime import list_array, map_batches, settle, slices
+from buzztape.llm.runtime import list_array, map_batches, release_memory, settle, slices
 from buzztape.llm.words import total_words
 from buzztape.sources.workspace import Staged
 
@@ -84,6 +84,7 @@ class Blocks:
         def explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, packed in zip(batch["block"], batch["documents"]):
+                    release_memory()
                     keys, counts = np.unique(keys_of(_expand(packed)["text"]), return_counts=True)
                     filled, lengths = np.unique((keys >> 32) * buckets >> 32, return_counts=True)
                     columns = [
@@ -112,6 +113,7 @@ class Blocks:
                 _flat(answers.filter(pc.equal(answers["lookup"], i)).sort_by("bucket")["counts"])
                 for i in range(lookups)
             ]
+            release_memory()
             columns = finish(_expand(block["documents"][0]), counts)
             return pa.table(list(columns), schema=schema)
 

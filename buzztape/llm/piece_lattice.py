@@ -1,9 +1,5 @@
 """SentencePiece segmentation as a best path, in the (max, +) semiring, through a lattice of pieces.
 
-In a unigram model a step weighs the score of its piece. A BPE model has no such scores, but a
-sequence of pieces is its encoding exactly if every two neighbours, merged from their characters,
-come out as themselves. So there a step weighs 0 or minus infinity, and one path survives.
-
 The state at a boundary between two chunks is the piece that covers the character before it. It is
 numbered by how far that piece reaches back and how far ahead. The start of a text is state 0.
 """
@@ -11,104 +7,53 @@ numbered by how far that piece reaches back and how far ahead. The start of a te
 from __future__ import annotations
 
 import math
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor
 
+from buzztape.llm.max_plus import Transfer, multiply
+from buzztape.llm.piece_vocabulary import Vocabulary
 from buzztape.llm.runtime import joined_bytes, list_array
 
-WORD_MARK = "▁"
 START = 0
 
-CACHED_RUNS = 1 << 18
 CACHED_PAIRS = 1 << 18
 
+# Runs up to this long are swept side by side. Longer ones are too few to share a step's overhead.
+LANE_CHARS = 40
+
 _REACH = 1 << 15
 _DEAD = (-math.inf, "")
-
-# The best weight from an entry state to an exit state. Absent pairs have no path.
-Transfer = dict[tuple[int, int], float]
-
-
-def multiply(left: Transfer, right: Transfer) -> Transfer:
-    """The max-plus product: the transfer matrix of two stretches, one after the other."""
-    onward = defaultdict(list)
-    for (middle, last), weight in right.items():
-        onward[middle].append((last, weight))
-    product: Transfer = {}
-    for (first, middle), weight in left.items():
-        for last, further in onward[middle]:
-            product[first, last] = max(product.get((first, last), -math.inf), weight + further)
-    return product
-
-
-def best_states(transfers: Sequence[Transfer], first: int, last: int | None) -> list[int]:
-    """The state at every boundary on the best path from `first` to `last`, or to any state."""
-    reached = list(accumulate(transfers, multiply, initial={(first, first): 0.0}))
-    states = [max(reached[-1], key=reached[-1].get)[1] if last is None else last]
-    for before, transfer in zip(reached[-2::-1], transfers[::-1]):
-        ways = [
-            (before[first, entry] + weight, entry)
-            for (entry, leaving), weight in transfer.items()
-            if leaving == states[-1] and (first, entry) in before
-        ]
-        states.append(max(ways)[1])
-    return states[::-1]
-
-
-@lru_cache(maxsize=1)
-def load_lattice(model: bytes) -> Lattice:
-    """The lattice of a model file. A worker keeps it, and its caches, from task to task."""
-    return Lattice(model)
+_CODE_BITS = 21
+_END_OF_RUN = (1 << _CODE_BITS) - 1
 
 
 class Lattice:
-    """The pieces of a unigram or BPE model without user-defined symbols."""
+    """Best paths and transfer matrices over the pieces of one model.
 
-    def __init__(self, model: bytes) -> None:
-        self._processor = processor = SentencePieceProcessor(model_proto=model)
-        self._is_bpe = _is_bpe(processor)
-        self._unknown_id = processor.unk_id()
-        self._ids: dict[str, int] = {}
-        self._byte_ids: dict[int, int] = {}
-        spellings = []
-        for number in range(len(processor)):
-            piece = processor.id_to_piece(number)
-            if processor.is_byte(number):
-                self._byte_ids[int(piece[1:-1], 16)] = number
-                spellings.append(bytes([int(piece[1:-1], 16)]))
-            elif processor.is_control(number) or processor.is_unknown(number):
-                spellings.append(processor.decode([number]).encode())
-            else:
-                self._ids[piece] = number
-                spellings.append(piece.replace(WORD_MARK, " ").encode())
-        self._spellings = pa.array(spellings, pa.binary())
-        self._scores = {piece: processor.get_score(number) for piece, number in self._ids.items()}
-        self._unknown_score = min(self._scores.values()) - 10
-        self._prefixes = {piece[:n] for piece in self._ids for n in range(1, len(piece))}
-        self._added_prefix = " " if processor.normalize("a").startswith(WORD_MARK) else ""
-        self.longest = max(map(len, self._ids))
+    Only the model file is pickled. A worker keeps a broadcast lattice, and its caches, for as long
+    as its tasks use it.
+    """
 
+    def __init__(self, model: bytes) -> None:
+        self.vocabulary = vocabulary = Vocabulary(model)
+        self._lanes = _Lanes(vocabulary)
+        self._weight = lru_cache(CACHED_PAIRS // 8)(vocabulary.step_weight)
+        self.transfer = lru_cache(16)(self._transfer)
         # Two bytes are glued if a character or a piece can hold them side by side. Every path
         # has a boundary between two that are not, so the runs between those are independent.
         self._glued = np.zeros((256, 256), bool)
         self._glued[:, 0x80:0xC0] = True
-        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+        for pair in {pair for piece in vocabulary.ids for pair in pairwise(piece.encode())}:
             self._glued[pair] = True
-        self._weight = lru_cache(CACHED_PAIRS)(self._step_weight)
-        self._run_ids = lru_cache(CACHED_RUNS)(self._backtrace)
-        self.transfer = lru_cache(16)(self._transfer)
 
-    def normalise(self, texts: pa.Array) -> list[str]:
-        """The texts as the model sees them. Null is empty."""
-        return [self._processor.normalize(text) if text else "" for text in texts.to_pylist()]
+    def __reduce__(self) -> tuple:
+        return Lattice, (self.vocabulary.model,)
 
     def encode(self, normalised: Sequence[str]) -> pa.ListArray:
         """The ids on the best path through each text. Each distinct run is searched once."""
@@ -120,22 +65,9 @@ class Lattice:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         runs = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = runs.dictionary.to_numpy(zero_copy_only=False)
-        paths = pa.array(list(map(self._run_ids, distinct)), pa.binary()).take(runs.indices)
-        packed, sizes = joined_bytes(paths)
-        starts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(cuts, text_starts)]
-        return list_array(packed.view(np.int32), np.diff(starts) // 4)
-
-    def decode(self, ids: pa.ListArray) -> list[str | None]:
-        """The text of each list of ids. Null and unknown ids read as the unknown piece."""
-        flat = ids.flatten().fill_null(self._unknown_id).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(self._spellings)), flat, self._unknown_id)
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        joined = pc.binary_join(list_array(self._spellings.take(flat), lengths), b"")
-        return [
-            text.decode(errors="replace").removeprefix(self._added_prefix) if is_valid else None
-            for text, is_valid in zip(joined.to_pylist(), ids.is_valid().to_pylist())
-        ]
+        paths = self._best_paths(runs.dictionary).take(runs.indices)
+        starts = paths.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
+        return list_array(paths.values, np.diff(starts))
 
     @staticmethod
     def between(text: str, start: int, stop: int, entry: int, leaving: int) -> str:
@@ -150,7 +82,7 @@ class Lattice:
         """
         entries = {START: ""} if start == 0 else {}
         for place in range(start):
-            for piece in self._pieces_at(text, place):
+            for piece in self.vocabulary.pieces_at(text, place):
                 if place + len(piece) >= start:
                     entries[_state(piece, place + len(piece) - start)] = piece
 
@@ -182,55 +114,88 @@ class Lattice:
         for place in range(start, stop):
             if place in best:
                 so_far, last = best[place]
-                for piece in self._pieces_at(text, place):
+                for piece in self.vocabulary.pieces_at(text, place):
                     weight, end = so_far + self._weight(last, piece), place + len(piece)
                     if weight > best.get(end, _DEAD)[0]:
                         best[end] = weight, piece
         return best
 
-    def _backtrace(self, run: str) -> bytes:
-        best, place, ids = self._sweep(run, 0, len(run), ""), len(run), []
+    def _best_paths(self, runs: pa.StringArray) -> pa.ListArray:
+        paths = self._lanes.best_paths(runs)
+        left_over = np.flatnonzero(pc.list_value_length(paths).to_numpy() == 0)
+        traced = pa.array(map(self._backtrace, runs.take(left_over).to_pylist()), paths.type)
+        order = np.arange(len(runs))
+        order[left_over] = len(runs) + np.arange(len(left_over))
+        return pa.concat_arrays([paths, traced]).take(order)
+
+    def _backtrace(self, run: str) -> list[int]:
+        best, place, pieces = self._sweep(run, 0, len(run), ""), len(run), []
         while place:
-            piece = best[place][1]
-            if piece in self._ids or not self._byte_ids:
-                ids.append(self._ids.get(piece, self._unknown_id))
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            place -= len(piece)
-        return array("i", ids[::-1]).tobytes()
-
-    def _pieces_at(self, text: str, place: int) -> Iterator[str]:
-        """The pieces that start here. A single character always counts as one."""
-        piece = text[place]
-        yield piece
-        for end in range(place + 2, len(text) + 1):
-            if piece not in self._prefixes:
-                return
-            piece = text[place:end]
-            if piece in self._ids:
-                yield piece
-
-    def _step_weight(self, last: str, piece: str) -> float:
-        if not self._is_bpe:
-            return self._scores.get(piece, self._unknown_score)
-        symbols = list(last + piece)
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if (top := max(scores)) == -math.inf:
-                break
-            place = scores.index(top)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return 0.0 if symbols == ([last, piece] if last else [piece]) else -math.inf
+            pieces.append(best[place][1])
+            place -= len(pieces[-1])
+        return [number for piece in reversed(pieces) for number in self.vocabulary.ids_of(piece)]
+
+
+class _Lanes:
+    """The same sweep and backtrace for many short runs at once, through a trie of the pieces."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        texts = sorted({"", *vocabulary.prefixes, *vocabulary.ids})
+        nodes = {text: node for node, text in enumerate(texts)}
+        branches = [nodes[text[:-1]] << _CODE_BITS | ord(text[-1]) for text in texts[1:]]
+        self._trie = pd.Index([-1, *branches])
+        # The last element stands for node -1, which is where a walk leaves the trie.
+        self._ids = np.array([*(vocabulary.ids.get(text, -1) for text in texts), -1], np.int32)
+        self._lengths = np.array([len(text) for text in texts])
+
+        @lru_cache(CACHED_PAIRS)
+        def pair_weight(pair: int) -> float:
+            return vocabulary.step_weight(texts[pair >> 32], texts[pair & 0xFFFFFFFF])
+
+        self._pair_weight = pair_weight
+
+    def best_paths(self, runs: pa.StringArray) -> pa.ListArray:
+        """The ids of each run; none for one that is long or holds an unknown character."""
+        lengths = pc.utf8_length(runs).to_numpy()
+        ends = np.cumsum(lengths + 1) - 1
+        starts = ends - lengths
+        joined = " ".join([*runs.to_numpy(zero_copy_only=False), ""])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
+        codes[ends] = _END_OF_RUN
+        unknown = np.concatenate([[0], np.cumsum(self._ids[self._trie.get_indexer(codes)] < 0)])
+        lanes = np.flatnonzero((lengths <= LANE_CHARS) & (unknown[ends] == unknown[starts]))
+
+        weights, lasts = np.full(len(codes), -np.inf), np.zeros(len(codes), np.int64)
+        places = starts[lanes]
+        weights[places] = 0
+        while len(places):
+            self._extend(places[weights[places] > -np.inf], codes, weights, lasts)
+            places = places[codes[places + 1] != _END_OF_RUN] + 1
+
+        on_path, places = np.zeros(len(codes), bool), ends[lanes]
+        while len(places := places[lasts[places] > 0]):
+            on_path[places] = True
+            places = places - self._lengths[lasts[places]]
+        return list_array(self._ids[lasts[on_path]], np.diff(np.cumsum(on_path)[ends], prepend=0))
+
+    def _extend(
+        self, places: np.ndarray, codes: np.ndarray, weights: np.ndarray, lasts: np.ndarray
+    ) -> None:
+        """Continue the best paths to `places` by every piece that starts there."""
+        nodes, length = np.zeros(len(places), np.int64), 0
+        while len(places):
+            nodes = self._trie.get_indexer(nodes << _CODE_BITS | codes[places + length])
+            length += 1
+            is_piece = self._ids[nodes] >= 0
+            origins, pieces = places[is_piece], nodes[is_piece]
+            slots, pairs = pd.factorize(lasts[origins] << 32 | pieces)
+            steps = np.fromiter(map(self._pair_weight, pairs.tolist()), float, len(pairs))
+            offered = weights[origins] + steps[slots]
+            better = np.flatnonzero(offered > weights[origins + length])
+            reached = origins[better] + length
+            weights[reached], lasts[reached] = offered[better], pieces[better]
+            places, nodes = places[nodes >= 0], nodes[nodes >= 0]
 
 
 def _state(piece: str, ahead: int) -> int:
     return (len(piece) - ahead) * _REACH + ahead
-
-
-def _is_bpe(processor: SentencePieceProcessor) -> bool:
-    """The library does not tell a model's type, but only unigram models rank segmentations."""
-    try:
-        processor.nbest_encode("a", nbest_size=1)
-    except RuntimeError:
-        return True
-    return False

@@ -13,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,14 +22,21 @@ from buzztape.sources.workspace import Staged, job_folder, stage
 
 ARCHIVE_NAME = "buzztape.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 # Python code sees about this much text at once. A row counts for some bytes even if it is empty.
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 64
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors' Python workers, unless it came as an archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, unless it came as an archive.
+
+    Arrow batches are also kept small from now on, unless the session has chosen their size.
+    """
+    if not spark.conf.get(BATCH_BYTES_SETTING, None):
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     root = Path(__file__).parents[1]
     if not root.is_dir() or any(name.endswith(ARCHIVE_NAME) for name in context.listFiles):
@@ -48,10 +54,9 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
-    """The bytes of a tokenizer file, by default from the folder named in TOKENIZER_DIR."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
-    return spark.sparkContext.broadcast(file.read_bytes())
+def tokenizer_file(path: str | None, default_name: str) -> bytes:
+    """The content of a tokenizer's file, by default from the folder named in TOKENIZER_DIR."""
+    return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
 def settle(rows: DataFrame, /, **totals: Column) -> Staged:
@@ -79,7 +84,7 @@ def map_batches(
     schema: pa.Schema,
 ) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
@@ -100,9 +105,10 @@ def with_computed(
             pa.record_batch(list(function(*(array[part] for array in arrays))), schema=schema)
             for part in slices(arrays[0])
         ]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     # Otherwise Spark would copy the call into every filter on its result.
     call_once = F.arrow_udf(compute, from_arrow_schema(schema)).asNondeterministic()
     result = fresh_name("computed")
@@ -110,6 +116,12 @@ def with_computed(
     return rows.withColumn(result, call_once(*inputs)).withColumns(fields).drop(result)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on through many kinds of task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def fresh_name(label: str) -> str:
     """A name for a working column that no input table has."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ chunk is traced back on its own. The ids are the same as if the text had been en
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -16,8 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.llm.piece_lattice import START, Transfer, best_states, load_lattice, multiply
-from buzztape.llm.runtime import broadcast_vocabulary, settle, with_computed
+from buzztape.llm.max_plus import Transfer, best_states, multiply
+from buzztape.llm.piece_lattice import START, Lattice
+from buzztape.llm.piece_vocabulary import Vocabulary
+from buzztape.llm.runtime import settle, tokenizer_file, with_computed
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 15
@@ -43,13 +46,13 @@ def encode(
     columns hold and however often it repeats; a column `token_ids` is replaced. BPE ties go to the
     leftmost merge, as in SentencePiece itself. An empty table gives no rows.
     """
-    model = broadcast_vocabulary(docs.sparkSession, model_path, DEFAULT_MODEL)
-    if chunk_chars <= load_lattice(model.value).longest:
+    lattice = Lattice(tokenizer_file(model_path, DEFAULT_MODEL))
+    if chunk_chars <= lattice.vocabulary.longest:
         raise ValueError("A chunk must be longer than the model's longest piece.")
+    model = docs.sparkSession.sparkContext.broadcast(lattice)
 
     def encode_whole(texts: pa.Array) -> list:
-        lattice = load_lattice(model.value)
-        return [lattice.encode(lattice.normalise(texts))]
+        return [model.value.encode(model.value.vocabulary.normalise(texts))]
 
     others = F.struct("*").withField("token_ids", F.lit(0)).dropFields("text")
     rows = docs.select("text", others.alias("others"))
@@ -78,10 +81,11 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     This restores the model's normalised form of a text, in which its word mark U+2581 is a space.
     Ids outside the vocabulary read as the unknown piece, and broken UTF-8 as U+FFFD.
     """
-    model = broadcast_vocabulary(encoded.sparkSession, model_path, DEFAULT_MODEL)
+    vocabulary = Vocabulary(tokenizer_file(model_path, DEFAULT_MODEL))
+    model = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def spell(ids: pa.Array) -> list:
-        return [load_lattice(model.value).decode(ids)]
+        return [model.value.decode(ids)]
 
     return with_computed(encoded, spell, ["token_ids"], pa.schema({"text": pa.string()}))
 
@@ -92,19 +96,14 @@ def _chunks(rows: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
     The `row` numbers are arbitrary, so the result must be staged before it is read twice.
     """
 
-    def cut(texts: pa.Array) -> list:
-        lattice = load_lattice(model.value)
-
-        def chunk(text: str, start: int) -> tuple[str, int, int]:
-            left, stop = max(0, start - lattice.longest), min(len(text), start + chunk_chars)
-            return text[left : stop + lattice.longest], start - left, stop - left
+    def chunks_of(text: str, margin: int) -> Iterator[tuple[str, int, int]]:
+        for start in range(0, len(text) or 1, chunk_chars):
+            left, stop = max(0, start - margin), min(len(text), start + chunk_chars)
+            yield text[left : stop + margin], start - left, stop - left
 
-        return [
-            [
-                [chunk(text, start) for start in range(0, len(text) or 1, chunk_chars)]
-                for text in lattice.normalise(texts)
-            ]
-        ]
+    def cut(texts: pa.Array) -> list:
+        vocabulary = model.value.vocabulary
+        return [[list(chunks_of(text, vocabulary.longest)) for text in vocabulary.normalise(texts)]]
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     listed = with_computed(numbered, cut, ["text"], pa.schema({"chunks": pa.list_(_CHUNK)}))
@@ -115,7 +114,7 @@ def _chunks(rows: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
 
 def _matrices(chunks: DataFrame, model: Broadcast) -> DataFrame:
     def transfer(*columns: pa.Array) -> list:
-        matrices = map(load_lattice(model.value).transfer, *(c.to_pylist() for c in columns))
+        matrices = map(model.value.transfer, *(c.to_pylist() for c in columns))
         return [list(map(_cells, matrices))]
 
     spread = chunks.repartition("row", "chunk")
@@ -147,13 +146,11 @@ def _scan(chunks: DataFrame, chunks_per_group: int) -> DataFrame:
 def _route(nodes: DataFrame) -> DataFrame:
     """Per `place` in a node's `matrices`, the `bounds` that suit the node's own two states."""
 
+    def bounds(matrices: list, entry: int, leaving: int | None) -> list[tuple[int, int]]:
+        return list(pairwise(best_states(list(map(_matrix, matrices)), entry, leaving)))
+
     def route(*columns: pa.Array) -> list:
-        return [
-            [
-                list(pairwise(best_states(list(map(_matrix, cells)), entry, leaving)))
-                for cells, entry, leaving in zip(*(column.to_pylist() for column in columns))
-            ]
-        ]
+        return [list(map(bounds, *(column.to_pylist() for column in columns)))]
 
     schema = pa.schema({"route": pa.list_(_BOUNDS)})
     routed = with_computed(nodes, route, ["matrices", "entry", "leaving"], schema)
@@ -162,7 +159,7 @@ def _route(nodes: DataFrame) -> DataFrame:
 
 def _backtrace(chunks: DataFrame, model: Broadcast) -> DataFrame:
     def backtrace(*columns: pa.Array) -> list:
-        lattice = load_lattice(model.value)
+        lattice = model.value
         return [lattice.encode(list(map(lattice.between, *(c.to_pylist() for c in columns))))]
 
     return with_computed(chunks, backtrace, ["text", "start", "stop", "entry", "leaving"], _IDS)

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.llm.runtime import broadcast_vocabulary, fresh_name, with_computed
+from buzztape.llm.runtime import fresh_name, tokenizer_file, with_computed
 from buzztape.llm.token_tree import LEAF_CHARS, PRE_TOKEN, TokenCounter, TokenTree
 from buzztape.operators.joins import lookup_join
 
@@ -36,7 +36,7 @@ def count_tokens(
     special token is ordinary text. Every row stays, repeated or not, with its other columns; those
     of the new names are replaced. Nothing is shuffled.
     """
-    ranks = broadcast_vocabulary(docs.sparkSession, ranks_path, DEFAULT_RANKS)
+    ranks = docs.sparkSession.sparkContext.broadcast(tokenizer_file(ranks_path, DEFAULT_RANKS))
 
     def build(texts: pa.Array) -> list:
         count = token_counter(ranks.value)
@@ -62,7 +62,7 @@ def apply_edits(
     and a null `replacement` is empty, as is a null text once it is edited. A repeated edit applies
     twice, and rows that share an id all get its edits. Other columns of `counted` are carried.
     """
-    ranks = broadcast_vocabulary(counted.sparkSession, ranks_path, DEFAULT_RANKS)
+    ranks = counted.sparkSession.sparkContext.broadcast(tokenizer_file(ranks_path, DEFAULT_RANKS))
 
     def edit(*columns: pa.Array) -> list:
         count, rows = token_counter(ranks.value), []

@@ -14,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from buzztape.llm.piece_lattice import START, Lattice, best_states, multiply
+from buzztape.llm.max_plus import best_states, multiply
+from buzztape.llm.piece_lattice import START, Lattice
 from buzztape.llm.sentence_pieces import DEFAULT_MODEL, decode, encode
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, numbered, table
@@ -48,10 +49,10 @@ def unigram():
 
 
 def scanned(lattice: Lattice, text: str, size: int) -> list[int]:
-    chunks = []
+    chunks, margin = [], lattice.vocabulary.longest
     for start in range(0, len(text), size):
-        left, stop = max(0, start - lattice.longest), min(len(text), start + size)
-        chunks.append((text[left : stop + lattice.longest], start - left, stop - left))
+        left, stop = max(0, start - margin), min(len(text), start + size)
+        chunks.append((text[left : stop + margin], start - left, stop - left))
     states = best_states([lattice.transfer(*chunk) for chunk in chunks], START, None)
     spans = [lattice.between(*chunk, *pair) for chunk, pair in zip(chunks, pairwise(states))]
     return lattice.encode(spans).flatten().to_pylist()
