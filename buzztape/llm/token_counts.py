@@ -7,9 +7,11 @@ stored like any table. `apply_edits` then encodes only the surroundings of each
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from buzztape.operators.joins import lookup_join
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# tiktoken's matcher runs out of stack in a million white-space characters, so longer texts are cut
+# into pre-tokens here.
+MAX_BACKTRACKING = 200_000
+
 _SUMS = pa.list_(pa.int32())
 _COUNTED = pa.schema({"n_tokens": pa.int64(), "tree_chars": _SUMS, "tree_tokens": _SUMS})
 _EDITED = pa.schema(
@@ -61,6 +67,7 @@ def apply_edits(
     An edit with a null `doc_id` or `start`, or for no document, is ignored. A null `length` is 0
     and a null `replacement` is empty, as is a null text once it is edited. A repeated edit applies
     twice, and rows that share an id all get its edits. Other columns of `counted` are carried.
+    One document's edits build on each other, so they are gathered beside its text.
     """
     ranks = counted.sparkSession.sparkContext.broadcast(tokenizer_file(ranks_path, DEFAULT_RANKS))
 
@@ -97,7 +104,15 @@ def token_counter(rank_file: bytes) -> TokenCounter:
     """A function that counts a text's tokens in the vocabulary of this file content."""
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
-    )
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return encoding.encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) < MAX_BACKTRACKING:
+            return len(encoder(PRE_TOKEN)(text))
+        return sum(len(encoder("(?s).+")(piece[0])) for piece in regex.finditer(PRE_TOKEN, text))
+
+    return count

@@ -46,6 +46,10 @@ def test_edits_stay_cheap_however_a_text_grows(count):
     assert tree.total == count(tree.text)
 
 
+def test_a_huge_run_of_white_space(count):
+    assert TokenTree.build("one" + " " * 1_200_000 + "two", count).total == 1_200_001
+
+
 def test_stored_trees_take_awkward_edits(spark, count, tmp_path):
     rows = awkward_rows() + numbered(["one two three"])
     count_tokens(table(spark, rows)).write.parquet(str(tmp_path / "counted"))
