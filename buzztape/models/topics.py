@@ -64,7 +64,7 @@ def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataF
         F.collect_list(F.struct("topic_id", "topic_share")).alias("topics")
     )
     in_topics = (
-        dimension_join(weights, mixtures, ["ticker"])
+        dimension_join(weights, mixtures, ["ticker"], elements=shares)
         .select("word", "weight", F.inline("topics"))
         .groupBy("topic_id", "word")
         .agg(F.sum(F.col("weight") * F.col("topic_share")).alias("weight"))

@@ -187,7 +187,8 @@ def with_later_alerts(rows: DataFrame, time: str, alerts: DataFrame) -> DataFram
     times = alerts.groupBy("ticker", day_of("alert_datetime").alias("day")).agg(
         F.sort_array(F.collect_set("alert_datetime")).alias("later_alerts")
     )
-    dated = dimension_join(rows.withColumn("day", day_of(time)), times, ["ticker", "day"], "left")
+    dated = rows.withColumn("day", day_of(time))
+    dated = dimension_join(dated, times, ["ticker", "day"], "left", elements=alerts)
     return dated.withColumn("later_alerts", F.filter("later_alerts", lambda at: at >= F.col(time)))
 
 

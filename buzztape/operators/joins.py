@@ -80,10 +80,17 @@ def lookup_join(
 
 
 def dimension_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    elements: DataFrame | None = None,
 ) -> DataFrame:
-    """A `lookup_join` with a table that should be small. It is broadcast if that is confirmed."""
-    if fits_broadcast(dimension):
+    """A `lookup_join` with a table that should be small. It is broadcast if that is confirmed.
+
+    The size of a table that holds lists is judged by the `elements` that they were collected from.
+    """
+    if fits_broadcast(dimension if elements is None else elements):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)
 
