@@ -13,6 +13,9 @@ from buzztape.functions.markup import plain_text
 from buzztape.llm.runtime import settle
 from buzztape.operators.joins import dimension_join
 
+MAX_RATIO = 0.1
+MIN_PAGES = 3
+
 # The HTML elements whose content is not shown, and those that start a new line.
 _HIDDEN = "script|style|title|template"
 _BLOCKS = (
@@ -31,15 +34,16 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Blank lines go. The host is lower-cased, without user or port, and null if there is none.
     """
-    markup = F.translate("html", "\r\n", "  ")
-    markup = F.when(F.col("html").contains("\n"), markup).otherwise(F.col("html"))
+    markup = F.replace("html", F.lit("\n"), F.lit(" "))
     pieces = F.array_remove(F.split(markup, _LINE_BREAK), "")
     lines = F.array_remove(F.transform(pieces, plain_text), "")
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     return pages.withColumns({"host": host, "text": F.array_join(lines, "\n")}).drop("html")
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
+def drop_boilerplate(
+    pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+) -> DataFrame:
     """Remove from `text` each line that more than `max_ratio` of the pages of its `host` have.
 
     A line must also be on `min_pages` pages, or a small site would lose everything. Lines are

@@ -102,7 +102,9 @@ def near_copies(spark: SparkSession, data_dir: str, width: int = 5, percent: int
     return near_dedup.similar_groups(docs, width, percent).drop("text_hash")
 
 
-def clean_pages(spark: SparkSession, data_dir: str, max_ratio: float = 0.3) -> DataFrame:
+def clean_pages(
+    spark: SparkSession, data_dir: str, max_ratio: float = boilerplate.MAX_RATIO
+) -> DataFrame:
     """The text of each web page, without the lines that its site repeats."""
     pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
     return boilerplate.drop_boilerplate(boilerplate.page_texts(pages).drop("url"), max_ratio)

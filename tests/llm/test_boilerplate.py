@@ -33,7 +33,7 @@ def brute_force(rows: list[tuple], max_ratio: float) -> list[tuple]:
 def test_a_line_must_exceed_the_ratio_on_its_own_site(spark):
     texts = ["menu\nhalf\none", "menu\nhalf", " menu \nthrice\nthrice\nthrice", "four"]
     rows = [(i, "a.example", text) for i, text in enumerate(texts)] + [(4, "b.example", "menu")]
-    cleaned = drop_boilerplate(table(spark, rows, PAGES), max_ratio=0.5).select("page_id", "text")
+    cleaned = drop_boilerplate(table(spark, rows, PAGES), 0.5, 2).select("page_id", "text")
     assert_rows(cleaned, enumerate(["half\none", "half", "thrice\nthrice\nthrice", "four", "menu"]))
 
 
@@ -48,7 +48,7 @@ def test_awkward_pages(request, session):
     ]
     rows += rows[:5] + [(1, "b", None), (2, "b", ""), (None, None, None), (3, "lone", "x\nx")]
     rows += [(4, "hot", "\n".join(chance.choices(lines, k=100_000)))] + [(5, "twins", "all")] * 2
-    cleaned = drop_boilerplate(table(request.getfixturevalue(session), rows, PAGES))
+    cleaned = drop_boilerplate(table(request.getfixturevalue(session), rows, PAGES), 0.3, 2)
     cleaned = cleaned.select("page_id", "text", "n_lines", "n_dropped", "line")
     assert_rows(cleaned, brute_force(rows, 0.3))
 

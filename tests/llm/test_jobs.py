@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from buzztape import cli
 from buzztape.llm import jobs, jobs_sql, runtime
 from buzztape.llm.sentence_pieces import DEFAULT_MODEL
 from tests.compare import assert_rows
@@ -79,6 +80,13 @@ def test_native_jobs_run_no_python(spark, sample_dir, job, monkeypatch, capsys):
     assert not re.search("Python|InArrow|InPandas|RDD|Cartesian|NestedLoop", plans)
 
 
+def test_the_command_line_cleans_the_sample_pages(spark, sample_dir, tmp_path):
+    cli.main(["clean_pages", sample_dir, "--save", f"{tmp_path}/out"], [jobs], jobs.TABLES)
+    cleaned = spark.read.parquet(f"{tmp_path}/out")
+    dropped, lines = cleaned.agg(F.sum("n_dropped"), F.sum("n_lines")).first()
+    assert 0 < dropped < lines / 10
+
+
 def test_each_stage_drops_what_it_should(spark, tmp_path):
     chance, languages = random.Random(0), ["en", "de", "ru"] * 20
     clean = [(i, prose(chance, 200, x), x, "ab"[i % 2]) for i, x in enumerate(languages)]
