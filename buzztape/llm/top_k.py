@@ -95,10 +95,12 @@ def top_inner_products(
     partners = banded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     queries = banded.where("is_query").withColumn("block", F.pmod(F.hash("row"), F.lit(blocks)))
     unbounded = queries.withColumns({"band": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
-    first = settle(_meet(unbounded, partners.where(F.col("band") == 0), search)).rows
+    opening = _meet(unbounded, partners.where(F.col("band") == 0), search)
+    opening = settle(opening, bands=F.coalesce(F.max("bands"), F.lit(0)))
+    first, reached = opening.rows, F.col("band").between(1, opening.totals["bands"] - 1)
     onward = queries.join(first.where(F.col("bands") > 1).select("row", "floor", "bands"), "row")
     onward = onward.withColumn("band", F.explode(F.sequence(F.lit(1), F.col("bands") - 1)))
-    found = first.unionByName(_meet(onward, partners.where(F.col("band") > 0), search))
+    found = first.unionByName(_meet(onward, partners.where(reached), search))
 
     hits = found.select("row", "query_id", F.inline("hits"))
     ranked = top_per_group(hits, ["row"], [F.desc("score"), F.asc_nulls_last("vec_id")], k, "rank")
