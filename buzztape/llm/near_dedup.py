@@ -3,7 +3,7 @@
 1. Every text's parity sketch is cut into parts, which are counted over the whole corpus. A text is
    listed under its rarest parts; most texts share none of those and are done.
 2. Texts with the same shingle set become one node.
-3. Each node is verified against one pivot of a list that it is on. That joins a group of near
+3. Each node is verified against two pivots of the lists that it is on. That joins a group of near
    copies with a linear number of comparisons, however large it is.
 4. Nodes that share a list but not yet a component are joined, filtered by size and by the Hamming
    distance of their sketches, and verified. No link between components can be missed.
@@ -28,10 +28,12 @@ from buzztape.operators.components import connected_stars
 from buzztape.operators.joins import lookup_join, salted_join
 from buzztape.sources.workspace import Staged
 
-# Pivots are tried again while more comparisons than this are left per listing, and as long as each
-# try leaves at most this share of them.
+# A pass with pivots costs about as much as this many sketch comparisons per listing. Another is
+# made as long as the last one saved more than that, and more than that are left.
 PAIRS_PER_LISTING = 16
-PIVOT_PROGRESS = 0.7
+
+# A pair is skipped in a list if it has met in one of this many of its lists before.
+RECALLED_LISTS = 6
 
 _PROFILES = pa.schema(
     {
@@ -42,6 +44,7 @@ _PROFILES = pa.schema(
         "set_id": pa.binary(),
         "is_listed": pa.bool_(),
         "signatures": pa.list_(pa.int64()),
+        "centrality": pa.float32(),
         "sketch": pa.list_(pa.int64()),
         "shingles": pa.binary(),
     }
@@ -73,7 +76,7 @@ def similar_groups(
     ).rows
     nodes = profiles.withColumnRenamed("row", "node")
     listings = nodes.join(sets, "node", "left_semi").select(
-        "node", F.explode("signatures").alias("signature")
+        "node", "centrality", F.explode("signatures").alias("signature")
     )
     stars = _components(settle(listings).rows, nodes.where("is_listed"), percent)
 
@@ -97,16 +100,18 @@ def _profiles(blocks: Blocks, width: int, percent: int) -> DataFrame:
 
     def profile(documents: pa.RecordBatch, found: list[np.ndarray]) -> list:
         sketches = sketch(documents["text"])
-        keys = sketches.join_keys(found[0])
-        texts = range(len(documents))
+        listed = sketches.listings(found[0])
+
+        def details(text: int) -> tuple:
+            if text not in listed:
+                return False, None, None, None, None
+            return True, *listed[text], sketches.folded(text), sketches.sets[text].tobytes()
+
         return [
             *documents.select(["row", "doc_id", "text_hash"]).columns,
             sketches.sizes,
             [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sketches.sets],
-            [text in keys for text in texts],
-            [keys.get(text) for text in texts],
-            [sketches.folded(text) if text in keys else None for text in texts],
-            [sketches.sets[text].tobytes() if text in keys else None for text in texts],
+            *zip(*map(details, range(len(documents)))),
         ]
 
     sketch = partial(Sketches, width=width, percent=percent)
@@ -126,12 +131,12 @@ def _components(listings: DataFrame, nodes: DataFrame, percent: int) -> DataFram
         if not pairs_before:
             return stars
         stars = _linked(stars, _pivot_pairs(members.rows), nodes, percent)
-        placed = settle(_with_component(members.rows.select("node", "signature"), stars))
+        placed = settle(_with_component(members.rows.select(*listings.columns), stars))
         members.discard()
         members = _contested(placed.rows, attempt)
         placed.discard()
         pairs = members.totals["pairs"] or 0
-        if not PAIRS_PER_LISTING * members.totals["rows"] < pairs <= PIVOT_PROGRESS * pairs_before:
+        if min(pairs, pairs_before - pairs) <= PAIRS_PER_LISTING * members.totals["rows"]:
             break
     if not pairs:
         return stars
@@ -148,39 +153,62 @@ def _with_component(rows: DataFrame, stars: DataFrame | None) -> DataFrame:
 def _contested(members: DataFrame, attempt: int) -> Staged:
     """The members of the lists that span several components, each with its list's `pivot`.
 
-    The pivot is from the list's largest component, whose members are `at_home`. The total `pairs`
-    is the number of comparisons that it would take to settle these lists.
+    The pivot is from the list's largest component, whose members are `at_home`: at first the most
+    central member, later a random one. The total `pairs` is the number of comparisons that it
+    would take to settle these lists.
     """
-    luck = F.xxhash64("node", F.lit(attempt))
+    merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("centrality")
+    home = F.max(F.struct("n", "merit", "component", "pivot")).alias("home")
     lists = (
         members.groupBy("signature", "component")
-        .agg(F.count("*").alias("n"), F.min_by("node", luck).alias("pivot"))
+        .agg(
+            F.count("*").alias("n"),
+            F.max(merit).alias("merit"),
+            F.max_by("node", merit).alias("pivot"),
+        )
         .groupBy("signature")
-        .agg(F.sum("n").alias("length"), F.max(F.struct("n", "component", "pivot")).alias("home"))
+        .agg(F.sum("n").alias("length"), home)
         .where(F.col("home.n") < F.col("length"))
     )
     at_home = (F.col("component") == F.col("home.component")).alias("at_home")
     contested = lookup_join(members, lists, ["signature"], "inner").select(
-        "signature", "node", "component", "length", "home.pivot", at_home
+        *members.columns, "length", "home.pivot", at_home
     )
     pairs = F.sum(F.when(~F.col("at_home"), F.col("length").cast("double")))
     return settle(contested, rows=F.count("*"), pairs=pairs)
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each node with the pivot of another component that it shares the most lists with."""
-    met = members.where(~F.col("at_home")).groupBy("node", "pivot").count()
-    return met.groupBy(F.col("node").alias("node_a")).agg(
-        F.max(F.struct("count", "pivot"))["pivot"].alias("node_b")
+    """Each node with the foreign pivot that it meets most often, and that of its longest list."""
+    met = (
+        members.where(~F.col("at_home"))
+        .groupBy(F.col("node").alias("node_a"), "pivot")
+        .agg(F.count("*").alias("lists"), F.max("length").alias("length"))
     )
+    choices = (F.max(F.struct(measure, "pivot"))["pivot"] for measure in ("lists", "length"))
+    chosen = met.groupBy("node_a").agg(F.array_distinct(F.array(*choices)).alias("pivots"))
+    return chosen.select("node_a", F.explode("pivots").alias("node_b"))
 
 
 def _crossing_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs across components that share a list and that their sketches cannot rule out."""
-    sketched = members.join(nodes.select("node", "n_shingles", "sketch"), "node")
+    """The pairs across components that share a list and that their sketches cannot rule out.
+
+    Similar texts share long runs of lists. A pair is kept at the start of a run only, which always
+    includes the first list that it shares.
+    """
+    place = F.col("place")
+    recalled = F.least(place, F.lit(RECALLED_LISTS))
+    sketched = (
+        nodes.select("node", "n_shingles", "sketch", "signatures")
+        .join(members.select("node").distinct(), "node")
+        .select("*", F.posexplode("signatures").alias("place", "signature"))
+        .withColumn("earlier", F.slice("signatures", place - recalled + 1, recalled))
+        .drop("signatures")
+        .join(members, ["node", "signature"])
+    )
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        names = ("node", "component", "at_home", "n_shingles", "sketch")
+        names = ("node", "component", "at_home", "n_shingles", "sketch", "earlier")
         return rows.select("signature", *(F.col(name).alias(f"{name}_{suffix}") for name in names))
 
     visitors = side(sketched.where(~F.col("at_home")), "a")
@@ -194,6 +222,7 @@ def _crossing_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
         (F.col("at_home_b") | (F.col("component_a") < F.col("component_b")))
         & (F.abs(size_a - size_b) * (100 + percent) <= allowed)
         & (distance * (100 + percent) <= allowed)
+        & ~F.arrays_overlap("earlier_a", "earlier_b")
     )
     return candidates.select("node_a", "node_b").distinct()
 

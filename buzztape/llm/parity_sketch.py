@@ -11,6 +11,8 @@ the pigeonhole principle such a pair has equal parts. Sets of one size band are
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,6 +25,16 @@ FOLDED_BITS = 1024
 SPARE_PARTS = 32
 
 
+class Listing(NamedTuple):
+    """A text's join keys, in an order that all texts agree on, and how common its rarest parts are.
+
+    In a group of near copies, the text that the others were made from has the most `centrality`.
+    """
+
+    signatures: np.ndarray
+    centrality: float
+
+
 class Sketches:
     """The sketches of some texts, for pairs whose Jaccard similarity is at least `percent`.
 
@@ -61,7 +73,7 @@ class Sketches:
         names = (np.repeat(counts, counts) << 32) + places_in_groups(counts)
         return combine(names.view(np.uint64), parities), cuts
 
-    def join_keys(self, frequencies: np.ndarray) -> dict[int, np.ndarray]:
+    def listings(self, frequencies: np.ndarray) -> dict[int, Listing]:
         """Per text, the signatures under which it must be listed to meet all similar texts.
 
         `frequencies` counts the sorted distinct signatures over the corpus, with 0 for those that
@@ -71,13 +83,17 @@ class Sketches:
         """
         signatures, cuts = self.parts()
         frequency = frequencies[np.unique(signatures, return_inverse=True)[1]]
-        keys: dict[int, list[np.ndarray]] = {}
+        rarest: dict[int, list[np.ndarray]] = {}
         for text, part, tolerance in cuts:
-            unshared = np.count_nonzero(frequency[part] == 0)
-            if unshared <= tolerance:
-                ranked = signatures[part][np.lexsort((signatures[part], frequency[part]))]
-                keys.setdefault(text, []).append(ranked[unshared : tolerance + 1])
-        return {text: np.concatenate(parts).view(np.int64) for text, parts in keys.items()}
+            if np.count_nonzero(frequency[part] == 0) <= tolerance:
+                ranked = part.start + np.lexsort((signatures[part], frequency[part]))
+                rarest.setdefault(text, []).append(ranked[: tolerance + 1])
+
+        def listing(parts: np.ndarray) -> Listing:
+            shared = signatures[parts[frequency[parts] > 0]]
+            return Listing(shared.view(np.int64), np.log1p(frequency[parts]).mean())
+
+        return {text: listing(np.concatenate(parts)) for text, parts in rarest.items()}
 
     def folded(self, text: int) -> np.ndarray:
         """A text's sketch folded to `FOLDED_BITS`, as 64-bit words."""

@@ -65,9 +65,9 @@ def test_sketches_lose_no_similar_pair(seed, percent):
     texts = families(seed)
     sets, sketches = list(map(shingles, texts)), Sketches(pa.array(texts), 5, percent)
     counts = np.unique(sketches.parts()[0], return_counts=True)[1]
-    keys = sketches.join_keys(np.where(counts > 1, counts, 0))
+    listed = sketches.listings(np.where(counts > 1, counts, 0))
     for i, j in similar_pairs(sets, percent):
-        assert set(keys[i]) & set(keys[j])
+        assert set(listed[i].signatures) & set(listed[j].signatures)
         differing = (sketches.folded(i) ^ sketches.folded(j)).view(np.uint64)
         assert np.bitwise_count(differing).sum() <= len(sets[i] ^ sets[j])
 
@@ -101,6 +101,22 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(verified) < 2 * len(texts)
 
 
+def test_variants_that_link_only_through_their_original_cost_few_comparisons(spark, monkeypatch):
+    chance, verified, linked = random.Random(0), [], near_dedup._linked
+    base = prose(chance, 150).split()
+    edits = [set(chance.sample(range(150), 3)) for _ in range(1000)] + [set()]
+    texts = [
+        " ".join(f"w{i}" if place in changed else word for place, word in enumerate(base))
+        for i, changed in enumerate(edits)
+    ]
+    monkeypatch.setattr(
+        near_dedup, "_linked", lambda *a: verified.append(a[1].count()) or linked(*a)
+    )
+    found = similar_groups(table(spark, numbered(texts))).collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(verified) < 4 * len(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " "], ["all alone"]])
 def test_nothing_to_link(spark, texts):
     found = similar_groups(table(spark, numbered(texts))).select("component_id", "kept")
