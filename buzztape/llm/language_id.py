@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from buzztape.llm import byte_gru
 from buzztape.llm.byte_gru import PADDING
-from buzztape.llm.runtime import joined_bytes, list_array, places_in_groups, with_computed
-from buzztape.operators.rows import top_per_group
+from buzztape.llm.documents import uniform
+from buzztape.llm.runtime import joined_bytes, list_array, places_in_groups, settle, with_computed
+from buzztape.operators.joins import dimension_join
 
 UNDETERMINED = "und"
 
@@ -99,9 +100,9 @@ def fit(
 ) -> LanguageModel:
     """Train on `text` and `lang`. Rows with a null `lang` or without a letter are not used.
 
-    The sample is one excerpt from each of at most `rows_per_language` texts per language and
-    `max_rows` in all. It is chosen by hash, so neither row order nor partitioning matters. Give
-    more `units` and `steps` for more than a handful of languages.
+    The sample is one excerpt from each of about `rows_per_language` distinct texts per language,
+    and at most `max_rows` in all. It is chosen by hash in the scan, so neither row order nor
+    partitioning matters. Give more `units` and `steps` for more than a handful of languages.
     """
     luck = F.xxhash64("text", F.lit(seed))
     start = F.pmod(luck, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
@@ -110,8 +111,12 @@ def fit(
         F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)).alias("excerpt"),
         luck.alias("luck"),
     )
-    chosen = top_per_group(excerpts, ["lang"], ["luck"], rows_per_language, "place")
-    sample = chosen.orderBy("place", "lang").limit(max_rows).collect()
+    rate = rows_per_language / F.approx_count_distinct("luck")
+    rates = settle(excerpts.groupBy("lang").agg(rate.alias("rate"))).rows
+    turn = (uniform("luck") / F.col("rate")).alias("turn")
+    drawn = dimension_join(excerpts, rates, ["lang"]).select(turn, "lang", "excerpt")
+    chosen = drawn.where(F.col("turn") < 1).distinct()
+    sample = chosen.orderBy("turn", "lang").limit(max_rows).collect()
 
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     random = np.random.default_rng(seed)
