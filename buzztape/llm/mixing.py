@@ -60,14 +60,14 @@ class Mix:
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mix as rows of `docs`, repeats included, shard by shard in shuffled order."""
+        """The mix as rows of `docs`, repeats included: one shuffled partition per shard."""
         drawn = attach_rows(self.draws, docs, ["source"])
         words = F.split("document.text", f"(?<=[^{SPACE}])(?=[{SPACE}])")
         opening = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), opening).otherwise(F.col("document.text"))
         return (
             drawn.withColumn("document", F.col("document").withField("text", text))
-            .repartition(self.shards, "shard")
+            .repartitionById(self.shards, "shard")
             .sortWithinPartitions("shard", "shuffle_key")
             .select("document.*")
         )
