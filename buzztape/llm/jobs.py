@@ -38,7 +38,7 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     docs = _read(spark, data_dir, "documents").select(
         "doc_id", "text", F.xxhash64("text").alias("text_hash")
     )
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model_path), model_path)
+    decoded = sentence_pieces.encode(docs, model_path, spell_back=True)
     return decoded.select(
         "doc_id",
         "token_ids",

@@ -29,6 +29,7 @@ CHUNK_CHARS = 1 << 15
 CHUNKS_PER_GROUP = 256
 
 _IDS = pa.schema({"token_ids": pa.list_(pa.int32())})
+_TEXT = pa.schema({"text": pa.string()})
 _CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _BOUNDS = pa.struct({"entry": pa.int32(), "leaving": pa.int32()})
 _MATRIX = pa.schema({"matrix": pa.list_(pa.struct([*_BOUNDS, ("weight", pa.float64())]))})
@@ -39,12 +40,15 @@ def encode(
     model_path: str | None = None,
     chunk_chars: int = CHUNK_CHARS,
     chunks_per_group: int = CHUNKS_PER_GROUP,
+    spell_back: bool = False,
 ) -> DataFrame:
     """Replace `text` by `token_ids`. Only texts of more than one chunk are shuffled.
 
     A null text has null ids, and an empty one none. Every row gives one row, whatever its other
     columns hold and however often it repeats; a column `token_ids` is replaced. BPE ties go to the
     leftmost merge, as in SentencePiece itself. An empty table gives no rows.
+
+    With `spell_back`, `text` stays, as `decode` would give it, without a second trip to Python.
     """
     lattice = Lattice(tokenizer_file(model_path, DEFAULT_MODEL))
     if chunk_chars <= lattice.vocabulary.longest:
@@ -52,14 +56,16 @@ def encode(
     model = docs.sparkSession.sparkContext.broadcast(lattice)
 
     def encode_whole(texts: pa.Array) -> list:
-        return [model.value.encode(model.value.vocabulary.normalise(texts))]
+        vocabulary = model.value.vocabulary
+        ids = model.value.encode(vocabulary.normalise(texts))
+        ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        return [ids, vocabulary.decode(ids) if spell_back else [None] * len(ids)]
 
     others = F.struct("*").withField("token_ids", F.lit(0)).dropFields("text")
     rows = docs.select("text", others.alias("others"))
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
     # A single chunk has no boundary to choose a state for, so it is traced back where it is.
-    short = with_computed(rows.where(~is_long), encode_whole, ["text"], _IDS)
-    short = short.select("others", F.when(F.isnotnull("text"), F.col("token_ids")))
+    short = with_computed(rows.where(~is_long), encode_whole, ["text"], pa.schema([*_IDS, *_TEXT]))
 
     chunks = settle(_chunks(rows.where(is_long), model, chunk_chars)).rows
     bounded = chunks.join(_scan(_matrices(chunks, model), chunks_per_group), ["row", "chunk"])
@@ -71,8 +77,10 @@ def encode(
             F.flatten(_in_order("chunk", "token_ids")).alias("token_ids"),
         )
     )
+    long = decode(long, model_path) if spell_back else long
+    both = short.unionByName(long.drop("row"), allowMissingColumns=True)
     encoded = F.col("others").withField("token_ids", F.col("token_ids")).alias("encoded")
-    return long.drop("row").union(short).select(encoded).select("encoded.*")
+    return both.select(encoded, "text").select("encoded.*", *(["text"] if spell_back else []))
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -87,7 +95,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     def spell(ids: pa.Array) -> list:
         return [model.value.decode(ids)]
 
-    return with_computed(encoded, spell, ["token_ids"], pa.schema({"text": pa.string()}))
+    return with_computed(encoded, spell, ["token_ids"], _TEXT)
 
 
 def _chunks(rows: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
