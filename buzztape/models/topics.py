@@ -30,6 +30,15 @@ HASH_BUCKETS = 2**15
 ITERATIONS = 20
 WORDS_SHOWN = 10
 
+# A topic's prior weight over all buckets. Most are empty, and more would starve the small topics.
+TOPIC_PRIOR = 100
+
+# Every word is credited with this many uses beyond chance, so that none weighs nothing.
+FOCUS_SMOOTHING = 0.1
+
+# Lets a few telling words outweigh the prior of an even mix of topics.
+WEIGHT_SCALE = 5
+
 # The fit depends on how the documents are partitioned, so that follows their number alone.
 DOCUMENTS_PER_TASK = 250
 
@@ -54,7 +63,12 @@ def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataF
     tasks = math.ceil(documents.totals["tickers"] / DOCUMENTS_PER_TASK)
     corpus = documents.rows.repartition(tasks, "ticker").sortWithinPartitions("ticker")
     model = LDA(
-        k=topic_count, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed
+        k=topic_count,
+        maxIter=ITERATIONS,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        topicConcentration=TOPIC_PRIOR / HASH_BUCKETS,
+        seed=seed,
     ).fit(corpus)
     mixture = F.posexplode(vector_to_array(F.col("topicDistribution")))
     shares = model.transform(corpus).select("ticker", mixture.alias("topic_id", "topic_share"))
@@ -63,11 +77,14 @@ def ticker_topics(mentions: DataFrame, topic_count: int, seed: int = 0) -> DataF
     mixtures = shares.groupBy("ticker").agg(
         F.collect_list(F.struct("topic_id", "topic_share")).alias("topics")
     )
+    # A word that all topics share describes none of them.
+    exclusivity = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
     in_topics = (
         dimension_join(weights, mixtures, ["ticker"], elements=shares)
         .select("word", "weight", F.inline("topics"))
         .groupBy("topic_id", "word")
         .agg(F.sum(F.col("weight") * F.col("topic_share")).alias("weight"))
+        .withColumn("weight", F.col("weight") * exclusivity)
     )
     by_share = Window.partitionBy("ticker").orderBy(F.desc("topic_share"), "topic_id")
     return (
@@ -96,9 +113,10 @@ def _word_counts(mentions: DataFrame) -> DataFrame:
 def _word_weights(counts: DataFrame) -> DataFrame:
     """Per ticker, the `weight` of each word that it draws more often than the forum does.
 
-    That is the Poisson deviance of its uses over those expected, but no more than the uses, on a
-    logarithmic scale so that the busiest ticker does not set all topics. A ticker with nothing
-    characteristic, such as the only one, is weighed by its plain uses.
+    The `excess` is the Poisson deviance of a word's uses over those expected, at most the uses. It
+    is scaled by the word's `focus`: the share of all its uses that chance cannot explain, which is
+    near 0 for small talk. The logarithm keeps the busiest ticker from setting all topics. A ticker
+    with nothing characteristic, such as the only one, is weighed by its plain uses.
     """
     of_words = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
     of_tickers = stage(
@@ -109,11 +127,16 @@ def _word_weights(counts: DataFrame) -> DataFrame:
     deviance = uses * F.log(uses / expected) - (uses - expected)
     totalled = dimension_join(lookup_join(counts, of_words, ["word"]), of_tickers.rows, ["ticker"])
     excess = F.when(uses > expected, F.least(uses, deviance)).otherwise(0.0).alias("excess")
-    scored = stage(totalled.select("ticker", "word", "uses", excess)).rows
+    unexplained = F.greatest(uses - (F.sqrt(expected) + 1) ** 2, F.lit(0.0)).alias("unexplained")
+    scored = stage(totalled.select("ticker", "word", "uses", excess, unexplained)).rows
+
+    focus = (F.sum("unexplained") + FOCUS_SMOOTHING) / (F.sum(uses) + 1)
+    focused = lookup_join(scored, scored.groupBy("word").agg(focus.alias("focus")), ["word"])
     peaks = scored.groupBy("ticker").agg(F.max("excess").alias("peak"))
-    weight = F.log1p(F.when(F.col("peak") >= 1, F.col("excess")).otherwise(uses))
-    weighed = dimension_join(scored, peaks, ["ticker"]).withColumn("weight", weight)
-    return weighed.where(F.col("weight") > 0).select("ticker", "word", "weight")
+    strength = F.when(F.col("peak") >= 1, F.col("excess")).otherwise(uses)
+    weight = (WEIGHT_SCALE * F.log1p(strength * F.col("focus"))).alias("weight")
+    weighed = dimension_join(focused, peaks, ["ticker"]).select("ticker", "word", weight)
+    return weighed.where(F.col("weight") > 0)
 
 
 def _documents(weights: DataFrame) -> DataFrame:
