@@ -14,6 +14,10 @@ _GOLDEN, _MIX_A, _MIX_B = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
 )
 
+# Words of up to two machine words are hashed in numpy, and the few longer ones one by one.
+_SHORT_BYTES = 16
+_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of unsigned 64-bit numbers."""
@@ -27,11 +31,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def total_words(texts: pa.Array) -> int:
     """The number of words in all the texts together."""
-    data, lengths = joined_bytes(texts)
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    continues = np.roll(in_word, 1)
-    continues[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
-    return int(np.count_nonzero(in_word & ~continues))
+    return len(_word_spans(*joined_bytes(texts))[0])
 
 
 class Words:
@@ -42,16 +42,11 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-        flat = pieces.flatten().cast(pa.binary())
-        # White space at either end of a text leaves an empty piece.
-        is_word = pc.binary_length(flat).to_numpy() > 0
-        coded = flat.dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        self.hashes = hashes[coded.indices.to_numpy()[is_word]]
-        self.owners = pc.list_parent_indices(pieces).to_numpy()[is_word]
-        self.counts = np.bincount(self.owners, minlength=len(texts))
+        data, lengths = joined_bytes(pc.ascii_lower(texts))
+        starts, sizes = _word_spans(data, lengths)
+        self.hashes = _hash_spans(data, starts, sizes)
+        self.counts = np.diff(np.searchsorted(starts, np.cumsum(lengths)), prepend=0)
+        self.owners = np.repeat(np.arange(len(texts)), self.counts)
         self.places = places_in_groups(self.counts)
 
     def ending_at_each(self, order: int) -> np.ndarray:
@@ -66,3 +61,27 @@ class Words:
         """The n-grams of exactly `order` words, and the text that each belongs to."""
         whole = self.places >= order - 1
         return self.ending_at_each(order)[whole], self.owners[whole]
+
+
+def _word_spans(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts in the joined bytes of some texts, and its number of bytes."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[:-1] & in_word[1:]
+    continues[np.cumsum(lengths)] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    return starts, np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    padded = data.tobytes() + bytes(_SHORT_BYTES)
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    hashes = sizes.view(np.uint64)
+    for offset in range(0, _SHORT_BYTES, 8):
+        part = eight_bytes_from[starts + offset] & _LEADING_BYTES.take(sizes - offset, mode="clip")
+        hashes = combine(hashes, part)
+    long = np.flatnonzero(sizes > _SHORT_BYTES)
+    spans = zip(starts[long].tolist(), (starts + sizes)[long].tolist())
+    digests = (xxhash.xxh3_64_intdigest(padded[start:stop]) for start, stop in spans)
+    hashes[long] = np.fromiter(digests, np.uint64, len(long))
+    return hashes
