@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -46,12 +46,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Whatever is missing or unreadable in a row nulls that column only.
     """
-    cells = F.transform(_table_rows(), lambda row: markup.children(row, "td"))
     rows = fill_cores(pages, "page_id").select(
-        "page_id", "process_datetime", F.posexplode(cells).alias("position", "cells")
+        "page_id", "process_datetime", F.posexplode(_table_cells()).alias("position", "cells")
     )
-    names, fields = _raw_fields(F.col("cells"))
-    cleaned = F.transform(fields, markup.plain_text)
+    names, cleaned = _cell_texts()
     text = {name: F.col("texts")[index] for index, name in enumerate(names)}
     return rows.withColumn("texts", once(cleaned)).select(
         "page_id",
@@ -129,13 +127,21 @@ def run_health(pages: DataFrame) -> DataFrame:
     )
 
 
+# These expressions take thousands of calls to the JVM to build, and are the same for every table.
+@cache
 def _table_rows() -> Column:
     return markup.children(markup.table_body(F.col("html"), ORDER_TABLE_ID), "tr")
 
 
-def _raw_fields(cells: Column) -> tuple[list[str], Column]:
-    """The names of the values, and the markup that holds each, by the layout of the eight cells."""
-    rank, symbol, company, price, buys, split, sells, news = (F.get(cells, n) for n in range(8))
+@cache
+def _table_cells() -> Column:
+    return F.transform(_table_rows(), lambda row: markup.children(row, "td"))
+
+
+@cache
+def _cell_texts() -> tuple[list[str], Column]:
+    """The names of a row's values, and the text of each, by the layout of its eight `cells`."""
+    rank, symbol, company, price, buys, split, sells, news = (F.get("cells", n) for n in range(8))
     in_spans = {"rank": rank, "symbol": symbol, "price_move": price, "buys": buys, "sells": sells}
     spans = F.transform(F.array(*in_spans.values()), lambda x: markup.first_element(x, "span"))
     others = {
@@ -145,7 +151,8 @@ def _raw_fields(cells: Column) -> tuple[list[str], Column]:
         "headline": markup.first_attribute(news, "a", "title"),
         "link": markup.first_attribute(news, "a", "href"),
     }
-    return [*in_spans, *others], F.concat(spans, F.array(*others.values()))
+    fields = F.concat(spans, F.array(*others.values()))
+    return [*in_spans, *others], F.transform(fields, markup.plain_text)
 
 
 def _quantity(text: Column) -> Column:
