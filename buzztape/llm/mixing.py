@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from buzztape.llm.documents import SPACE, attach_rows, identity, word_count
 from buzztape.llm.hypergeometric import split_quotas
 from buzztape.llm.runtime import settle
+from buzztape.operators.joins import dimension_join
 
-# The table of sources is sorted in one task and broadcast, so more than this many are refused.
-MAX_SOURCES = 100_000
+# A node of the splitting tree holds this many quotas. Any further source adds its blocks to one of
+# these pools, and the pool's permutation spreads them over the shards.
+POOLS = 256
 
 SHARD_WORDS = 8 << 20
 MIN_SHARDS = 16
@@ -97,7 +99,8 @@ def plan_mix(
 
     A null source is a source of its own. Null and wordless texts have size 0 and are never drawn.
     Repeated rows and null ids are documents like any other, and the plan depends only on the rows
-    and the seed. Other columns are ignored, and an empty table gives an empty mix.
+    and the seed. There may be any number of sources. Other columns are ignored, and an empty table
+    gives an empty mix.
     """
     sized = settle(
         docs.select(
@@ -112,14 +115,15 @@ def plan_mix(
     budget = share * sized.totals["words"]
     shards = shards or max(MIN_SHARDS, math.ceil(budget / SHARD_WORDS))
     sources = _source_targets(sized.rows, weight, budget, max_epochs)
-    sources = sources.withColumn("goal", F.round("target").cast("long"))
-    sources = settle(sources.withColumn("quota", F.ceil(F.col("goal") / block_words))).rows
+    sources = settle(_with_quotas(sources, block_words)).rows
 
-    named = F.broadcast(sources.withColumnRenamed("source", "name"))
-    documents = sized.rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    # Inside a struct, a null source equals itself.
+    name = F.struct("source").alias("name")
+    named = sources.select(name, "*").drop("source")
+    documents = dimension_join(sized.rows.select(name, "*"), named, ["name"]).drop("name")
     uses = _stream(_with_offsets(documents, sized.totals["rows"], seed), max_epochs, trim)
-    uses = uses.withColumn("block", F.floor(F.col("position") / block_words))
-    draws = uses.join(_drawn_blocks(sources, shards, seed), ["source_no", "block"]).select(
+    uses = uses.withColumn("block", F.col("first_block") + F.floor(F.col("position") / block_words))
+    draws = uses.join(_drawn_blocks(sources, shards, seed), ["pool", "block"]).select(
         "row",
         "doc_id",
         "text_hash",
@@ -133,30 +137,48 @@ def plan_mix(
 
 
 def _source_targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -> DataFrame:
-    """Fill all sources at a rate proportional to their weight, each until it is full.
-
-    If the sources that fill first are taken as full and the others share the rest, that gives a
-    level of words per weight. The true level is the highest of those.
-    """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = settle(totals, rows=F.count("*"))
-    if sources.totals["rows"] > MAX_SOURCES:
-        raise ValueError(f"A mix can have {MAX_SOURCES} sources; group them first.")
+    """Share the budget by weight, and then what full sources cannot take, until none overflows."""
+    weighted = _numbered_sources(sized).withColumn(
+        "weight", F.greatest(weight.cast("double"), F.lit(0.0))
+    )
+    sources = settle(weighted).rows
     room, own_weight = F.col("source_size") * float(max_epochs), F.col("weight")
-    filling = Window.orderBy(F.try_divide(room, own_weight).asc_nulls_last(), "source_no")
-    full = F.sum(room).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum(own_weight).over(
-        Window.orderBy(F.try_divide(room, own_weight).desc_nulls_first(), F.desc("source_no"))
+    words_per_weight, full_before = 0.0, -1
+    while True:
+        is_full = room <= words_per_weight * own_weight
+        full, filled, open_weight = sources.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, room)), F.sum(F.when(~is_full, own_weight))
+        ).first()
+        if full <= full_before or not open_weight:
+            break
+        words_per_weight, full_before = (budget - (filled or 0)) / open_weight, full
+    target = F.least(room, words_per_weight * own_weight).alias("target")
+    return sources.select("source", "source_no", "source_size", target)
+
+
+def _numbered_sources(sized: DataFrame) -> DataFrame:
+    """Each `source` with its `source_size`, and its `source_no` from 1 by name, null last."""
+    by_name = F.asc_nulls_last("source")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    ranged = settle(totals.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
+    # This table has one row per partition, however many sources there are.
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranged.rows.groupBy("range").count().select("range", before.alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(by_name))
+    return ranged.rows.join(F.broadcast(starts), "range").select(
+        "source", "source_size", number.cast("int").alias("source_no")
     )
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
+
+
+def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
+    """Add the `goal` in words, the `quota` in blocks, the `pool` and the `first_block` in that."""
+    quota = F.col("quota")
+    in_pool = Window.partitionBy("pool").orderBy("source_no")
     return (
-        sources.rows.withColumn(
-            "source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-        )
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("level", F.try_divide(budget - F.coalesce(full, F.lit(0.0)), open_weight))
-        .withColumn("target", F.least(room, level * own_weight))
-        .select("source", "source_no", "source_size", "target")
+        sources.withColumn("goal", F.round("target").cast("long"))
+        .withColumn("quota", F.ceil(F.col("goal") / block_words))
+        .withColumn("pool", (F.col("source_no") - 1) % POOLS + 1)
+        .withColumn("first_block", F.sum(quota).over(in_pool) - quota)
     )
 
 
@@ -192,10 +214,11 @@ def _stream(documents: DataFrame, max_epochs: int, trim: bool) -> DataFrame:
 
 
 def _drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The `shard` of each `block` of each source."""
-    quotas = sources.select("source_no", "quota")
-    ranges = settle(split_quotas(quotas, shards, seed)).rows.join(F.broadcast(quotas), "source_no")
+    """The `shard` of each `block` of each `pool`."""
+    quotas = sources.groupBy("pool").agg(F.sum("quota").alias("quota"))
+    dealt = settle(split_quotas(quotas.withColumnRenamed("pool", "source_no"), shards, seed)).rows
+    ranges = dealt.withColumnRenamed("source_no", "pool").join(F.broadcast(quotas), "pool")
     turns = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
-    shifted = F.col("turn").cast("decimal(18,0)") * _STRIDE + F.hash("source_no", F.lit(seed))
+    shifted = F.col("turn").cast("decimal(18,0)") * _STRIDE + F.hash("pool", F.lit(seed))
     block = F.pmod(shifted, F.col("quota")).cast("long")
-    return ranges.withColumn("turn", turns).select("shard", "source_no", block.alias("block"))
+    return ranges.withColumn("turn", turns).select("shard", "pool", block.alias("block"))

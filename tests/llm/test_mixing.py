@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzztape.llm.hypergeometric import hypergeometric, split_quotas
-from buzztape.llm.mixing import cyclic_weights, plan_mix
+from buzztape.llm.mixing import POOLS, cyclic_weights, plan_mix
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, numbered, prose, table, words_of
 
@@ -83,6 +83,20 @@ def test_whole_documents_come_near_the_targets_in_any_row_order(spark):
     assert again.rows(docs).collect() == mixed
 
 
+def test_many_sources_share_the_pools_and_keep_exact_quotas(large_spark):
+    # One-word sources beside a hot one and a null one, which sort last.
+    names = [f"site{number:04}" for number in range(4 * POOLS + 2)]
+    rows = [(i, "w", None, name) for i, name in enumerate(names + ["z"] * 1000 + [None] * 29)]
+    mix = plan_mix(table(large_spark, rows), cyclic_weights(1, 2, 3), shards=4, block_words=1)
+    report, taken = mix.report().collect(), Counter()
+    for row in report:
+        taken[row.source] += row.taken
+    assert len(report) == len(rows)
+    assert taken == {name: place % 3 + 1 for place, name in enumerate([*names, "z", None])}
+    loads = Counter(shard for row in report for shard in row.shards)
+    assert sorted(loads.values()) == [513, 514, 514, 514]
+
+
 def test_weightless_sources_and_too_large_a_share(spark):
     rows = [(0, "one two", None, "a"), (1, "three", None, "b")]
     mix = plan_mix(table(spark, rows), F.when(F.col("source") == "a", 1), share=10)
