@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, returned as groups of linked documents.
+"""An exact Jaccard self-join on word shingles, returned as groups of documents or as pairs.
 
 1. Every text's parity sketch is cut into parts, which are counted over the whole corpus. A text is
    listed under its rarest parts; most texts share none of those and are done.
@@ -7,6 +7,8 @@
    copies with a linear number of comparisons, however large it is.
 4. Nodes that share a list but not yet a component are joined, filtered by size and by the Hamming
    distance of their sketches, and verified. No link between components can be missed.
+
+Where every pair is wanted, step 3 is left out and each node is a component of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from itertools import count
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +52,14 @@ _PROFILES = pa.schema(
         "shingles": pa.binary(),
     }
 )
+_OVERLAP = pa.schema({"intersection": pa.int64(), "union": pa.int64()})
+
+
+class Links(NamedTuple):
+    """A join's result: the similar `pairs` of classes, and the class of each of the `members`."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def similar_groups(
@@ -65,20 +76,9 @@ def similar_groups(
     their ids repeat, and a null id ranks last. Texts of any length are compared whole. Other
     columns are ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be at least 1, and percent from 1 to 100")
-    profiles = _profiles(Blocks.pack(docs, block_bytes), width, percent)
-    precedence = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "row")
-    sets = settle(
-        profiles.where("is_listed")
-        .groupBy("set_id")
-        .agg(F.min("row").alias("node"), F.min(precedence).alias("best"), F.count("*").alias("n"))
-    ).rows
-    nodes = profiles.withColumnRenamed("row", "node")
-    listings = nodes.join(sets, "node", "left_semi").select(
-        "node", "centrality", F.explode("signatures").alias("signature")
-    )
-    stars = _components(settle(listings).rows, nodes.where("is_listed"), percent)
+    profiles = _profiles(docs, width, percent, block_bytes)
+    sets, nodes, listings = _distinct_sets(profiles)
+    stars = _components(listings, nodes, percent)
 
     placed = settle(_with_component(sets, stars)).rows
     groups = placed.groupBy("component").agg(
@@ -95,8 +95,58 @@ def similar_groups(
     )
 
 
-def _profiles(blocks: Blocks, width: int, percent: int) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> Links:
+    """Every link behind `similar_groups`. Rows with the same set are a class and are not paired.
+
+    `pairs` has `class_a`, `class_b`, `intersection`, `union` and `jaccard`, once per pair with the
+    lesser class first. `members` has, per row, `doc_id`, `n_shingles`, `class_id` (the least
+    `doc_id` with the same set) and `n_links`: the number of other rows that it is linked with.
+
+    A null or wordless text is a class of its own without links. Rows are separate documents even
+    if they or their ids repeat, and a null id ranks last. Texts are compared whole. Other columns
+    are ignored, and an empty table gives no rows. Many different texts that are all alike have
+    quadratically many pairs; `similar_groups` does not need those and is the one to deduplicate by.
+    """
+    profiles = _profiles(docs, width, percent, block_bytes)
+    sets, nodes, listings = _distinct_sets(profiles)
+    listed = _contested(listings.withColumn("component", F.col("node")), 0).rows
+    ends = ("node_a", "node_b")
+    met = _crossing_pairs(listed, nodes, percent).select(F.least(*ends), F.greatest(*ends))
+    candidates = settle(met.toDF(*ends).distinct(), rows=F.count("*"))
+    links = settle(_verified(candidates, nodes, percent)).rows
+    for side in "ab":
+        end = sets.select(F.col("node").alias(f"node_{side}"), F.struct("best", "n").alias(side))
+        links = lookup_join(links, end, [f"node_{side}"], "inner", candidates.totals["rows"])
+    links = settle(links).rows
+
+    pairs = links.select(
+        F.least("a.best", "b.best")["doc_id"].alias("class_a"),
+        F.greatest("a.best", "b.best")["doc_id"].alias("class_b"),
+        "intersection",
+        "union",
+        (F.col("intersection") / F.col("union")).alias("jaccard"),
+    )
+    partners = (
+        links.select("node_a", "b.n")
+        .union(links.select("node_b", "a.n"))
+        .groupBy(F.col("node_a").alias("node"))
+        .agg(F.sum("n").alias("partners"))
+    )
+    members = lookup_join(profiles, sets.join(partners, "node", "left"), ["set_id"]).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("best.doc_id", "doc_id").alias("class_id"),
+        (F.zeroifnull(F.col("n") - 1) + F.zeroifnull("partners")).alias("n_links"),
+    )
+    return Links(pairs, members)
+
+
+def _profiles(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """Each document's set. Only those that may have a partner keep their sketch and shingles."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be at least 1, and percent from 1 to 100")
 
     def profile(documents: pa.RecordBatch, found: list[np.ndarray]) -> list:
         sketches = sketch(documents["text"])
@@ -114,6 +164,7 @@ def _profiles(blocks: Blocks, width: int, percent: int) -> DataFrame:
             *zip(*map(details, range(len(documents)))),
         ]
 
+    blocks = Blocks.pack(docs, block_bytes)
     sketch = partial(Sketches, width=width, percent=percent)
     frequencies = repeated_key_counts(blocks, lambda texts: sketch(texts).parts()[0])
     profiles = settle(blocks.with_counts([frequencies.rows], profile, _PROFILES))
@@ -122,6 +173,24 @@ def _profiles(blocks: Blocks, width: int, percent: int) -> DataFrame:
     return profiles.rows
 
 
+def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sets that may have partners, their profiles by `node`, and the lists that they are on.
+
+    A set has its `node`, its number of rows `n`, and the `best` of those rows.
+    """
+    precedence = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "row")
+    sets = settle(
+        profiles.where("is_listed")
+        .groupBy("set_id")
+        .agg(F.min("row").alias("node"), F.min(precedence).alias("best"), F.count("*").alias("n"))
+    ).rows
+    nodes = profiles.withColumnRenamed("row", "node")
+    listings = nodes.join(sets, "node", "left_semi").select(
+        "node", "centrality", F.explode("signatures").alias("signature")
+    )
+    return sets, nodes.where("is_listed"), settle(listings).rows
+
+
 def _components(listings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame | None:
     """Edges from each linked node (`high`) to the least of its component (`low`)."""
     stars = None
@@ -230,32 +299,36 @@ def _crossing_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
 def _linked(
     stars: DataFrame | None, pairs: DataFrame, nodes: DataFrame, percent: int
 ) -> DataFrame | None:
-    """Verify candidate pairs on their shingle sets, and merge the links into the components."""
+    """Verify candidate pairs, and merge the links into the components."""
+    candidates = settle(pairs, rows=F.count("*"))
+    if not candidates.totals["rows"]:
+        return stars
+    links = _verified(candidates, nodes, percent).select(
+        F.greatest("node_a", "node_b").alias("high"), F.least("node_a", "node_b").alias("low")
+    )
+    edges = settle(links if stars is None else links.unionByName(stars), rows=F.count("*"))
+    candidates.discard()
+    return connected_stars(edges.rows, edges.totals["rows"])
 
-    def verify(firsts: pa.Array, seconds: pa.Array) -> list:
-        similar = []
+
+def _verified(candidates: Staged, nodes: DataFrame, percent: int) -> DataFrame:
+    """The candidates whose shingle sets are similar, with their `intersection` and `union`."""
+
+    def overlap(firsts: pa.Array, seconds: pa.Array) -> list:
+        intersections, unions = [], []
         for pair in zip(firsts, seconds):
             both = np.concatenate([np.frombuffer(side.as_buffer(), np.uint64) for side in pair])
             both.sort(kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            similar.append(100 * shared >= percent * (len(both) - shared))
-        return [similar]
+            intersections.append(int(np.count_nonzero(both[1:] == both[:-1])))
+            unions.append(len(both) - intersections[-1])
+        return [intersections, unions]
 
     def shingles(suffix: str) -> DataFrame:
         return nodes.select("node", "shingles").toDF(f"node_{suffix}", f"shingles_{suffix}")
 
-    candidates = settle(pairs, rows=F.count("*"))
-    if not candidates.totals["rows"]:
-        return stars
     loaded = lookup_join(
         candidates.rows, shingles("b"), ["node_b"], "inner", candidates.totals["rows"]
     ).join(shingles("a"), "node_a")
-    verified = with_computed(
-        loaded, verify, ["shingles_a", "shingles_b"], pa.schema({"is_similar": pa.bool_()})
-    )
-    links = verified.where("is_similar").select(
-        F.greatest("node_a", "node_b").alias("high"), F.least("node_a", "node_b").alias("low")
-    )
-    edges = settle(links if stars is None else links.unionByName(stars), rows=F.count("*"))
-    candidates.discard()
-    return connected_stars(edges.rows, edges.totals["rows"])
+    measured = with_computed(loaded, overlap, ["shingles_a", "shingles_b"], _OVERLAP)
+    similar = measured.where(100 * F.col("intersection") >= percent * F.col("union"))
+    return similar.select("node_a", "node_b", *_OVERLAP.names)

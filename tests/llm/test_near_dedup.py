@@ -89,6 +89,34 @@ def test_components_equal_those_of_all_pairs(request, session, width, percent):
     assert all(row.doc_id == row.component_id for row in found if row.kept)
 
 
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark):
+    rows = numbered(families(5)) + awkward_rows()
+    sets = [frozenset(shingles(row[1])) for row in rows]
+    classes = [
+        min({row[0] for row, other in zip(rows, sets) if other == own} - {None}, default=None)
+        if own
+        else doc_id
+        for (doc_id, *_), own in zip(rows, sets)
+    ]
+    linked, expected = similar_pairs(sets, 80), {}
+    for i, j in linked:
+        if sets[i] != sets[j]:
+            ends = sorted((classes[i], classes[j]), key=lambda name: (name is None, name))
+            shared, either = len(sets[i] & sets[j]), len(sets[i] | sets[j])
+            expected[frozenset((sets[i], sets[j]))] = (*ends, shared, either, shared / either)
+    degrees = Counter(end for pair in linked for end in pair)
+
+    found = near_dedup.similar_pairs(table(spark, rows), block_bytes=20_000)
+    assert len(expected) > 50
+    assert_rows(found.pairs, list(expected.values()))
+    members = [(row[0], len(sets[i]), classes[i], degrees[i]) for i, row in enumerate(rows)]
+    assert_rows(found.members, members)
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert [part.collect() for part in near_dedup.similar_pairs(table(spark, []))] == [[], []]
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     chance, verified, linked = random.Random(0), [], near_dedup._linked
     base = prose(chance, 150).split()
