@@ -123,7 +123,9 @@ def plan_mix(
     documents = dimension_join(sized.rows.select(name, "*"), named, ["name"]).drop("name")
     uses = _stream(_with_offsets(documents, sized.totals["rows"], seed), max_epochs, trim)
     uses = uses.withColumn("block", F.col("first_block") + F.floor(F.col("position") / block_words))
-    draws = uses.join(_drawn_blocks(sources, shards, seed), ["pool", "block"]).select(
+    # Spark would broadcast the blocks, since it judges them by the few ranges that they come from.
+    blocks = _drawn_blocks(sources, shards, seed).hint("merge")
+    draws = uses.join(blocks, ["pool", "block"]).select(
         "row",
         "doc_id",
         "text_hash",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -97,6 +98,12 @@ def test_many_sources_share_the_pools_and_keep_exact_quotas(large_spark):
     assert sorted(loads.values()) == [513, 514, 514, 514]
 
 
+def test_blocks_are_never_broadcast(spark, capsys):
+    plan_mix(table(spark, numbered(["one two", "three"])), cyclic_weights(1)).draws.explain()
+    joins = re.findall(r"(\w+Join) \[pool#\w+, block#", capsys.readouterr().out)
+    assert joins == ["SortMergeJoin"]
+
+
 def test_weightless_sources_and_too_large_a_share(spark):
     rows = [(0, "one two", None, "a"), (1, "three", None, "b")]
     mix = plan_mix(table(spark, rows), F.when(F.col("source") == "a", 1), share=10)
