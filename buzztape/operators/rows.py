@@ -37,12 +37,57 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def sums_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slab: Column,
+    order: Sequence[Column | str],
+    /,
+    **values: Column,
+) -> DataFrame:
+    """Add, for each of `values`, its sum over the earlier rows of the same keys; 0 for the first.
+
+    Rows are ordered by `slab`, then by `order`. Each slab is summed in a window of its own and
+    only the slabs' totals meet, so a huge group is spread over many tasks. Null is a key like any
+    other. `rows` is read twice.
+    """
+    cells = rows.withColumn("cell", F.struct(F.struct(*keys).alias("keys"), slab.alias("slab")))
+    earlier = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy("cell").orderBy(*order).rowsBetween(*earlier)
+    across = Window.partitionBy("cell.keys").orderBy("cell.slab").rowsBetween(*earlier)
+    carried = F.struct(*(F.sum(name).over(across).alias(name) for name in values))
+    later_slabs = (
+        cells.groupBy("cell")
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select("cell", carried.alias("carried"), F.count("*").over(across).alias("slabs_before"))
+        .where(F.col("slabs_before") > 0)
+        .drop("slabs_before")
+    )
+    sums = {
+        name: F.zeroifnull(F.col("carried")[name]) + F.zeroifnull(F.sum(value).over(within))
+        for name, value in values.items()
+    }
+    # The window needs the partitioning and order of a merge join anyway.
+    joined = cells.join(later_slabs.hint("merge"), "cell", "left")
+    return joined.withColumns(sums).drop("cell", "carried")
+
+
 def number_in_order(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 by a unique, non-null numeric column. Also returns their count.
 
-    Quantiles cut the column into ranges of about equal size, however its values are spread. A
-    row's number is its place within its range plus the exact size of the ranges before.
+    A row's number is its place within its range plus the exact size of the ranges before.
     """
+    ranged = with_ranges(rows, order)
+    sizes = dict(ranged.groupBy("range").count().collect())
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
+    starts = list(accumulate(in_order, initial=0))
+    start = F.get(_numbers(starts, "long"), F.col("range"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(order))
+    return ranged.withColumn(name, start + place).drop("range"), starts[-1]
+
+
+def with_ranges(rows: DataFrame, order: str) -> DataFrame:
+    """Add `range`, which cuts a non-null numeric column into about equal parts at its quantiles."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
     shares = _numbers([step / ranges for step in range(ranges)], "double")
@@ -50,11 +95,7 @@ def number_in_order(rows: DataFrame, order: str, name: str) -> tuple[DataFrame,
     cuts = rows.agg(quantiles).first()[0] or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="range").transform(rows)
-    sizes = dict(ranged.groupBy("range").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(len(splits))), initial=0))
-    start = F.get(_numbers(starts, "long"), F.col("range").cast("int"))
-    place = F.row_number().over(Window.partitionBy("range").orderBy(order))
-    return ranged.withColumn(name, start + place).drop("range"), starts[-1]
+    return ranged.withColumn("range", F.col("range").cast("int"))
 
 
 def fill_cores(rows: DataFrame, *by: str) -> DataFrame:

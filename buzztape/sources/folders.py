@@ -50,5 +50,33 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 
 def mark_finished(spark: SparkSession, path: str) -> None:
     """Give a folder the marker by which `finished_folders` knows it."""
-    file_system, marker = locate(spark, f"{path}/_SUCCESS")
-    file_system.create(marker).close()
+    write_bytes(spark, f"{path}/_SUCCESS", b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new name on the same file system, where nothing lies yet."""
+    file_system, location = locate(spark, path)
+    _, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}.")
