@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from buzztape.llm import (
     backoff,
     boilerplate,
+    divergence,
     exact_dedup,
     importance,
     language_id,
+    licenses,
     mixing,
     near_dedup,
+    prefix_trie,
     sentence_pieces,
     token_counts,
     top_k,
@@ -24,7 +27,7 @@ from buzztape.llm.runtime import settle
 from buzztape.operators.joins import dimension_join
 from buzztape.sources.tables import table_path
 
-TABLES = ("documents", "embeddings", "labels", "pages")
+TABLES = ("conversations", "documents", "embeddings", "labels", "pages")
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -124,5 +127,30 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return mixing.plan_mix(docs, weight, trim=True, seed=seed).report()
 
 
+def source_divergence(
+    spark: SparkSession, data_dir: str, min_documents: int = 30, top_terms: int = 50
+) -> DataFrame:
+    """How far each source's vocabulary lies from the others' of its language, and in which terms."""
+    docs = _read(spark, data_dir, "documents")
+    return divergence.audit(docs, min_documents, top_terms=top_terms)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its last turn and what sharing it saves."""
+    numbered = settle(prefix_trie.number_turns(_read(spark, data_dir, "conversations"))).rows
+    trie = prefix_trie.build_trie(prefix_trie.fingerprints(numbered))
+    return prefix_trie.with_texts(trie.nodes, numbered)
+
+
+def document_licenses(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """The licenses that each document names, or whose notice it holds in at least `percent`."""
+    return licenses.scan(_read(spark, data_dir, "documents"), percent=percent).report()
+
+
+def license_spans(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """Every license name and notice in the documents, with its place and wording."""
+    return licenses.scan(_read(spark, data_dir, "documents"), percent=percent).spans.drop("row")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))

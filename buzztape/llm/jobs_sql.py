@@ -69,3 +69,41 @@ JOIN components c ON c.row_no = t.row_no
 JOIN texts k ON k.row_no = keeper
 LEFT JOIN sizes s ON s.row_no = t.row_no
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT row_no, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM uses
+    GROUP BY lang, term HAVING count(DISTINCT row_no) >= 30
+), sources AS MATERIALIZED (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, coalesce(found, 0) AS here,
+           1 + 1000000000::HUGEINT * (here + 5) // sum(here + 5) OVER whole AS p,
+           1 + 1000000000::HUGEINT * (in_lang + 5) // sum(in_lang + 5) OVER whole AS q
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS found FROM uses GROUP BY ALL)
+        USING (lang, source, term)
+    WINDOW whole AS (PARTITION BY lang, source)
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS gap
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap) AS value
+    FROM gaps WHERE source <> item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE here > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import os
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -17,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from buzztape.sources.folders import locate, qualified
-from buzztape.sources.workspace import Staged, job_folder, stage
+from buzztape.sources.workspace import Staged, stage
+from buzztape.workers import ship_library
 
-ARCHIVE_NAME = "buzztape.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
@@ -37,25 +34,13 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if not spark.conf.get(BATCH_BYTES_SETTING, None):
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    root = Path(__file__).parents[1]
-    if not root.is_dir() or any(name.endswith(ARCHIVE_NAME) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.write(source, source.relative_to(root.parent))
-    path = qualified(spark, f"{job_folder(spark, 'code')}/{ARCHIVE_NAME}")
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    stream.write(content.getvalue())
-    stream.close()
-    file_system.deleteOnExit(location.getParent())
-    context.addPyFile(path)
+    ship_library(spark)
 
 
 def tokenizer_file(path: str | None, default_name: str) -> bytes:
     """The content of a tokenizer's file, by default from the folder named in TOKENIZER_DIR."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give the path of {default_name}, or name its folder in TOKENIZER_DIR.")
     return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 

@@ -20,6 +20,7 @@ from buzztape.llm import jobs, jobs_sql, runtime
 from buzztape.llm.sentence_pieces import DEFAULT_MODEL
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, prose, table
+from tests.llm.test_licenses import report_by_hand
 
 
 def stored(spark, data_dir: str, name: str):
@@ -32,8 +33,9 @@ def stored(spark, data_dir: str, name: str):
         (jobs.nearest_vectors, "embeddings", jobs_sql.NEAREST_VECTORS),
         (jobs.exact_copies, "documents", jobs_sql.EXACT_COPIES),
         (jobs.near_copies, "documents", jobs_sql.NEAR_COPIES),
+        (jobs.source_divergence, "documents", jobs_sql.SOURCE_DIVERGENCE),
     ],
-    ids=["nearest_vectors", "exact_copies", "near_copies"],
+    ids=["nearest_vectors", "exact_copies", "near_copies", "source_divergence"],
 )
 def test_exact_jobs_match_their_sql(spark, sample_dir, job, name, sql):
     with duckdb.connect() as connection:
@@ -49,6 +51,11 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
     assert statistics.mean(row.lang_pred == row.lang for row in rows) >= 0.97
 
 
+def test_the_sample_licenses_equal_a_plain_search(spark, sample_dir):
+    docs = stored(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert_rows(jobs.document_licenses(spark, sample_dir), [report_by_hand(*row) for row in docs])
+
+
 def test_piece_ids_equal_those_of_the_library(spark, sample_dir):
     library = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
     docs = stored(spark, sample_dir, "documents").collect()
@@ -69,7 +76,7 @@ def test_every_document_gets_a_row(spark, sample_dir, job):
     assert_rows([(row.doc_id,) for row in job(spark, sample_dir).collect()], ids)
 
 
-@pytest.mark.parametrize("job", [jobs.clean_pages, jobs.source_mix])
+@pytest.mark.parametrize("job", [jobs.clean_pages, jobs.source_mix, jobs.document_licenses])
 def test_native_jobs_run_no_python(spark, sample_dir, job, monkeypatch, capsys):
     stage = runtime.stage
     monkeypatch.setattr(runtime, "stage", lambda x, /, **totals: x.explain() or stage(x, **totals))
