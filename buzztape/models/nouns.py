@@ -1,87 +1,57 @@
-"""A part-of-speech model that tells nouns from other words in context, ignoring case.
-
-It adds up log-odds in the manner of naive Bayes: those of the word's own lemma and those that its
-two neighbours give it. The closed classes and common words come from a small grammar of English.
-Any other word starts unlabelled and is learned from the corpus, by how often it follows a word that
-announces a noun ('the', 'of') against one that announces something else ('will', 'very', 'they').
-"""
+"""The noun gate: a listed symbol counts as a ticker only where the tagger reads it as a noun."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.evaluation import let, once
+from buzztape.functions.evaluation import once
 from buzztape.functions.text import ascii_upper, tokens
-from buzztape.models.english import WORD_CLASSES
+from buzztape.models.tagger import Tagger
 from buzztape.operators.joins import dimension_join, without_words
-from buzztape.operators.mentions import passes_guard, thread_text
+from buzztape.operators.mentions import (
+    is_same_word,
+    listed_tokens,
+    passes_guard,
+    thread_text,
+    with_action,
+)
 from buzztape.sources.workspace import stage
 
-# The log-odds that a word outside the grammar is a noun. Most of an open vocabulary is.
-OPEN_CLASS_ODDS = 1.0
-
-# A neighbour with log-odds of at least this size labels the word after it.
-DECISIVE_ODDS = 1.2
-
-# A lemma is treated as if it had also been seen this often with the labels of an average word.
-SMOOTHING = 20
 
-# What the corpus says of a lemma counts for at most this much, so that a clear context prevails.
-MAX_HABIT = 1.5
+def tag_symbols(rows: DataFrame, text: Column, dictionary: DataFrame, model: Tagger) -> DataFrame:
+    """One row per occurrence of a dictionary `ticker`, with `is_noun` and `noun_probability`."""
+    words = _read_tokens(rows, text, model).withColumnRenamed("word", "ticker")
+    return dimension_join(words, dictionary, ["ticker"]).where(passes_guard(F.col("ticker"), text))
 
 
-def lemma(token: Column) -> Column:
-    """A token in capitals and in the singular; all numbers are '0', and the text's edge is ''."""
-    word = F.regexp_replace(ascii_upper(token), r"(?<=[A-Z]{2})IES\z", "Y")
-    plural = r"(?:(?<=SS|CH|SH|X)ES|(?<=[A-Z]{2}[A-HJ-RTV-Z])(?<!ALWAY|\ADOE|\AGOE)S)\z"
-    word = F.regexp_replace(word, plural, "")
-    return F.coalesce(F.regexp_replace(word, r"\A[0-9][0-9.]*\z", "0"), F.lit(""))
+def gated_actions(rows: DataFrame, text: Column, dictionary: DataFrame, model: Tagger) -> DataFrame:
+    """One row per input row and dictionary `ticker` in its text, with the evidence for its count.
 
-
-def learn_habits(rows: DataFrame, text: Column) -> DataFrame:
-    """The model: per `lemma` outside the grammar, the log-odds `habit` that its uses add.
-
-    Adjacent tokens are counted as spelled first, so only the distinct pairs are lemmatised.
+    `noun_positions` lists, from 1, the tokens that equal the ticker ignoring case and are nouns.
+    The first of them speaks for all: the ticker is `kept` if that is spelled as listed, and its
+    neighbours decide the `action`, which then has an `action_count` of one for each position.
     """
-    pairs = _in_context(rows.select(text.alias("text")), F.col("text"))
-    seeds = (
-        pairs.groupBy("previous", "word")
-        .count()
-        .select("word", "count", once(_grammar(lemma(F.col("previous")), "next")).alias("odds"))
-        .where(F.abs("odds") >= DECISIVE_ODDS)
-        .withColumn("lemma", once(lemma(F.col("word"))))
-        .where(F.col("lemma").rlike(r"\A[A-Z]") & _grammar(F.col("lemma"), "own").isNull())
-    )
-    counts = stage(
-        seeds.groupBy("lemma").agg(
-            F.sum(F.when(F.col("odds") > 0, F.col("count")).otherwise(0)).alias("nouns"),
-            F.sum("count").alias("uses"),
-        ),
-        base_rate=(F.sum("nouns") + 1) / (F.sum("uses") + 2),
-    )
-    base_rate = F.lit(counts.totals["base_rate"] or 0.5)
-    share = (F.col("nouns") + SMOOTHING * base_rate) / (F.col("uses") + SMOOTHING)
-    habit = MAX_HABIT * F.tanh((_log_odds(share) - _log_odds(base_rate)) / MAX_HABIT)
-    return counts.rows.select("lemma", habit.alias("habit"))
-
-
-def tag_symbols(
-    rows: DataFrame, text: Column, dictionary: DataFrame, model: DataFrame
-) -> DataFrame:
-    """One row per occurrence of a dictionary `ticker` in a text, with its `noun_probability`."""
-    words = _in_context(rows, text).withColumn("ticker", F.col("word"))
-    hits = dimension_join(words, dictionary, ["ticker"]).where(passes_guard(F.col("ticker"), text))
-    return _tagged(hits, model).select(*rows.columns, "ticker", "noun_probability")
-
 
-def is_noun() -> Column:
-    """The verdict on a tagged word."""
-    return F.col("noun_probability") > 0.5
+    def position_if_noun(token: Column, index: Column) -> Column:
+        return F.when(F.col("is_noun")[index] & is_same_word(token), index + 1)
+
+    positions = F.array_compact(F.transform("tokens", position_if_noun))
+    first = F.get("noun_positions", 0) - 1
+    gated = (
+        listed_tokens(model.with_nouns(rows, text), text, dictionary)
+        .where(passes_guard(F.col("ticker"), text))
+        .withColumn("noun_positions", once(positions))
+        .withColumn("kept", F.equal_null(F.get("tokens", first), "ticker"))
+        .withColumn("position", F.when(F.col("kept"), first))
+    )
+    count = F.when(F.isnull("action"), 0).otherwise(F.size("noun_positions"))
+    evidence = ("ticker", "noun_positions", "kept", "action", count.alias("action_count"))
+    return with_action(gated).select(*rows.columns, *evidence)
 
 
 def gate_scorecard(
-    mentions: DataFrame, model: DataFrame, word_lists: dict[str, DataFrame]
+    mentions: DataFrame, model: Tagger, word_lists: dict[str, DataFrame]
 ) -> DataFrame:
     """Per ticker and hand-labelled `sense`: its `examples`, and how many each check keeps.
 
@@ -94,8 +64,7 @@ def gate_scorecard(
     word, ticker = F.col("word"), F.col("ticker")
     same_length = F.octet_length(word) == F.octet_length(ticker)
     is_ticker = same_length & (ascii_upper(word) == ascii_upper(ticker))
-    uses = _in_context(texts, F.col("text")).where(is_ticker)
-    nouns = _tagged(uses, model).select(*keys, is_noun().alias("is_noun"))
+    nouns = _read_tokens(texts, F.col("text"), model).where(is_ticker).select(*keys, "is_noun")
     label = F.max("stock_label")
     sense = F.when(label == 1, "stock").when(label == 0, "word").otherwise("unlabelled")
     card = stage(
@@ -113,43 +82,7 @@ def gate_scorecard(
     return scored.fillna(0).select("ticker", "sense", "examples", *word_lists, "tagger_kept")
 
 
-def _in_context(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per token: `word`, and the `previous` and `next` ones, null at the text's edges."""
-    words = rows.withColumn("tokens", tokens(text)).select(
-        "*", F.posexplode_outer("tokens").alias("position", "word")
-    )
-    sides = {"previous": -1, "next": 1}
-    around = (F.get("tokens", F.col("position") + step).alias(side) for side, step in sides.items())
-    return words.select(*rows.columns, "word", *around)
-
-
-def _tagged(words: DataFrame, model: DataFrame) -> DataFrame:
-    lemmas = words.withColumn("lemma", once(lemma(F.col("word"))))
-    odds = (
-        F.coalesce(_grammar(F.col("lemma"), "own"), OPEN_CLASS_ODDS + F.zeroifnull("habit"))
-        + F.coalesce(_grammar(lemma(F.col("previous")), "next"), F.lit(0))
-        + F.coalesce(_grammar(lemma(F.col("next")), "previous"), F.lit(0))
-    )
-    known = dimension_join(lemmas, model, ["lemma"], "left")
-    return known.withColumn("noun_probability", once(1 / (1 + F.exp(-odds))))
-
-
-def _grammar(word: Column, role: str) -> Column:
-    """The log-odds that a lemma's class gives in a role; null for a lemma outside the grammar."""
-
-    def look_up(known: Column) -> Column:
-        listed, by_ending = [], []
-        for word_class in WORD_CLASSES.values():
-            odds = float(getattr(word_class, role))
-            members = F.split(F.lit(word_class.words.upper()), r"\s+")
-            listed.append(F.when(F.array_contains(members, known), odds))
-            if word_class.ending:
-                has_ending = known.rlike(rf"\A[A-Z]{{3,}}(?:{word_class.ending})\z")
-                by_ending.append(F.when(has_ending, odds))
-        return F.coalesce(*listed, *by_ending)
-
-    return let(word, look_up)
-
-
-def _log_odds(chance: Column) -> Column:
-    return F.log(chance / (1 - chance))
+def _read_tokens(rows: DataFrame, text: Column, model: Tagger) -> DataFrame:
+    """One row per token `word` of the ticker search, with `is_noun` and `noun_probability`."""
+    read = model.with_nouns(rows, text).withColumn("word", tokens(text))
+    return read.select(*rows.columns, F.inline(F.arrays_zip("word", "is_noun", "noun_probability")))

@@ -57,27 +57,38 @@ def find_tickers(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFr
     the dictionary ('abc ABC' names nothing), and its neighbours decide the action. The dictionary
     is broadcast once its size is confirmed, so tokens are matched where they are made.
     """
-    tokenised = rows.withColumn("tokens", tokens(text))
-    words = tokenised.withColumn("ticker", F.explode(F.array_distinct("tokens")))
-    hits = _in_dictionary(words, dictionary)
-
-    def is_same_word(token: Column) -> Column:
-        # Folding is the costly test. Length and first letter rule out nearly every token before.
-        same_length = F.octet_length(token) == F.octet_length("folded")
-        same_initial = F.ascii(token).bitwiseXOR(F.ascii("folded")).isin(0, ord("a") - ord("A"))
-        return same_length & same_initial & (ascii_upper(token) == F.col("folded"))
-
     ticker = F.col("ticker")
-    neighbours = [F.get("tokens", F.col("position") + offset) for offset in ACTION_OFFSETS]
-    action = F.coalesce(*(F.when(F.col("near").contains(word.upper()), word) for word in ACTIONS))
-    return (
-        hits.withColumn("spellings", once(F.filter("tokens", is_same_word)))
+    named = (
+        listed_tokens(rows, text, dictionary)
+        .withColumn("spellings", once(F.filter("tokens", is_same_word)))
         .where((F.col("spellings")[0] == ticker) & passes_guard(ticker, text))
         .withColumn("position", F.array_position("tokens", ticker).cast("int") - 1)
-        .withColumn("near", ascii_upper(F.concat_ws(" ", *neighbours)))
-        .withColumns({"occurrences": F.size("spellings"), "action": action})
-        .select(*rows.columns, "ticker", "occurrences", "action")
+        .withColumn("occurrences", F.size("spellings"))
     )
+    return with_action(named).select(*rows.columns, "ticker", "occurrences", "action")
+
+
+def with_action(rows: DataFrame) -> DataFrame:
+    """Add the `action` that the neighbours of a `position` in `tokens`, from 0, speak of."""
+    neighbours = [F.get("tokens", F.col("position") + offset) for offset in ACTION_OFFSETS]
+    action = F.coalesce(*(F.when(F.col("near").contains(word.upper()), word) for word in ACTIONS))
+    near = rows.withColumn("near", ascii_upper(F.concat_ws(" ", *neighbours)))
+    return near.withColumn("action", action).drop("near")
+
+
+def is_same_word(token: Column) -> Column:
+    """Whether a token equals the column `folded`, ignoring case."""
+    # Folding is the costly test. Length and first letter rule out nearly every token before.
+    same_length = F.octet_length(token) == F.octet_length("folded")
+    same_initial = F.ascii(token).bitwiseXOR(F.ascii("folded")).isin(0, ord("a") - ord("A"))
+    return same_length & same_initial & (ascii_upper(token) == F.col("folded"))
+
+
+def listed_tokens(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFrame:
+    """One row per distinct token `ticker` in the dictionary, also `folded`, with all `tokens`."""
+    tokenised = rows.withColumn("tokens", tokens(text))
+    words = tokenised.withColumn("ticker", F.explode(F.array_distinct("tokens")))
+    return _in_dictionary(words, dictionary)
 
 
 def tickers_in_long_text(rows: DataFrame, text: Column, dictionary: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzztape.functions.times import day_of
 from buzztape.models import clusters, forecast, nouns, topics, wording
+from buzztape.models.tagger import Tagger, learn_tagger
 from buzztape.operators import mood
 from buzztape.operators.comments import is_valid, with_parents
-from buzztape.operators.mentions import thread_text, ticker_dictionary
+from buzztape.operators.mentions import action_sums, thread_text, ticker_dictionary
 from buzztape.operators.rows import fill_cores
-from buzztape.sources.model_store import latest_version, save_version
+from buzztape.sources.model_store import has_version, latest_version, save_version
 from buzztape.sources.sinks import read_written, replace_partitions
 from buzztape.sources.tables import read_rollup, read_table, word_list
 from buzztape.sources.workspace import job_folder, stage
@@ -94,20 +96,58 @@ def discussion_topics(spark: SparkSession, data_dir: str, topic_count: int = 10)
     return topics.ticker_topics(read_table(spark, data_dir, "stored_mentions"), topic_count)
 
 
-def noun_tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_sentence_tags(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Learn sentence boundaries and parts of speech from the comments, then cut and tag each one.
+
+    The other jobs that judge nouns use the model saved here, if given the same `model_dir`.
+    """
+    bodies = _comment_bodies(spark, data_dir)
+    return _saved_tagger(bodies, model_dir, retrain).tag_sentences(bodies, "comment_body")
+
+
+def noun_tagged_actions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Count put, call, pump and dump talk only beside tickers that are read as nouns.
+
+    The totals per day and ticker replace their days in `output_dir`. Returns the evidence: one row
+    per delivery and listed token, whether it was kept or not.
+    """
+    model = _saved_tagger(_comment_bodies(spark, data_dir), model_dir)
+    dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
+    records = with_parents(read_table(spark, data_dir, "forum_comments"), fields=("body",)).select(
+        "arrival_seq", day_of("created_utc").alias("publish_date"), thread_text().alias("text")
+    )
+    gated = nouns.gated_actions(records, F.col("text"), dictionary, model)
+    evidence = stage(gated.drop("text")).rows
+    totals = (
+        evidence.where(F.col("kept") & F.isnotnull("publish_date"))
+        .withColumnRenamed("action_count", "occurrences")
+        .groupBy("publish_date", "ticker")
+        .agg(*action_sums())
+    )
+    path = job_folder(spark, "noun_tagged_actions", output_dir)
+    replace_partitions(totals, path, "publish_date", asked=records)
+    return evidence.select("arrival_seq", "ticker", *evidence.drop("arrival_seq", "ticker").columns)
+
+
+def noun_tagged_mentions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Extract the tickers that a part-of-speech model, reading them in context, takes for nouns.
 
     One row per delivery and ticker. `occurrences` counts the uses tagged as nouns, and
     `noun_probability` is that of the clearest one. A comment and its parent are read uncut.
     """
     deliveries = read_table(spark, data_dir, "forum_comments")
-    corpus = fill_cores(deliveries.where(is_valid()), "arrival_seq")
-    model = nouns.learn_habits(corpus, F.col("comment_body"))
+    model = _saved_tagger(_comment_bodies(spark, data_dir), model_dir)
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
     records = with_parents(deliveries, fields=("body",), whole_bodies=True)
     return (
         nouns.tag_symbols(records, thread_text(), dictionary, model)
-        .where(nouns.is_noun())
+        .where("is_noun")
         .groupBy("arrival_seq", "ticker", "comment_id", "created_utc")
         .agg(
             F.count("*").cast("int").alias("occurrences"),
@@ -116,10 +156,12 @@ def noun_tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def noun_gate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def noun_gate_scorecard(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Measure against hand labels what the noun check and the hand-kept word lists let through."""
     mentions = read_table(spark, data_dir, "stored_mentions")
-    model = nouns.learn_habits(mentions.select("comment_body").distinct(), F.col("comment_body"))
+    model = _saved_tagger(mentions.select("comment_body").distinct(), model_dir)
     lists = {"list_kept": "non_noun", "skip_kept": "skip_wide"}
     words = {column: word_list(spark, data_dir, name) for column, name in lists.items()}
     return nouns.gate_scorecard(mentions, model, words)
@@ -161,6 +203,20 @@ def rollup_mood_enrichment(
     )
 
 
+def _comment_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = read_table(spark, data_dir, "forum_comments").where(is_valid())
+    return fill_cores(valid.select("arrival_seq", "comment_body"), "arrival_seq")
+
+
+def _saved_tagger(comments: DataFrame, model_dir: str | None, retrain: bool = False) -> Tagger:
+    """The newest tagger in a folder. It is first learned from the comments if there is none."""
+    spark = comments.sparkSession
+    path = job_folder(spark, "comment_tagger", model_dir)
+    if retrain or not has_version(spark, path):
+        save_version(spark, learn_tagger(comments, F.col("comment_body")), path)
+    return Tagger.load(latest_version(spark, path))
+
+
 def _store_days(rows: DataFrame, day: date | None, path: str) -> DataFrame:
     """Write all days or one to the table in `path`, and read the whole table back."""
     chosen = rows.where(F.col("day") == day) if day else rows

@@ -1,10 +1,10 @@
-"""Keeping the successive versions of an MLlib model in one folder."""
+"""Keeping the successive versions of a model in one folder."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import Protocol
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from buzztape.sources.folders import finished_folders, mark_finished, names_in
@@ -12,13 +12,25 @@ from buzztape.sources.folders import finished_folders, mark_finished, names_in
 _PREFIX = "version="
 
 
-def save_version(spark: SparkSession, model: MLWritable, folder: str) -> None:
+class Savable(Protocol):
+    """An MLlib model, or any other that writes itself to a new folder."""
+
+    def save(self, path: str) -> None:
+        """Write the model."""
+
+
+def save_version(spark: SparkSession, model: Savable, folder: str) -> None:
     """Save a model as the folder's next version. It counts only once it is complete."""
     path = f"{folder}/{_PREFIX}{max(_numbers(names_in(spark, folder)), default=-1) + 1}"
     model.save(path)
     mark_finished(spark, path)
 
 
+def has_version(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a complete version."""
+    return bool(_numbers(finished_folders(spark, folder)))
+
+
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete version."""
     numbers = _numbers(finished_folders(spark, folder))

@@ -17,9 +17,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from buzztape.models import nouns
+from buzztape.models import grammar, nouns
 from buzztape.models.clusters import RATES
-from buzztape.models.english import WORD_CLASSES
+from buzztape.models.tagger import learn_tagger
 from buzztape.operators.mentions import thread_text, ticker_dictionary
 from buzztape.operators.mood import sentiment
 from buzztape.plans import learning
@@ -165,7 +165,7 @@ def test_hand_tagged_words_outside_the_grammar(spark, tables):
     kinds = {as_nouns: True, as_others: False}
     cases = [(text.strip(), kinds[group]) for group in kinds for text in group.split("|")]
     symbols = {word for text, _ in cases for word in re.findall("[A-Z]{3,}", text)}
-    assert not symbols & {w for known in WORD_CLASSES.values() for w in known.words.upper().split()}
+    assert not symbols & {word.upper() for word in grammar.lexicon()}
     feed = [delivery(seq, text) for seq, (text, _) in enumerate(cases)]
     data_dir = tables(forum_comments=feed, ticker_listings=listed(*symbols))
     found = {row.arrival_seq for row in learning.noun_tagged_mentions(spark, data_dir).collect()}
@@ -240,7 +240,7 @@ def test_context_decides_whether_a_symbol_is_a_noun(spark, tables):
 
 def test_nouns_are_the_words_that_people_labelled_as_stocks(spark, sample_dir):
     corpus = read_table(spark, sample_dir, "forum_comments")
-    model = nouns.learn_habits(corpus, F.col("comment_body"))
+    model = learn_tagger(corpus, F.col("comment_body"))
     dictionary = ticker_dictionary(read_table(spark, sample_dir, "ticker_listings"))
     labelled = read_table(spark, sample_dir, "stored_mentions").dropna(subset="stock_label")
     unseen = labelled.withColumnRenamed("ticker", "labelled_word")
