@@ -107,6 +107,25 @@ def refused_rows(parsed: DataFrame, order_flow: DataFrame) -> DataFrame:
     return defective_rows(parsed).unionByName(skipped.where(F.isnotnull("reason")))
 
 
+def load_ledger(parsed: DataFrame, checked: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per `day` of a load: the rows parsed, rejected, skipped and appended, and keys checked."""
+    fates = (
+        parsed.select("day", F.when(defect().isNull(), "sound").otherwise("rejected").alias("fate"))
+        .union(checked.select("day", F.lit("checked")))
+        .union(appended.select("day", F.lit("appended")))
+    )
+    sound, rejected, compared, added = (
+        F.count_if(F.col("fate") == fate) for fate in ("sound", "rejected", "checked", "appended")
+    )
+    return fates.groupBy("day").agg(
+        (sound + rejected).alias("parsed_rows"),
+        rejected.alias("rejected_rows"),
+        (sound - added).alias("skipped_rows"),
+        added.alias("appended_rows"),
+        compared.alias("keys_checked"),
+    )
+
+
 def run_health(pages: DataFrame) -> DataFrame:
     """Per fetch run and its retries: whether it yielded rows, came back empty or failed."""
     measured = fill_cores(pages, "page_id").select(

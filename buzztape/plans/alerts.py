@@ -49,12 +49,12 @@ def mention_alerts(
     )
     dated = raised.rows.withColumn("day", F.lit(now.date()))
     if raised.totals["unrouted"]:
-        append_new(dated.where(~F.col("routed")), f"{folder}/unrouted", ALERT_KEY)
+        append_new(dated.where(~F.col("routed")), f"{folder}/unrouted", ALERT_KEY, "day")
     if raised.totals["routed"]:
         routed = dated.where("routed")
         today = mentions.where(falls_on(F.col("created_utc"), now.date()))
         outbox = messages.render_messages(routed, messages.daily_evidence(today), ["day", "ticker"])
-        append_new(outbox, f"{folder}/outbox", ALERT_KEY)
+        append_new(outbox, f"{folder}/outbox", ALERT_KEY, "day")
         routed.to(log.schema).write.mode("append").parquet(log_path)
     return raised.rows
 

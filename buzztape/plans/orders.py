@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzztape.functions.times import day_of, falls_on
 from buzztape.operators import order_flow, order_pages, price_moves
 from buzztape.plans.common import report_weeks
 from buzztape.sources.schemas import SCHEMAS
-from buzztape.sources.sinks import append_new, read_written, seed_table
+from buzztape.sources.sinks import append_new, read_rivals, read_written, seed_table
 from buzztape.sources.tables import read_table, word_list
 from buzztape.sources.workspace import job_folder, stage
 
 
+class _Load(NamedTuple):
+    """The rows that a load `parsed`, `checked` them against and `appended`; the `table` after."""
+
+    parsed: DataFrame
+    checked: DataFrame
+    appended: DataFrame
+    table: DataFrame
+
+
 def parse_order_table(
     spark: SparkSession, data_dir: str, pages_dir: str | None = None
 ) -> DataFrame:
@@ -32,11 +43,27 @@ def order_pages_load(
 ) -> DataFrame:
     """Load fetched pages into the order table, and return the whole table.
 
-    The table, `output_dir`/order_flow, starts as a copy of the input table. Rows that it cannot
-    hold go to `output_dir`/rejected_rows. Known keys are skipped, so a retry adds nothing twice.
+    The table, `output_dir`/order_flow, starts as a copy of the input table, divided by day. Rows
+    that it cannot hold go to `output_dir`/rejected_rows. Known keys are skipped, so a retry adds
+    nothing twice.
     """
-    table, _ = _load_pages(spark, data_dir, pages_dir, output_dir)
-    return table
+    return _load_pages(spark, data_dir, pages_dir, output_dir).table
+
+
+def order_load_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = None,
+    pages_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load all fetched pages, or one day's, and account for the rows of each day that was loaded.
+
+    It keeps the same tables as order_pages_load, but never opens the files of any other day.
+    `keys_checked` is the number of stored rows that the day's new ones were compared with.
+    """
+    load = _load_pages(spark, data_dir, pages_dir, output_dir, day)
+    return order_pages.load_ledger(load.parsed, load.checked, load.appended)
 
 
 def order_row_quarantine(
@@ -75,7 +102,7 @@ def pages_to_weekly_order_flow(
     `new_rows` tells how many of a symbol's rows in the two weeks came with this load.
     """
     weeks = report_weeks(as_of)
-    table, appended = _load_pages(spark, data_dir, pages_dir, output_dir)
+    *_, appended, table = _load_pages(spark, data_dir, pages_dir, output_dir)
     report = order_flow.compare_order_weeks(table, weeks, word_list(spark, data_dir, "skip_funds"))
     news = weeks.snapshots(appended).groupBy("symbol").agg(F.count("*").alias("new_rows"))
     refreshed = report.join(news, "symbol", "left").fillna({"new_rows": 0})
@@ -110,22 +137,22 @@ def headline_order_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_pages(
-    spark: SparkSession, data_dir: str, pages_dir: str | None, output_dir: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """Run the load. Returns the table afterwards and the rows that were appended."""
+    spark: SparkSession,
+    data_dir: str,
+    pages_dir: str | None,
+    output_dir: str | None,
+    day: date | None = None,
+) -> _Load:
     folder = job_folder(spark, "order_pages_load", output_dir)
-    path = f"{folder}/order_flow"
-    seed_table(read_table(spark, data_dir, "order_flow"), path)
-    parsed = stage(
-        parse_order_table(spark, data_dir, pages_dir),
-        first_run=F.min("process_datetime").cast("string"),
-    )
-    rejected = order_pages.defective_rows(parsed.rows)
-    append_new(rejected, f"{folder}/rejected_rows", order_pages.ROW_KEY)
-    # Keys can only clash from the oldest landed run on, so older files are skipped in the scan.
-    first_run = F.lit(parsed.totals["first_run"]).cast("timestamp_ntz")
-    table = read_written(spark, path, SCHEMAS["order_flow"])
-    recent = table.where(F.col("process_datetime") >= first_run)
-    appended = stage(order_pages.new_rows(parsed.rows, recent)).rows
-    appended.write.mode("append").parquet(path)
-    return read_written(spark, path, SCHEMAS["order_flow"]), appended
+    path, schema = f"{folder}/order_flow", f"{SCHEMAS['order_flow']}, day date"
+    run_day = day_of("process_datetime")
+    seed_table(read_table(spark, data_dir, "order_flow").withColumn("day", run_day), path, "day")
+    pages = read_table(spark, data_dir, "order_pages", pages_dir)
+    chosen = pages.where(falls_on(F.col("process_datetime"), day)) if day else pages
+    parsed = stage(order_pages.parse_pages(chosen).withColumn("day", run_day)).rows
+    rejected = order_pages.defective_rows(parsed)
+    append_new(rejected, f"{folder}/rejected_rows", order_pages.ROW_KEY, "day")
+    checked = read_rivals(parsed, path, schema, ["process_datetime"], "day")
+    appended = stage(order_pages.new_rows(parsed, checked)).rows
+    appended.hint("rebalance", "day").write.parquet(path, "append", "day")
+    return _Load(parsed, checked, appended, read_written(spark, path, SCHEMAS["order_flow"]))

@@ -88,6 +88,18 @@ ORDER_ROW_QUARANTINE = f"""
 SELECT page_id, row_no, process_datetime, symbol, reason FROM {_JUDGED} WHERE reason IS NOT NULL
 """
 
+ORDER_LOAD_LEDGER = f"""
+WITH judged AS MATERIALIZED (SELECT *, process_datetime::DATE AS day FROM {_JUDGED})
+SELECT day, count(*) AS parsed_rows,
+       count(*) FILTER (reason NOT IN ('already_stored', 'repeat')) AS rejected_rows,
+       count(*) FILTER (reason IN ('already_stored', 'repeat')) AS skipped_rows,
+       count(*) FILTER (reason IS NULL) AS appended_rows,
+       (SELECT count(*) FROM order_flow f WHERE f.process_datetime::DATE = day
+        AND f.process_datetime BETWEEN (SELECT min(process_datetime) FROM judged)
+                                   AND (SELECT max(process_datetime) FROM judged)) AS keys_checked
+FROM judged GROUP BY day
+"""
+
 _APPENDED = f"""(
     SELECT * EXCLUDE (page_id, row_no, reason) REPLACE (
         buy_order_quantity::INT AS buy_order_quantity,

@@ -44,17 +44,62 @@ def read_written(
     return spark.read.load(path, file_format, fields, **options).select(*fields.names)
 
 
-def read_days(
-    spark: SparkSession, path: str, schema: str, days: Iterable[date | None], before_batch: int
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, values: Iterable[object]
 ) -> DataFrame:
-    """What earlier batches appended to some days of a table. Other days are not even listed."""
-    folders = (partition_folder(path, "day", day) for day in set(days))
+    """The folders of some values of the column that divides a table. No other is even listed."""
+    folders = (partition_folder(path, column, value) for value in set(values))
     present = [folder for folder in folders if exists(spark, folder)]
     if not present:
         return no_rows(spark, schema)
-    reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", path)
-    earlier = reader.parquet(*present).where(F.col(BATCH_COLUMN) < before_batch)
-    return earlier.select(*StructType.fromDDL(schema).names)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*present)
+    return rows.select(*StructType.fromDDL(schema).names)
+
+
+def read_days(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    days: Iterable[date | None],
+    before_batch: int,
+    column: str = "day",
+) -> DataFrame:
+    """What earlier batches appended to some days of a table."""
+    rows = read_partitions(spark, path, f"{schema}, {BATCH_COLUMN} bigint", column, days)
+    return rows.where(F.col(BATCH_COLUMN) < before_batch).drop(BATCH_COLUMN)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, before_batch: int) -> DataFrame:
+    """What earlier batches appended to a table."""
+    rows = read_written(spark, path, f"{schema}, {BATCH_COLUMN} bigint")
+    return rows.where(F.col(BATCH_COLUMN) < before_batch).drop(BATCH_COLUMN)
+
+
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What one batch appended to an undivided table."""
+    return read_written(spark, partition_folder(path, BATCH_COLUMN, batch_id), schema)
+
+
+def read_rivals(
+    rows: DataFrame, path: str, schema: str, keys: Sequence[str], divided_by: str | None = None
+) -> DataFrame:
+    """The part of a table that could share a key with `rows`. The keys must decide `divided_by`.
+
+    Only the folders of `rows` are opened, and in those only the Parquet pages within the range of
+    every key column. So the cost follows the size of a load, not that of the table.
+    """
+    spark, types = rows.sparkSession, dict(rows.dtypes)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    spans = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
+    *ranges, folders = rows.agg(*spans, F.collect_set(F.struct(divided_by or F.lit(0)))).first()
+    if divided_by:
+        stored = read_partitions(spark, path, schema, divided_by, (value for (value,) in folders))
+    else:
+        stored = read_written(spark, path, schema)
+    for key, ends in zip(keys, ranges):
+        stored = stored.where(F.col(key).between(*(F.lit(end).cast(types[key]) for end in ends)))
+    return stored
 
 
 def replace_partitions(
@@ -76,7 +121,7 @@ def replace_partitions(
         asked = [value for (value,) in distinct.collect()] if exists(spark, path) else []
     folders = (partition_folder(path, column, value) for value in asked)
     before = {folder: names_in(spark, folder) for folder in folders}
-    _overwrite_covered(rows.hint("rebalance", column), path, [column], file_format, options)
+    write_folders(rows.hint("rebalance", column), path, [column], file_format, **options)
     for folder, files in before.items():
         # Every write gives its files new names.
         if files and files == names_in(spark, folder):
@@ -95,7 +140,7 @@ def append_batch(
     """Append a batch in folders of its own, so that a replay replaces its first attempt."""
     if divided_by:
         labelled = rows.hint("rebalance", divided_by).withColumn(BATCH_COLUMN, F.lit(batch_id))
-        _overwrite_covered(labelled, path, [divided_by, BATCH_COLUMN], file_format, options)
+        write_folders(labelled, path, [divided_by, BATCH_COLUMN], file_format, **options)
     else:
         folder = partition_folder(path, BATCH_COLUMN, batch_id)
         rows.write.save(folder, file_format, "overwrite", **options)
@@ -105,7 +150,7 @@ def append_new(
     rows: DataFrame, path: str, keys: Sequence[str], divided_by: str | None = None
 ) -> None:
     """Append the rows whose key the table lacks. Keys are unique in `rows` and never null."""
-    stored = read_written(rows.sparkSession, path, rows.schema).select(*keys)
+    stored = read_rivals(rows, path, rows.schema.toDDL(), keys, divided_by).select(*keys)
     unseen = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
     unseen.write.parquet(path, "append", divided_by)
 
@@ -137,9 +182,10 @@ def publish(rows: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
-def _overwrite_covered(
-    rows: DataFrame, path: str, folders: list[str], file_format: str, options: dict[str, object]
+def write_folders(
+    rows: DataFrame, path: str, folders: list[str], file_format: str, **options: object
 ) -> None:
+    """Write `rows` in folders by these columns, replacing just the folders that they fall in."""
     rows.write.save(
         path, file_format, "overwrite", folders, partitionOverwriteMode="dynamic", **options
     )
