@@ -86,10 +86,10 @@ def number_in_order(rows: DataFrame, order: str, name: str) -> tuple[DataFrame,
     return ranged.withColumn(name, start + place).drop("range"), starts[-1]
 
 
-def with_ranges(rows: DataFrame, order: str) -> DataFrame:
-    """Add `range`, which cuts a non-null numeric column into about equal parts at its quantiles."""
+def with_ranges(rows: DataFrame, order: str, ranges: int | None = None) -> DataFrame:
+    """Add `range`, which cuts a non-null numeric column into about equal parts by quantiles."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
+    ranges = min(ranges or partitions * RANGES_PER_PARTITION, MAX_RANGES)
     shares = _numbers([step / ranges for step in range(ranges)], "double")
     quantiles = F.percentile_approx(F.col(order).cast("double"), shares, 10 * ranges)
     cuts = rows.agg(quantiles).first()[0] or [0.0]

@@ -5,22 +5,28 @@ Run a job again with the same locations and it resumes where it stopped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buzztape.functions.times import EPOCH, moment, seconds_between
 from buzztape.operators.alerts import ALERT_THRESHOLD
 from buzztape.operators.comments import decode_events
+from buzztape.operators.mentions import FLUSH_SIZE
 from buzztape.plans.common import read_dictionary
-from buzztape.sources.folders import exists, is_file
+from buzztape.sources.folders import exists
 from buzztape.sources.schemas import SCHEMAS
 from buzztape.sources.tables import read_table, table_path
 from buzztape.sources.workspace import job_folder
 from buzztape.streaming import (
     bursts,
     comment_state,
+    daily_close,
+    event_log,
     evidence,
+    flushes,
     ingest,
     mention_counts,
     order_board,
@@ -28,8 +34,11 @@ from buzztape.streaming import (
     parent_join,
     velocity,
 )
-from buzztape.streaming.parents import CommentFeed
-from buzztape.streaming.runner import StreamJob, read_all_landed, read_landed
+from buzztape.streaming.archive import CommentFeed
+from buzztape.streaming.replay import replay_in_order
+from buzztape.streaming.runner import StreamJob, read_landed
+
+COLLECTOR_RESTARTS = 6
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,7 @@ class StreamOptions:
     restart_dir: the stream's offsets and state; by default `output_dir`/restart.
     interval: keep running, with a batch this often, such as '5 minutes'.
     files_per_batch: the most files in one batch; by default batches are limited by size.
+    restarts: how often a failed batch is tried again; by default never, except in the collector.
     """
 
     landing_dir: str | None = None
@@ -48,6 +58,7 @@ class StreamOptions:
     restart_dir: str | None = None
     interval: str | None = None
     files_per_batch: int | None = None
+    restarts: int | None = None
 
 
 DEFAULTS = StreamOptions()
@@ -103,6 +114,56 @@ def stream_comments_to_outbox(
     return outbox.read_raised(job)
 
 
+def stream_collector_flushes(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = DEFAULTS,
+    flush_size: int = FLUSH_SIZE,
+) -> DataFrame:
+    """Run the collector unattended: append mentions and action counts after every 100 comments.
+
+    The remainder stays buffered across batches and restarts. After an error the stream restarts by
+    itself. Returns what each flush stored per day and ticker.
+    """
+    if options.restarts is None:
+        options = replace(options, restarts=COLLECTOR_RESTARTS)
+    job, feed = _open_comments(spark, data_dir, options, F.col("arrival_seq"))
+    flushes.collect(job, feed, read_dictionary(spark, data_dir), flush_size)
+    return flushes.read_summary(job)
+
+
+def stream_daily_close(
+    spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
+) -> DataFrame:
+    """Close each date's ticker counts at midnight, and book late comments as corrections."""
+    received = seconds_between(moment(EPOCH), F.col("received_at"))
+    job, feed = _open_comments(spark, data_dir, options, received)
+    daily_close.keep_ledger(job, feed, read_dictionary(spark, data_dir))
+    return daily_close.read_ledger(job)
+
+
+def ordered_event_replay(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = DEFAULTS,
+    shards: int = event_log.SHARDS,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Deliver comment events through a sharded log, each parent's replies once and in order.
+
+    The log lies in `log_dir`, by default `output_dir`/log. A consumer, whose offsets and tables lie
+    in `output_dir`/consumer, follows it batch by batch. Returns what that has read.
+    """
+    job, feed = _open_comments(spark, data_dir, options, F.col("arrival_seq"))
+    log = event_log.EventLog(spark, log_dir or job.path("log"))
+    consumer = event_log.Consumer(log, job.path("consumer"))
+    event_log.publish(job, feed, log, shards, consumer.catch_up)
+    received = consumer.received()
+    return decode_events(received).select(
+        *received.drop("event_value").columns, "comment_id", "comment_body", "submission_id"
+    )
+
+
 def stream_comment_dedup(
     spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
 ) -> DataFrame:
@@ -196,17 +257,25 @@ def _open(
     restart_dir = options.restart_dir or f"{output_dir}/restart"
     landing_dir = options.landing_dir or table_path(spark, data_dir, table)
     stream = read_landed(spark, landing_dir, SCHEMAS[table], options.files_per_batch)
-    return StreamJob(spark, output_dir, restart_dir, options.interval), stream
+    job = StreamJob(spark, output_dir, restart_dir, options.interval, options.restarts or 0)
+    return job, stream
 
 
 def _open_comments(
-    spark: SparkSession, data_dir: str, options: StreamOptions
+    spark: SparkSession, data_dir: str, options: StreamOptions, order: Column | None = None
 ) -> tuple[StreamJob, CommentFeed]:
-    """Parents come from the input table, and from the landing folder if that is another one."""
+    """Parents come from the input table, and from the landing folder if that is another one.
+
+    A job that needs an `order` plays the input table back in it, unless the options ask for files
+    as they land.
+    """
     job, deliveries = _open(spark, data_dir, "forum_comments", options)
     table = table_path(spark, data_dir, "forum_comments")
     paths = sorted(path for path in {table, options.landing_dir or table} if exists(spark, path))
-    if len(paths) == 1 and is_file(spark, paths[0]):
-        return job, CommentFeed(deliveries, None)
-    sources = (read_all_landed(spark, path, SCHEMAS["forum_comments"]) for path in paths)
-    return job, CommentFeed(deliveries, reduce(DataFrame.union, sources))
+    sources = (read_landed(spark, path, SCHEMAS["forum_comments"]) for path in paths)
+    if order is None or options.landing_dir or options.interval or options.files_per_batch:
+        runs = [deliveries]
+    else:
+        stored = read_table(spark, data_dir, "forum_comments")
+        runs = replay_in_order(job, stored, order, "arrival_seq")
+    return job, CommentFeed(runs, reduce(DataFrame.union, sources))

@@ -1,5 +1,6 @@
 """DuckDB statements of what the streaming jobs hold once all input has been read."""
 
+from buzztape.plans.comments_sql import FLUSH_ACTION_COUNTS
 from buzztape.plans.common_sql import COUNTABLE, MENTIONS, RECORDS, VALID, action_sums
 from buzztape.plans.orders_sql import PARSE_ORDER_TABLE
 
@@ -19,6 +20,47 @@ SELECT arrival_seq, parent_id AS event_key, comment_id, comment_body, comment_pe
 FROM {RECORDS}
 """
 
+ORDERED_EVENTS_WITHOUT_SHARDS = f"""
+SELECT arrival_seq, parent_id AS event_key, row_number() OVER per_key AS key_position,
+       lag(arrival_seq) OVER per_key AS previous_seq, comment_id, comment_body, submission_id
+FROM {RECORDS}
+WINDOW per_key AS (PARTITION BY parent_id ORDER BY arrival_seq)
+"""
+
+STREAM_COLLECTOR_FLUSHES = f"""
+WITH numbered AS MATERIALIZED (
+    SELECT arrival_seq, (row_number() OVER (ORDER BY arrival_seq) + 99) // 100 AS flush_no
+    FROM {VALID}
+), sizes AS MATERIALIZED (
+    SELECT flush_no, count(*)::INT AS deliveries, max(arrival_seq) AS last_seq
+    FROM numbered GROUP BY 1
+), stored AS (
+    SELECT flush_no, created_utc::DATE AS publish_date, ticker, count(*) AS mention_rows
+    FROM (SELECT DISTINCT * EXCLUDE (arrival_seq, parent_id, occurrences, action)
+          FROM {MENTIONS} JOIN numbered USING (arrival_seq))
+    WHERE flush_no IN (SELECT flush_no FROM sizes WHERE deliveries = 100)
+    GROUP BY 1, 2, 3
+)
+SELECT flush_no, publish_date, ticker, deliveries, last_seq,
+       coalesce(mention_rows, 0) AS mention_rows, put_count, call_count, pump_count, dump_count
+FROM sizes LEFT JOIN stored USING (flush_no)
+LEFT JOIN ({FLUSH_ACTION_COUNTS}) USING (flush_no, publish_date, ticker)
+"""
+
+STREAM_DAILY_CLOSE = f"""
+SELECT booked_on, day, ticker, count(*) FILTER (is_new) AS new_comments,
+       count(*) - new_comments AS repeats,
+       (sum(new_comments) OVER (PARTITION BY day, ticker ORDER BY booked_on))::BIGINT AS post_count,
+       booked_on > day AND new_comments > 0 AS is_correction
+FROM (
+    SELECT (received_at - INTERVAL 8 HOUR)::DATE AS booked_on, created_utc::DATE AS day, ticker,
+           row_number() OVER (PARTITION BY day, ticker, comment_id ORDER BY booked_on) = 1 AS is_new
+    FROM {MENTIONS} JOIN (SELECT arrival_seq, received_at FROM forum_comments) USING (arrival_seq)
+    WHERE comment_id IS NOT NULL AND created_utc IS NOT NULL
+)
+GROUP BY 1, 2, 3
+"""
+
 COMMENT_VERSIONS = f"SELECT DISTINCT full_name, comment_body FROM {VALID}"
 
 COMMENT_STATE_UPSERT = f"""

@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import day_of, time_slot
+from buzztape.functions.times import time_slot
 from buzztape.operators.rollup import countable_mentions
 from buzztape.sources.day_table import DayTable
-from buzztape.streaming.dedup import first_seen
+from buzztape.streaming.dedup import run_first_seen
 from buzztape.streaming.runner import StreamJob
 
 # A longer silence than this ends a burst.
@@ -31,12 +31,12 @@ BURST_SCHEMA = """
 def keep_bursts(job: StreamJob, mentions: DataFrame) -> None:
     """Merge every batch of new distinct mentions into the stored bursts."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with job.detached(_pieces(batch)) as pieces:
+    def handle(new: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        with job.detached(_pieces(new)) as pieces:
             _burst_table(job).merge(pieces, batch_id, partial(_join_spans, per=["day", "ticker"]))
 
-    sightings = countable_mentions(mentions).select("ticker", "comment_id", "created_utc")
-    job.run(first_seen(sightings), handle)
+    keys = ["day", "ticker", "comment_id", "created_utc"]
+    run_first_seen(job, countable_mentions(mentions).select(*keys), keys, handle)
 
 
 def read_bursts(job: StreamJob, min_mentions: int = 1) -> DataFrame:
@@ -52,7 +52,7 @@ def _burst_table(job: StreamJob) -> DayTable:
 def _pieces(mentions: DataFrame) -> DataFrame:
     """Mentions per slot as long as the gap: at most 48 rows a day, even for the busiest ticker."""
     slot = time_slot(F.col("created_utc"), BURST_GAP).alias("slot")
-    per_slot = mentions.groupBy(day_of("created_utc").alias("day"), "ticker", slot).agg(
+    per_slot = mentions.groupBy("day", "ticker", slot).agg(
         F.min("created_utc").alias("burst_start"),
         F.max("created_utc").alias("burst_end"),
         F.count("*").alias("mention_count"),

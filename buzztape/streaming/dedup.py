@@ -1,21 +1,76 @@
-"""Exact deduplication of a stream that may repeat one row very often."""
+"""Exact deduplication of a stream that may repeat one row very often, and at any later time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from buzztape.functions.times import EPOCH
+from buzztape.sources.sinks import append_batch, read_days
+from buzztape.streaming.runner import StreamJob, days_in
+
+# Keys stay in the stream's state until the newest day is this far ahead of theirs.
+RECENT = timedelta(days=3)
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per value of `keys` (by default all columns), across all batches and restarts.
+    """One row per value of `keys` (by default all columns). The state keeps every key for ever."""
+    names = list(keys or stream.columns)
+    return _thinned(stream, names).dropDuplicates(names)
+
+
+def run_first_seen(
+    job: StreamJob,
+    stream: DataFrame,
+    keys: Sequence[str],
+    handle: Callable[[DataFrame, DataFrame, int], None],
+) -> None:
+    """Call `handle` with each batch's new keys, all its rows and its id. The state stays bounded.
+
+    The keys include a non-null `day`. A watermark expires them from the state, and all are also
+    appended to the table `seen`. Spark would drop the rows behind the watermark, so those are
+    checked against their own days of that table instead: none is lost, however late.
+    """
+    clock = F.timestamp_seconds(F.unix_date("day") * timedelta(days=1).total_seconds())
+    unseen = (
+        _thinned(stream.select(*keys), list(keys))
+        .withColumn("clock", clock)
+        .withWatermark("clock", f"{RECENT.days} days")
+        .dropDuplicates()
+        .select(*keys, F.lit(True).alias("unseen"))
+    )
+    expiry = job.notes("expired_days")
+
+    def sift(batch: DataFrame, batch_id: int) -> None:
+        # Like the watermark, this starts at the epoch and follows the earlier batches' newest day.
+        expired = EPOCH.date() + timedelta(expiry.read(batch_id - 1, 0))
+        with job.scratch() as detach:
+            batch = detach(batch)
+            rows, days = batch.where(F.isnull("unseen")).drop("unseen"), days_in(batch)
+            new = batch.where(F.col("unseen") & (F.col("day") > expired)).select(*keys)
+            if old_days := [day for day in days if day <= expired]:
+                schema = new.schema.toDDL()
+                seen = read_days(job.spark, job.path("seen"), schema, old_days, batch_id)
+                late = rows.where(F.col("day") <= expired).select(*keys).distinct()
+                new = detach(new.union(late.subtract(seen)))
+            append_batch(new, job.path("seen"), batch_id, divided_by="day")
+            handle(new, rows, batch_id)
+        if batch_id not in expiry:
+            expiry.write(batch_id, (max([expired + RECENT, *days]) - RECENT - EPOCH.date()).days)
+
+    job.run(unseen.unionByName(stream, allowMissingColumns=True), sift)
+
+
+def _thinned(stream: DataFrame, names: list[str]) -> DataFrame:
+    """The stream without the repeats within each Arrow batch.
 
     In a stream, dropDuplicates shuffles every row, so all copies of a hot key would reach one
-    task. Each Arrow batch is deduplicated before the shuffle, which stands in for the partial
-    aggregation that Spark applies to a static table.
+    task. This stands in for the partial aggregation that Spark applies to a static table.
     """
-    names = list(keys or stream.columns)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -24,4 +79,4 @@ def first_seen(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFram
             firsts = numbered.group_by(names, use_threads=False).aggregate([("row_no", "min")])
             yield batch.take(firsts["row_no_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(names)
+    return stream.mapInArrow(thin, stream.schema)

@@ -14,7 +14,8 @@ from buzztape.functions.times import day_of
 from buzztape.operators.comments import EVENT_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA, keyed_events
 from buzztape.operators.mentions import ACTION_COUNTS, action_sums, comment_mentions
 from buzztape.sources.sinks import append_batch, read_written
-from buzztape.streaming.parents import VERSION, CommentFeed, Records, current, run_with_parents
+from buzztape.streaming.archive import CommentFeed
+from buzztape.streaming.parents import VERSION, Records, current, run_with_parents
 from buzztape.streaming.runner import StreamJob
 
 MENTION_SCHEMA = f"{PAYLOAD_SCHEMA}, ticker string, parent_id string, parent_seq bigint"

@@ -1,7 +1,7 @@
 """Exact running counts over the mention stream, and the alerts that they trigger.
 
-Distinct counts are a deduplication followed by a count. There is no watermark, so a row counts
-however late it comes. Each batch rewrites only the days that it changed.
+Distinct counts are a deduplication followed by a sum. A row counts however late it comes, yet the
+state holds only the last days' keys. Each batch rewrites only the days that it changed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from buzztape.operators.alerts import ALERT_KEY, owed_alerts
 from buzztape.operators.rollup import countable_mentions
 from buzztape.sources.day_table import DayTable
 from buzztape.sources.sinks import append_batch, read_days, read_written
-from buzztape.streaming.dedup import first_seen
+from buzztape.streaming.dedup import run_first_seen
 from buzztape.streaming.runner import StreamJob, TableReader, days_in
 
 DAILY_SCHEMA = """
@@ -30,33 +30,24 @@ def daily_table(job: StreamJob) -> DayTable:
 
 def keep_daily_counts(job: StreamJob, mentions: DataFrame) -> None:
     """Keep `daily_table` current. Comments and authors share one deduplication."""
-    counted = countable_mentions(mentions)
-    names = counted.unpivot(["day", "ticker"], ["comment_id", "comment_author"], "field", "name")
-    times = counted.select("day", "ticker", "created_utc")
-    counts = (
-        first_seen(names.where(F.isnotnull("name")))
-        .unionByName(times, allowMissingColumns=True)
-        .groupBy("day", "ticker")
-        .agg(
-            F.count_if(F.col("field") == "comment_id").alias("comment_count"),
-            F.count_if(F.col("field") == "comment_author").alias("author_count"),
-            F.min("created_utc").alias("first_comment_at"),
-            F.max("created_utc").alias("last_comment_at"),
-        )
-    )
+    sighting = ["day", "ticker", "created_utc"]
+    fields = {"comment_id": "comment_count", "comment_author": "author_count"}
+    names = countable_mentions(mentions).unpivot(sighting, list(fields), "field", "name")
+    ones = [(F.col("field") == field).cast("long").alias(name) for field, name in fields.items()]
+    times = [F.col("created_utc").alias(f"{end}_comment_at") for end in ("first", "last")]
 
-    def newest(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "ticker").agg(
-            *(F.max(name).alias(name) for name in ("comment_count", "author_count")),
+            *(F.sum(name).alias(name) for name in fields.values()),
             F.min("first_comment_at").alias("first_comment_at"),
             F.max("last_comment_at").alias("last_comment_at"),
         )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with job.detached(batch) as changed:
-            daily_table(job).merge(changed, batch_id, newest)
+    def handle(new: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        gains, spans = new.select("day", "ticker", *ones), rows.select("day", "ticker", *times)
+        daily_table(job).merge(gains.unionByName(spans, True), batch_id, add_up)
 
-    job.run(counts, handle, "update")
+    run_first_seen(job, names.dropna(subset="name"), ["day", "ticker", "field", "name"], handle)
 
 
 def raise_alerts(
@@ -71,17 +62,20 @@ def raise_alerts(
     `alert_log` holds the alerts sent by other means; the stream's own log suppresses the rest.
     """
     path = job.path("alerts")
-    comments = first_seen(countable_mentions(mentions).select("day", "ticker", "comment_id"))
-    counts = comments.groupBy("day", "ticker").agg(F.count("*").alias("comment_num"))
+    counts = DayTable(job.spark, job.path("counts"), "day date, ticker string, comment_num bigint")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "ticker").agg(F.sum("comment_num").alias("comment_num"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with job.detached(batch) as reached:
-            raised = read_days(job.spark, path, ALERT_SCHEMA, days_in(reached), batch_id)
-            owed = owed_alerts(reached, positions(), alert_log(), threshold)
-            unsent = owed.join(raised, ALERT_KEY, "left_anti")
-            append_batch(unsent, path, batch_id, divided_by="day")
+    def handle(new: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        counts.merge(new.select("day", "ticker", F.lit(1).alias("comment_num")), batch_id, add_up)
+        days = days_in(new)
+        raised = read_days(job.spark, path, ALERT_SCHEMA, days, batch_id)
+        owed = owed_alerts(counts.read(days, batch_id + 1), positions(), alert_log(), threshold)
+        append_batch(owed.join(raised, ALERT_KEY, "left_anti"), path, batch_id, divided_by="day")
 
-    job.run(counts.where(F.col("comment_num") >= threshold), handle, "update")
+    keys = ["day", "ticker", "comment_id"]
+    run_first_seen(job, countable_mentions(mentions).select(*keys), keys, handle)
 
 
 def read_alerts(job: StreamJob) -> DataFrame:

@@ -1,8 +1,10 @@
 """The live alert chain: raw comments in, addressed messages with their evidence out.
 
-A batch stores short excerpts of its mentions, then checks the days and tickers that it touched.
-Every output is appended in folders named after the batch, so a replay doubles nothing, and an alert
-that one batch raised is never rendered again.
+A ticker needs attention only until it reaches the threshold. So a batch works on its own mentions
+and on the table `waiting`, which holds the few excerpts of each day's tickers below the threshold,
+and an empty row for each that has reached it. All excerpts are stored too, but are read again only
+when an analyst takes up a ticker after it reached the threshold. Every output is appended in
+folders named after the batch, so a replay doubles nothing.
 """
 
 from __future__ import annotations
@@ -12,14 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import day_of
 from buzztape.operators import messages
 from buzztape.operators.alerts import ALERT_KEY, owed_alerts
 from buzztape.operators.joins import dimension_join
 from buzztape.operators.mentions import comment_mentions
 from buzztape.operators.rows import top_per_group
+from buzztape.sources.day_table import DayTable
 from buzztape.sources.sinks import append_batch, read_days, read_written
-from buzztape.streaming.parents import VERSION, CommentFeed, Records, current, run_with_parents
+from buzztape.streaming.archive import CommentFeed
+from buzztape.streaming.parents import VERSION, Records, current_on, run_with_parents
 from buzztape.streaming.runner import StreamJob, TableReader, days_in
 
 GROUP = ["day", "ticker"]
@@ -53,14 +56,27 @@ def send_alerts(
     append_batch(to.alert_log(), job.path("alert_log"), INPUT_LOG_BATCH)
 
     def handle(records: Records, batch_id: int) -> None:
-        with job.detached(_excerpts(comment_mentions(records.issued, dictionary))) as new:
-            path, days = job.path("excerpts"), days_in(new)
+        with job.scratch() as detach:
+            new = detach(_excerpts(comment_mentions(records.issued, dictionary)))
+            path, schema, days = job.path("excerpts"), new.schema.toDDL(), days_in(new)
             append_batch(new, path, batch_id, divided_by="day")
-            stored = read_days(job.spark, path, new.schema.toDDL(), days, batch_id + 1)
-            touched = dimension_join(stored, new.select(*GROUP).distinct(), GROUP, "left_semi")
+
+            waiting = DayTable(job.spark, job.path("waiting"), schema).read(days, batch_id)
+            reached = waiting.where(F.isnull("arrival_seq")).select(*GROUP)
+            below = dimension_join(waiting.unionByName(new), reached, GROUP, "left_anti")
+            counted = detach(current_on(job, below, days, batch_id + 1))
+            still_waiting = _still_waiting(counted, threshold).unionByName(reached, True)
+            append_batch(still_waiting, job.path("waiting"), batch_id, divided_by="day")
+
             raised = read_days(job.spark, job.path("raised"), RAISED_SCHEMA, days, batch_id)
-            with job.detached(_due(current(job, touched), raised, to, threshold)) as due:
-                _append_alerts(job, due, to, batch_id)
+            at_threshold = reached.withColumn("comment_num", F.lit(threshold))
+            owed = owed_alerts(at_threshold, to.positions(), to.alert_log(), threshold)
+            taken_up = owed.join(raised, ALERT_KEY, "left_anti").select(*GROUP).distinct()
+            if their_days := days_in(taken_up):
+                stored = read_days(job.spark, path, schema, their_days, batch_id + 1)
+                theirs = dimension_join(stored, taken_up, GROUP, "left_semi")
+                counted = counted.unionByName(current_on(job, theirs, their_days, batch_id + 1))
+            _append_alerts(job, detach(_due(counted, raised, to, threshold)), to, batch_id)
 
     run_with_parents(job, feed, handle, fields=("body", "ups", "permalink"))
 
@@ -72,8 +88,14 @@ def read_raised(job: StreamJob) -> DataFrame:
 
 def _excerpts(mentions: DataFrame) -> DataFrame:
     shown = ("arrival_seq", "full_name", "comment_id", *messages.COMMENT_HEADINGS)
-    day = day_of("created_utc").alias("day")
-    return messages.excerpts(mentions).select(day, "ticker", *shown, *VERSION)
+    return messages.excerpts(mentions).select(*GROUP, *shown, *VERSION)
+
+
+def _still_waiting(excerpts: DataFrame, threshold: int) -> DataFrame:
+    """The excerpts of the tickers below the threshold, and an empty row for each other."""
+    counts = excerpts.groupBy(*GROUP).agg(F.count_distinct("comment_id").alias("comment_num"))
+    reached = counts.where(F.col("comment_num") >= threshold).select(*GROUP)
+    return dimension_join(excerpts, reached, GROUP, "left_anti").unionByName(reached, True)
 
 
 def _due(mentions: DataFrame, raised: DataFrame, to: Recipients, threshold: int) -> DataFrame:

@@ -1,47 +1,31 @@
 """Attaching parents to a stream of comments, and repairing replies whose parent comes late.
 
-The parent index is the stream's state, keyed by comment id. It holds the comment's first delivery
-and where the replies to it were stored, so a batch looks up just the ids that it names and never
-scans the archive. Replies are kept in a table divided by day. When a parent lands after them, or an
-earlier delivery of it turns up, they are fetched from there and issued again.
+Parents are fetched from the stored archive. The replies are kept in a table divided by day, and a
+bucketed index tells for each answered id on which days they lie. When a parent lands after its
+replies, or an earlier delivery of it turns up, they are fetched from there and issued again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.functions.times import day_of
-from buzztape.operators.comments import (
-    PARENT_FIELDS,
-    as_parent,
-    is_valid,
-    stored_form,
-    with_parents,
-)
-from buzztape.operators.joins import dimension_join, lookup_join
+from buzztape.operators.comments import PARENT_FIELDS
+from buzztape.operators.joins import dimension_join
+from buzztape.sources.bucketed import BucketedTable, open_bucketed
 from buzztape.sources.sinks import append_batch, read_days, read_written
+from buzztape.streaming.archive import CommentFeed, kept_records, open_archive
 from buzztape.streaming.runner import StreamJob, days_in
 
 # All records with the same values of these were made from the same delivery of the same parent.
 VERSION = ("parent_id", "parent_seq")
-SUPERSEDED_SCHEMA = "parent_id string, parent_seq bigint, batch_id bigint"
-
-
-@dataclass(frozen=True)
-class CommentFeed:
-    """The `deliveries` to process, and the stream of all those that can be their `parents`.
-
-    The second runs ahead of the first, so a backlog is worked off without repairs. It is None if
-    all deliveries lie in one file, which is one batch that nothing can follow.
-    """
-
-    deliveries: DataFrame
-    parents: DataFrame | None
+VERSION_SCHEMA = "parent_id string, parent_seq bigint"
+ANSWERED_SCHEMA = f"{VERSION_SCHEMA}, day date, first_reply bigint"
 
 
 @dataclass(frozen=True)
@@ -63,45 +47,46 @@ def run_with_parents(
     Outputs should keep the VERSION columns, so that `current` can hide what was withdrawn.
     """
 
-    def attach_within(batch: DataFrame, batch_id: int) -> None:
-        handle(Records(with_parents(batch, fields=fields)), batch_id)
-
     def attach(batch: DataFrame, batch_id: int) -> None:
-        with ExitStack() as cleanup:
-
-            def detach(rows: DataFrame) -> DataFrame:
-                return cleanup.enter_context(job.detached(rows))
-
-            batch = detach(batch)
-            arrived, offered, entries = (
-                batch.where(F.isnotnull(kind)).select(f"{kind}.*")
-                for kind in ("arrived", "offered", "entry")
-            )
-            parents = entries.select("parent_id", "parent.*")
-            issued = lookup_join(arrived, parents, ["parent_id"])
-            late = detach(_late_parents(arrived, offered, entries))
-            withdrew = _outdated_replies(job, late, issued.schema.toDDL(), batch_id)
+        with job.scratch() as detach:
+            arrived = detach(kept_records(batch).withColumn("day", day_of("created_utc")))
+            issued, withdrew = archive.attach(arrived, batch_id), None
+            if batch_id and archive.loads_for(batch_id) > archive.loads_for(batch_id - 1):
+                late = detach(_late_parents(archive.new_in(batch_id), answered, batch_id))
+                withdrew = _outdated_replies(job, late, issued.schema.toDDL(), batch_id)
             if withdrew is not None:
                 withdrew = detach(withdrew)
-                append_batch(withdrew.select(*VERSION).distinct(), job.path("superseded"), batch_id)
-                again = lookup_join(withdrew.select(*arrived.columns), parents, ["parent_id"])
-                issued = issued.unionByName(again)
+                versions = withdrew.select(*VERSION, "day").distinct()
+                append_batch(versions, job.path("superseded"), batch_id, divided_by="day")
+                issued = issued.unionByName(archive.attach(withdrew[arrived.columns], batch_id))
             issued = detach(issued)
-            replies = issued.dropna(subset="parent_id").withColumn("day", day_of("received_at"))
+            replies = issued.dropna(subset="parent_id")
             append_batch(replies, job.path("replies"), batch_id, divided_by="day")
+            first_reply = F.min("arrival_seq").alias("first_reply")
+            answered.add(replies.groupBy(*VERSION, "day").agg(first_reply), batch_id)
             handle(Records(issued, withdrew), batch_id)
 
-    if feed.parents is None:
-        job.run(feed.deliveries, attach_within)
-    else:
-        job.run(_indexed(feed, fields), attach, "update")
+    with (
+        open_archive(job, feed, fields) as archive,
+        open_bucketed(job.spark, job.path("answered"), ANSWERED_SCHEMA, "parent_id") as answered,
+    ):
+        feed.run(job, attach)
+
+
+def current(job: StreamJob, rows: DataFrame) -> DataFrame:
+    """The stored rows that no batch has withdrawn."""
+    return _without(rows, read_written(job.spark, job.path("superseded"), VERSION_SCHEMA))
+
 
+def current_on(
+    job: StreamJob, rows: DataFrame, days: Sequence[date | None], before_batch: int
+) -> DataFrame:
+    """The stored rows, all written on these days, that no earlier batch has withdrawn."""
+    path = job.path("superseded")
+    return _without(rows, read_days(job.spark, path, VERSION_SCHEMA, days, before_batch))
 
-def current(job: StreamJob, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
-    """The stored rows that no batch, or none before `before_batch`, has withdrawn."""
-    superseded = read_written(job.spark, job.path("superseded"), SUPERSEDED_SCHEMA)
-    if before_batch is not None:
-        superseded = superseded.where(F.col("batch_id") < before_batch)
+
+def _without(rows: DataFrame, superseded: DataFrame) -> DataFrame:
     # Inside a struct, the null parent_seq of a reply without a parent equals itself.
     version = F.struct(*VERSION).alias("version")
     versions = superseded.select(version)
@@ -109,42 +94,19 @@ def current(job: StreamJob, rows: DataFrame, before_batch: int | None = None) ->
     return kept.drop("version")
 
 
-def _indexed(feed: CommentFeed, fields: tuple[str, ...]) -> DataFrame:
-    """One stream of the `arrived` deliveries, the `offered` parents and each `entry` they touch."""
-    arrived, offered = (
-        stored_form(rows).where(is_valid()) for rows in (feed.deliveries, feed.parents)
-    )
-    offers = offered.select(
-        F.col("comment_id").alias("parent_id"), F.struct(*as_parent(fields)).alias("parent")
-    )
-    asks = arrived.select("parent_id", "arrival_seq", day_of("received_at").alias("day"))
-    entries = (
-        offers.unionByName(asks, allowMissingColumns=True)
-        .where(F.isnotnull("parent_id"))
+def _late_parents(new: DataFrame, answered: BucketedTable, batch_id: int) -> DataFrame:
+    """Per answered id whose first delivery is among `new`: its `days` and its `first_reply`."""
+    offers = new.groupBy("parent_id").agg(F.min("parent_seq").alias("new_seq"))
+    return (
+        answered.look_up(new, batch_id)
         .groupBy("parent_id")
         .agg(
-            F.min("parent").alias("parent"),
-            F.count("arrival_seq").alias("replies"),
-            F.min("arrival_seq").alias("first_reply"),
-            F.collect_set("day").alias("reply_days"),
+            F.min("parent_seq").alias("parent_seq"),
+            F.min("first_reply").alias("first_reply"),
+            F.collect_set(F.struct("day")).alias("days"),
         )
-        .where(F.isnotnull("parent") & (F.col("replies") > 0))
-    )
-    return (
-        arrived.select(F.struct("*").alias("arrived"))
-        .unionByName(offers.select(F.struct("parent.parent_seq").alias("offered")), True)
-        .unionByName(entries.select(F.struct("*").alias("entry")), True)
-    )
-
-
-def _late_parents(arrived: DataFrame, offered: DataFrame, entries: DataFrame) -> DataFrame:
-    """The index entries whose parent came with this batch, but some of whose replies before it."""
-    now = arrived.groupBy("parent_id").agg(F.count("*").alias("replies_now"))
-    return (
-        entries.select("parent_id", "parent.parent_seq", "replies", "first_reply", "reply_days")
-        .join(offered, "parent_seq", "left_semi")
-        .join(now, "parent_id", "left")
-        .where(F.col("replies") > F.zeroifnull("replies_now"))
+        .join(offers, "parent_id")
+        .where(F.isnull("parent_seq") | (F.col("new_seq") < F.col("parent_seq")))
     )
 
 
@@ -152,12 +114,11 @@ def _outdated_replies(
     job: StreamJob, late: DataFrame, schema: str, batch_id: int
 ) -> DataFrame | None:
     """The stored replies to late parents. Only their days are read, from their first on."""
-    days = days_in(late.select(F.explode("reply_days").alias("day")))
+    days = days_in(late.select(F.inline("days")))
     if not days:
         return None
     (first,) = late.agg(F.min("first_reply")).first()
     stored = read_days(job.spark, job.path("replies"), schema, days, batch_id)
-    newest = late.select("parent_id", F.col("parent_seq").alias("new_seq"))
-    replies = dimension_join(stored.where(F.col("arrival_seq") >= first), newest, ["parent_id"])
-    outdated = replies.where(~F.equal_null("parent_seq", "new_seq")).drop("new_seq")
-    return current(job, outdated, batch_id)
+    since_first = stored.where(F.col("arrival_seq") >= first)
+    replies = dimension_join(since_first, late.select("parent_id"), ["parent_id"], "left_semi")
+    return current_on(job, replies, days, batch_id)

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.sources.folders import is_file
+from buzztape.sources.notes import Notes
 from buzztape.sources.workspace import is_local, stage
 
-# No row is ever dropped as late, so state only grows and has to live on disk rather than on the
-# heap. These apply unless the session has made its own choice.
+# State lives on disk rather than on the heap, and old keys leave it with the next batch of data.
+# These apply unless the session has made its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # A backlog is worked off in batches of at most this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# The pause before a restart doubles with each failure of the same batch, within these seconds.
+FIRST_PAUSE, LONGEST_PAUSE = 0.5, 300
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # A static table for a stream. It is called for every batch, so that new files are seen.
@@ -33,6 +41,8 @@ TableReader = Callable[[], DataFrame]
 # A stream copies the session's settings as it starts, so streams must start one at a time.
 _START_LOCK = threading.Lock()
 
+logger = logging.getLogger(__name__)
+
 
 def read_landed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -47,37 +57,61 @@ def read_landed(
     return reader.parquet(_as_source(spark, path))
 
 
-def read_all_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like `read_landed`, but every batch takes all the files that are new."""
-    return spark.readStream.schema(schema).parquet(_as_source(spark, path))
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Where a stream keeps its tables and its restart data, and how often it runs.
 
-    Without an `interval`, such as '5 minutes', it works off what has landed and stops.
+    Without an `interval`, such as '5 minutes', it works off what has landed and stops. A batch that
+    fails is tried again up to `restarts` times, and each failure is recorded under `errors`.
     """
 
     spark: SparkSession
     output_dir: str
     restart_dir: str
     interval: str | None = None
+    restarts: int = 0
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
         return f"{self.output_dir}/{table}"
 
+    def notes(self, name: str) -> Notes:
+        """One of the job's series of notes."""
+        return Notes(self.spark, self.path(name))
+
     def run(self, stream: DataFrame, handle_batch: BatchHandler, mode: str = "append") -> None:
         """Feed batches to the handler. After a stop, the unfinished batch is handed over again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-        with _START_LOCK, _state_defaults(self.spark):
-            query = writer.option("checkpointLocation", self.restart_dir).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        latest, failures = None, 0
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal latest, failures
+            if batch_id != latest:
+                latest, failures = batch_id, 0
+            handle_batch(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        while True:
+            with _START_LOCK, _state_defaults(self.spark):
+                query = writer.option("checkpointLocation", self.restart_dir).start()
+            try:
+                query.awaitTermination()
+                return
+            except StreamingQueryException as error:
+                if failures >= self.restarts:
+                    raise
+                logger.error("Batch %s failed; the stream restarts: %s", latest, error)
+                time.sleep(min(FIRST_PAUSE * 2 ** min(failures, 32), LONGEST_PAUSE))
+                failures, errors = failures + 1, self.notes("errors")
+                errors.write(len(errors), {"batch_id": latest, "error": str(error)})
+            finally:
+                query.stop()
+
+    @contextmanager
+    def scratch(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that makes rows `detached` until the block ends."""
+        with ExitStack() as cleanup:
+            yield lambda rows: cleanup.enter_context(self.detached(rows))
 
     @contextmanager
     def detached(self, batch: DataFrame) -> Iterator[DataFrame]:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import json
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -22,7 +20,8 @@ from buzztape.sources.tables import read_table
 from buzztape.streaming import comment_state, ingest
 from buzztape.streaming.runner import STATE_SETTINGS, StreamJob
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.helpers import NOON, delivery, listed, mention, side_by_side, write_rows
+from tests.feeds import Feed, damage, repair
+from tests.helpers import NOON, delivery, listed, mention, side_by_side
 
 TOMORROW = NOON + timedelta(days=1)
 
@@ -53,36 +52,6 @@ STATED = [
 ]
 
 
-class Feed:
-    """Lands files one by one and runs a stream over them, always with the same locations."""
-
-    def __init__(self, spark, data_dir: str, folder: Path, table: str):
-        self.spark, self.data_dir, self.table = spark, data_dir, table
-        self.landing = folder / "landing"
-        self.landing.mkdir()
-        self.options = StreamOptions(str(self.landing), str(folder / "out"), files_per_batch=1)
-        self.job = StreamJob(spark, self.options.output_dir, "")
-
-    def land(self, rows: list[dict]) -> None:
-        """A running stream must not see a file before it is complete."""
-        unfinished = self.landing.parent / f"{len(os.listdir(self.landing))}.parquet"
-        write_rows(unfinished, self.table, rows)
-        unfinished.rename(self.landing / unfinished.name)
-
-    def run(self, stream):
-        return stream(self.spark, self.data_dir, self.options)
-
-
-def damage(*folders: Path) -> dict[Path, bytes]:
-    """Make the Parquet files under some folders unreadable on purpose. Returns what they held."""
-    files = (file for folder in folders for file in folder.rglob("*.parquet"))
-    originals = {file: file.read_bytes() for file in files}
-    assert originals
-    for file, content in originals.items():
-        file.write_bytes(bytes(len(content)))
-    return originals
-
-
 @pytest.fixture(scope="module")
 def interrupted(large_spark, awkward_dir, tmp_path_factory):
     """Gives a stream's result and job after reading an awkward table in three unordered batches.
@@ -280,8 +249,7 @@ def test_a_batch_opens_only_its_own_days_and_midnight_splits_nothing(
     originals = damage(*(tmp_path / "out").glob(f"*/day={NOON.date()}"))
     feed.land([mention("AB", "far", created_utc=NOON + timedelta(days=9))])
     feed.run(stream)
-    for file, content in originals.items():
-        file.write_bytes(content)
+    repair(originals)
     feed.land(rows[4:])
     at_once = tables(stored_mentions=pq.read_table(feed.landing).to_pylist())
     sql = getattr(streams_sql, stream.__name__.upper())
@@ -319,3 +287,37 @@ def test_later_comments_never_change_a_written_message(spark, tables, tmp_path):
     (alert,) = feed.run(streams.stream_comments_to_outbox).collect()
     assert (alert.comment_num, alert.evidence_seqs) == (5, [5, 1, 2, 3, 4])
     assert all(part in alert.message_html for part in ("Hello Ann", "01/28/2021", "AB &amp; more"))
+
+
+def test_excerpts_are_reread_only_for_an_analyst_who_takes_a_ticker_up(spark, tables, tmp_path):
+    def book(*analysts):
+        positions = [{"securityid": "AB", "analyst": analyst} for analyst in analysts]
+        return tables(ticker_listings=listed("AB"), positions=positions)
+
+    feed = Feed(spark, book("ANN"), tmp_path, "forum_comments")
+    feed.land([delivery(seq, "AB") for seq in range(3)])
+    feed.run(streams.stream_comments_to_outbox)
+    originals = damage(tmp_path / "out" / "excerpts")
+    feed.land([delivery(seq, "AB") for seq in range(3, 6)])
+    feed.run(streams.stream_comments_to_outbox)
+    repair(originals)
+    feed.data_dir = book("ANN", "BOB")
+    feed.land([delivery(6, "AB")])
+    alerts = feed.run(streams.stream_comments_to_outbox).select("analyst", "evidence_seqs")
+    assert_rows(alerts, [("ANN", list(range(6))), ("BOB", list(range(7)))])
+
+
+def test_state_stays_flat_and_rows_a_month_late_still_count_once(spark, tables, tmp_path):
+    def written(day, ids):
+        return [mention("AB", (day, n), created_utc=NOON + timedelta(day)) for n in ids]
+
+    feed = Feed(spark, tables(), tmp_path, "stored_mentions")
+    for day in range(0, 40, 8):
+        feed.land(written(day, range(20)) * 2)
+    # The watermark now stands exactly on day 29.
+    feed.land(written(0, range(15, 23)) + written(29, [0]) + written(32, range(15, 22)))
+    counts = feed.run(streams.stream_distinct_comments).orderBy("day").collect()
+    assert [row.comment_count for row in counts] == [23, 20, 20, 20, 1, 22]
+    state = spark.read.format("statestore")
+    sizes = [state.load(f"{tmp_path}/out/restart", batchId=n).count() for n in (1, 4, 5)]
+    assert sizes == [40, 40, 22]
