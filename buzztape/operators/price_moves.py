@@ -44,18 +44,25 @@ def next_day_moves(order_flow: DataFrame) -> DataFrame:
     )
 
 
+def daily_moves(order_flow: DataFrame) -> DataFrame:
+    """Each `ticker`'s `move` on each `day`: that of its last snapshot with a finite one."""
+    change = F.col("rel_price_change")
+    return (
+        order_flow.where(F.isnotnull("symbol") & (F.abs(change) < math.inf))
+        .groupBy(F.col("symbol").alias("ticker"), day_of("process_datetime").alias("day"))
+        .agg(F.max_by(change, F.struct("process_datetime", change)).alias("move"))
+    )
+
+
 def week_after(picks: DataFrame, order_flow: DataFrame) -> DataFrame:
     """How the price of each week's picked tickers moved from the next Monday to Friday.
 
-    A day's move is that of its last snapshot with a finite one. `price_factor` compounds a
-    symbol's moves, and `market_factor` is its mean over all symbols priced that week.
+    `price_factor` compounds a symbol's daily moves, and `market_factor` is its mean over all
+    symbols priced that week.
     """
-    change, day = F.col("rel_price_change"), day_of("process_datetime")
-    priced = order_flow.where(F.isnotnull("symbol") & (F.abs(change) < math.inf))
     factors = (
-        priced.where(F.weekday(day) < 5)
-        .groupBy(F.col("symbol").alias("ticker"), day.alias("day"))
-        .agg(F.max_by(change, F.struct("process_datetime", change)).alias("move"))
+        daily_moves(order_flow)
+        .where(F.weekday("day") < 5)
         .groupBy(week_start("day").alias("as_of"), "ticker")
         .agg(F.count("*").alias("days"), F.product(1 + F.col("move")).alias("price_factor"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzztape.operators import comments, mentions, sketches, symbols
+from buzztape.operators import comments, company_names, mentions, sketches, symbols
 from buzztape.plans.common import archive_mentions
 from buzztape.sources.tables import read_table
 
@@ -52,6 +52,14 @@ def first_ticker_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("full_name", "created_utc", "ticker", "ticker_source")
 
 
+def company_name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tickers meant where comments, headlines and borrow data spell out a company name."""
+    tables = ("forum_comments", "order_flow", "short_interest")
+    texts = company_names.searchable_texts(*(read_table(spark, data_dir, name) for name in tables))
+    names = company_names.name_dictionary(read_table(spark, data_dir, "ticker_listings"))
+    return company_names.find_names(texts, ["source", "text_key"], names)
+
+
 def unlisted_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dollar-tagged symbols that people discuss but the ticker dictionary lacks."""
     return symbols.find_unlisted_cashtags(

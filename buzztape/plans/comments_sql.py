@@ -109,3 +109,37 @@ FROM uses
 WHERE symbol IN (SELECT symbol FROM ticker_listings WHERE regexp_full_match(symbol, '[A-Z]+'))
 GROUP BY 1
 """
+
+COMPANY_NAME_MENTIONS = r"""
+WITH RECURSIVE companies AS (
+    SELECT upper(trim(symbol, ' ')) AS ticker,
+           regexp_extract_all(company_name, '[\p{L}\p{Nd}]+') AS words
+    FROM ticker_listings WHERE ticker <> ''
+), names AS MATERIALIZED (
+    SELECT lower(array_to_string(words[:n], ' ')) AS name, n::INT AS word_count, ticker
+    FROM (SELECT *, generate_subscripts(words, 1) AS n FROM companies)
+    QUALIFY n = len(words) OR count(DISTINCT ticker) OVER (PARTITION BY name) = 1
+    UNION SELECT 'restoration hardware', 2, 'RH'
+), texts AS (
+    SELECT 'comment' AS source, comment_id AS text_key, arg_min(comment_body, arrival_seq) AS text
+    FROM forum_comments WHERE comment_id IS NOT NULL AND comment_body IS NOT NULL GROUP BY 2
+    UNION SELECT 'headline', news_title, news_title FROM order_flow
+    UNION SELECT 'borrow', description, description FROM short_interest
+), phrases AS (
+    SELECT source, text_key, word_no::INT AS word_no, word_count,
+           lower(array_to_string(words[word_no : word_no + word_count - 1], ' ')) AS name
+    FROM (SELECT *, generate_subscripts(words, 1) AS word_no
+          FROM (SELECT *, regexp_extract_all(text, '[\p{L}\p{Nd}]+') AS words FROM texts)),
+         (SELECT DISTINCT word_count FROM names)
+), longest AS MATERIALIZED (
+    SELECT source, text_key, word_no, ticker, word_count
+    FROM phrases JOIN names USING (name, word_count)
+    QUALIFY word_count = max(word_count) OVER (PARTITION BY source, text_key, word_no)
+), walk(source, text_key, word_no, free_from) AS (
+    SELECT DISTINCT source, text_key, 0, 1 FROM longest
+    UNION ALL
+    SELECT source, text_key, min(l.word_no), arg_min(l.word_no + word_count, l.word_no)
+    FROM walk JOIN longest l USING (source, text_key) WHERE l.word_no >= free_from GROUP BY 1, 2
+)
+SELECT * FROM longest SEMI JOIN walk USING (source, text_key, word_no)
+"""

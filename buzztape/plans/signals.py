@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzztape.operators import signals, sketches
+from buzztape.operators import price_moves, signals, sketches, tips
+from buzztape.plans.common import read_dictionary
 from buzztape.sources.sinks import read_written, replace_partitions
 from buzztape.sources.tables import read_rollup, read_table
 from buzztape.sources.workspace import job_folder
@@ -20,6 +21,14 @@ def rollup_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.day_health(read_rollup(spark, data_dir))
 
 
+def author_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every author's put and call talk against the ticker's next price move."""
+    deliveries = read_table(spark, data_dir, "forum_comments")
+    given = tips.find_tips(deliveries, read_dictionary(spark, data_dir))
+    moves = price_moves.daily_moves(read_table(spark, data_dir, "order_flow"))
+    return tips.track_records(given, moves)
+
+
 def put_call_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each ticker's rolling seven-day put/call ratio and flag when the lean turns."""
     return signals.put_call_lean(read_rollup(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the signal jobs."""
 
-from buzztape.plans.common_sql import COUNTABLE, DATED_ROLLUP
+from buzztape.plans.common_sql import COUNTABLE, DATED_ROLLUP, LOCAL_TIME, VALID, tickers_in
 
 _DAILY_POSTS = f"""(
     SELECT day, ticker, sum(post_count)::BIGINT AS posts FROM {DATED_ROLLUP}
@@ -74,3 +74,22 @@ SELECT week_start, ticker, sum(comments)::BIGINT AS comment_count, count(*) AS a
        max(part) AS top_share, sum(part * part) AS concentration
 FROM shares GROUP BY 1, 2 HAVING comment_count >= 5
 """
+
+AUTHOR_TRACK_RECORD = f"""
+WITH tips AS (
+    SELECT DISTINCT comment_author, {LOCAL_TIME}::DATE AS day, ticker, action
+    FROM {tickers_in(VALID, "comment_body")}
+    WHERE action IN ('put', 'call') AND comment_author IS NOT NULL AND created_epoch IS NOT NULL
+), judged AS (
+    SELECT comment_author, CASE action WHEN 'call' THEN 1 ELSE -1 END * (
+        SELECT rel_price_change FROM order_flow
+        WHERE symbol = ticker AND process_datetime::DATE > day AND isfinite(rel_price_change)
+        ORDER BY process_datetime::DATE, process_datetime DESC, rel_price_change DESC LIMIT 1
+    ) AS gain
+    FROM tips
+)
+SELECT comment_author, count(*) AS tips, count(gain) AS judged_tips,
+       count(*) FILTER (gain > 0) AS hits, hits / nullif(judged_tips, 0) AS hit_rate,
+       avg(gain) AS mean_gain
+FROM judged GROUP BY 1
+"""
