@@ -8,9 +8,10 @@ A pass that settles nothing proves that all remaining chains run in circles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.operators.comments import first_deliveries, stored_body
@@ -22,18 +23,23 @@ from buzztape.sources.workspace import stage
 HOPS_WHEN_FEW = 5
 
 
-def climb_to_roots(comments: DataFrame) -> DataFrame:
+def climb_to_roots(comments: DataFrame, **folds: Callable[[Column, Column], Column]) -> DataFrame:
     """Each comment_id with its `depth` and its `root`, a struct of the root's columns.
 
     `comments` has one row per comment_id, with parent_id and any columns wanted from the root. A
     root is a comment whose parent is not among them. Both results are null on an endless chain.
+
+    A column named in `folds` is combined along the chain instead, by an associative function of a
+    comment's value and that of the comments above it, which is null if there are none.
     """
     start = comments.select(
         "comment_id",
-        F.struct(*comments.drop("parent_id").columns).alias("root"),
+        F.struct(*comments.drop("parent_id", *folds).columns).alias("root"),
         F.lit(0).alias("depth"),
         F.col("parent_id").alias("above"),
+        *folds,
     )
+    folded = [fold(F.col(x), F.col("ancestor")[x]).alias(x) for x, fold in folds.items()]
     table, climbed_before, settled = stage(start, climbing=F.count("above")), None, []
     while True:
         settled.append(table.rows.where(F.isnull("above")))
@@ -41,7 +47,8 @@ def climb_to_roots(comments: DataFrame) -> DataFrame:
         if climbing in (0, climbed_before):
             break
         known = _union([*settled, climbers]).select(
-            F.col("comment_id").alias("above"), F.struct("root", "depth", "above").alias("ancestor")
+            F.col("comment_id").alias("above"),
+            F.struct("root", "depth", "above", *folds).alias("ancestor"),
         )
         for _ in range(HOPS_WHEN_FEW if is_few(climbers, climbing) else 1):
             climbers = lookup_join(climbers, known, ["above"], row_count=climbing).select(
@@ -49,9 +56,10 @@ def climb_to_roots(comments: DataFrame) -> DataFrame:
                 F.coalesce("ancestor.root", "root").alias("root"),
                 (F.col("depth") + F.coalesce(F.col("ancestor.depth") + 1, F.lit(0))).alias("depth"),
                 "ancestor.above",
+                *folded,
             )
         table, climbed_before = stage(climbers, climbing=F.count("above")), climbing
-    endless = climbers.select("comment_id")
+    endless = climbers.select("comment_id", *folds)
     return _union(settled).drop("above").unionByName(endless, allowMissingColumns=True)
 
 

@@ -1,12 +1,19 @@
-"""Jobs that bring text files in. Here `data_dir` is the folder that holds those files."""
+"""Jobs that bring files in. Here `data_dir` is the folder that holds those files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.models.tagger import Tagger
+from buzztape.operators.nested_threads import expand_threads
+from buzztape.operators.securities import security_master
 from buzztape.sources.landing import load_comment_lines
-from buzztape.sources.text_files import read_symbol_files
+from buzztape.sources.model_store import latest_version
+from buzztape.sources.sinks import read_written
+from buzztape.sources.tables import read_table, word_list
+from buzztape.sources.text_files import read_listings, read_symbol_files
 from buzztape.sources.workspace import job_folder
+from buzztape.streaming.event_log import Consumer, EventLog
 
 
 def load_symbol_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +27,49 @@ def load_comment_files(
     """Read landed JSON comment files as rows of forum_comments, setting broken lines aside."""
     quarantine_dir = job_folder(spark, "comment_quarantine", quarantine_dir)
     return load_comment_lines(spark.read.text(data_dir), quarantine_dir, load_id)
+
+
+def load_security_master(
+    spark: SparkSession, data_dir: str, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Combine exchange CSV files of any layout with the book and the order list in `tables_dir`.
+
+    The result, which replaces `output_dir`/security_master, shows which held or ordered symbols
+    the collector can never find.
+    """
+    master = security_master(
+        read_listings(spark, data_dir),
+        read_table(spark, tables_dir, "positions"),
+        read_table(spark, tables_dir, "order_flow"),
+        word_list(spark, tables_dir, "non_noun"),
+    )
+    return _stored(master, "security_master", output_dir)
+
+
+def expand_thread_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Expand a folder of nested JSON threads into the flat table `output_dir`/comments."""
+    lines = spark.read.option("recursiveFileLookup", True).text(data_dir)
+    return _stored(expand_threads(lines), "comments", output_dir)
+
+
+def tag_text_table(
+    spark: SparkSession, data_dir: str, model_dir: str, column: str = "text"
+) -> DataFrame:
+    """Cut and tag a column of any Parquet table, with a model that comment_sentence_tags saved."""
+    model = Tagger.load(latest_version(spark, model_dir))
+    return model.tag_sentences(spark.read.parquet(data_dir), column)
+
+
+def consume_event_log(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Read a sharded event log on from the offsets in `output_dir`, as a consumer of its own."""
+    consumer = Consumer(EventLog(spark, data_dir), output_dir)
+    consumer.catch_up()
+    return consumer.received()
+
+
+def _stored(rows: DataFrame, table: str, output_dir: str | None) -> DataFrame:
+    path = f"{job_folder(rows.sparkSession, table, output_dir)}/{table}"
+    rows.write.parquet(path, "overwrite")
+    return read_written(rows.sparkSession, path, rows.schema)

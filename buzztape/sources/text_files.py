@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from buzztape.sources.sinks import read_written, replace_partitions
+from buzztape.sources.folders import locate
+from buzztape.sources.sinks import NULL_FOLDER, no_rows, read_written, replace_partitions
 
 # Spark's default would cut timestamps to milliseconds.
 JSON_DIALECT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -25,23 +29,62 @@ CSV_DIALECT = {
 RUN_COLUMN = "run_folder"
 
 
-def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct symbols in a folder of Symbol,Name files, with their record and file counts.
+def read_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """These text `columns` of all CSV files under a folder, and each record's `source_file`.
 
-    Symbols are taken as spelled, so 'NA' and 'NULL' are symbols. The part files that Spark splits
-    an export into count as one file.
+    Every file's own header says where its columns are. Names are matched ignoring case and outer
+    blanks; a column that a file lacks is null, and others are skipped. Values are taken as spelled,
+    so 'NA' is text. Files with the same header are read in one scan.
     """
-    records = (
-        spark.read.schema("Symbol string, Name string")
-        .options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
-        .csv(folder)
+    path = F.col("_metadata.file_path")
+    lines = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(folder)
+    layouts = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+        .select(path, "value", F.monotonically_increasing_id().alias("line_no"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line_no").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file_path").alias("files"))
     )
-    source = F.regexp_replace("_metadata.file_path", "/part-[0-9]{5}[^/]*$", "")
+    source = _source_name(spark, folder)
+
+    def scan(header: str, files: list[str]) -> DataFrame:
+        names = next(csv.reader([header.lstrip("\ufeff")]))
+        folded = [name.strip().casefold() for name in names]
+        fields = [
+            StructField(name if name and folded.index(key) == n else f"_c{n}", StringType())
+            for n, (name, key) in enumerate(zip(names, folded))
+        ]
+        ending = "\r\n" if header.endswith("\r") else "\n"
+        options = {"multiLine": True, "recursiveFileLookup": True, "lineSep": ending}
+        records = spark.read.options(**CSV_DIALECT, **options).csv(folder, StructType(fields))
+        own = records.where(path.isin(files)).select("*", source)
+        by_place = own.toDF(*map(str, range(len(fields))), "source_file")
+        places = {key: F.col(str(folded.index(key))) for key in folded}
+        wanted = (places.get(name.casefold(), F.lit(None)) for name in columns)
+        return by_place.select(*wanted, "source_file")
+
+    schema = StructType([StructField(name, StringType()) for name in (*columns, "source_file")])
+    scans = (scan(*layout) for layout in layouts.collect())
+    return reduce(DataFrame.union, scans, no_rows(spark, schema))
+
+
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The exchanges' CSV files as rows of ticker_listings, whatever their layouts."""
+    records = read_by_header(spark, folder, ["symbol", "name"])
+    return records.withColumnRenamed("name", "company_name")
+
+
+def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct symbols in the exchanges' CSV files, with their record and file counts."""
     return (
-        records.select(F.col("Symbol").alias("symbol"), source.alias("source"))
+        read_listings(spark, folder)
         .where(F.col("symbol") != "")
         .groupBy("symbol")
-        .agg(F.count("*").alias("listing_count"), F.count_distinct("source").alias("file_count"))
+        .agg(
+            F.count("*").alias("listing_count"),
+            F.count_distinct("source_file").alias("file_count"),
+        )
     )
 
 
@@ -85,6 +128,20 @@ def read_runs(spark: SparkSession, folder: str, schema: StructType, file_format:
     return read_written(spark, folder, schema, file_format, **options)
 
 
+def _source_name(spark: SparkSession, folder: str) -> Column:
+    """A file's path below the folder. The parts of a Spark export go by their folder's value."""
+    file_system, location = locate(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    above = rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{depth}}}"
+    below = unescaped(F.regexp_replace("_metadata.file_path", above, ""))
+    export = F.regexp_extract(below, r"(?s)\A(?:[^/=]*=)?(.*)/part-[0-9]{5}[^/]*\z", 1)
+    return F.when(export == "", below).when(export == NULL_FOLDER, "").otherwise(unescaped(export))
+
+
 def _dialect(file_format: str) -> dict[str, object]:
     # A fixed line separator stops the CSV library from normalising line breaks inside values.
     return {"csv": CSV_DIALECT, "json": JSON_DIALECT}[file_format] | {"lineSep": "\n"}
