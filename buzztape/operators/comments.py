@@ -7,7 +7,15 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import EPOCH, LOCAL_OFFSET, clock_text, day_of, local_time, midnight
+from buzztape.functions.times import (
+    EPOCH,
+    LOCAL_OFFSET,
+    clock_text,
+    day_of,
+    local_time,
+    midnight,
+    moment,
+)
 from buzztape.operators.joins import fits_broadcast, repeated_join
 from buzztape.operators.rows import first_per_key
 from buzztape.sources.workspace import stage
@@ -56,6 +64,17 @@ def days_written(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(day_of(local_time(F.col("created_epoch"))).alias("day"))
 
 
+def days_affected(deliveries: DataFrame, since: datetime) -> DataFrame:
+    """Each `day` whose mentions the deliveries received since a local time may have changed.
+
+    Those are the days on which they were written, and on which any replies to them were.
+    """
+    arrivals = deliveries.where(F.col("received_at") >= moment(since - LOCAL_OFFSET))
+    answered = arrivals.select(F.col("comment_id").alias("parent_id")).distinct()
+    replies = repeated_join(deliveries, ["parent_id"], "arrival_seq", "left_semi")(answered)
+    return days_written(arrivals).union(days_written(replies)).distinct()
+
+
 def stored_body() -> Column:
     """The comment's body at the width of the stored column."""
     return F.substring("comment_body", 1, BODY_WIDTH)

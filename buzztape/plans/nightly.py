@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzztape.functions.times import midnight
-from buzztape.operators.comments import days_written, written_from, written_on
+from buzztape.operators.comments import days_affected, days_written, written_from, written_on
 from buzztape.operators.mentions import daily_rollup
 from buzztape.operators.rollup import daily_counts, from_day
 from buzztape.plans import dashboard, weekly
 from buzztape.plans.common import archive_mentions
+from buzztape.sources.folders import exists, write_bytes
 from buzztape.sources.sinks import publish, replace_partitions
 from buzztape.sources.tables import read_rollup, read_table
 from buzztape.sources.workspace import job_folder
@@ -22,6 +24,9 @@ from buzztape.sources.workspace import job_folder
 # The first day that is counted from raw comments rather than taken from the outside feed.
 DEFAULT_CHANGEOVER = date(2021, 1, 4)
 
+# A stored rollup holds this file once all of its history has been written.
+SEEDED_MARKER = "_SEEDED"
+
 WEEKLY_REPORTS = (weekly.weekly_mentions, weekly.mentions_by_growth, weekly.mentions_by_portfolio)
 LEADING_COLUMNS = ("report", "segment", "position_type", "analyst", "day")
 
@@ -38,13 +43,19 @@ def nightly_report_refresh(
 ) -> DataFrame:
     """Bring the stored rollup up to date, and publish the weekly reports and the dashboard from it.
 
-    The rollup lies in `rollup_dir`, by default `output_dir`/rollup. With `day`, only that day of it
-    is replaced. Each report becomes a catalog table, named by `table_prefix` and its job. Returns
-    the rows of all four, with the job's name in `report`.
+    The rollup lies in `rollup_dir`, by default `output_dir`/rollup. The first run writes all of it.
+    After that, `day` replaces only that day and the earlier ones that got deliveries late, and the
+    reports are as of its end unless `as_of` is given. Each report becomes a catalog table, named by
+    `table_prefix` and its job. Returns the rows of all four, with the job's name in `report`.
     """
     folder = job_folder(spark, "nightly_report_refresh", output_dir)
     rollup_dir = rollup_dir or f"{folder}/rollup"
-    _refresh_rollup(spark, data_dir, changeover, day, rollup_dir)
+    if day and exists(spark, f"{rollup_dir}/{SEEDED_MARKER}"):
+        _refresh_day(spark, data_dir, changeover, day, rollup_dir)
+    else:
+        _refresh_all(spark, data_dir, changeover, rollup_dir)
+    if day and not as_of:
+        as_of = midnight(day + timedelta(days=1))
 
     published = {}
     for job in WEEKLY_REPORTS:
@@ -64,19 +75,24 @@ def nightly_report_refresh(
     return stacked.select(*LEADING_COLUMNS, *stacked.drop(*LEADING_COLUMNS).columns)
 
 
-def _refresh_rollup(
-    spark: SparkSession, data_dir: str, changeover: date, day: date | None, path: str
+def _refresh_all(spark: SparkSession, data_dir: str, changeover: date, path: str) -> None:
+    history = daily_counts(read_rollup(spark, data_dir))
+    counted = archive_mentions(spark, data_dir, written_from(midnight(changeover)))
+    rows = history.where(F.col("day") < changeover).unionByName(daily_rollup(counted))
+    comment_days = days_written(read_table(spark, data_dir, "forum_comments"))
+    replace_partitions(rows, path, "day", asked=comment_days.union(history.select("day")))
+    write_bytes(spark, f"{path}/{SEEDED_MARKER}", b"")
+
+
+def _refresh_day(
+    spark: SparkSession, data_dir: str, changeover: date, day: date, path: str
 ) -> None:
-    history = read_rollup(spark, data_dir)
-    if day is None:
-        counted = archive_mentions(spark, data_dir, written_from(midnight(changeover)))
-        older = daily_counts(history).where(F.col("day") < changeover)
-        rows = older.unionByName(daily_rollup(counted))
-    elif day < changeover:
-        rows = daily_counts(from_day(history, day)).where(F.col("day") == day)
+    days = [day]
+    if day < changeover:
+        rows = daily_counts(from_day(read_rollup(spark, data_dir), day)).where(F.col("day") == day)
     else:
-        rows = daily_rollup(archive_mentions(spark, data_dir, written_on(day)))
-    input_days = days_written(read_table(spark, data_dir, "forum_comments")).union(
-        daily_counts(history).select("day")
-    )
-    replace_partitions(rows, path, "day", asked=[day] if day else input_days)
+        affected = days_affected(read_table(spark, data_dir, "forum_comments"), midnight(day))
+        earlier = affected.where((F.col("day") >= changeover) & (F.col("day") < day))
+        days += [row.day for row in earlier.collect()]
+        rows = daily_rollup(archive_mentions(spark, data_dir, reduce(or_, map(written_on, days))))
+    replace_partitions(rows, path, "day", asked=days)

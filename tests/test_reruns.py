@@ -86,6 +86,25 @@ def test_the_nightly_job_replaces_single_days_of_either_source(spark, tables, tm
     assert_rows(refresh(tables(), date(2021, 1, 27)), [(20,)])
 
 
+def test_a_first_nightly_run_writes_the_history_and_late_comments_correct_it(
+    spark, tables, tmp_path
+):
+    def refresh(feed, day):
+        history = [{"stock_match_date": "2021-01-22", "ticker": "AB", "post_count": "20"}]
+        data_dir = tables(mention_rollup=history, forum_comments=feed, ticker_listings=listed("AB"))
+        options = {"output_dir": str(tmp_path), "table_prefix": "late_"}
+        nightly.nightly_report_refresh(spark, data_dir, None, date(2021, 1, 25), day, **options)
+        return spark.table("late_weekly_mentions").select("post_count")
+
+    def written(day):
+        return {"created_epoch": epoch_of(datetime(2021, 1, day))}
+
+    orphan = delivery(1, parent_id="p", received_at=datetime(2021, 1, 26, 12), **written(26))
+    assert_rows(refresh([orphan], YESTERDAY.date()), [(20,)])
+    parent = delivery(2, "AB", comment_id="p", **written(25))
+    assert_rows(refresh([orphan, parent], NOON.date()), [(22,)])
+
+
 def test_a_stopped_purge_loses_no_row_and_a_finished_one_leaves_no_trace(
     spark, tables, tmp_path, monkeypatch
 ):
