@@ -27,7 +27,7 @@ from buzztape.llm.runtime import settle
 from buzztape.operators.joins import dimension_join
 from buzztape.sources.tables import table_path
 
-TABLES = ("conversations", "documents", "embeddings", "labels", "pages")
+TABLES = ("conversations", "documents", "edits", "embeddings", "labels", "pages")
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -79,6 +79,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def rejected_documents(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """The documents that have no main language, which the pipeline drops, each with the reason."""
+    docs = _read(spark, data_dir, "documents")
+    dropped = language_id.rejected(docs, language_id.fit(docs), min_share)
+    return dropped.select("document.doc_id", "reason", "lang_pred", "score", "document.text")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those that differ only in white space."""
     return exact_dedup.deduplicate(_read(spark, data_dir, "documents")).drop("text_hash")
@@ -120,6 +127,14 @@ def counted_documents(
     return token_counts.count_tokens(_read(spark, data_dir, "documents"), ranks_path)
 
 
+def edited_documents(
+    spark: SparkSession, data_dir: str, counted_dir: str, ranks_path: str | None = None
+) -> DataFrame:
+    """Apply the table `edits` to a saved result of counted_documents, and update its counts."""
+    counted = spark.read.parquet(counted_dir)
+    return token_counts.apply_edits(counted, _read(spark, data_dir, "edits"), ranks_path)
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2 and 3 in turn."""
     weight = mixing.cyclic_weights(*SOURCE_WEIGHTS)
@@ -130,7 +145,7 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 def source_divergence(
     spark: SparkSession, data_dir: str, min_documents: int = 30, top_terms: int = 50
 ) -> DataFrame:
-    """How far each source's vocabulary lies from the others' of its language, and in which terms."""
+    """How far each source's vocabulary lies from the others' of its language, and in what terms."""
     docs = _read(spark, data_dir, "documents")
     return divergence.audit(docs, min_documents, top_terms=top_terms)
 

@@ -6,8 +6,10 @@ through the network side by side. The probabilities of all its bytes are then av
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,12 @@ from buzztape.operators.joins import dimension_join
 
 UNDETERMINED = "und"
 
-WINDOW_BYTES = 256
-CONTEXT_BYTES = 16
-LANES = 2048
+# A batch of windows holds about this many bytes, times the network's units.
+BATCH_CELLS = 9 << 19
+
+# Every so-manieth excerpt of a language is kept out of the fit, to measure its typical score.
+CALIBRATION_EVERY = 8
 
-EXCERPT_CHARS = 512
 TRAINING_BYTES = 64
 TRAINING_LANES = 96
 LEARNING_RATE = 0.05
@@ -41,13 +44,22 @@ _PREDICTIONS = pa.schema(
 )
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64(), "lang": pa.string()})
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the names of its classes. Its size does not depend on the corpus."""
+    """A trained network and the names of its classes. Its size does not depend on the corpus.
+
+    `typical_scores` has, per language, the median score of its own texts that the fit did not see.
+    Texts are read in windows of `window_bytes`, with `context_bytes` more on either side.
+    """
 
     languages: list[str]
     network: byte_gru.Network
+    typical_scores: list[float]
+    window_bytes: int = 256
+    context_bytes: int = 16
 
     def predict(self, texts: pa.Array) -> list:
         """Per text: the likeliest language, its probability, and those of all languages."""
@@ -78,13 +90,14 @@ class LanguageModel:
 
     def _label(self, data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per batch of windows: their texts, which positions are text, and the probabilities."""
-        windows = -(-lengths // WINDOW_BYTES)
+        windows = -(-lengths // self.window_bytes)
         owners = np.repeat(np.arange(len(lengths)), windows)
-        offsets = places_in_groups(windows) * WINDOW_BYTES - CONTEXT_BYTES
-        inner = slice(CONTEXT_BYTES, CONTEXT_BYTES + WINDOW_BYTES)
-        width = WINDOW_BYTES + 2 * CONTEXT_BYTES
-        for first in range(0, len(owners), LANES):
-            lanes = slice(first, first + LANES)
+        offsets = places_in_groups(windows) * self.window_bytes - self.context_bytes
+        inner = slice(self.context_bytes, self.context_bytes + self.window_bytes)
+        width = self.window_bytes + 2 * self.context_bytes
+        count = max(1, BATCH_CELLS // (width * max(self.network[0].outputs.shape)))
+        for first in range(0, len(owners), count):
+            lanes = slice(first, first + count)
             symbols = _windows(data, lengths, owners[lanes], offsets[lanes], width)
             probabilities = byte_gru.class_probabilities(self.network, symbols)
             yield owners[lanes], symbols[inner] != PADDING, probabilities[inner]
@@ -94,21 +107,22 @@ def fit(
     docs: DataFrame,
     rows_per_language: int = 1000,
     max_rows: int = 100_000,
-    units: int = 8,
-    steps: int = 150,
+    excerpt_chars: int = 512,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on `text` and `lang`. Rows with a null `lang` or without a letter are not used.
 
-    The sample is one excerpt from each of about `rows_per_language` distinct texts per language,
-    and at most `max_rows` in all. It is chosen by hash in the scan, so neither row order nor
-    partitioning matters. Give more `units` and `steps` for more than a handful of languages.
+    The sample is one excerpt of `excerpt_chars`, from anywhere in the text, for each of about
+    `rows_per_language` distinct texts per language, and at most `max_rows` in all. It is chosen by
+    hash in the scan, so neither row order nor partitioning matters. The rest is as in `train`.
     """
     luck = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(luck, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
+    start = F.pmod(luck, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     excerpts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("lang"),
-        F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)).alias("excerpt"),
+        F.substr("text", start.cast("int"), F.lit(excerpt_chars)).alias("excerpt"),
         luck.alias("luck"),
     )
     rate = rows_per_language / F.approx_count_distinct("luck")
@@ -117,14 +131,38 @@ def fit(
     drawn = dimension_join(excerpts, rates, ["lang"]).select(turn, "lang", "excerpt")
     chosen = drawn.where(F.col("turn") < 1).distinct()
     sample = chosen.orderBy("turn", "lang").limit(max_rows).collect()
+    return train([row.excerpt for row in sample], [row.lang for row in sample], units, steps, seed)
 
-    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
+
+def train(
+    texts: list[str],
+    langs: list[str],
+    units: int | None = None,
+    steps: int | None = None,
+    seed: int = 0,
+) -> LanguageModel:
+    """Fit a network to a sample. By default its `units` and `steps` grow with the languages."""
+    languages, labels = np.unique(langs, return_inverse=True)
+    growth = math.sqrt(max(1, len(languages) / 4))
     random = np.random.default_rng(seed)
-    network = byte_gru.initial_network(len(languages), units, random)
-    if sample:
-        batches = _training_batches(pa.array([row.excerpt for row in sample]), labels, random)
-        byte_gru.train(network, batches, steps, LEARNING_RATE)
-    return LanguageModel(languages.tolist(), network)
+    network = byte_gru.initial_network(len(languages), units or 4 * round(2 * growth), random)
+    model = LanguageModel(languages.tolist(), network, [])
+    if not texts:
+        return model
+
+    sample, by_language = pa.array(texts), [np.flatnonzero(labels == n) for n in np.unique(labels)]
+    kept_out = [rows[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY] for rows in by_language]
+    fitted = np.setdiff1d(np.arange(len(labels)), np.concatenate(kept_out))
+    batches = _training_batches(sample.take(fitted), labels[fitted], random)
+    byte_gru.train(network, batches, steps or round(150 * growth), LEARNING_RATE)
+
+    def typical_score(label: int) -> float:
+        # A language with too few excerpts to spare any is measured on those of the fit.
+        rows = kept_out[label] if len(kept_out[label]) else by_language[label]
+        *_, shares = model.predict(sample.take(rows))
+        return float(np.median([row[label][1] for row in shares if row] or [1]))
+
+    return replace(model, typical_scores=list(map(typical_score, range(len(languages)))))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,7 +170,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only `text` is read, all of it, and nothing is shuffled. A text that is null or has no letter
     is 'und' with score 0, and so is every text if the model saw no example. Ties go to the first
-    language by name. Every row stays, repeated or not; columns of the new names are replaced.
+    language by name. Every row stays, repeated or not; columns of the new names are replaced. An
+    empty table gives no rows.
     """
     return with_computed(docs, model.predict, ["text"], _PREDICTIONS)
 
@@ -142,11 +181,30 @@ def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, model.spans, ["text"], pa.schema({"lang_spans": pa.list_(_SPAN)}))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows whose text is in one known language with at least this probability."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+    """The unchanged rows whose text is mainly in one known language.
+
+    Scores fall as languages are added, so a text needs only `min_share` of its language's typical
+    score. Null and letterless texts always go. A model without languages rejects nothing else.
+    """
+    return _judged(docs, model, min_share).where(F.isnull("reason")).select("document.*")
+
+
+def rejected(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+    """What `keep_identified` drops: the row as `document`, `reason`, `lang_pred` and `score`."""
+    return _judged(docs, model, min_share).where(F.isnotnull("reason"))
+
+
+def _judged(docs: DataFrame, model: LanguageModel, min_share: float) -> DataFrame:
     predicted = identify(docs.select("text", F.struct("*").alias("document")), model)
-    accepted = (F.size("lang_shares") > 0) & (F.col("score") >= min_score)
-    return predicted.where(accepted).select("document.*")
+    if model.languages:
+        typical = F.map_from_arrays(F.lit(model.languages), F.lit(model.typical_scores))
+        is_weak = F.col("score") < min_share * typical[F.col("lang_pred")]
+        reason = F.when(F.size("lang_shares") == 0, "no_letters").when(is_weak, "no_main_language")
+    else:
+        logger.warning("No labelled text was found, so no document is judged by its language.")
+        reason = F.when(~F.col("text").rlike(r"\p{L}").eqNullSafe(True), "no_letters")
+    return predicted.select("document", reason.alias("reason"), "lang_pred", "score")
 
 
 def _windows(

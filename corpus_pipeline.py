@@ -23,7 +23,8 @@ from buzztape.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop texts that are not mainly in one of them.
 
-    Texts that are null or have no letter go, and so does everything if no row has a `lang`.
+    Texts that are null or have no letter go. If no row has a `lang`, all others stay. The job
+    `rejected_documents` lists what goes, with the reason.
     """
     return language_id.keep_identified(docs, language_id.fit(docs))
 

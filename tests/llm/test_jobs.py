@@ -51,6 +51,34 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
     assert statistics.mean(row.lang_pred == row.lang for row in rows) >= 0.97
 
 
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    chance = random.Random(0)
+    languages = enumerate(["en", "de"] * 20)
+    docs = table(spark, [(i, prose(chance, 40, lang), lang, "a") for i, lang in languages])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    relabelled = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    results = []
+    for name, rows in (("true", docs), ("false", relabelled)):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(jobs.document_languages(spark, f"{tmp_path}/{name}").collect())
+    assert_rows(*results)
+
+
+def test_a_table_of_edits_keeps_saved_counts_current(spark, tmp_path):
+    def count(folder, text):
+        table(spark, [(1, text, "en", "a")]).write.parquet(f"{folder}/documents.parquet")
+        return jobs.counted_documents(spark, str(folder))
+
+    count(tmp_path, "one two three").write.parquet(f"{tmp_path}/counted")
+    schema = "doc_id long, seq long, start long, length long, replacement string"
+    spark.createDataFrame([(1, 0, 4, 3, "and a half,")], schema).write.parquet(
+        f"{tmp_path}/edits.parquet"
+    )
+    edited = jobs.edited_documents(spark, str(tmp_path), f"{tmp_path}/counted")
+    afresh = count(tmp_path / "afresh", "one and a half, three")
+    assert_rows(edited.select("text", "n_tokens"), afresh.select("text", "n_tokens").collect())
+
+
 def test_the_sample_licenses_equal_a_plain_search(spark, sample_dir):
     docs = stored(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert_rows(jobs.document_licenses(spark, sample_dir), [report_by_hand(*row) for row in docs])

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import string
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from buzztape.llm import byte_gru, language_id
@@ -78,6 +81,55 @@ def test_a_text_without_a_main_language_is_rejected(spark, model):
     thirds = [prose(chance, 999, x).encode()[:2000].decode(errors="ignore") for x in SYLLABLES]
     docs = table(spark, numbered([" ".join(thirds), thirds[0]]))
     assert [row.doc_id for row in language_id.keep_identified(docs, model).collect()] == [1]
+    dropped = language_id.rejected(docs, model).select("document.doc_id", "reason")
+    assert_rows(dropped, [(0, "no_main_language")])
+
+
+@pytest.mark.parametrize("count", [4, 20, 50])
+def test_clean_texts_stay_however_many_languages_there_are(spark, count):
+    chance = random.Random(count)
+
+    def syllable() -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 3)))
+
+    def text(syllables: list[str]) -> str:
+        words = range(chance.randint(30, 120))
+        return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in words)
+
+    languages = {f"l{number}": [syllable() for _ in range(12)] for number in range(count)}
+    seen, unseen = ([(0, text(languages[x]), x, "a") for x in [*languages] * 40] for _ in range(2))
+    model = language_id.fit(table(spark, seen))
+    kept = language_id.identify(language_id.keep_identified(table(spark, unseen), model), model)
+    assert sum(row.lang_pred == row.lang for row in kept.collect()) >= 0.99 * len(unseen)
+
+
+def test_windows_agree_with_a_plain_pass_over_the_whole_text(model):
+    def squash(values):
+        return values / (1 + np.abs(values))
+
+    def logits(weights, data):
+        state = np.zeros(weights.outputs.shape[1])
+        for byte in data:
+            drive, feedback = weights.inputs[:, byte], state @ weights.recurrent
+            update, reset = (squash(drive[:2] + feedback[:2]) + 1) / 2
+            state = state + update * (squash(drive[2] + reset * feedback[2]) - state)
+            yield weights.outputs @ state
+
+    chance = random.Random(5)
+    text = " ".join(prose(chance, 70, lang) for lang in ("en", "de", "en", "ru"))
+    forward, backward = model.network
+    data = text.encode()
+    odds = np.exp(np.add([*logits(forward, data)], [*logits(backward, data[::-1])][::-1]))
+    plain = (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+    for window_bytes, tolerance in ((len(data), 1e-5), (model.window_bytes, 0.005)):
+        *_, (shares,) = replace(model, window_bytes=window_bytes).predict(pa.array([text]))
+        assert [share for _, share in shares] == pytest.approx(plain, abs=tolerance)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = tuple(side._replace(outputs=0 * side.outputs) for side in model.network)
+    (language,), *_ = replace(model, network=undecided).predict(pa.array(["anything"]))
+    assert language == min(SYLLABLES)
 
 
 def test_the_model_does_not_depend_on_row_order(spark):
@@ -90,3 +142,8 @@ def test_without_examples_everything_is_undetermined(spark):
     untrained = language_id.fit(table(spark, []))
     assert language_id.identify(table(spark, []), untrained).collect() == []
     assert language_id.identify(table(spark, numbered(["a"])), untrained).first().lang_pred == "und"
+
+
+def test_a_table_without_labels_loses_only_its_letterless_rows(spark):
+    docs = table(spark, [(0, "words", None, "a"), (1, "42", None, "a"), (2, None, None, "a")])
+    assert_rows(language_id.keep_identified(docs, language_id.fit(docs)).select("doc_id"), [(0,)])
