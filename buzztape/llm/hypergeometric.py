@@ -3,23 +3,30 @@
 If all blocks were shuffled together and cut in two, the numbers from each source in the first half
 would follow the multivariate hypergeometric distribution. Drawing those numbers, and doing the same
 in each half, gives every shard the make-up of a global shuffle without moving a block.
+
+A draw among many sources is split as well: first among groups of sources, then within each group.
+That gives the same distribution, and no row grows with the number of sources or shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.functions.evaluation import let
 from buzztape.llm.documents import uniform
+from buzztape.llm.runtime import settle
 
 # Outcomes beyond this many standard deviations are rarer than a double can resolve.
 DEVIATIONS = 10
 
-# The nodes are spread over the cluster again after this many levels.
-LEVELS_PER_STAGE = 7
+# The most sources, or groups of them, among which one row draws.
+FAN_OUT = 64
+
+SHUFFLE_ROUNDS = 64
+
+# A node of the tree is the `width` shards from `shard` on.
+_NODE = ["shard", "width"]
 
 
 def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -51,34 +58,70 @@ def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) ->
     return F.aggregate(F.sequence(least, most), start, consider).chosen
 
 
+def permuted(number: Column, count: Column, key: Column) -> Column:
+    """Where a keyed random permutation of 0 to `count` - 1 takes a number.
+
+    This is the swap-or-not shuffle of Hoang, Morris and Rogaway, which works for any count.
+    """
+
+    def swap_or_not(place: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, turn), count) - place, count)
+        swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
+
+    turns = F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS))
+    return F.aggregate(turns, number.cast("long"), swap_or_not)
+
+
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each `source_no`'s `quota` among shards whose totals differ by at most one.
 
     Returns `shard`, `source_no`, `first` and `count`. A source's ranges are disjoint and cover its
-    quota exactly. A node of the tree holds one element per source, so the sources must be few.
+    quota exactly. Each level of the tree is one Spark job.
     """
-    whole = _struct(source_no=F.col("source_no"), first=F.lit(0).cast("long"), count=F.col("quota"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("parts")).withColumns(
-        {"shard": F.lit(0), "width": F.lit(shards)}
+    ranges = settle(
+        quotas.where(F.col("quota") > 0).select(
+            F.lit(0).alias("shard"),
+            F.lit(shards).alias("width"),
+            F.col("source_no").alias("member"),
+            F.lit(0).cast("long").alias("first"),
+            F.col("quota").alias("count"),
+        ),
+        last=F.zeroifnull(F.max("member")),
     )
-    lefts, children = _left_counts(seed), _children()
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("lefts", lefts).select(F.inline(children))
-        if level % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
-    return nodes.select("shard", F.inline("parts")).where(F.col("count") > 0)
-
+    tiers = [_left_counts(seed, 0)]
+    while FAN_OUT ** len(tiers) <= ranges.totals["last"]:
+        tiers.append(_left_counts(seed, len(tiers)))
+    for _ in range((shards - 1).bit_length()):
+        halves = _with_left(ranges.rows, tiers).select(F.inline(_children()))
+        before, ranges = ranges, settle(halves.where(F.col("count") > 0))
+        before.discard()
+    return ranges.rows.select("shard", F.col("member").alias("source_no"), "first", "count")
+
+
+def _with_left(parts: DataFrame, tiers: list[Column]) -> DataFrame:
+    """Add `left`: how much of each `member`'s `count` goes to the left half of its node."""
+    draws, *higher = tiers
+    own = F.sort_array(F.collect_list(F.struct(*parts.drop(*_NODE).columns)))
+    groups = parts.groupBy(*_NODE, F.floor(F.col("member") / FAN_OUT).alias("member")).agg(
+        F.sum("count").alias("count"), own.alias("parts")
+    )
+    if higher:
+        shares = _with_left(groups.drop("parts"), higher).drop("count")
+        groups = groups.join(shares.hint("merge"), [*_NODE, "member"])
+    else:
+        total, width, left_width = F.col("count"), F.col("width"), F.shiftright("width", 1)
+        even = F.floor(total / width) * left_width + F.floor(total % width * left_width / width)
+        groups = groups.withColumn("left", even)
+    drawn = F.zip_with("parts", draws, lambda part, left: part.withField("left", left))
+    return groups.select(*_NODE, F.inline_outer(drawn))
 
-def _left_counts(seed: int) -> Column:
-    """What each part gives to a node's left child: one draw each, given the draws before."""
-    width, left_width = F.col("width"), F.shiftright("width", 1)
 
-    def start(total: Column) -> Column:
-        wanted = F.floor(total / width) * left_width + F.floor(total % width * left_width / width)
-        return _struct(total=total, wanted=wanted, lefts=F.array().cast("array<long>"))
+def _left_counts(seed: int, tier: int) -> Column:
+    """What each of a group's parts gives to its `left`: one draw each, given the draws before."""
 
     def draw(state: Column, part: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), "shard", "width", part.source_no)
+        key = F.xxhash64(F.lit(seed), F.lit(tier), *_NODE, part.member)
         return let(
             hypergeometric(state.total, part["count"], state.wanted, key),
             lambda drawn: _struct(
@@ -88,28 +131,23 @@ def _left_counts(seed: int) -> Column:
             ),
         )
 
-    total = F.aggregate("parts.count", F.lit(0).cast("long"), lambda sum_, count: sum_ + count)
-    return F.aggregate("parts", let(total, start), draw).lefts
+    start = _struct(total=F.col("count"), wanted=F.col("left"), lefts=F.array().cast("array<long>"))
+    return F.aggregate("parts", start, draw).lefts
 
 
 def _children() -> Column:
-    def child(shard: Column, width: Column, share: Callable[[Column, Column], Column]) -> Column:
-        parts = F.filter(F.zip_with("parts", "lefts", share), lambda part: part["count"] > 0)
-        return _struct(parts=parts, shard=shard, width=width)
-
-    def left_share(part: Column, left: Column) -> Column:
-        return _struct(source_no=part.source_no, first=part["first"], count=left)
-
-    def right_share(part: Column, left: Column) -> Column:
-        first, count = part["first"] + left, part["count"] - left
-        return _struct(source_no=part.source_no, first=first, count=count)
-
-    shard, left_width = F.col("shard"), F.shiftright("width", 1)
-    both = F.array(
-        child(shard, left_width, left_share),
-        child(shard + left_width, F.col("width") - left_width, right_share),
+    shard, member, first, left = map(F.col, ("shard", "member", "first", "left"))
+    left_width = F.shiftright("width", 1)
+    return F.array(
+        _struct(shard=shard, width=left_width, member=member, first=first, count=left),
+        _struct(
+            shard=shard + left_width,
+            width=F.col("width") - left_width,
+            member=member,
+            first=first + left,
+            count=F.col("count") - left,
+        ),
     )
-    return F.filter(both, lambda node: F.size(node.parts) > 0)
 
 
 def _struct(**fields: Column) -> Column:

@@ -14,15 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzztape.functions.evaluation import once
 from buzztape.llm.documents import SPACE, attach_rows, identity, word_count
-from buzztape.llm.hypergeometric import split_quotas
+from buzztape.llm.hypergeometric import permuted, split_quotas
 from buzztape.llm.runtime import settle
 from buzztape.operators.joins import dimension_join
 
-# A node of the splitting tree holds this many quotas. Any further source adds its blocks to one of
-# these pools, and the pool's permutation spreads them over the shards.
-POOLS = 256
-
 SHARD_WORDS = 8 << 20
 MIN_SHARDS = 16
 
@@ -30,9 +27,6 @@ MIN_SHARDS = 16
 RANGE_ROWS = 100_000
 MIN_RANGE_BITS = 10
 
-# A prime above any quota, so that multiplying by it permutes the numbers below the quota.
-_STRIDE = (1 << 61) - 1
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -98,9 +92,10 @@ def plan_mix(
     half a document. With `trim`, its last document is cut to meet the target to the word.
 
     A null source is a source of its own. Null and wordless texts have size 0 and are never drawn.
-    Repeated rows and null ids are documents like any other, and the plan depends only on the rows
-    and the seed. There may be any number of sources. Other columns are ignored, and an empty table
-    gives an empty mix.
+    Texts of any length are counted whole. Repeated rows and null ids are documents like any other;
+    of rows that are equal in id and text, the earlier is drawn first. Otherwise the plan depends
+    only on the rows and the seed. There may be any number of sources. Other columns are ignored,
+    and an empty table gives an empty mix.
     """
     sized = settle(
         docs.select(
@@ -122,10 +117,10 @@ def plan_mix(
     named = sources.select(name, "*").drop("source")
     documents = dimension_join(sized.rows.select(name, "*"), named, ["name"]).drop("name")
     uses = _stream(_with_offsets(documents, sized.totals["rows"], seed), max_epochs, trim)
-    uses = uses.withColumn("block", F.col("first_block") + F.floor(F.col("position") / block_words))
+    uses = uses.withColumn("block", F.floor(F.col("position") / block_words))
     # Spark would broadcast the blocks, since it judges them by the few ranges that they come from.
     blocks = _drawn_blocks(sources, shards, seed).hint("merge")
-    draws = uses.join(blocks, ["pool", "block"]).select(
+    draws = uses.join(blocks, ["source_no", "block"]).select(
         "row",
         "doc_id",
         "text_hash",
@@ -173,15 +168,9 @@ def _numbered_sources(sized: DataFrame) -> DataFrame:
 
 
 def _with_quotas(sources: DataFrame, block_words: int) -> DataFrame:
-    """Add the `goal` in words, the `quota` in blocks, the `pool` and the `first_block` in that."""
-    quota = F.col("quota")
-    in_pool = Window.partitionBy("pool").orderBy("source_no")
-    return (
-        sources.withColumn("goal", F.round("target").cast("long"))
-        .withColumn("quota", F.ceil(F.col("goal") / block_words))
-        .withColumn("pool", (F.col("source_no") - 1) % POOLS + 1)
-        .withColumn("first_block", F.sum(quota).over(in_pool) - quota)
-    )
+    """Add the `goal` in words and the `quota` in blocks."""
+    goal = F.round("target").cast("long")
+    return sources.withColumns({"goal": goal, "quota": F.ceil(goal / block_words)})
 
 
 def _with_offsets(documents: DataFrame, row_count: int, seed: int) -> DataFrame:
@@ -216,11 +205,9 @@ def _stream(documents: DataFrame, max_epochs: int, trim: bool) -> DataFrame:
 
 
 def _drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The `shard` of each `block` of each `pool`."""
-    quotas = sources.groupBy("pool").agg(F.sum("quota").alias("quota"))
-    dealt = settle(split_quotas(quotas.withColumnRenamed("pool", "source_no"), shards, seed)).rows
-    ranges = dealt.withColumnRenamed("source_no", "pool").join(F.broadcast(quotas), "pool")
+    """The `shard` of each `block` of each `source_no`."""
+    quotas = sources.select("source_no", "quota")
+    ranges = dimension_join(split_quotas(quotas, shards, seed), quotas, ["source_no"])
     turns = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
-    shifted = F.col("turn").cast("decimal(18,0)") * _STRIDE + F.hash("pool", F.lit(seed))
-    block = F.pmod(shifted, F.col("quota")).cast("long")
-    return ranges.withColumn("turn", turns).select("shard", "pool", block.alias("block"))
+    block = permuted(F.col("turn"), F.col("quota"), F.xxhash64("source_no", F.lit(seed)))
+    return ranges.withColumn("turn", turns).select("shard", "source_no", once(block).alias("block"))

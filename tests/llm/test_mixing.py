@@ -7,12 +7,14 @@ import random
 import re
 import statistics
 from collections import Counter
+from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from buzztape.llm.hypergeometric import hypergeometric, split_quotas
-from buzztape.llm.mixing import POOLS, cyclic_weights, plan_mix
+from buzztape.llm.hypergeometric import hypergeometric, permuted, split_quotas
+from buzztape.llm.mixing import cyclic_weights, plan_mix
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, numbered, prose, table, words_of
 
@@ -56,6 +58,39 @@ def test_the_tree_deals_every_block_once_to_even_shards(spark, shards):
     assert spread == pytest.approx(30_101 / shards * 2 / 9 * (1 - 1 / shards), rel=0.3)
 
 
+def test_each_of_thousands_of_sources_spreads_like_a_global_shuffle(spark):
+    quotas = spark.range(1, 5001).select(F.col("id").alias("source_no"), F.lit(64).alias("quota"))
+    counts = [row["count"] for row in split_quotas(quotas, 16, 0).collect()]
+    assert len(counts) / 5000 == pytest.approx(16 * (1 - (15 / 16) ** 64), abs=0.05)
+    spread = statistics.pvariance(counts + [0] * (16 * 5000 - len(counts)))
+    assert spread == pytest.approx(64 / 16 * 15 / 16, rel=0.05)
+
+
+@pytest.mark.parametrize("count", [1, 2, 1000, 1024])
+def test_the_permutation_leaves_no_pattern(spark, count):
+    moved = spark.range(count).select(permuted(F.col("id"), F.lit(count), F.lit(7)))
+    places = [place for (place,) in moved.collect()]
+    assert sorted(places) == list(range(count))
+    assert len({(b - a) % count for a, b in pairwise(places)}) >= count // 2
+
+
+def test_targets_equal_repeated_resharing_by_hand(spark):
+    chance = random.Random(1)
+    sizes = {f"s{number:02}": int(chance.lognormvariate(3, 2)) for number in range(30)}
+    weights, full = {source: place % 3 + 1 for place, source in enumerate(sizes)}, {}
+    while True:
+        rest = Fraction(sum(sizes.values()) - sum(full.values()))
+        shared = {source: weight for source, weight in weights.items() if source not in full}
+        shared = {source: rest * weight / sum(shared.values()) for source, weight in shared.items()}
+        if not (over := {x: 3 * sizes[x] for x in shared if shared[x] > 3 * sizes[x]}):
+            break
+        full |= over
+    rows = [(0, "w " * size, None, source) for source, size in sizes.items()]
+    mix = plan_mix(table(spark, rows), cyclic_weights(1, 2, 3), shards=1)
+    expected = [(source, float(target)) for source, target in (full | shared).items()]
+    assert_rows(mix.documents.select("source", "target"), expected)
+
+
 def test_the_excess_of_full_sources_is_shared_again(spark):
     sizes = {"a": 730, "b": 10, "c": 60, None: 200}
     rows = [(i, "w " * size, None, source) for i, (source, size) in enumerate(sizes.items())]
@@ -84,9 +119,9 @@ def test_whole_documents_come_near_the_targets_in_any_row_order(spark):
     assert again.rows(docs).collect() == mixed
 
 
-def test_many_sources_share_the_pools_and_keep_exact_quotas(large_spark):
+def test_many_sources_keep_exact_quotas(large_spark):
     # One-word sources beside a hot one and a null one, which sort last.
-    names = [f"site{number:04}" for number in range(4 * POOLS + 2)]
+    names = [f"site{number:04}" for number in range(1026)]
     rows = [(i, "w", None, name) for i, name in enumerate(names + ["z"] * 1000 + [None] * 29)]
     mix = plan_mix(table(large_spark, rows), cyclic_weights(1, 2, 3), shards=4, block_words=1)
     report, taken = mix.report().collect(), Counter()
@@ -100,7 +135,7 @@ def test_many_sources_share_the_pools_and_keep_exact_quotas(large_spark):
 
 def test_blocks_are_never_broadcast(spark, capsys):
     plan_mix(table(spark, numbered(["one two", "three"])), cyclic_weights(1)).draws.explain()
-    joins = re.findall(r"(\w+Join) \[pool#\w+, block#", capsys.readouterr().out)
+    joins = re.findall(r"(\w+Join) \[source_no#\w+, block#", capsys.readouterr().out)
     assert joins == ["SortMergeJoin"]
 
 
