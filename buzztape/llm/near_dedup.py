@@ -5,8 +5,10 @@
 2. Texts with the same shingle set become one node.
 3. Each node is verified against two pivots of the lists that it is on. That joins a group of near
    copies with a linear number of comparisons, however large it is.
-4. Nodes that share a list but not yet a component are joined, filtered by size and by the Hamming
-   distance of their sketches, and verified. No link between components can be missed.
+4. Texts made from one template share their lists without being similar. Where that would cost many
+   comparisons, the shingles that each has to itself are counted, which rules most pairs out unseen.
+5. The remaining nodes that share a list but not yet a component are joined, filtered by size and by
+   the Hamming distance of their sketches, and verified. No link between components can be missed.
 
 Where every pair is wanted, step 3 is left out and each node is a component of its own.
 """
@@ -28,13 +30,16 @@ from buzztape.llm.hashed_counts import BLOCK_BYTES, Blocks, repeated_key_counts
 from buzztape.llm.parity_sketch import FOLDED_BITS, Sketches
 from buzztape.llm.runtime import settle, with_computed
 from buzztape.operators.components import connected_stars
-from buzztape.operators.joins import lookup_join, salted_join
+from buzztape.operators.joins import HASH_BYTES, lookup_join, salted_join
 from buzztape.sources.workspace import Staged
 
 # A pass with pivots costs about as much as this many sketch comparisons per listing. Another is
 # made as long as the last one saved more than that, and more than that are left.
 PAIRS_PER_LISTING = 16
 
+# Counting one shingle over the corpus costs about as much as this many sketch comparisons.
+PAIRS_PER_SHINGLE = 8
+
 # A pair is skipped in a list if it has met in one of this many of its lists before.
 RECALLED_LISTS = 6
 
@@ -111,7 +116,7 @@ def similar_pairs(
     """
     profiles = _profiles(docs, width, percent, block_bytes)
     sets, nodes, listings = _distinct_sets(profiles)
-    listed = _contested(listings.withColumn("component", F.col("node")), 0).rows
+    listed = _contested(listings.withColumn("component", F.col("node")), 0)
     ends = ("node_a", "node_b")
     met = _crossing_pairs(listed, nodes, percent).select(F.least(*ends), F.greatest(*ends))
     candidates = settle(met.toDF(*ends).distinct(), rows=F.count("*"))
@@ -209,7 +214,7 @@ def _components(listings: DataFrame, nodes: DataFrame, percent: int) -> DataFram
             break
     if not pairs:
         return stars
-    return _linked(stars, _crossing_pairs(members.rows, nodes, percent), nodes, percent)
+    return _linked(stars, _crossing_pairs(members, nodes, percent), nodes, percent)
 
 
 def _with_component(rows: DataFrame, stars: DataFrame | None) -> DataFrame:
@@ -259,13 +264,51 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return chosen.select("node_a", F.explode("pivots").alias("node_b"))
 
 
-def _crossing_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _with_margins(members: Staged, nodes: DataFrame, percent: int) -> DataFrame:
+    """The members that may have a link in their list, and whether each `is_lean`.
+
+    A shingle that only one component has adds to the difference from any node outside it. So with
+    its other shingles a node can afford a difference of `room`, and its partner's own shingles must
+    fit in that beside its `own`. Of two linked nodes, the one with fewer is lean: it has room for
+    twice its own. Counting is skipped where it would cost more than comparing the pairs.
+    """
+    contested = nodes.join(members.rows.select("node", "component").distinct(), "node")
+    pairs = members.totals["pairs"] or 0
+    is_cheap = pairs <= PAIRS_PER_LISTING * members.totals["rows"]
+    if is_cheap or pairs <= PAIRS_PER_SHINGLE * contested.agg(F.sum("n_shingles")).first()[0]:
+        return members.rows.withColumn("is_lean", F.lit(True))
+
+    start = F.explode(F.sequence(F.lit(1), F.length("shingles"), F.lit(HASH_BYTES)))
+    shingle = F.substring("shingles", F.col("start"), HASH_BYTES).alias("shingle")
+    uses = settle(contested.withColumn("start", start).select("node", "component", shingle))
+    homes = uses.rows.groupBy("shingle").agg(
+        (F.min("component") == F.max("component")).alias("is_own")
+    )
+    # Both are counted in units of 1 / percent, which keeps them whole.
+    margins = (
+        lookup_join(uses.rows, homes, ["shingle"], "inner")
+        .groupBy("node")
+        .agg(
+            (F.count_if("is_own") * percent).alias("own"),
+            (F.count_if(~F.col("is_own")) * (100 - percent)).alias("room"),
+        )
+    )
+    measured = settle(members.rows.join(margins, "node")).rows
+    uses.discard()
+    least = measured.groupBy("signature").agg(F.min("own").alias("least_own"))
+    own, room = F.col("own"), F.col("room")
+    beside_least = lookup_join(measured, least, ["signature"], "inner")
+    viable = beside_least.where(own + F.col("least_own") <= room)
+    return settle(viable.select(*members.rows.columns, (2 * own <= room).alias("is_lean"))).rows
+
+
+def _crossing_pairs(contested: Staged, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs across components that share a list and that their sketches cannot rule out.
 
     Similar texts share long runs of lists. A pair is kept at the start of a run only, which always
     includes the first list that it shares.
     """
-    place = F.col("place")
+    members, place = _with_margins(contested, nodes, percent), F.col("place")
     recalled = F.least(place, F.lit(RECALLED_LISTS))
     sketched = (
         nodes.select("node", "n_shingles", "sketch", "signatures")
@@ -276,12 +319,16 @@ def _crossing_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataF
         .join(members, ["node", "signature"])
     )
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
+    def side(rows: DataFrame, suffix: str, lean: list[int], other: list[int]) -> DataFrame:
         names = ("node", "component", "at_home", "n_shingles", "sketch", "earlier")
-        return rows.select("signature", *(F.col(name).alias(f"{name}_{suffix}") for name in names))
-
-    visitors = side(sketched.where(~F.col("at_home")), "a")
-    met = salted_join(visitors, side(sketched, "b"), ["signature"], "node_a", "node_b")
+        lane = F.explode(F.when(F.col("is_lean"), F.lit(lean)).otherwise(F.lit(other)))
+        suffixed = (F.col(name).alias(f"{name}_{suffix}") for name in names)
+        return rows.select("signature", lane.alias("lane"), *suffixed)
+
+    # In lane 0 the lean visitors meet everyone, and in lane 1 the other visitors meet the lean.
+    visitors = side(sketched.where(~F.col("at_home")), "a", lean=[0], other=[1])
+    hosts = side(sketched, "b", lean=[0, 1], other=[0])
+    met = salted_join(visitors, hosts, ["signature", "lane"], "node_a", "node_b")
     words = range(FOLDED_BITS // 64)
     differing = (F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]) for i in words)
     distance = reduce(add, map(F.bit_count, differing))

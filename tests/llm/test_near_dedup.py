@@ -145,6 +145,33 @@ def test_variants_that_link_only_through_their_original_cost_few_comparisons(spa
     assert sum(verified) < 4 * len(texts)
 
 
+def templated(own_words: list[int]) -> list[str]:
+    """One passage of 160 words, and after it so many words that no other text has."""
+    passage = [f"p{place}" for place in range(160)]
+    tails = ([f"t{text}x{place}" for place in range(n)] for text, n in enumerate(own_words))
+    return [" ".join(passage + tail) for tail in tails]
+
+
+def test_the_signature_join_grows_linearly_on_templated_texts(spark, monkeypatch):
+    matched, join = [], near_dedup.salted_join
+    monkeypatch.setattr(
+        near_dedup, "salted_join", lambda *a: matched.append(join(*a).count()) or join(*a)
+    )
+    for count in (1000, 2000):
+        texts = templated([26] * count)
+        found = similar_groups(table(spark, numbered([*texts, f"{texts[7]} edited"]))).collect()
+        assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(count, 7)]
+        assert matched.pop() <= count
+
+
+def test_counting_own_shingles_loses_no_pair_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_LISTING", 0)
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_SHINGLE", 0)
+    texts = templated([*range(9, 36), 19, 20, 20])
+    found = near_dedup.similar_pairs(table(spark, numbered(texts))).pairs
+    assert_rows(found.select("class_a", "class_b"), similar_pairs(list(map(shingles, texts)), 80))
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " "], ["all alone"]])
 def test_nothing_to_link(spark, texts):
     found = similar_groups(table(spark, numbered(texts))).select("component_id", "kept")
