@@ -26,15 +26,27 @@ _LINE_BREAK = (
     rf"(?is)<(?:/?(?:{_BLOCKS})(?=[\s/>])[^<>]*+>"
     rf"|!--.*?(?:-->|\z)|[!?][^<>]*+>|({_HIDDEN})(?=[\s>]).*?(?:</\1\s*>|\z))"
 )
+_CELL = r"(?i)<(?=t[dh][\s/>])"
+_AROUND_PREFORMATTED = r"(?i)(?=</?pre[\s>])"
 _HOST = r"^\s*+(?:(?:\p{Alpha}[\w+.-]*+:)?//)?+(?:[^/?#@]*+@)?+(\[[^\]]*+\]|[^/?#:\s]*+)"
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Replace `html` by the visible `text`, a line per block element, and add the URL's `host`.
 
-    Blank lines go. The host is lower-cased, without user or port, and null if there is none.
+    Table cells are set apart by a space, `pre` keeps its lines, and blank lines go. The host is
+    lower-cased, without user or port, and null if there is none. A null page gives a null text, and
+    a page of any length is read whole. Columns named `text` or `host` are replaced.
     """
-    markup = F.replace("html", F.lit("\n"), F.lit(" "))
+
+    def unwrapped(part: Column) -> Column:
+        line_end = F.when(part.rlike(r"(?i)\A<pre[\s>]"), "<br>").otherwise(" ")
+        for ending in ("\r\n", "\r", "\n"):
+            part = F.replace(part, F.lit(ending), line_end)
+        return part
+
+    parts = F.split(F.regexp_replace("html", _CELL, " <"), _AROUND_PREFORMATTED)
+    markup = F.array_join(F.transform(parts, unwrapped), "")
     pieces = F.array_remove(F.split(markup, _LINE_BREAK), "")
     lines = F.array_remove(F.transform(pieces, plain_text), "")
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))

@@ -76,5 +76,16 @@ def test_hosts_and_visible_lines(spark):
     assert_rows(page_texts(pages).select("host", "text"), expected)
 
 
+def test_cells_preformatted_lines_and_carriage_returns(spark):
+    cases = {
+        "<table><tr><th>a<TD x=1>one</td><td>two</td></tr><tr><td>three": "a one two\nthree",
+        "x\ny<PRE id=c>first\r\n<b>second</b>\nthird</pre>z\nw": "x y\nfirst\nsecond\nthird\nz w",
+        "<pre>a\nb": "a\nb",
+        "<p>one\r\ntwo\rthree</p>\r\n<pretty>a\nb": "one two three\na b",
+    }
+    pages = table(spark, [(None, html) for html in cases], "url string, html string")
+    assert [row.text for row in page_texts(pages).collect()] == list(cases.values())
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate(table(spark, [], PAGES)).collect() == []
