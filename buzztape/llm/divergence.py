@@ -229,7 +229,8 @@ def overused_terms(counts: TermCounts, smoothing: int, price: Price) -> DataFram
 def _pairs(groups: DataFrame) -> DataFrame:
     """Each group once per greater `other_member` of its language."""
     first, last = F.col("member") + 1, F.col("members") - 1
-    return groups.where(first <= last).withColumn("other_member", F.explode(F.sequence(first, last)))
+    later_members = F.explode(F.sequence(first, last))
+    return groups.where(first <= last).withColumn("other_member", later_members)
 
 
 def _probability(level: str, total: str, smoothing: int) -> Column:

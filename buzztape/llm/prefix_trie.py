@@ -73,7 +73,7 @@ def number_turns(turns: DataFrame) -> DataFrame:
 
 
 def fingerprints(numbered: DataFrame, size: Column | None = None) -> DataFrame:
-    """Replace role and whole text of numbered turns by `turn_id` and `size`, by default in bytes."""
+    """Replace the role and text of numbered turns by `turn_id` and `size`, by default in bytes."""
     turn_id = _short_digest(F.concat_ws(":", F.octet_length("role"), "role", "text"))
     size = F.octet_length("text") if size is None else F.zeroifnull(size)
     return numbered.select(*NODE, turn_id.alias("turn_id"), size.cast("long").alias("size"))

@@ -109,7 +109,8 @@ def test_probabilities_stay_exact_beyond_64_bits(counts, rows):
     huge = divergence.TermCounts(
         grown(counts.cells, "level", "lang_level"), grown(counts.groups, "total", "lang_total")
     )
-    priced = divergence.price_tables(divergence.joint_tables(huge), huge, 5, divergence.absolute_gap)
+    tables = divergence.joint_tables(huge)
+    priced = divergence.price_tables(tables, huge, 5, divergence.absolute_gap)
     german = count_by_hand(rows)["de"]
     p, q = (shares({t: n * factor for t, n in german[name].items()}) for name in ("hot", "a"))
     found = priced.where("lang = 'de' AND source = 'hot' AND item = 'a'")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+from collections import defaultdict
 
 from buzztape.llm import exact_dedup
 from buzztape.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
@@ -63,10 +66,10 @@ def test_a_stored_index_follows_insertions_and_deletions(spark, tmp_path):
 
 
 def test_the_longest_copy_stays_and_then_the_least_id(spark):
-    texts = ["ab", "a  b", "\ta b", "Ab", "a b", None, " "]
+    texts = ["ab", "a  b", "\ta b", "Ab", "a\u00a0b", None, " "]
     verdicts = deduplicate(table(spark, numbered(texts)))
     keepers, sizes = [1, 1, 1, 3, 4, 6, 6], [3, 3, 3, 1, 1, 2, 2]
-    contents = ["ab", "ab", "ab", "Ab", "a b", "", ""]
+    contents = ["ab", "ab", "ab", "Ab", "a\u00a0b", "", ""]
     expected = [
         (i, keepers[i], sizes[i], keepers[i] == i, hashlib.sha256(content.encode()).hexdigest())
         for i, content in enumerate(contents)
@@ -74,6 +77,21 @@ def test_the_longest_copy_stays_and_then_the_least_id(spark):
     assert_rows(verdicts.drop("text_hash"), expected)
 
 
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    chance, groups = random.Random(0), defaultdict(list)
+    texts = ["".join(chance.choices("aAé \n", k=chance.randint(0, 9))) for _ in range(3000)]
+    rows = numbered(texts) + awkward_rows()
+    for doc_id, text, *_ in rows:
+        content = re.sub(r"[\x20\x09-\x0D]", "", text or "").encode()
+        groups[content].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+    expected = [
+        (member[-1], min(members)[-1], len(members), place == 0, hashlib.sha256(text).hexdigest())
+        for text, members in groups.items()
+        for place, member in enumerate(sorted(members))
+    ]
+    assert_rows(deduplicate(table(spark, rows), shards=3).drop("text_hash"), expected)
+
+
 def test_one_row_of_each_group_is_kept_with_all_its_columns(large_spark):
     docs = table(large_spark, awkward_rows() + numbered(["the same"] * 200))
     kept = kept_rows(deduplicate(docs, shards=5), docs)
