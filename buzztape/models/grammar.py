@@ -58,10 +58,10 @@ PHRASES = {
     "end": ". 44 , 20 EDGE 18 CC 12 SYM 4 UH 2",
 }
 
-# What comes after each tag.
+# What comes after each tag. The large weights after a currency sign leave little room for others.
 FOLLOWERS = {
     "NN": "end 36 IN 19 NN 7 NNS 4 BE 7 VBZ 4 VBD 6 WH 4 TO 3 RB 3 MD 2 HV 1 POS 1 VBG 1 np 1",
-    "NNS": "end 36 IN 20 VB 9 BE 8 VBD 7 RB 4 WH 4 TO 3 MD 3 HV 2 VBG 1 RP 1 DO 1 VBL 1 np 2",
+    "NNS": "end 36 IN 19 VB 9 BE 8 VBD 6 RB 4 WH 4 TO 3 MD 3 HV 2 PRP 2 JJ 1 VBG 1 RP 1 VBL 1 np 3",
     "NNP": "end 34 IN 11 BE 9 NNP 7 NNS 6 VBD 7 VBZ 4 NN 3 POS 4 RB 3 TO 3 MD 2 HV 1 VBG 2 RP 1",
     "JJ": "NN 44 NNS 17 end 21 IN 6 TO 4 JJ 3 NNP 2 RB 1 WH 1 DEM 1",
     "RB": "end 24 VB 17 VBD 10 JJ 9 IN 8 np 11 VBG 4 VBZ 3 RB 3 PRP 4 BE 3 DEG 2 TO 2 WH 2 NOT 1",
@@ -78,7 +78,7 @@ FOLLOWERS = {
     "DO": "NOT 55 PRP 16 PRO 8 np 9 end 6 VB 3 RB 2",
     "DT": "NN 48 JJ 24 NNS 14 NNP 6 CD 2 DEG 2 VBD 1 VBG 1 $ 1 DEM 1",
     "DEM": "NN 22 NNS 14 BE 15 end 13 JJ 7 IN 9 DT 4 VBZ 3 VBL 2 MD 3 VBD 2 NNP 2 RB 3 VB 1",
-    "PRP": "VB 29 BE 22 VBD 13 MD 10 HV 6 RB 7 DO 6 VBZ 5 VBL 3 DEM 1",
+    "PRP": "VB 29 BE 22 VBD 13 MD 10 HV 6 RB 7 DO 6 VBZ 5 VBL 3 DEM 1 IN 1 end 1",
     "PRO": "end 40 IN 15 np 12 TO 9 RP 9 RB 8 VB 3 WH 3 JJ 2 VBG 1",
     "IN": "np 81 PRO 9 VBG 4 WH 2 end 2 RB 1 IN 1",
     "TO": "VB 55 np 29 BE 7 PRO 3 HV 2 DO 2 VBL 2 end 1",
@@ -88,7 +88,7 @@ FOLLOWERS = {
     "CD": "end 34 NNS 28 NN 13 IN 8 SYM 6 JJ 4 TO 3 NNP 3 RB 1",
     "POS": "NN 50 NNS 22 JJ 20 NNP 3 CD 2 end 3",
     "UH": "end 55 PRP 15 VB 13 np 10 WH 4 UH 3",
-    "$": "NNP 50 CD 50",
+    "$": "NNP 500 CD 500",
     ",": "np 30 PRP 20 CC 15 WH 8 RB 7 VB 5 IN 4 VBG 3 VBD 3 EDGE 3 NOT 1 UH 1 SYM 1",
     ".": "EDGE 93 . 4 SYM 3",
     "SYM": "np 35 end 35 SYM 10 PRP 6 VBD 5 IN 4 VB 3",
@@ -96,7 +96,7 @@ FOLLOWERS = {
 }
 
 # Any tag may follow any other, and any word may be used as a symbol, with at least these weights.
-RARE_FOLLOWER, RARE_TAG, AS_SYMBOL = 0.02, 0.0001, 0.5
+RARE_FOLLOWER, RARE_TAG, AS_SYMBOL = 0.2, 0.0001, 0.5
 
 # The closed classes and some common adverbs, by the tags that they take.
 FUNCTION_WORDS = {
@@ -135,6 +135,7 @@ FUNCTION_WORDS = {
         ever soon maybe perhaps almost yet once twice later ago else instead anyway however
         together anymore somewhere anywhere everywhere nowhere far""",
     "RB 80 JJ 20": "only",
+    "JJ 75 IN 25": "next last",
     "RB 80 NN 20": "today tomorrow yesterday tonight",
     "UH 100": "yes yeah yep nope oh ah hey hi hello wow ok okay please thanks lol lmao haha hm",
     "CD 65 NN 35": "one",
@@ -146,7 +147,7 @@ FUNCTION_WORDS = {
 VERBS = """go make take see know think come give find tell ask try leave keep let begin bring write
     read say speak mean want believe happen lose pay meet include continue learn understand follow
     add spend win remember consider buy sell wait send expect build sit stand hear eat agree decide
-    explain receive allow forget seek choose die live put hold"""
+    explain receive allow forget seek choose die live hold"""
 IRREGULAR_PAST = """went gone made took taken saw seen knew known thought came gave given found told
     left kept began begun brought wrote written said spoke meant lost paid met spent won bought sold
     sent built sat stood heard ate held ran fell fallen rose risen broke broken done forgot chose"""
@@ -156,9 +157,10 @@ NOUNS = """time year month week day night morning evening hour minute way thing
     head service father mother power game end member law car name idea body information level office
     door person history party result reason market price stock bank value loss news account"""
 NOUNS_AND_VERBS = """work call use need help show play run move change watch stop start turn love
-    point line report share trade order cost offer fall rise drop cut check return talk bet post"""
+    point line report share trade order cost offer fall rise drop cut check return talk bet post
+    put pump dump"""
 ADJECTIVES = """good better best bad worse worst big small large little new old young great real
-    next last first second long short high higher low lower own other same different right wrong
+    first second long short high higher low lower own other same different right wrong
     whole full free true sure able easy hard early late important possible strong weak happy dead
     open close near clear cheap rich poor hot cold black white red green blue"""
 LINKING_VERBS = """seem seems seemed look looks looked feel feels felt sound sounds become becomes
@@ -182,7 +184,7 @@ SHAPES = {
     r"\d[\d.,:/]*[a-z]{0,2}": "CD 100",
     r"(?:[\W_].*)?": "SYM 100",
     r".*[\d.].*|[^a-z]+|.+-.": "NNP 85 NN 10 JJ 5",
-    rf"(?:{_UNSAYABLE})[a-z]+": "NNP 90 NN 6 UH 2 JJ 1 VB 1",
+    rf"(?:{_UNSAYABLE})[a-z]+": "NNP 91 NN 7 JJ 1 VB 1",
     r".{3,}ly": "RB 85 JJ 9 NN 4 VB 1 NNP 1",
     r".*[aeiouy].*ing": "VBG 80 NN 12 JJ 7 NNP 1",
     r".{2,}[^e]ed": "VBD 88 JJ 11 NNP 1",
@@ -191,8 +193,9 @@ SHAPES = {
     r".{3,}(?:al|ic|est|[ae]nt|ary)|.+-.+": "JJ 45 NN 43 NNP 7 VB 5",
     r".{3,}(?:ize|ify|ate)": "VB 60 NN 22 JJ 15 NNP 3",
     r".{3,}er": "NN 68 JJ 17 VB 8 NNP 7",
+    r".{3,}(?:ing|ion|ment|itie|ist|[ae]nce|[eo]r)s": "NNS 94 VBZ 4 NNP 2",
     r".{2,}[^isu]s": "NNS 76 VBZ 20 NNP 4",
-    r".*": "NN 48 VB 18 JJ 16 NNP 14 RB 2 VBD 1 UH 1",
+    r".*": "NN 48 VB 18 JJ 16 NNP 14 RB 2 VBD 2",
 }
 _SHAPE = re.compile("|".join(f"({pattern})" for pattern in SHAPES), re.DOTALL)
 

@@ -6,7 +6,8 @@ Spark adds up the expected counts. Two things keep unsupervised learning from dr
 
 - Forum text is full of lists, spam and other languages. So each sentence counts only by the chance
   that it came from the model rather than from words drawn independently.
-- The grammar always keeps a share of every estimate, however large the corpus is.
+- Every estimate is a geometric mean of the corpus's and the grammar's, however large the corpus
+  is. So a much repeated phrase cannot hand its words to a tag that the grammar all but rules out.
 
 The model's size is set by `max_words`. Any other word is judged, and counted, by its shape.
 """
@@ -33,10 +34,9 @@ ITERATIONS = 3
 MAX_WORDS = 100_000
 MIN_WORD_USES = 3
 
-# The most that the corpus decides of an estimate which the grammar states, and of one which it only
-# guesses from a word's shape. Half of that is reached at HALF_TRUST_USES.
-STATED_TRUST, GUESSED_TRUST = 0.3, 0.9
-HALF_TRUST_USES = 10
+# The corpus's weight in each estimate, which is smoothed as if the grammar's had so many uses.
+CORPUS_WEIGHT = 0.5
+GRAMMAR_USES = 5
 
 # Python code holds the lattices of about this many tokens at once.
 SLICE_TOKENS = 50_000
@@ -190,20 +190,14 @@ def learn_tagger(
         .limit(max_words)
     )
     words = sorted({*grammar.lexicon(), *(grammar.fold(row.word) for row in frequent.collect())})
-    is_guess = [word not in grammar.lexicon() and word[:1].isalpha() for word in words]
-    trust = np.where([False] * len(grammar.SHAPES) + is_guess, GUESSED_TRUST, STATED_TRUST)
-
     seed = Tagger(
         sentence_model, _word_rows(words), grammar.tag_chances(words), grammar.transitions()
     )
     model = seed
     for _ in range(iterations):
         moves, uses = _corpus_counts(sentences.rows, model)
-        model = replace(
-            seed,
-            chances=_blend(seed.chances, uses[:, :-1], trust[:, None]),
-            transitions=_blend(seed.transitions, moves, STATED_TRUST),
-        )
+        chances, transitions = _blend(seed.chances, uses[:, :-1]), _blend(seed.transitions, moves)
+        model = replace(seed, chances=chances, transitions=transitions)
     sentences.discard()
     return model
 
@@ -218,9 +212,9 @@ def _corpus_counts(sentences: DataFrame, model: Tagger) -> list[np.ndarray]:
     return np.split(counts, [len(model.transitions)])
 
 
-def _blend(stated: np.ndarray, counts: np.ndarray, trust: np.ndarray | float) -> np.ndarray:
-    learned = trust * counts / (counts.sum(axis=1, keepdims=True) + HALF_TRUST_USES)
-    return learned + stated * (1 - learned.sum(axis=1, keepdims=True))
+def _blend(stated: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    weights = stated * (counts / stated + GRAMMAR_USES) ** CORPUS_WEIGHT
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _containing(texts: pa.ListArray, others: pa.ListArray) -> pa.Array:
