@@ -28,15 +28,14 @@ CONTEXT_SPANS = ((-1,), (1,), (-2,), (2,), (-2, -1), (1, 2), (-1, 1))
 
 
 def stance_examples(mentions: DataFrame, test_from: date) -> DataFrame:
-    """One example per comment. Word pairs among its `terms` tell 'no bubble' from 'bubble'."""
+    """One example per comment."""
     examples = _examples(mentions, ["comment_id"], "stance_label", ["comment_body"], test_from)
-    words = F.col("words")
-    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
-    return (
-        examples.withColumn("words", tokens(ascii_upper(F.col("texts.comment_body"))))
-        .withColumn("terms", F.concat(words, pairs))
-        .drop("texts", "words")
-    )
+    return _with_stance_terms(examples, F.col("texts.comment_body")).drop("texts")
+
+
+def score_stance(model: PipelineModel, rows: DataFrame, text: Column) -> DataFrame:
+    """Any rows with the `bullish_probability` of their text, by a model of `stance_examples`."""
+    return score(model, _with_stance_terms(rows, text), "bullish_probability")
 
 
 def sense_examples(mentions: DataFrame, test_from: date) -> DataFrame:
@@ -89,6 +88,14 @@ def score(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
     return model.transform(examples).select(*examples.drop("terms").columns, probability)
 
 
+def _with_stance_terms(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `terms`: a text's words, and its word pairs, which tell 'no bubble' from 'bubble'."""
+    words = F.col("words")
+    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
+    tokenised = rows.withColumn("words", tokens(ascii_upper(text)))
+    return tokenised.withColumn("terms", F.concat(words, pairs)).drop("words")
+
+
 def _examples(
     mentions: DataFrame, keys: list[str], label: str, texts: Sequence[str], test_from: date
 ) -> DataFrame:

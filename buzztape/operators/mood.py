@@ -5,6 +5,9 @@ The three sources measure in different units, so none ever fills another's colum
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +19,11 @@ from buzztape.operators.rollup import POPULARITY_COLUMNS, TEXT_COUNTS, typed_row
 from buzztape.operators.rows import last_per_key
 from buzztape.operators.signals import days_around
 
-# Market talk with a clear direction. Each word also matches with the endings below.
-BULLISH_WORDS = """
-    bargain beat breakout bull bullish buy bought call climb gain green liftoff long moon
-    profit rally rebound rocket soar squeeze strong surge undervalued upgrade upside winner
-""".split()
-BEARISH_WORDS = """
-    bankrupt bear bearish bubble crash debt downgrade downside drop dump fraud loss miss
-    overpriced overvalued plunge put red sell short sink sold tank weak
-""".split()
-BULLISH_EMOJI, BEARISH_EMOJI = "🚀📈🐂", "🐻📉"
-WORD_ENDINGS = "(?:e?s|ed|ing)?"
-
-# 'no bubble' and 'not a bargain' mean the opposite of their last word.
-NEGATION = r"(?:\b(?:no|not|never)|n't)\s+(?:\w+\s+)?"
-
 KEYS = ["day", "ticker"]
 MOOD_COLUMNS = ("avg_sentiment_score", *POPULARITY_COLUMNS)
 
-
-def sentiment(text: Column) -> Column:
-    """A text's direction from -1 (only bearish words) to 1 (only bullish ones); 0 without any."""
-
-    def uses(words: list[str], emoji: str) -> tuple[Column, Column]:
-        pattern = rf"(?:\b(?:{'|'.join(words)}){WORD_ENDINGS}\b|[{emoji}])"
-        return tuple(F.regexp_count(text, F.lit(f"(?i){lead}{pattern}")) for lead in ("", NEGATION))
-
-    bullish, bullish_denied = uses(BULLISH_WORDS, BULLISH_EMOJI)
-    bearish, bearish_denied = uses(BEARISH_WORDS, BEARISH_EMOJI)
-    net = (bullish - 2 * bullish_denied) - (bearish - 2 * bearish_denied)
-    return F.coalesce(F.try_divide(net, bullish + bearish), F.lit(0.0))
+# Adds the `bullish_probability` of a text to some rows.
+Scorer = Callable[[DataFrame, Column], DataFrame]
 
 
 def stored_mood(rollup: DataFrame) -> DataFrame:
@@ -66,26 +44,33 @@ def stored_mood(rollup: DataFrame) -> DataFrame:
     )
 
 
-def fetched_mood(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
+def fetched_mood(
+    listings: DataFrame, dictionary: DataFrame, score: Scorer, only: date | None = None
+) -> DataFrame:
     """Per day and ticker: the mean sentiment and the popularity of the fetched items that name it.
 
     Every distinct post and comment counts once, as last fetched, on the local day it was written,
     or else fetched. Popularity is one for each item plus its upvotes. It starts where the day
-    before ended, which is unknown if nothing at all was fetched of that day.
+    before ended, which is unknown if nothing at all was fetched of that day. For `only` one day,
+    no text is read but those of that day and the one before.
     """
     day = day_of(F.coalesce("created_utc", "run_at") + F.lit(LOCAL_OFFSET)).alias("day")
     content = F.xxhash64("full_name", "author", "created_utc", "body").cast("string")
     item = F.coalesce("item_id", content).alias("item")
     items = all_items(listings).where(F.isnotnull("body"))
-    versions = items.select("post_type", item, day, "run_at", "ups", "body")
-    latest = last_per_key(versions, ["post_type", "item"], F.struct("run_at", "ups", "body", "day"))
-    scored = latest.withColumn("sentiment", sentiment(F.col("body")))
+    identity = ["post_type", "item", "created_utc"]
+    wanted = F.col("day").between(only - timedelta(days=1), only) if only else F.lit(True)
+    versions = items.select("post_type", item, "created_utc", day, "run_at", "ups", "body")
+    # The day of an item without a time is known only once its last fetch is.
+    versions = versions.where(wanted | F.isnull("created_utc"))
+    latest = last_per_key(versions, identity, F.struct("run_at", "ups", "body", "day"))
+    scored = score(latest.where(wanted), F.col("body"))
     daily = (
         tickers_in_long_text(scored, F.col("body"), dictionary)
         .groupBy(*KEYS)
         .agg(
             F.count("*").alias("fetched_items"),
-            F.avg("sentiment").alias("avg_sentiment_score"),
+            F.avg(2 * F.col("bullish_probability") - 1).alias("avg_sentiment_score"),
             F.sum(F.greatest("ups", F.lit(0)).cast("long") + 1).alias("end_popularity"),
         )
     )
@@ -96,6 +81,7 @@ def fetched_mood(listings: DataFrame, dictionary: DataFrame) -> DataFrame:
         daily.join(after_a_fetched_day.withColumn("unnamed", F.lit(0)), "day", "left")
         .withColumn("start_popularity", F.coalesce(day_before, "unnamed"))
         .withColumn("popularity_change", F.try_divide(end - start, start))
+        .where(F.col("day") == only if only else F.lit(True))
         .select(*KEYS, "fetched_items", *MOOD_COLUMNS)
     )
 

@@ -1,12 +1,14 @@
 """Jobs that train a model and apply it.
 
 Where a job takes a `model_dir`, the model is saved there as a new version and the scores come from
-the saved copy. With `retrain` off, the job scores with the newest version of an earlier run.
+the saved copy. With `retrain` off, the job scores with the newest version of an earlier run. A job
+without that option learns a model only if the folder has none.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
@@ -168,15 +170,24 @@ def noun_gate_scorecard(
 
 
 def rollup_sentiment_popularity(
-    spark: SparkSession, data_dir: str, day: date | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = None,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Fill the daily rollup's sentiment and popularity columns from all fetched posts and comments.
 
-    The outside feed's values stay beside them, under the prefix feed_. The result is stored in
-    `output_dir`, where the reports can read it. With `day`, only that day is replaced.
+    Sentiment comes from the model of comment_sentiment_model. The outside feed's values stay beside
+    them, under the prefix feed_. The result is stored in `output_dir`, where the reports can read
+    it. With `day`, only that day is replaced.
     """
+    path = job_folder(spark, "comment_sentiment_model", model_dir)
+    if not has_version(spark, path):
+        comment_sentiment_model(spark, data_dir, model_dir=path)
+    score = partial(wording.score_stance, PipelineModel.load(latest_version(spark, path)))
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
-    fetched = mood.fetched_mood(read_table(spark, data_dir, "hot_listings"), dictionary)
+    fetched = mood.fetched_mood(read_table(spark, data_dir, "hot_listings"), dictionary, score, day)
     filled = mood.fill_mood(read_rollup(spark, data_dir), fetched)
     return _store_days(filled, day, job_folder(spark, "rollup_sentiment_popularity", output_dir))
 
@@ -187,13 +198,15 @@ def rollup_mood_enrichment(
     day: date | None = None,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    retrain: bool = True,
+    retrain: bool | None = None,
 ) -> DataFrame:
     """Store the learned mood of each ticker's comments beside the feed's score and popularity.
 
     The result is stored in `output_dir` with the rollup's counts, so the reports can read it. With
-    `day`, only that day is replaced.
+    `day`, only that day is replaced, and by default with the model that scored the other days.
     """
+    if retrain is None:
+        retrain = not (day and model_dir and has_version(spark, model_dir))
     scores = comment_sentiment_model(spark, data_dir, model_dir=model_dir, retrain=retrain)
     mentions = read_table(spark, data_dir, "stored_mentions")
     enriched = mood.with_model_mood(read_rollup(spark, data_dir), mentions, scores)

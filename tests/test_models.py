@@ -15,17 +15,19 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from buzztape.models import grammar, nouns
+from buzztape.models import grammar, nouns, wording
 from buzztape.models.clusters import RATES
 from buzztape.models.tagger import learn_tagger
+from buzztape.operators import mood
 from buzztape.operators.mentions import thread_text, ticker_dictionary
-from buzztape.operators.mood import sentiment
 from buzztape.plans import learning
+from buzztape.sources.model_store import latest_version
 from buzztape.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.helpers import NOON, delivery, epoch_of, evaluate, listed, mention
+from tests.helpers import NOON, delivery, epoch_of, listed, mention
 
 CLASSIFIERS = [
     pytest.param(learning.ticker_sense_model, "comment_id, ticker", "stock_label", id="sense"),
@@ -226,7 +228,7 @@ def test_learned_mood_stands_beside_the_feed_and_days_can_be_refreshed(spark, ta
     assert ef[-2:] == (0, None)
     second = tables(stored_mentions=rows[:3])
     assert_rows(learning.rollup_mood_enrichment(spark, second, NOON.date(), **places), [ab, cd])
-    assert {path.name for path in (tmp_path / "model").iterdir()} == {"version=0", "version=1"}
+    assert {path.name for path in (tmp_path / "model").iterdir()} == {"version=0"}
 
 
 def test_context_decides_whether_a_symbol_is_a_noun(spark, tables):
@@ -249,15 +251,30 @@ def test_nouns_are_the_words_that_people_labelled_as_stocks(spark, sample_dir):
     assert area_under_roc(found.stock_label, found.noun_probability) >= 0.7
 
 
-def test_sentiment_agrees_with_hand_labels(spark, sample_dir):
-    labelled = read_table(spark, sample_dir, "stored_mentions").dropna(subset="stance_label")
-    found = labelled.select("stance_label", sentiment(F.col("comment_body"))).toPandas()
-    assert area_under_roc(found.stance_label, found.iloc[:, 1]) >= 0.7
+def test_learned_sentiment_understands_negation(spark, sample_dir, tmp_path):
+    learning.comment_sentiment_model(spark, sample_dir, model_dir=str(tmp_path))
+    model = PipelineModel.load(latest_version(spark, str(tmp_path)))
+    texts = ["Bullish 🚀", "not a bargain at all", "no bubble here", "the bubble will pop"]
+    rows = spark.createDataFrame(zip(texts), "text string")
+    scored = wording.score_stance(model, rows, F.col("text"))
+    assert [row.bullish_probability > 0.5 for row in scored.collect()] == [True, False, True, False]
 
 
-def test_sentiment_understands_negation(spark):
-    texts = ["Bullish 🚀", "not a bargain", "no bubble here", "calls or puts", "computer", None]
-    assert evaluate(spark, texts, sentiment) == [1.0, -1.0, 1.0, 0.0, 0.0, 0.0]
+def test_one_day_of_mood_reads_only_its_texts_and_those_of_the_day_before(spark, tables):
+    def score(rows, text):
+        assert_rows(rows.select(text), [("AB 4",), ("AB 5",)])
+        return rows.withColumn("bullish_probability", F.lit(1.0))
+
+    post = {"run_at": NOON, "board": "b", "hot_rank": 1}
+    written = {day: epoch_of(datetime(2021, 1, day)) for day in range(1, 9)}
+    posts = [
+        post | {"item_id": str(day), "body": f"AB {day}", "ups": day, "created_epoch": epoch}
+        for day, epoch in written.items()
+    ]
+    listings = read_table(spark, tables(hot_listings=posts), "hot_listings")
+    dictionary = spark.createDataFrame([("AB",)], "ticker string")
+    found = mood.fetched_mood(listings, dictionary, score, date(2021, 1, 5))
+    assert_rows(found, [(date(2021, 1, 5), "AB", 1, 1.0, 5, 6, 0.2)])
 
 
 def test_every_fetched_item_counts_once_on_its_own_day(spark, tables, tmp_path):
@@ -266,18 +283,24 @@ def test_every_fetched_item_counts_once_on_its_own_day(spark, tables, tmp_path):
         fields = {"item_id": f"k{day}", "body": body, "ups": ups, "created_epoch": written}
         return {"run_at": datetime(2021, 1, fetched, 5), "board": "b", "hot_rank": rank, **fields}
 
+    early = datetime(2021, 1, 2)
     stored = {"stock_match_date": "2021-01-05", "post_count": "2", "avg_sentiment_score": "0.25"}
     posts = [post(4, "AB will soar", 9, rank=11), post(5, "AB puts", 2, 6), post(5, "AB puts", 14)]
     data_dir = tables(
         hot_listings=posts + posts,
+        stored_mentions=[
+            mention("AB", (body, n), comment_body=body, stance_label=label, created_utc=early)
+            for label, body in enumerate(["puts", "will soar"])
+            for n in range(20)
+        ],
         ticker_listings=listed("AB"),
         mention_rollup=[stored | {"ticker": x, "end_popularity": 7} for x in ("AB", "CD", None)],
     )
     learning.rollup_sentiment_popularity(spark, data_dir, output_dir=str(tmp_path))
-    mood = ("avg_sentiment_score", "end_popularity", "popularity_change")
+    own = (F.round("avg_sentiment_score"), "end_popularity", "popularity_change")
     fed = ("feed_avg_sentiment_score", "feed_end_popularity")
     assert_rows(
-        spark.read.parquet(str(tmp_path)).select("day", "ticker", *mood, *fed),
+        spark.read.parquet(str(tmp_path)).select("day", "ticker", *own, *fed),
         [
             (date(2021, 1, 4), "AB", 1.0, 10, None, None, None),
             (date(2021, 1, 5), "AB", -1.0, 15, 0.5, 0.25, 7),
