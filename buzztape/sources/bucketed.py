@@ -67,6 +67,10 @@ class BucketedTable:
         return near.join(wanted.hint("shuffle_hash"), self.key, "left_semi")
 
     def _loads(self, numbers: list[int]) -> DataFrame:
+        """Some loads. The catalog is told of just these, so the others are never listed."""
+        if numbers:
+            partitions = " ".join(f"PARTITION (load_no = {number})" for number in numbers)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
         return self.spark.table(self.name).where(F.col("load_no").isin(numbers)).drop("load_no")
 
 
@@ -86,8 +90,6 @@ def open_bucketed(spark: SparkSession, path: str, schema: str, key: str) -> Iter
         {"path": qualified(spark, f"{path}/buckets={buckets}")},
     )
     try:
-        if stored:
-            spark.catalog.recoverPartitions(name)
         yield BucketedTable(spark, name, StructType.fromDDL(schema).names, key, buckets)
     finally:
         spark.sql(f"DROP TABLE {name}")

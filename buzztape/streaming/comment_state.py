@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from buzztape.functions.text import digest
 from buzztape.operators.comments import is_valid
+from buzztape.operators.rows import first_per_key
+from buzztape.sources.bucketed import open_bucketed
 from buzztape.sources.keyed_table import KeyedTable
 from buzztape.sources.sinks import append_batch, read_written
-from buzztape.streaming.dedup import first_seen
 from buzztape.streaming.runner import StreamJob
 
 VERSION_SCHEMA = "full_name string, comment_body string, arrival_seq bigint, comment_score int"
@@ -23,16 +24,22 @@ BATCHES_PER_SNAPSHOT = 2_016
 
 
 def append_versions(job: StreamJob, deliveries: DataFrame) -> None:
-    """Store each text of each comment once. The state holds a digest, not the text."""
-    valid = deliveries.where(is_valid()).select(
-        "full_name",
-        "comment_body",
-        "arrival_seq",
-        "comment_score",
-        digest(F.col("comment_body")).alias("body_key"),
-    )
-    versions = first_seen(valid, ["full_name", "body_key"]).drop("body_key")
-    job.run(versions, lambda batch, batch_id: append_batch(batch, job.path("versions"), batch_id))
+    """Store each text of each comment once. Known ones are looked up in a table, not kept as state.
+
+    A version's key is its comment's name, which rises with time, and a digest of its text.
+    """
+    version = F.concat("full_name", F.base64(digest(F.col("comment_body")))).alias("version")
+    kept = ("full_name", "comment_body", "arrival_seq", "comment_score")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with job.scratch() as detach:
+            offered = detach(first_per_key(batch, ["version"], "arrival_seq"))
+            new = detach(offered.join(seen.look_up(offered, batch_id), "version", "left_anti"))
+            append_batch(new.select(*kept), job.path("versions"), batch_id)
+            seen.add(new, batch_id)
+
+    with open_bucketed(job.spark, job.path("seen"), "version string", "version") as seen:
+        job.run(deliveries.where(is_valid()).select(*kept, version), handle)
 
 
 def read_versions(job: StreamJob) -> DataFrame:

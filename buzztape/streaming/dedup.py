@@ -17,12 +17,6 @@ from buzztape.streaming.runner import StreamJob, days_in
 RECENT = timedelta(days=3)
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per value of `keys` (by default all columns). The state keeps every key for ever."""
-    names = list(keys or stream.columns)
-    return _thinned(stream, names).dropDuplicates(names)
-
-
 def run_first_seen(
     job: StreamJob,
     stream: DataFrame,
@@ -33,11 +27,12 @@ def run_first_seen(
 
     The keys include a non-null `day`. A watermark expires them from the state, and all are also
     appended to the table `seen`. Spark would drop the rows behind the watermark, so those are
-    checked against their own days of that table instead: none is lost, however late.
+    checked against their own days of that table instead: none is lost, however late. A day far in
+    the future sends all later rows that way, which is slower but as exact.
     """
     clock = F.timestamp_seconds(F.unix_date("day") * timedelta(days=1).total_seconds())
     unseen = (
-        _thinned(stream.select(*keys), list(keys))
+        _thinned(stream.select(*keys))
         .withColumn("clock", clock)
         .withWatermark("clock", f"{RECENT.days} days")
         .dropDuplicates()
@@ -65,7 +60,7 @@ def run_first_seen(
     job.run(unseen.unionByName(stream, allowMissingColumns=True), sift)
 
 
-def _thinned(stream: DataFrame, names: list[str]) -> DataFrame:
+def _thinned(stream: DataFrame) -> DataFrame:
     """The stream without the repeats within each Arrow batch.
 
     In a stream, dropDuplicates shuffles every row, so all copies of a hot key would reach one
@@ -74,9 +69,7 @@ def _thinned(stream: DataFrame, names: list[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch.select(names)])
-            numbered = table.append_column("row_no", pa.arange(0, batch.num_rows))
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("row_no", "min")])
-            yield batch.take(firsts["row_no_min"].combine_chunks())
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin, stream.schema)

@@ -6,9 +6,10 @@ to a pinned thread are handled by as many tasks as any other rows.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from buzztape.operators.comments import EVENT_SCHEMA, keyed_events
 from buzztape.operators.rows import last_per_key, sums_before, with_ranges
 from buzztape.sources.bucketed import open_bucketed
-from buzztape.sources.folders import names_in
 from buzztape.sources.notes import Notes
 from buzztape.sources.sinks import append_batch, no_rows, read_batches, write_folders
 from buzztape.sources.workspace import stage
@@ -75,8 +75,7 @@ class EventLog:
 
     def read(self, after: Sequence[int], until: Sequence[int]) -> DataFrame:
         """Each shard's records between two of its offsets. Only their folders are opened."""
-        spans = enumerate(zip(after, until, strict=True))
-        folders = [folder for shard, span in spans for folder in self._folders(shard, *span)]
+        folders = list(self._folders(after, until))
         nothing = no_rows(self.spark, RECORD_SCHEMA)
         if not folders:
             return nothing
@@ -93,13 +92,18 @@ class EventLog:
         records = self.read([0] * len(ends), until)
         return records.where(F.equal_null("event_key", wanted)).orderBy("shard_offset")
 
-    def _folders(self, shard: int, after: int, until: int) -> list[str]:
-        if after >= until:
-            return []
-        folder = f"{self.path}/shard={shard}"
-        firsts = sorted(int(name.partition("=")[2]) for name in names_in(self.spark, folder))
-        wanted = firsts[bisect_right(firsts, after + 1) - 1 : bisect_right(firsts, until)]
-        return [f"{folder}/first_offset={first}" for first in wanted]
+    def _folders(self, after: Sequence[int], until: Sequence[int]) -> Iterator[str]:
+        """The folders that hold these offsets, found by bisecting the notes."""
+        batches, ends_after = range(len(self.batches)), cache(self.batches.read)
+        for shard, (low, high) in enumerate(zip(after, until, strict=True)):
+
+            def end(batch: int) -> int:
+                return ends_after(batch)[shard] if batch >= 0 else 0
+
+            first, last = bisect_right(batches, low, key=end), bisect_left(batches, high, key=end)
+            for batch in batches[first : last + 1]:
+                if end(batch - 1) < min(end(batch), high):
+                    yield f"{self.path}/shard={shard}/first_offset={end(batch - 1) + 1}"
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Each ticker's distinct comments in a sliding hour.
 
-Deduplicating per window would keep twelve state rows for every mention. Here the windows that start
-in one clock hour share a row, with a bit for each five-minute slot in which the comment was seen.
-The windows that a batch adds are those covered by its new slots and by none of the older ones.
+Deduplicating per window would keep twelve rows for every mention. Here the windows that start in
+one clock hour share a row, with a bit for each five-minute slot in which the comment was seen. The
+windows that a batch adds are those covered by its slots and by none of the older ones. Those lie in
+a bucketed table, so a mention may come at any time and the stream holds no state.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from buzztape.functions.times import EPOCH, day_of, moment, time_slot
 from buzztape.operators.rollup import countable_mentions
+from buzztape.sources.bucketed import open_bucketed
 from buzztape.sources.day_table import DayTable
-from buzztape.streaming.dedup import first_seen
 from buzztape.streaming.runner import StreamJob
 
 WINDOW = timedelta(hours=1)
@@ -23,7 +24,8 @@ SLIDE = timedelta(minutes=5)
 SLOTS = WINDOW // SLIDE
 
 WINDOW_KEY = ["day", "window_start", "ticker"]
-STATE_KEY = ["ticker", "comment_id", "base_slot"]
+HOUR_KEY = ["comment_id", "ticker", "base_slot"]
+SLOT_SCHEMA = "comment_id string, ticker string, base_slot bigint, slots int"
 COUNT_SCHEMA = "day date, window_start timestamp_ntz, ticker string, comment_count bigint"
 
 
@@ -34,14 +36,15 @@ def keep_velocity(job: StreamJob, mentions: DataFrame) -> None:
         return counts.groupBy(*WINDOW_KEY).agg(F.sum("comment_count").alias("comment_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with job.detached(_gains(batch)) as gains:
+        with job.scratch() as detach:
+            hours = detach(_slot_bits(batch))
+            gains = detach(_gains(hours, seen.look_up(hours, batch_id)))
             _count_table(job).merge(gains, batch_id, add_up)
+            seen.add(hours, batch_id)
 
     slot = time_slot(F.col("created_utc"), SLIDE).alias("slot")
-    sightings = countable_mentions(mentions).select("ticker", "comment_id", slot)
-    ever = _slot_bits(sightings, "ever").groupBy(*STATE_KEY).agg(F.bit_or("ever").alias("ever"))
-    new = _slot_bits(first_seen(sightings), "new")
-    job.run(ever.unionByName(new, allowMissingColumns=True), handle, "update")
+    with open_bucketed(job.spark, job.path("seen"), SLOT_SCHEMA, "comment_id") as seen:
+        job.run(countable_mentions(mentions).select("ticker", "comment_id", slot), handle)
 
 
 def read_velocity(job: StreamJob, min_comments: int = 1) -> DataFrame:
@@ -55,29 +58,27 @@ def _count_table(job: StreamJob) -> DayTable:
     return DayTable(job.spark, job.path("velocity"), COUNT_SCHEMA)
 
 
-def _slot_bits(sightings: DataFrame, name: str) -> DataFrame:
-    """Each sighting as a bit counted from the `base_slot` of its own hour and of the one before."""
+def _slot_bits(sightings: DataFrame) -> DataFrame:
+    """The sightings as bits of `slots`, from the `base_slot` of their hour and the one before."""
     hour = F.col("slot") - F.pmod("slot", F.lit(SLOTS))
     based = sightings.withColumn("base_slot", F.explode(F.array(hour, hour - SLOTS)))
     bit = F.call_function("shiftleft", F.lit(1), (F.col("slot") - F.col("base_slot")).cast("int"))
-    return based.select(*STATE_KEY, bit.alias(name))
+    return based.groupBy(*HOUR_KEY).agg(F.bit_or(bit).alias("slots"))
 
 
-def _gains(batch: DataFrame) -> DataFrame:
+def _gains(hours: DataFrame, stored: DataFrame) -> DataFrame:
     """Per window and ticker, the comments that it holds for the first time."""
 
     def covered(bits: Column) -> Column:
         from_window_start = F.call_function("shiftright", bits, F.col("offset"))
         return from_window_start.bitwiseAND(2**SLOTS - 1) != 0
 
-    ever, before = F.col("ever"), F.col("ever").bitwiseXOR(F.col("new"))
+    before = stored.groupBy(*HOUR_KEY).agg(F.bit_or("slots").alias("before"))
     start = moment(EPOCH) + F.lit(SLIDE) * F.col("first_slot")
     return (
-        batch.groupBy(*STATE_KEY)
-        .agg(F.bit_or("ever").alias("ever"), F.bit_or("new").alias("new"))
-        .where(F.isnotnull("new"))
+        hours.join(before, HOUR_KEY, "left")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
-        .where(covered(ever) & ~covered(before))
+        .where(covered(F.col("slots")) & ~covered(F.zeroifnull("before")))
         .groupBy("ticker", (F.col("base_slot") + F.col("offset")).alias("first_slot"))
         .agg(F.count("*").alias("comment_count"))
         .select(day_of(start).alias("day"), start.alias("window_start"), "ticker", "comment_count")
