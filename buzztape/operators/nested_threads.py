@@ -50,7 +50,7 @@ def expand_threads(lines: DataFrame) -> DataFrame:
         raise ValueError(f"A thread is not valid JSON near: {objects.totals['unreadable']}")
     _check_pages(objects.rows)
     comments = (
-        objects.rows.where(F.isnotnull("comment_id"))
+        objects.rows.dropna("all", subset=["comment_id", "comment_author", "comment_body"])
         .join(_stretches(objects.rows), "stretch")
         .withColumn("depth", (F.col("level") - _TOP + F.col("base")).cast("int"))
     )
@@ -58,7 +58,7 @@ def expand_threads(lines: DataFrame) -> DataFrame:
     return sums_before(comments, ["thread_id"], slab, ["rank", "place"], earlier=F.lit(1)).select(
         "comment_id",
         "thread_id",
-        F.coalesce("enclosing", "page_parent").alias("parent_id"),
+        F.coalesce("enclosing", "page_parent")["comment_id"].alias("parent_id"),
         "depth",
         (F.col("earlier") + 1).alias("list_no"),
         "comment_author",
@@ -93,6 +93,7 @@ def _objects(lines: DataFrame) -> DataFrame:
     )
     # Among the objects of one level and of the level above, a child follows its parent.
     is_above = F.col("tier") > level
+    possible_parent = F.when(is_above & (level >= _TOP), F.struct("comment_id"))
     in_tier = Window.partitionBy("document", "tier").orderBy("place")
     backwards = Window.partitionBy("document").orderBy(F.desc("place"))
     thread = F.concat(F.lit("thread "), F.to_json(F.array("link_id")))
@@ -100,7 +101,7 @@ def _objects(lines: DataFrame) -> DataFrame:
     next_more = F.last("more", True).over(backwards)
     return (
         parsed.withColumn("tier", F.explode(F.array(level, level + 1)))
-        .withColumn("enclosing", F.last(F.when(is_above, F.col("comment_id")), True).over(in_tier))
+        .withColumn("enclosing", F.last(possible_parent, True).over(in_tier))
         .where(~is_above)
         .withColumn("name", name)
         .withColumn("stretch", F.coalesce(_before(next_more), "name"))

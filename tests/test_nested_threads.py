@@ -34,7 +34,8 @@ def grow(chance: random.Random, thread: str | None, size: int) -> list[dict]:
     lists = [[]]
     for number in range(size):
         body, author = chance.choices(BODIES, k=2)
-        node = {"comment_id": f"{thread}{number}", "comment_author": author, "comment_body": body}
+        comment_id = None if body and number % 20 == 0 else f"{thread}{number}"
+        node = {"comment_id": comment_id, "comment_author": author, "comment_body": body}
         chance.choice([lists[0], lists[-1], *chance.choices(lists, k=2)]).append(node)
         lists.append(node.setdefault("replies", []))
     return lists[0]
