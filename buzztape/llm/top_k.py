@@ -5,8 +5,9 @@ are visited by descending length, and a query is finished once its length times
 k-th score. Until then only the leading coordinates in the basis of the singular vectors are
 multiplied. Cauchy-Schwarz bounds the rest, and only pairs that may still win are scored in full.
 
-The vectors are cut into bands by length, and the queries into blocks. Every block first meets the
-band of the longest vectors. The scores found there decide how many more bands each query visits.
+The vectors are cut into bands by length, and the queries into blocks of about the same size. Bands
+are visited in waves, each a few times as large as all before it. Between waves every query's floor
+rises to its k-th score so far, so a wave returns only a few times k hits per query.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ from buzztape.llm.runtime import list_array, map_batches, places_in_groups, sett
 from buzztape.operators.rows import top_per_group
 
 BAND_BYTES = 32 << 20
-BLOCK_QUERIES = 2048
+WAVE_GROWTH = 4
+STEP_QUERIES = 2048
 STEP_VECTORS = 1024
 GATHER_BYTES = 16 << 20
 
+# The rotation covers as many coordinates as this share of the vectors stay within, up to a limit.
+USUAL_SHARE = 0.99
+MAX_ROTATED = 2048
+
 # The leading coordinates hold this share of the vectors' squared length.
 LEADING_ENERGY = 0.85
 
@@ -38,15 +44,7 @@ LEADING_ENERGY = 0.85
 SLACK = 1e-9
 
 _HIT = pa.struct({"vec_id": pa.int64(), "score": pa.float64()})
-_FOUND = pa.schema(
-    {
-        "row": pa.int64(),
-        "query_id": pa.int64(),
-        "floor": pa.float64(),
-        "bands": pa.int64(),
-        "hits": pa.list_(_HIT),
-    }
-)
+_FOUND = pa.schema({"row": pa.int64(), "query_id": pa.int64(), "hits": pa.list_(_HIT)})
 _GRAM = pa.schema({"cell": pa.int64(), "value": pa.float64()})
 
 
@@ -59,8 +57,9 @@ def top_inner_products(
     doubles, and exact for whole numbers up to 2**53. Ties go to the smaller id, a null id last.
 
     Vectors that are null, hold a null or have no finite length take no part. Shorter ones are
-    padded with zeros. Rows count separately even if they or their ids repeat. Other columns are
-    ignored, and without queries or partners there are no rows.
+    padded with zeros, and an unusually long one is scored in full without widening the others.
+    Rows count separately even if they or their ids repeat. Other columns are ignored, and without
+    queries or partners there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -77,52 +76,58 @@ def top_inner_products(
         .where(F.col("norm") < math.inf),
         rows=F.count("*"),
         queries=F.count_if("is_query"),
-        width=F.max(F.size("vector")),
+        width=F.percentile_approx(F.size("vector"), USUAL_SHARE),
     )
-    width, cores = usable.totals["width"] or 1, spark.sparkContext.defaultParallelism
+    width = min(usable.totals["width"] or 1, MAX_ROTATED)
+    cores = spark.sparkContext.defaultParallelism
     band_count = max(cores, math.ceil(usable.totals["rows"] * width * 8 / band_bytes))
-    blocks = max(2, math.ceil(usable.totals["queries"] / BLOCK_QUERIES))
+    block_queries = max(STEP_QUERIES, band_bytes // (8 * width + 16 * k))
+    blocks = max(2, math.ceil(usable.totals["queries"] / block_queries))
 
     by_length = usable.rows.repartitionByRange(band_count, F.desc("norm"), "row")
-    banded = settle(by_length.withColumn("band", F.spark_partition_id().cast("long"))).rows
+    banded = settle(by_length.withColumn("band", F.spark_partition_id())).rows
     usable.discard()
-    longest = dict(banded.groupBy("band").agg(F.max("norm")).collect())
-    reach = [longest.get(band, 0.0) for band in range(max(longest, default=0), -1, -1)]
-    search = spark.sparkContext.broadcast(
-        Search(k, *_rotation(banded, width), np.maximum.accumulate(reach)[::-1])
-    )
-
+    search = spark.sparkContext.broadcast(Search(k, *_rotation(banded, width)))
     partners = banded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     queries = banded.where("is_query").withColumn("block", F.pmod(F.hash("row"), F.lit(blocks)))
-    unbounded = queries.withColumns({"band": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
-    opening = _meet(unbounded, partners.where(F.col("band") == 0), search)
-    opening = settle(opening, bands=F.coalesce(F.max("bands"), F.lit(0)))
-    first, reached = opening.rows, F.col("band").between(1, opening.totals["bands"] - 1)
-    onward = queries.join(first.where(F.col("bands") > 1).select("row", "floor", "bands"), "row")
-    onward = onward.withColumn("band", F.explode(F.sequence(F.lit(1), F.col("bands") - 1)))
-    found = first.unionByName(_meet(onward, partners.where(reached), search))
 
-    hits = found.select("row", "query_id", F.inline("hits"))
-    ranked = top_per_group(hits, ["row"], [F.desc("score"), F.asc_nulls_last("vec_id")], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best, order = None, [F.desc("score"), F.asc_nulls_last("vec_id")]
+    for first, last, longest in _waves(banded):
+        asking = queries.withColumn("floor", F.lit(-math.inf))
+        if best:
+            floors = best.rows.where(F.col("rank") == k).select("row", "score").toDF("row", "floor")
+            asking = queries.join(floors.hint("merge"), "row", "left").fillna(-math.inf, "floor")
+            asking = asking.where(F.col("norm") * (1 + SLACK) * longest >= F.col("floor"))
+            if asking.isEmpty():
+                break
+        visits = asking.withColumn("band", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        found = _meet(visits, partners.where(F.col("band").between(first, last)), search)
+        hits = found.select("row", "query_id", F.inline("hits"))
+        known = hits.unionByName(best.rows.drop("rank")) if best else hits
+        before, best = best, settle(top_per_group(known, ["row"], order, k, "rank"))
+        if before:
+            before.discard()
+    return best.rows.select("query_id", "rank", "vec_id", "score")
 
 
 @dataclass(frozen=True)
 class Search:
-    """What every task needs: the rotation, its `leading` columns, and each band's longest norm."""
+    """What every task needs: the rotation, and the number of its `leading` columns."""
 
     k: int
     rotation: np.ndarray
     leading: int
-    longest: np.ndarray
 
     def scan(self, queries: pa.Table, band: pa.Table) -> pa.Table:
-        """Each query's best hits in the band that reach its `floor`, and its new floor."""
+        """Each query's best hits in the band that reach its `floor`."""
         band = band.sort_by([("vec_id", "ascending"), ("row", "ascending")])
         asked, offered = (_matrix(side["vector"], len(self.rotation)) for side in (queries, band))
         asked_rows, offered_rows = queries["row"].to_numpy(), band["row"].to_numpy()
         reach, norms = queries["norm"].to_numpy() * (1 + SLACK), band["norm"].to_numpy()
-        floor, bounders = queries["floor"].to_numpy().copy(), self._bounders(asked)
+        asked_tails = _Tails(queries["vector"], len(self.rotation))
+        offered_tails = _Tails(band["vector"], len(self.rotation))
+        floor = queries["floor"].to_numpy().copy()
+        bounders = self._bounders(asked, asked_tails.norms)
 
         # The best pairs so far: query, place in the band, which is also the tie order, and score.
         best = (np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))
@@ -130,10 +135,11 @@ class Search:
             live = np.flatnonzero(reach * norms[step[0]] >= floor)
             if not len(live):
                 break
-            bounds = bounders[live] @ self._bounders(offered[step]).T
+            bounds = bounders[live] @ self._bounders(offered[step], offered_tails.norms[step]).T
             who, whom = np.nonzero(bounds >= floor[live, None])
             who, whom = live[who], step[whom]
             scores = _products(asked, who, offered, whom)
+            scores += asked_tails.products(who, offered_tails, whom)
             counts = (scores >= floor[who]) & (asked_rows[who] != offered_rows[whom])
             new = (who[counts], whom[counts], scores[counts])
             best = self._keep_best(*map(np.concatenate, zip(best, new)), floor)
@@ -141,16 +147,14 @@ class Search:
         who, whom, scores = best
         ids = band["vec_id"].combine_chunks().take(whom)
         hits = pa.StructArray.from_arrays([ids, scores], type=_HIT)
-        needed = np.divide(floor, reach, out=np.full(len(floor), -np.inf), where=reach > 0)
-        bands = np.searchsorted(-self.longest, -needed, side="right")
         lists = list_array(hits, np.bincount(who, minlength=len(floor)))
-        return pa.table([queries["row"], queries["vec_id"], floor, bands, lists], schema=_FOUND)
+        return pa.table([queries["row"], queries["vec_id"], lists], schema=_FOUND)
 
-    def _bounders(self, vectors: np.ndarray) -> np.ndarray:
+    def _bounders(self, vectors: np.ndarray, tail_norms: np.ndarray) -> np.ndarray:
         """Shorter vectors whose inner products bound the real ones from above."""
         rotated = vectors @ self.rotation
-        residual = np.linalg.norm(rotated[:, self.leading :], axis=1)
-        margin = np.linalg.norm(vectors, axis=1) * math.sqrt(SLACK)
+        residual = np.hypot(np.linalg.norm(rotated[:, self.leading :], axis=1), tail_norms)
+        margin = np.hypot(np.linalg.norm(vectors, axis=1), tail_norms) * math.sqrt(SLACK)
         return np.column_stack([rotated[:, : self.leading], residual, margin])
 
     def _keep_best(
@@ -164,9 +168,36 @@ class Search:
         return who[kept], whom[kept], scores[kept]
 
 
+class _Tails:
+    """The coordinates beyond `width` of the few vectors that have any, and all their `norms`."""
+
+    def __init__(self, vectors: pa.ChunkedArray, width: int) -> None:
+        longer = np.flatnonzero(pc.list_value_length(vectors).to_numpy() > width)
+        self._values = {at: vectors[at].values[width:].to_numpy() for at in longer.tolist()}
+        self.norms = np.zeros(len(vectors))
+        self.norms[longer] = [np.linalg.norm(tail) for tail in self._values.values()]
+
+    def products(self, who: np.ndarray, others: _Tails, whom: np.ndarray) -> np.ndarray:
+        """What the tails add to the scores of some pairs."""
+        scores = np.zeros(len(who))
+        for pair in np.flatnonzero((self.norms[who] > 0) & (others.norms[whom] > 0)):
+            one, other = self._values[who[pair]], others._values[whom[pair]]
+            scores[pair] = one[: len(other)] @ other[: len(one)]
+        return scores
+
+
+def _waves(banded: DataFrame) -> list[tuple[int, int, float]]:
+    """The first and last band of each wave, and its greatest norm. There is always one wave."""
+    wave = F.floor(F.log(float(WAVE_GROWTH), F.col("band") + 0.5))
+    waves = banded.groupBy(wave.alias("wave")).agg(F.min("band"), F.max("band"), F.max("norm"))
+    return sorted(waves.drop("wave").collect()) or [(0, 0, 0.0)]
+
+
 def _meet(queries: DataFrame, partners: DataFrame, search: Broadcast) -> DataFrame:
     def scan(block: pa.Table, band: pa.Table) -> pa.Table:
-        return search.value.scan(block, band)
+        starts = range(0, len(block), STEP_QUERIES)
+        found = (search.value.scan(block[start : start + STEP_QUERIES], band) for start in starts)
+        return pa.concat_tables([_FOUND.empty_table(), *found])
 
     # New aliases keep Spark from confusing the two sides, which come from the same table.
     names = ("band", "block", "row", "vec_id", "vector", "norm")
@@ -197,8 +228,9 @@ def _rotation(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width))
-    is_given = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    heads = pc.list_slice(vectors, 0, width) if (lengths > width).any() else vectors
+    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(heads).to_numpy()
     return matrix
 
 

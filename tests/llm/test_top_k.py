@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzztape.llm import top_k
+from buzztape.llm.runtime import settle
 from tests.compare import assert_rows
 from tests.llm.corpus import table
 
@@ -39,6 +40,7 @@ def test_ties_repeats_and_broken_vectors(spark, k):
     rows += [(500 + i, rows[3][1]) for i in range(150)] + [rows[0], (10, rows[1][1])]
     rows += [(700, None), (710, [1.0, None]), (720, [math.nan]), (730, [math.inf, 1.0])]
     rows += [(740, [0.0] * 12), (750, []), (-10, [90.0, 1.0]), (None, rows[3][1])]
+    rows += [(760, [0.0] * 12 + [1.0] * 100_000), (761, [0.0] * 50_000 + [3.0] * 9)]
     vectors = table(spark, rows, VECTORS)
     found = top_k.top_inner_products(vectors, F.col("vec_id") % 10 == 0, k, band_bytes=4000)
     assert_rows(found, brute_force(rows, 10, k))
@@ -52,9 +54,26 @@ def test_most_pairs_are_never_scored(monkeypatch):
     band = pa.table({"row": numbers, "vec_id": numbers, "vector": list(vectors), "norm": norms})
     queries = band[:100].append_column("floor", [np.full(100, -np.inf)])
     rotation = np.linalg.svd(vectors, full_matrices=False)[2].T
-    found = top_k.Search(5, rotation, 4, np.array([norms.max(), 1.0])).scan(queries, band)
+    found = top_k.Search(5, rotation, 4).scan(queries, band)
     assert sum(scored) < 0.02 * 100 * len(vectors)
-    assert np.median(found["bands"]) == 1
+    floors = np.array([hits[-1]["score"] for hits in found["hits"].to_pylist()])
+    assert np.median(floors - norms[:100]) > 0
+
+
+def test_rising_floors_keep_the_hits_few_among_many_bands(spark, monkeypatch):
+    meet, hits = top_k._meet, []
+
+    def counted(*arguments):
+        found = settle(meet(*arguments), hits=F.sum(F.size("hits")))
+        hits.append(found.totals["hits"])
+        return found.rows
+
+    monkeypatch.setattr(top_k, "_meet", counted)
+    rows = list(enumerate(np.random.default_rng(0).choice([-1.0, 1.0], (3200, 40)).tolist()))
+    vectors = table(spark, rows, VECTORS)
+    found = top_k.top_inner_products(vectors, F.col("vec_id") % 100 == 0, 5, band_bytes=16_000)
+    assert_rows(found, brute_force(rows, 100, 5))
+    assert len(hits) == 4 and sum(hits) < 32 * 5 * 16
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (3, [2.0])]])
