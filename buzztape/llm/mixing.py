@@ -208,6 +208,8 @@ def _drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """The `shard` of each `block` of each `source_no`."""
     quotas = sources.select("source_no", "quota")
     ranges = dimension_join(split_quotas(quotas, shards, seed), quotas, ["source_no"])
+    # A few small rows stand for very many blocks, so Spark would leave them to a few tasks.
+    ranges = ranges.repartition(sources.sparkSession.sparkContext.defaultParallelism)
     turns = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     block = permuted(F.col("turn"), F.col("quota"), F.xxhash64("source_no", F.lit(seed)))
     return ranges.withColumn("turn", turns).select("shard", "source_no", once(block).alias("block"))
