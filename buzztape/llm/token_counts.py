@@ -40,7 +40,7 @@ def count_tokens(
 
     `ranks_path` is a tiktoken rank file. Null and empty texts have 0 tokens, and the spelling of a
     special token is ordinary text. Every row stays, repeated or not, with its other columns; those
-    of the new names are replaced. Nothing is shuffled.
+    of the new names are replaced. Nothing is shuffled, and an empty table gives no rows.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(tokenizer_file(ranks_path, DEFAULT_RANKS))
 

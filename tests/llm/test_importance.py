@@ -8,24 +8,46 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from buzztape.llm.documents import uniform
 from buzztape.llm.importance import resample
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, numbered, prose, table, words_of
 
 
-def test_weights_are_likelihood_ratios_and_draws_follow_them(spark):
+def log_weights(raw: list[str], target: list[str], buckets: int) -> dict[str, float]:
+    """Each raw text's weight, if no two of the words and word pairs share a bucket."""
+
     def features(text):
         return [*words_of(text), *pairwise(words_of(text))]
 
-    raw, target, buckets = ["a b"] * 10_000 + ["a c"] * 10_000, ["a b"] * 4000 + ["a c"] * 2000, 999
     in_raw, in_target = (Counter(f for text in x for f in features(text)) for x in (raw, target))
 
     def ratio(feature):
         chance = (in_raw[feature] + 1) / (in_raw.total() + buckets)
         return (in_target[feature] + buckets * chance) / (in_target.total() + buckets) / chance
 
-    weights = {text: math.prod(map(ratio, features(text))) for text in set(raw)}
+    return {text: sum(math.log(ratio(feature)) for feature in features(text)) for text in set(raw)}
+
+
+def test_weights_and_ranks_of_many_texts_equal_a_direct_count(spark):
+    chance = random.Random(0)
+    raw, target = (
+        [" ".join(chance.choices("abcde", shares, k=chance.randint(1, 30))) for _ in range(300)]
+        for shares in ([1] * 5, [5, 3, 1, 1, 0])
+    )
+    weights = log_weights(raw, target, 100_000)
+    sample = resample(table(spark, numbered(raw)), table(spark, numbered(target)), 0.2, 100_000)
+    rows = sample.withColumn("luck", uniform("doc_id", "text_hash", F.lit(0))).collect()
+    assert all(row.log_weight == pytest.approx(weights[raw[row.doc_id]]) for row in rows)
+    rows.sort(key=lambda row: math.log(-math.log(row.luck)) - weights[raw[row.doc_id]])
+    assert [(row.rank, row.kept) for row in rows] == [(rank, rank <= 60) for rank in range(1, 301)]
+
+
+def test_weights_are_likelihood_ratios_and_draws_follow_them(spark):
+    raw, target, buckets = ["a b"] * 10_000 + ["a c"] * 10_000, ["a b"] * 4000 + ["a c"] * 2000, 999
+    weights = {text: math.exp(weight) for text, weight in log_weights(raw, target, buckets).items()}
     docs, wanted = table(spark, numbered(raw)), table(spark, numbered(target))
     rows = resample(docs, wanted, 0.05, buckets).collect()
     assert all(row.log_weight == pytest.approx(math.log(weights[raw[row.doc_id]])) for row in rows)

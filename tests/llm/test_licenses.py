@@ -63,7 +63,7 @@ def test_names_equal_a_plain_search(large_spark):
     chance = random.Random(0)
     parts = "GNU general Public license LICENSE apache cc CC by BY mit nc licenses mİt é".split()
     soup = [
-        "".join(word + chance.choice(" -\n_ ") for word in chance.choices(parts, k=length))
+        "".join(word + chance.choice(" -\n_\u00a0") for word in chance.choices(parts, k=length))
         for length in (*range(40), 5000)
     ]
     plain = ["cc by", "cc", "cc by " * 300, "GNU General Public License", *OTHER_NAMES]
