@@ -4,8 +4,8 @@ Each stage works on all that the stage before it kept. Its result is written as
 shared folder, so a lost executor never sends the work back further than one stage.
 
 Null and letterless texts go in the first stage, and repeated rows in the second. Null ids, sources
-and languages are carried, as are any extra columns. Texts are never cut. An empty table gives an
-empty corpus.
+and languages are carried. So are any extra columns, except that the last stage replaces those named
+`token_ids` or `n_tokens`, in any case. Texts are never cut. An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
