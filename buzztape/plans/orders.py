@@ -12,7 +12,7 @@ from buzztape.functions.times import day_of, falls_on
 from buzztape.operators import order_flow, order_pages, price_moves
 from buzztape.plans.common import report_weeks
 from buzztape.sources.schemas import SCHEMAS
-from buzztape.sources.sinks import append_new, read_rivals, read_written, seed_table
+from buzztape.sources.sinks import append_new, read_rivals, read_written, seed_table, together
 from buzztape.sources.tables import read_table, word_list
 from buzztape.sources.workspace import job_folder, stage
 
@@ -146,10 +146,14 @@ def _load_pages(
     folder = job_folder(spark, "order_pages_load", output_dir)
     path, schema = f"{folder}/order_flow", f"{SCHEMAS['order_flow']}, day date"
     run_day = day_of("process_datetime")
-    seed_table(read_table(spark, data_dir, "order_flow").withColumn("day", run_day), path, "day")
+    stored = read_table(spark, data_dir, "order_flow").withColumn("day", run_day)
     pages = read_table(spark, data_dir, "order_pages", pages_dir)
     chosen = pages.where(falls_on(F.col("process_datetime"), day)) if day else pages
-    parsed = stage(order_pages.parse_pages(chosen).withColumn("day", run_day)).rows
+    _, parsed = together(
+        spark,
+        lambda: seed_table(stored, path, "day"),
+        lambda: stage(order_pages.parse_pages(chosen).withColumn("day", run_day)).rows,
+    )
     rejected = order_pages.defective_rows(parsed)
     append_new(rejected, f"{folder}/rejected_rows", order_pages.ROW_KEY, "day")
     checked = read_rivals(parsed, path, schema, ["process_datetime"], "day")

@@ -64,7 +64,9 @@ class BucketedTable:
         """The rows of the first `loads` loads whose key is in `keys`, which is read twice."""
         wanted = keys.select(self.key).dropna().distinct()
         near = self.read(loads).where(_covering_ranges(wanted, self.key) if loads else F.lit(False))
-        return near.join(wanted.hint("shuffle_hash"), self.key, "left_semi")
+        # Left alone, Spark would shuffle whichever side has fewer partitions.
+        by_bucket = wanted.repartition(self.buckets, self.key)
+        return near.join(by_bucket.hint("shuffle_hash"), self.key, "left_semi")
 
     def _loads(self, numbers: list[int]) -> DataFrame:
         """Some loads. The catalog is told of just these, so the others are never listed."""

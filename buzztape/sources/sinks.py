@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,17 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes side by side, since a small one leaves most cores idle.
+
+    Returns their results. An error is raised only when all have ended.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        # Each thread gets its own copy of the job group, so that stopping a stream stops them too.
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]
+
+
 def partition_folder(path: str, column: str, value: object) -> str:
     """The folder of a table that holds one value of a column. It always lies under `path`."""
     return f"{path}/{column}={NULL_FOLDER if value is None else quote(str(value), safe='')}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.functions.times import EPOCH
-from buzztape.sources.sinks import append_batch, read_days
+from buzztape.sources.sinks import append_batch, read_days, together
 from buzztape.streaming.runner import StreamJob, days_in
 
 # Keys stay in the stream's state until the newest day is this far ahead of theirs.
@@ -52,8 +52,11 @@ def run_first_seen(
                 seen = read_days(job.spark, job.path("seen"), schema, old_days, batch_id)
                 late = rows.where(F.col("day") <= expired).select(*keys).distinct()
                 new = detach(new.union(late.subtract(seen)))
-            append_batch(new, job.path("seen"), batch_id, divided_by="day")
-            handle(new, rows, batch_id)
+            together(
+                job.spark,
+                lambda: append_batch(new, job.path("seen"), batch_id, divided_by="day"),
+                lambda: handle(new, rows, batch_id),
+            )
         if batch_id not in expiry:
             expiry.write(batch_id, (max([expired + RECENT, *days]) - RECENT - EPOCH.date()).days)
 

@@ -15,7 +15,7 @@ from buzztape.operators.comments import PAYLOAD_COLUMNS, PAYLOAD_SCHEMA, is_vali
 from buzztape.operators.mentions import ACTION_COUNTS, action_counts, comment_mentions
 from buzztape.operators.rows import number_in_order
 from buzztape.sources.schemas import SCHEMAS
-from buzztape.sources.sinks import append_batch, read_batch, read_batches
+from buzztape.sources.sinks import append_batch, read_batch, read_batches, together
 from buzztape.streaming.archive import CommentFeed, open_archive
 from buzztape.streaming.runner import StreamJob
 
@@ -58,10 +58,13 @@ def collect(job: StreamJob, feed: CommentFeed, dictionary: DataFrame, flush_size
                 records = archive.attach(stored_form(full), batch_id)
                 mentions = detach(comment_mentions(records, dictionary))
                 stored = mentions.select("flush_no", *PAYLOAD_COLUMNS, "ticker").distinct()
-                append_batch(stored, job.path("mentions"), batch_id)
                 counts = action_counts(mentions, per=["flush_no"], count_first=False)
-                append_batch(counts, job.path("actions"), batch_id)
-                append_batch(_sizes(full), job.path("flushes"), batch_id)
+                together(
+                    job.spark,
+                    lambda: append_batch(stored, job.path("mentions"), batch_id),
+                    lambda: append_batch(counts, job.path("actions"), batch_id),
+                    lambda: append_batch(_sizes(full), job.path("flushes"), batch_id),
+                )
         flushes_so_far.write(batch_id, last_full)
 
     with open_archive(job, feed) as archive:

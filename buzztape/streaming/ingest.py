@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from buzztape.functions.times import day_of
 from buzztape.operators.comments import EVENT_SCHEMA, PAYLOAD_COLUMNS, PAYLOAD_SCHEMA, keyed_events
 from buzztape.operators.mentions import ACTION_COUNTS, action_sums, comment_mentions
-from buzztape.sources.sinks import append_batch, read_written
+from buzztape.sources.sinks import append_batch, read_written, together
 from buzztape.streaming.archive import CommentFeed
 from buzztape.streaming.parents import VERSION, Records, current, run_with_parents
 from buzztape.streaming.runner import StreamJob
@@ -28,12 +28,20 @@ ACTION_SCHEMA = """
 def collect_all(job: StreamJob, feed: CommentFeed, dictionary: DataFrame) -> None:
     """Write all three outputs. Each batch is joined and tokenised once."""
 
+    def tokenise(records: Records, batch_id: int) -> None:
+        with job.detached(comment_mentions(records.issued, dictionary)) as mentions:
+            together(
+                job.spark,
+                lambda: _append_actions(job, _net(mentions, records, dictionary), batch_id),
+                lambda: _append_mentions(job, mentions, batch_id),
+            )
+
     def handle(records: Records, batch_id: int) -> None:
-        with job.detached(records.issued) as issued:
-            _append_events(job, issued, batch_id)
-            with job.detached(comment_mentions(issued, dictionary)) as mentions:
-                _append_actions(job, _net(mentions, records, dictionary), batch_id)
-                _append_mentions(job, mentions, batch_id)
+        together(
+            job.spark,
+            lambda: _append_events(job, records.issued, batch_id),
+            lambda: tokenise(records, batch_id),
+        )
 
     run_with_parents(job, feed, handle)
 

@@ -18,7 +18,7 @@ from buzztape.functions.times import day_of
 from buzztape.operators.comments import PARENT_FIELDS
 from buzztape.operators.joins import dimension_join
 from buzztape.sources.bucketed import BucketedTable, open_bucketed
-from buzztape.sources.sinks import append_batch, read_days, read_written
+from buzztape.sources.sinks import append_batch, read_days, read_written, together
 from buzztape.streaming.archive import CommentFeed, kept_records, open_archive
 from buzztape.streaming.runner import StreamJob, days_in
 
@@ -61,10 +61,13 @@ def run_with_parents(
                 issued = issued.unionByName(archive.attach(withdrew[arrived.columns], batch_id))
             issued = detach(issued)
             replies = issued.dropna(subset="parent_id")
-            append_batch(replies, job.path("replies"), batch_id, divided_by="day")
-            first_reply = F.min("arrival_seq").alias("first_reply")
-            answered.add(replies.groupBy(*VERSION, "day").agg(first_reply), batch_id)
-            handle(Records(issued, withdrew), batch_id)
+            index = replies.groupBy(*VERSION, "day").agg(F.min("arrival_seq").alias("first_reply"))
+            together(
+                job.spark,
+                lambda: append_batch(replies, job.path("replies"), batch_id, divided_by="day"),
+                lambda: answered.add(index, batch_id),
+                lambda: handle(Records(issued, withdrew), batch_id),
+            )
 
     with (
         open_archive(job, feed, fields) as archive,

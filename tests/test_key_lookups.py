@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from buzztape.operators.rows import sums_before
@@ -34,7 +35,11 @@ def shuffled_scans(plan, shuffled: bool = False) -> dict[str, bool]:
     return dict(leaf for child in children for leaf in shuffled_scans(child, shuffled).items())
 
 
-def test_attaching_parents_shuffles_only_the_replies(spark, tmp_path):
+@pytest.mark.parametrize("shuffle_partitions", [2, 200])
+def test_attaching_parents_shuffles_only_the_replies(spark, tmp_path, shuffle_partitions):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    spark.conf.set(bucketed.BUCKETS_SETTING, 4)
     job = StreamJob(spark, str(tmp_path), "")
     job.notes("archive_seen").write(0, 2)
     with bucketed.open_bucketed(spark, job.path("archive"), PARENTS, "parent_id") as table:
