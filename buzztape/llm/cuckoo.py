@@ -1,37 +1,33 @@
-"""A cuckoo filter over cryptographic digests.
+"""A cuckoo filter that takes whole arrays of 64-bit keys at a time.
 
-After Fan et al., "Cuckoo Filter: Practically Better Than Bloom". A digest leaves a 16-bit
-fingerprint in one of two buckets. A live digest is always found; about one in 8,000 others is too.
+After Fan et al., "Cuckoo Filter: Practically Better Than Bloom". A key, which must look random,
+leaves a 16-bit mark in one of two buckets. A live key is always found; about one in 8,000 others is
+too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 import numpy as np
 
 SLOTS_PER_BUCKET = 4
-MAX_EVICTIONS = 500
+MAX_EVICTIONS = 100
 
 _FREE = 0
 _SLOT_TYPE = "<u2"
 
 
-def fingerprint(digest: bytes) -> int:
-    """The mark that a digest leaves in the filter."""
-    return int.from_bytes(digest[:2]) or 1
-
-
 class CuckooFilter:
-    """A set of digests that may answer yes by mistake. The bucket count is a power of two."""
+    """A multiset of keys that may answer yes by mistake. The bucket count is a power of two."""
 
     def __init__(self, buckets: int = 16) -> None:
-        self._slots = [_FREE] * (buckets * SLOTS_PER_BUCKET)
+        self._slots = np.zeros((buckets, SLOTS_PER_BUCKET), _SLOT_TYPE)
 
     @classmethod
-    def holding(cls, digests: Collection[bytes], buckets: int) -> CuckooFilter:
-        """A filter of distinct digests, with `buckets` doubled as often as it takes."""
-        while not all(map((grown := cls(buckets)).insert, digests)):
+    def holding(cls, keys: np.ndarray, buckets: int) -> CuckooFilter:
+        """A filter of these keys, with `buckets` doubled as often as it takes."""
+        if np.unique(keys, return_counts=True)[1].max(initial=0) > 2 * SLOTS_PER_BUCKET:
+            raise ValueError(f"No filter holds one key more than {2 * SLOTS_PER_BUCKET} times.")
+        while not (grown := cls(buckets)).insert(keys):
             buckets *= 2
         return grown
 
@@ -39,48 +35,63 @@ class CuckooFilter:
     def from_bytes(cls, stored: bytes) -> CuckooFilter:
         """The filter that `to_bytes` wrote."""
         restored = cls(0)
-        restored._slots = np.frombuffer(stored, _SLOT_TYPE).tolist()
+        restored._slots = np.frombuffer(stored, _SLOT_TYPE).reshape(-1, SLOTS_PER_BUCKET).copy()
         return restored
 
     def to_bytes(self) -> bytes:
         """Two bytes for each slot."""
-        return np.array(self._slots, _SLOT_TYPE).tobytes()
+        return self._slots.tobytes()
 
     @property
     def buckets(self) -> int:
         """The number of buckets."""
-        return len(self._slots) // SLOTS_PER_BUCKET
-
-    def __contains__(self, digest: bytes) -> bool:
-        return self._find(fingerprint(digest), self._homes(digest)) is not None
-
-    def insert(self, digest: bytes) -> bool:
-        """Add a digest. False means overflow: a mark was lost and the filter must be rebuilt."""
-        mark, homes = fingerprint(digest), self._homes(digest)
-        for eviction in range(MAX_EVICTIONS):
-            free = self._find(_FREE, homes)
-            if free is not None:
-                self._slots[free] = mark
-                return True
-            victim = homes[0] * SLOTS_PER_BUCKET + hash((mark, eviction)) % SLOTS_PER_BUCKET
-            mark, self._slots[victim] = self._slots[victim], mark
-            homes = (self._other_home(homes[0], mark),)
-        return False
-
-    def delete(self, digest: bytes) -> None:
-        """Remove a digest that is known to be live. Any other might take a stranger's mark."""
-        self._slots[self._find(fingerprint(digest), self._homes(digest))] = _FREE
-
-    def _homes(self, digest: bytes) -> tuple[int, ...]:
-        first = int.from_bytes(digest[2:10]) % self.buckets
-        return first, self._other_home(first, fingerprint(digest))
-
-    def _other_home(self, bucket: int, mark: int) -> int:
-        return (bucket ^ mark * 0x5BD1E995) % self.buckets
-
-    def _find(self, mark: int, buckets: tuple[int, ...]) -> int | None:
-        for bucket in buckets:
-            start = bucket * SLOTS_PER_BUCKET
-            if mark in self._slots[start : start + SLOTS_PER_BUCKET]:
-                return self._slots.index(mark, start)
-        return None
+        return len(self._slots)
+
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, whether its mark stands in one of its buckets."""
+        return self._find(keys) >= 0
+
+    def insert(self, keys: np.ndarray) -> bool:
+        """Add keys. False means overflow: marks were lost and the filter must be rebuilt.
+
+        In each step a bucket takes one mark, if need be in place of another. The marks that were
+        evicted or not taken move on to their other bucket.
+        """
+        if len(keys) > self._slots.size:
+            return False
+        marks, homes = _marks(keys), keys % self.buckets
+        chance = np.random.default_rng(0)
+        for _ in range(MAX_EVICTIONS):
+            if not len(marks):
+                break
+            buckets, taken = np.unique(homes, return_index=True)
+            free = self._slots[buckets] == _FREE
+            victims = chance.integers(SLOTS_PER_BUCKET, size=len(buckets))
+            slots = np.where(free.any(axis=1), free.argmax(axis=1), victims)
+            marks[taken], self._slots[buckets, slots] = self._slots[buckets, slots], marks[taken]
+            homeless = marks != _FREE
+            marks, homes = marks[homeless], self._other_homes(homes, marks)[homeless]
+        return not len(marks)
+
+    def delete(self, keys: np.ndarray) -> None:
+        """Remove keys that are known to be live. Any other might take a stranger's mark."""
+        while len(keys):
+            places, served = np.unique(self._find(keys), return_index=True)
+            if places[0] < 0:
+                raise KeyError(keys[served[0]])
+            self._slots.flat[places] = _FREE
+            keys = np.delete(keys, served)
+
+    def _other_homes(self, homes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        return (homes ^ marks.astype(np.int64) * 0x5BD1E995) % self.buckets
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, the number of a slot that holds its mark, or -1."""
+        marks, first = _marks(keys), keys % self.buckets
+        homes = np.stack([first, self._other_homes(first, marks)], axis=1)
+        places = homes[:, :, None] * SLOTS_PER_BUCKET + np.arange(SLOTS_PER_BUCKET)
+        return np.where(self._slots[homes] == marks[:, None, None], places, -1).max(axis=(1, 2))
+
+
+def _marks(keys: np.ndarray) -> np.ndarray:
+    return np.maximum(keys >> 48 & 0xFFFF, 1).astype(_SLOT_TYPE)

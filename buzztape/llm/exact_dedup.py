@@ -1,257 +1,268 @@
 """Exact deduplication through an index of cuckoo filters.
 
-Texts are equal if they are identical without their ASCII white space; null counts as empty. The
-index is cut into shards by SHA-256 digest. A shard has a cuckoo filter of its live digests, and
-their content in buckets by fingerprint. A digest that misses the filter is new. A hit is only
-believed once the same content is found in its bucket.
+Texts are equal if they are identical without their ASCII white space; null counts as empty. Their
+content goes into a bucketed table as it is read. Only a 64-bit key of each SHA-256 digest travels
+to the shards, which probe their cuckoo filters with whole arrays of keys. A key that misses is new.
+For a hit, the content is fetched from its bucket and compared, so no collision merges two texts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from buzztape.llm.cuckoo import CuckooFilter, fingerprint
+from buzztape.llm.content_store import ADDRESS, ContentStore, open_store, scratch_store
+from buzztape.llm.cuckoo import CuckooFilter
 from buzztape.llm.documents import SPACE, identity
-from buzztape.llm.runtime import fresh_name, map_batches, prepare_workers, settle, slices
-from buzztape.operators.joins import estimated_bytes, lookup_join
+from buzztape.llm.runtime import fresh_name, list_array, map_batches, settle
+from buzztape.operators.joins import dimension_join, estimated_bytes, lookup_join, repeated_join
+from buzztape.sources.keyed_table import KeyedTable
+from buzztape.sources.sinks import no_rows
 
-# Input bytes per shard, as Spark estimates them from compressed files.
-SHARD_BYTES = 4 << 20
+# Input bytes per shard and per bucket of content, as Spark estimates them from compressed files.
+SHARD_BYTES = 32 << 20
 MAX_SHARDS = 1 << 26
 
-# A task merges copies among this much distinct content before it sends any to the shards.
-MERGE_BYTES = 32 << 20
-ENTRY_BYTES = 500
-ROWS_PER_BATCH = 1000
-
-# The kinds of row that a shard receives, in the order in which it needs them.
-_FILTER, _ENTRY, _INSERT, _DELETE = range(4)
-
-_ROWS = pa.schema(
-    {
-        "shard": pa.int64(),
-        "kind": pa.int32(),
-        "digest": pa.binary(),
-        "content": pa.binary(),
-        "copies": pa.int64(),
-        "keep_length": pa.int32(),
-        "keep_id": pa.int64(),
-    }
-)
-
-
-class Shard:
-    """One shard while a task changes it. Entries are dicts with the columns of the index."""
-
-    def __init__(self) -> None:
-        self.filter = CuckooFilter()
-        self._buckets: dict[int, list[dict]] = defaultdict(list)
-
-    def entries(self) -> list[dict]:
-        """The live entries."""
-        return [entry for bucket in self._buckets.values() for entry in bucket]
-
-    def apply(self, row: dict) -> None:
-        """Take in the stored filter, a stored entry, an insertion or a deletion."""
-        if row["kind"] == _FILTER:
-            self.filter = CuckooFilter.from_bytes(row["content"])
-        elif row["kind"] == _ENTRY:
-            self._bucket(row).append(row)
-        elif row["kind"] == _INSERT:
-            self._insert(row)
-        elif entry := self._verified(row):
-            self._bucket(entry).remove(entry)
-            self.filter.delete(entry["digest"])
-
-    def _insert(self, row: dict) -> None:
-        if entry := self._verified(row):
-            entry.update(min(entry, row, key=_precedence), copies=entry["copies"] + row["copies"])
-            return
-        self._bucket(row).append(row)
-        if not self.filter.insert(row["digest"]):
-            stored_keys = [entry["digest"] for entry in self.entries()]
-            self.filter = CuckooFilter.holding(stored_keys, 2 * self.filter.buckets)
-
-    def _verified(self, row: dict) -> dict | None:
-        if row["digest"] not in self.filter:
-            return None
-        return next((e for e in self._bucket(row) if e["content"] == row["content"]), None)
-
-    def _bucket(self, row: dict) -> list[dict]:
-        return self._buckets[fingerprint(row["digest"])]
+# A shard probes and inserts this many keys at once.
+PROBE_KEYS = 4096
+
+_TEXT_SCHEMA = """
+    doc_id bigint, text_hash bigint, length int, content binary, digest binary, key bigint
+"""
+_ENTRY = ["key", "copies", "length", "doc_id", *ADDRESS]
+_SHARD_SCHEMA = """
+    shard bigint, filter binary,
+    entries array<struct<
+        key bigint, copies bigint, length int, doc_id bigint, load string, block bigint, row bigint
+    >>
+"""
+_KEYS = pa.schema({"key": pa.int64()})
+
+
+def deduplicate(docs: DataFrame, shards: int | None = None) -> DataFrame:
+    """Per row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `text_hash`.
+
+    Of equal texts, the row with the most code points stays, then that with the least `doc_id`, a
+    null id last. Exactly one row of a group is `kept`, even if rows repeat. Null, empty and blank
+    texts form one group. Texts of any length are compared whole. Other columns are ignored, and an
+    empty table gives no rows.
+    """
+    spark = docs.sparkSession
+    if shards is None:
+        needed = estimated_bytes(docs.select("text")) // SHARD_BYTES
+        shards = min(MAX_SHARDS, max(needed, 2 * spark.sparkContext.defaultParallelism))
+    with scratch_store(spark, _TEXT_SCHEMA, shards) as store:
+        members = _stored(docs, store)
+        hits = _hits(members, no_rows(spark, _SHARD_SCHEMA), shards, inserting=True)
+        suspects = store.fetch(_hitting(members, hits))
+    groups = settle(_groups(suspects.rows))
+    join = repeated_join(suspects.rows, ["key", "content"], "row")
+    verified = settle(join(groups.rows.hint("merge")).drop("content")).rows
+    suspects.discard()
+    groups.discard()
+
+    alone = _missing(members, hits).withColumns({"group_size": F.lit(1), "best": _precedence()})
+    return verified.unionByName(alone).select(
+        "doc_id",
+        F.col("best.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row") == F.col("best.row")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+        "text_hash",
+    )
 
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The distinct texts seen so far. Changes are lazy and give a new index."""
+    """The distinct texts seen so far, stored in a folder that has one writer at a time.
+
+    A shard is one row: its filter, and the key and address of each live text. A change rewrites
+    only the shards that it touches, and counts only once they are all written. Content is never
+    rewritten, so that of a deleted text stays on disk, out of the index's reach.
+    """
 
-    rows: DataFrame
+    spark: SparkSession
+    path: str
     shards: int
 
     @classmethod
-    def empty(cls, spark: SparkSession, shards: int) -> DigestIndex:
-        """An index without texts. Choose `shards` so that one shard's content fits in a task."""
-        return cls(spark.createDataFrame([], from_arrow_schema(_ROWS)).limit(0), shards)
+    def create(cls, spark: SparkSession, path: str, shards: int) -> DigestIndex:
+        """An empty index in a new folder. Allow a shard for every 100,000 texts to come."""
+        spark.range(1).select(F.lit(shards).alias("shards")).write.parquet(f"{path}/layout")
+        return cls(spark, path, shards)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
-        """The index that `save` wrote."""
-        shards = spark.read.parquet(f"{path}/layout").first().shards
-        return cls(spark.read.schema(from_arrow_schema(_ROWS)).parquet(f"{path}/rows"), shards)
-
-    def save(self, path: str) -> DigestIndex:
-        """Write the index to a new folder, filters apart from content, and read it from there."""
-        spark = self.rows.sparkSession
-        self.rows.write.partitionBy("kind").parquet(f"{path}/rows")
-        spark.range(1).select(F.lit(self.shards).alias("shards")).write.parquet(f"{path}/layout")
-        return self.load(spark, path)
+        """The index that was created in a folder."""
+        return cls(spark, path, spark.read.parquet(f"{path}/layout").first().shards)
 
     def entries(self) -> DataFrame:
-        """Per live text: `digest`, `content`, `copies`, and `keep_length` and `keep_id`."""
-        return self.rows.where(F.col("kind") == _ENTRY).drop("kind")
+        """Per live text: `content`, `copies`, and the `length` and `doc_id` of the best copy."""
+        with self._open_store() as store:
+            return store.fetch(_entries(self._table.read())).rows.drop("key", *ADDRESS)
 
-    def insert(self, docs: DataFrame) -> DigestIndex:
+    def insert(self, docs: DataFrame) -> None:
         """Add documents. Copies merge before the shuffle, so a huge group is not a hot key."""
-        return self._changed(docs, _INSERT)
-
-    def delete(self, docs: DataFrame) -> DigestIndex:
+        with self._open_store() as store:
+            arrivals = _stored(docs, store).select(*_ENTRY)
+            touched = self._shards_of(arrivals)
+            hits = _hits(arrivals, touched, self.shards, inserting=True)
+            together = _entries(touched).unionByName(arrivals)
+            suspects = store.fetch(_hitting(together, hits))
+        merged = _groups(suspects.rows).select("key", F.col("group_size").alias("copies"), "best.*")
+        alone = _missing(together, hits)
+        self._rewrite(touched, alone.unionByName(merged.select(*_ENTRY)))
+        suspects.discard()
+
+    def delete(self, docs: DataFrame) -> None:
         """Forget these documents' texts with all their copies. Unknown texts are ignored."""
-        return self._changed(docs, _DELETE)
+        texts = settle(_described(docs).select("key", "content").distinct()).rows
+        gone = settle(self._candidates(texts).join(texts, ["key", "content"]).drop("content")).rows
+        touched = self._shards_of(gone)
+        self._rewrite(touched, _entries(touched).join(gone, ADDRESS, "left_anti"))
 
     def mark_known(self, docs: DataFrame) -> DataFrame:
         """Add `known`: whether the index holds the text. Only filter hits meet stored content."""
+        text, flag = fresh_name("content"), fresh_name("known")
+        stored = self._candidates(settle(_described(docs).select("key")).rows)
+        stored = stored.select(F.col("content").alias(text), F.lit(True).alias(flag))
+        marked = lookup_join(docs.withColumn(text, _content()), stored, [text])
+        return marked.withColumn("known", F.isnotnull(flag)).drop(text, flag)
 
-        def probe(asked: pa.Table, filters: pa.Table) -> pa.Table:
-            stored = filters["content"].to_pylist()
-            live = CuckooFilter.from_bytes(stored[0]) if stored else CuckooFilter()
-            hits = [digest for digest in asked["digest"].to_pylist() if digest in live]
-            return pa.table({"digest": pa.array(hits, pa.binary())})
-
-        prepare_workers(docs.sparkSession)
-        asked = self._keyed(docs).select("shard", "digest").distinct().groupBy("shard")
-        filters = self.rows.where(F.col("kind") == _FILTER).select("shard", "content")
-        hits = asked.cogroup(filters.groupBy("shard")).applyInArrow(probe, "digest binary")
-        key, flag = fresh_name("content"), fresh_name("known")
-        stored = self.entries().join(hits, "digest", "left_semi")
-        stored = stored.select(F.col("content").alias(key), F.lit(True).alias(flag))
-        marked = lookup_join(docs.withColumn(key, _content()), settle(stored).rows, [key])
-        return marked.withColumn("known", F.isnotnull(flag)).drop(key, flag)
-
-    def _keyed(self, docs: DataFrame) -> DataFrame:
-        return (
-            docs.select(
-                _content().alias("content"),
-                _length().alias("keep_length"),
-                F.col("doc_id").cast("long").alias("keep_id"),
-            )
-            .withColumn("digest", _digest(F.col("content")))
-            .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(self.shards)))
-        )
-
-    def _changed(self, docs: DataFrame, kind: int) -> DigestIndex:
-        once = {"kind": F.lit(_INSERT), "copies": F.lit(1).cast("long")}
-        arrivals = self._keyed(docs).withColumns(once).select(*_ROWS.names)
-        changes = map_batches(arrivals, _merge_copies, _ROWS).withColumn("kind", F.lit(kind))
-        routed = changes.unionByName(self.rows).repartition("shard")
-        rows = map_batches(routed.sortWithinPartitions("shard", "kind"), _update_shards, _ROWS)
-        return DigestIndex(rows, self.shards)
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/shards", _SHARD_SCHEMA, ["shard"])
 
+    def _open_store(self) -> AbstractContextManager[ContentStore]:
+        return open_store(self.spark, f"{self.path}/contents", _TEXT_SCHEMA, self.shards)
 
-def deduplicate(docs: DataFrame, shards: int | None = None) -> DataFrame:
-    """Per row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `text_hash`.
+    def _shards_of(self, keys: DataFrame) -> DataFrame:
+        numbers = settle(keys.select(_shard(self.shards)).distinct()).rows
+        return settle(dimension_join(self._table.read(), numbers, ["shard"], "left_semi")).rows
 
-    Of equal texts, the row with the most code points stays, then that with the least `doc_id`, a
-    null id last. Exactly one row of a group is `kept`, even if rows repeat. Null, empty and blank
-    texts form one group. Texts of any length are compared whole. Other columns are ignored, and an
-    empty table gives no rows.
+    def _candidates(self, keys: DataFrame) -> DataFrame:
+        """The entries, with their content, of those keys that hit a filter."""
+        touched = self._shards_of(keys)
+        hits = _hits(keys, touched, self.shards, inserting=False)
+        with self._open_store() as store:
+            return store.fetch(_hitting(_entries(touched), hits)).rows
+
+    def _rewrite(self, touched: DataFrame, live: DataFrame) -> None:
+        entries = settle(live.select(_shard(self.shards), *_ENTRY)).rows.groupBy("shard")
+        shards = entries.cogroup(touched.groupBy("shard")).applyInArrow(_updated, _SHARD_SCHEMA)
+        self._table.upsert(shards, self._table.next_version())
+
+
+def probe_and_insert(live: CuckooFilter, stored: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The distinct keys that hit a filter of the `stored` keys while all misses are put into it.
+
+    A key that occurs twice is probed in two batches, so it hits at the latest in the second.
     """
-    spark = docs.sparkSession
-    if shards is None:
-        needed = estimated_bytes(docs.select("text")) // SHARD_BYTES
-        shards = min(MAX_SHARDS, max(needed, 16 * spark.sparkContext.defaultParallelism))
-    entries = DigestIndex.empty(spark, shards).insert(docs).entries()
-    groups = settle(entries.where(F.col("copies") > 1).drop("shard", "content")).rows
-
-    members = settle(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            *identity(),
-            _length().alias("length"),
-            _digest(_content()).alias("digest"),
-        )
-    ).rows
-    firsts = members.groupBy("digest", "length", "doc_id").agg(F.min("row").alias("row"))
-    firsts = firsts.select("row", F.lit(True).alias("is_first"))
-    is_alone = F.isnull("copies")
-    is_best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (
-        F.col("length") == F.col("keep_length")
-    )
-    return (
-        lookup_join(members, groups, ["digest"])
-        .join(firsts, "row", "left")
-        .select(
-            "doc_id",
-            F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-            F.coalesce("copies", F.lit(1)).alias("group_size"),
-            (is_alone | is_best & F.isnotnull("is_first")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-            "text_hash",
-        )
+    distinct, counts = np.unique(keys, return_counts=True)
+    held, hits = [stored], []
+    for batch in [*np.array_split(distinct, len(distinct) // PROBE_KEYS + 1), distinct[counts > 1]]:
+        found = live.contains(batch)
+        hits.append(batch[found])
+        held.append(batch[~found])
+        if not live.insert(held[-1]):
+            live = CuckooFilter.holding(np.concatenate(held), 2 * live.buckets)
+    return np.unique(np.concatenate(hits))
+
+
+def _hits(keys: DataFrame, stored: DataFrame, shards: int, inserting: bool) -> DataFrame:
+    """Each `key` that hits its shard's filter. When `inserting`, the keys also hit each other."""
+
+    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        (live, held), arrived = _restored(shard), asked["key"].to_numpy()
+        if inserting:
+            return pa.table([probe_and_insert(live, held, arrived)], schema=_KEYS)
+        return pa.table([np.unique(arrived[live.contains(arrived)])], schema=_KEYS)
+
+    thinned = map_batches(keys.select("key"), _at_most_twice, _KEYS).select("key", _shard(shards))
+    by_shard = thinned.groupBy("shard").cogroup(stored.groupBy("shard"))
+    return settle(by_shard.applyInArrow(probe, "key bigint")).rows
+
+
+def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two copies of a key make a hit, so a batch sends no more, however large their group."""
+    for batch in batches:
+        distinct, counts = np.unique(batch["key"].to_numpy(), return_counts=True)
+        yield pa.record_batch([np.repeat(distinct, np.minimum(counts, 2))], schema=_KEYS)
+
+
+def _restored(shard: pa.Table) -> tuple[CuckooFilter, np.ndarray]:
+    """The filter and the stored keys in a shard's row; empty ones if it has no row yet."""
+    if not len(shard):
+        return CuckooFilter(), np.empty(0, np.int64)
+    keys = pc.struct_field(pc.list_flatten(shard["entries"]), "key")
+    return CuckooFilter.from_bytes(shard["filter"][0].as_py()), keys.to_numpy()
+
+
+def _updated(number: tuple[pa.Scalar, ...], entries: pa.Table, shard: pa.Table) -> pa.Table:
+    """The row of a shard whose live texts are now `entries`. Its filter takes the difference."""
+    (live, before), after = _restored(shard), entries["key"].to_numpy()
+    keys, places = np.unique(np.concatenate([before, after]), return_inverse=True)
+    change = np.bincount(places, np.repeat([-1, 1], [len(before), len(after)])).astype(np.int64)
+    live.delete(np.repeat(keys, np.maximum(-change, 0)))
+    if not live.insert(np.repeat(keys, np.maximum(change, 0))):
+        live = CuckooFilter.holding(after, 2 * live.buckets)
+    fields = [entries[name].combine_chunks() for name in _ENTRY]
+    listed = list_array(pa.StructArray.from_arrays(fields, _ENTRY), np.array([len(entries)]))
+    return pa.table({"shard": [number[0].as_py()], "filter": [live.to_bytes()], "entries": listed})
+
+
+def _groups(suspects: DataFrame) -> DataFrame:
+    """Per key and content: the `group_size`, and its `best` row."""
+    return suspects.groupBy("key", "content").agg(
+        F.sum("copies").alias("group_size"), F.min(_precedence()).alias("best")
     )
 
 
-def _content() -> Column:
-    return F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACE}]+", "").cast("binary")
+def _precedence() -> Column:
+    shortness, lacks_id = (-F.col("length")).alias("shortness"), F.isnull("doc_id").alias("no_id")
+    return F.struct(shortness, lacks_id, "doc_id", "length", *ADDRESS)
 
 
-def _length() -> Column:
-    return F.coalesce(F.length("text"), F.lit(0))
+def _stored(docs: DataFrame, store: ContentStore) -> DataFrame:
+    """Put the documents' content into the store, and return all else that is known of them."""
+    return settle(store.add(_described(docs))).rows.withColumn("copies", F.lit(1))
 
 
-def _digest(content: Column) -> Column:
-    return F.unhex(F.sha2(content, 256))
+def _described(docs: DataFrame) -> DataFrame:
+    length = F.zeroifnull(F.length("text"))
+    return (
+        docs.select(*identity(), length.alias("length"), _content().alias("content"))
+        .withColumn("digest", _digest(F.col("content")))
+        .withColumn("key", F.xxhash64("digest"))
+    )
 
 
-def _precedence(entry: dict) -> tuple:
-    return -entry["keep_length"], entry["keep_id"] is None, entry["keep_id"] or 0
+def _entries(shards: DataFrame) -> DataFrame:
+    return shards.select(F.inline("entries"))
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for part in slices(batch["content"]):
-            yield from batch[part].to_pylist()
+def _hitting(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    return dimension_join(rows, hits, ["key"], "left_semi")
 
 
-def _batches_of(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(rows), ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(rows[start : start + ROWS_PER_BATCH], _ROWS)
+def _missing(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    return dimension_join(rows, hits, ["key"], "left_anti")
 
 
-def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = Shard()
-    for batch in batches:
-        for row in _rows_of([batch]):
-            held.apply(row)
-        if sum(len(entry["content"]) + ENTRY_BYTES for entry in held.entries()) > MERGE_BYTES:
-            yield from _batches_of(held.entries())
-            held = Shard()
-    yield from _batches_of(held.entries())
-
-
-def _update_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, rows in groupby(_rows_of(batches), itemgetter("shard")):
-        shard = Shard()
-        for row in rows:
-            shard.apply(row)
-        stored = [entry | {"kind": _ENTRY} for entry in shard.entries()]
-        stored.append({"shard": number, "kind": _FILTER, "content": shard.filter.to_bytes()})
-        yield from _batches_of(stored)
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+
+
+def _content() -> Column:
+    return F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACE}]+", "").cast("binary")
+
+
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -46,13 +47,19 @@ def tokenizer_file(path: str | None, default_name: str) -> bytes:
 
 def settle(rows: DataFrame, /, **totals: Column) -> Staged:
     """Stage a table in the shared folder, and free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
         return stage(rows, **totals)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for as long as the block lasts."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

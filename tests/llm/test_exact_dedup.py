@@ -7,62 +7,111 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
 from buzztape.llm import exact_dedup
+from buzztape.llm.content_store import ALL_KEYS_SETTING, ContentStore, scratch_store
 from buzztape.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
 from buzztape.llm.documents import kept_rows
-from buzztape.llm.exact_dedup import DigestIndex, Shard, deduplicate
+from buzztape.llm.exact_dedup import DigestIndex, deduplicate, probe_and_insert
+from buzztape.llm.runtime import setting
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, numbered, table
 
 
-def digest(number: int) -> bytes:
-    return hashlib.sha256(str(number).encode()).digest()
+def random_keys(count: int) -> np.ndarray:
+    return np.random.default_rng(1).integers(-(2**63), 2**63, count)
 
 
-def change(kind: int, key: bytes, content: bytes) -> dict:
-    return dict(kind=kind, digest=key, content=content, copies=1, keep_length=1, keep_id=1)
+def holding(spark, *texts):
+    return table(spark, numbered(list(texts)))
 
 
 def test_the_filter_grows_keeps_the_live_and_forgets_the_deleted():
-    digests = [digest(number) for number in range(7000)]
-    stored = CuckooFilter.from_bytes(CuckooFilter.holding(digests, 1).to_bytes())
+    keys = random_keys(7000)
+    stored = CuckooFilter.from_bytes(CuckooFilter.holding(keys, 1).to_bytes())
     assert stored.buckets * SLOTS_PER_BUCKET == 8192
-    for gone in digests[::2]:
-        stored.delete(gone)
-    assert all(live in stored for live in digests[1::2])
-    assert sum(gone in stored for gone in digests[::2]) <= 3
+    stored.delete(keys[::2])
+    assert stored.contains(keys[1::2]).all()
+    assert stored.contains(keys[::2]).sum() <= 3
+
+
+def test_a_key_is_held_as_often_as_it_was_inserted():
+    key = random_keys(1)
+    live = CuckooFilter.holding(key.repeat(3), 1)
+    live.delete(key.repeat(2))
+    assert live.contains(key).all()
+    with pytest.raises(KeyError):
+        live.delete(key.repeat(2))
+    with pytest.raises(ValueError, match="more than 8"):
+        CuckooFilter.holding(key.repeat(9), 1)
 
 
 def test_overflow_rebuilds_a_shard_from_its_keys():
-    shard = Shard()
-    for number in [*range(1000), *range(1000)]:
-        shard.apply(change(exact_dedup._INSERT, digest(number), b"%d" % number))
-    assert shard.filter.buckets > CuckooFilter().buckets
-    assert [entry["copies"] for entry in shard.entries()] == [2] * 1000
+    stored, twice, once = np.split(random_keys(30_000), [50, 1050])
+    arrivals = np.concatenate([twice, once, stored, twice])
+    hits = probe_and_insert(CuckooFilter.holding(stored, 1), stored, arrivals)
+    assert np.isin(stored, hits).all() and np.isin(twice, hits).all()
+    assert np.isin(once, hits).sum() <= 15
 
 
-def test_a_hit_with_other_content_neither_merges_nor_deletes():
-    shard = Shard()
-    shard.apply(change(exact_dedup._INSERT, digest(0), b"one"))
-    shard.apply(change(exact_dedup._INSERT, digest(0), b"two"))
-    shard.apply(change(exact_dedup._DELETE, digest(0), b"three"))
-    shard.apply(change(exact_dedup._DELETE, digest(0), b"one"))
-    assert [entry["content"] for entry in shard.entries()] == [b"two"]
-    assert digest(0) in shard.filter
+def test_a_hit_with_other_content_neither_merges_nor_deletes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda content: F.lit(b"all texts collide"))
+    docs = holding(spark, "one", "two", "o ne")
+    assert_rows(deduplicate(docs, 2).select("doc_id", "keep_id"), [(0, 2), (1, 1), (2, 2)])
+    index = DigestIndex.create(spark, str(tmp_path), 2)
+    index.insert(docs)
+    index.delete(holding(spark, "three", "one"))
+    assert_rows(index.mark_known(docs).where("known").select("text"), [("two",)])
 
 
 def test_a_stored_index_follows_insertions_and_deletions(spark, tmp_path):
-    def docs(*texts):
-        return table(spark, numbered(list(texts)))
-
-    first = DigestIndex.empty(spark, 2).insert(docs("a b", "c", None, *map(str, range(400))))
-    first.save(str(tmp_path / "first"))
-    second = DigestIndex.load(spark, str(tmp_path / "first")).delete(docs("c ", "7", "unknown"))
-    second = second.insert(docs("d", "ab")).save(str(tmp_path / "second"))
-    marked = second.mark_known(docs("a\nb", "c", "d", "", "7", "8", "unknown"))
+    first = holding(spark, "a b", "c", None, *map(str, range(400)))
+    DigestIndex.create(spark, str(tmp_path), 2).insert(first)
+    index = DigestIndex.load(spark, str(tmp_path))
+    index.delete(holding(spark, "c ", "7", "unknown"))
+    index.insert(holding(spark, "d", "ab"))
+    marked = index.mark_known(holding(spark, "a\nb", "c", "d", "", "7", "8", "unknown"))
     known = [True, False, True, True, False, True, False]
     assert_rows(marked.select("doc_id", "known"), enumerate(known))
-    assert_rows(second.entries().groupBy("copies").count(), [(1, 401), (2, 1)])
+    assert_rows(index.entries().groupBy("copies").count(), [(1, 401), (2, 1)])
+
+
+def test_one_deletion_writes_one_shard_even_if_that_empties_it(spark, tmp_path):
+    index = DigestIndex.create(spark, str(tmp_path), 16)
+    index.insert(holding(spark, "a", "b", "c"))
+    before = set(tmp_path.rglob("*.parquet"))
+    index.delete(holding(spark, "b"))
+    written = set(tmp_path.rglob("*.parquet")) ^ before
+    assert [row["entries"] for file in written for row in pq.read_table(file).to_pylist()] == [[]]
+    assert_rows(index.entries().select("doc_id"), [(0,), (2,)])
+
+
+def test_content_is_fetched_for_filter_hits_only(spark, monkeypatch):
+    fetch, fetched = ContentStore.fetch, []
+
+    def counted(store, wanted):
+        fetched.append(wanted.count())
+        return fetch(store, wanted)
+
+    monkeypatch.setattr(ContentStore, "fetch", counted)
+    verdicts = deduplicate(holding(spark, *map(str, range(3000)), "1 7", "17"), 2)
+    assert verdicts.where("kept").count() == 3000
+    assert 3 <= sum(fetched) <= 6
+
+
+def test_a_fetch_shuffles_only_the_addresses(large_spark):
+    rows = large_spark.range(100, numPartitions=5).selectExpr("id", "string(id) AS content")
+    with scratch_store(large_spark, "id bigint, content string", 4) as store:
+        wanted = store.add(rows).where("id % 40 = 0")
+        assert_rows(store.fetch(wanted).rows.select("content"), [("0",), ("40",), ("80",)])
+        with setting(large_spark, ALL_KEYS_SETTING, "false"):
+            plan = store._joined(wanted)._jdf.queryExecution().executedPlan().toString()
+    content_side, _ = plan.split("FileScan", 1)
+    assert "ShuffledHashJoin" in content_side and "Exchange" not in content_side
 
 
 def test_the_longest_copy_stays_and_then_the_least_id(spark):
