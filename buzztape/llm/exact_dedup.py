@@ -22,15 +22,12 @@ from buzztape.llm.content_store import ADDRESS, ContentStore, open_store, scratc
 from buzztape.llm.cuckoo import CuckooFilter
 from buzztape.llm.documents import SPACE, identity
 from buzztape.llm.runtime import fresh_name, list_array, map_batches, settle
-from buzztape.operators.joins import dimension_join, estimated_bytes, lookup_join, repeated_join
+from buzztape.operators.joins import dimension_join, lookup_join, repeated_join
 from buzztape.sources.keyed_table import KeyedTable
 from buzztape.sources.sinks import no_rows
 
-# Input bytes per shard and per bucket of content, as Spark estimates them from compressed files.
-SHARD_BYTES = 32 << 20
-MAX_SHARDS = 1 << 26
-
-# A shard probes and inserts this many keys at once.
+# A shard holds about this many keys, and probes and inserts this many at once.
+SHARD_KEYS = 100_000
 PROBE_KEYS = 4096
 
 _TEXT_SCHEMA = """
@@ -55,11 +52,10 @@ def deduplicate(docs: DataFrame, shards: int | None = None) -> DataFrame:
     empty table gives no rows.
     """
     spark = docs.sparkSession
-    if shards is None:
-        needed = estimated_bytes(docs.select("text")) // SHARD_BYTES
-        shards = min(MAX_SHARDS, max(needed, 2 * spark.sparkContext.defaultParallelism))
-    with scratch_store(spark, _TEXT_SCHEMA, shards) as store:
+    buckets = max(docs.select("text").rdd.getNumPartitions(), 1)
+    with scratch_store(spark, _TEXT_SCHEMA, buckets) as store:
         members = _stored(docs, store)
+        shards = shards or members.count() // SHARD_KEYS + 2 * spark.sparkContext.defaultParallelism
         hits = _hits(members, no_rows(spark, _SHARD_SCHEMA), shards, inserting=True)
         suspects = store.fetch(_hitting(members, hits))
     groups = settle(_groups(suspects.rows))
@@ -94,7 +90,7 @@ class DigestIndex:
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, shards: int) -> DigestIndex:
-        """An empty index in a new folder. Allow a shard for every 100,000 texts to come."""
+        """An empty index in a new folder. Allow a shard for every SHARD_KEYS texts to come."""
         spark.range(1).select(F.lit(shards).alias("shards")).write.parquet(f"{path}/layout")
         return cls(spark, path, shards)
 

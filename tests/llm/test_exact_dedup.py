@@ -83,11 +83,14 @@ def test_a_stored_index_follows_insertions_and_deletions(spark, tmp_path):
 def test_one_deletion_writes_one_shard_even_if_that_empties_it(spark, tmp_path):
     index = DigestIndex.create(spark, str(tmp_path), 16)
     index.insert(holding(spark, "a", "b", "c"))
-    before = set(tmp_path.rglob("*.parquet"))
-    index.delete(holding(spark, "b"))
-    written = set(tmp_path.rglob("*.parquet")) ^ before
-    assert [row["entries"] for file in written for row in pq.read_table(file).to_pylist()] == [[]]
-    assert_rows(index.entries().select("doc_id"), [(0,), (2,)])
+    # These two texts share a shard.
+    for text, remaining in (("b", 1), ("c", 0)):
+        before = set(tmp_path.rglob("*.parquet"))
+        index.delete(holding(spark, text))
+        written = set(tmp_path.rglob("*.parquet")) ^ before
+        (shard,) = (row for file in written for row in pq.read_table(file).to_pylist())
+        assert len(shard["entries"]) == remaining
+    assert_rows(index.entries().select("doc_id"), [(0,)])
 
 
 def test_content_is_fetched_for_filter_hits_only(spark, monkeypatch):
