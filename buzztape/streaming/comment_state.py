@@ -10,7 +10,7 @@ from buzztape.operators.comments import is_valid
 from buzztape.operators.rows import first_per_key
 from buzztape.sources.bucketed import open_bucketed
 from buzztape.sources.keyed_table import KeyedTable
-from buzztape.sources.sinks import append_batch, read_written
+from buzztape.sources.sinks import append_batch, read_written, together
 from buzztape.streaming.runner import StreamJob
 
 VERSION_SCHEMA = "full_name string, comment_body string, arrival_seq bigint, comment_score int"
@@ -18,6 +18,11 @@ STATE_SCHEMA = """
     full_name string, comment_id string, comment_author string, comment_body string,
     comment_score int, first_seq bigint, last_seq bigint, deliveries bigint, edited boolean
 """
+HISTORY_SCHEMA = """
+    full_name string,
+    latest struct<comment_id string, comment_author string, comment_body string, comment_score int>,
+    first_body_key binary, first_seq bigint, last_seq bigint, deliveries bigint
+"""
 
 # The state table is as large as the feed, so it is rewritten rarely: weekly at five-minute batches.
 BATCHES_PER_SNAPSHOT = 2_016
@@ -54,21 +59,44 @@ def state_table(job: StreamJob) -> KeyedTable:
 
 
 def keep_state(job: StreamJob, deliveries: DataFrame) -> None:
-    """Upsert the comments that each batch touches. arrival_seq decides, not the reading order."""
-    values = F.struct("comment_id", "comment_author", "comment_body", "comment_score")
-    history = (
-        deliveries.where(is_valid())
-        .groupBy("full_name")
-        .agg(
-            F.max_by(values, "arrival_seq").alias("latest"),
-            F.min_by(digest(F.col("comment_body")), "arrival_seq").alias("first_body_key"),
-            F.min("arrival_seq").alias("first_seq"),
-            F.max("arrival_seq").alias("last_seq"),
-            F.count("*").alias("deliveries"),
-        )
+    """Upsert the comments that each batch touches. arrival_seq decides, not the reading order.
+
+    The stream holds no state. What each batch saw of a comment is added to a bucketed table, from
+    which a later batch fetches the histories of its own comments, however old they are.
+    """
+    seq = F.col("arrival_seq")
+    sightings = deliveries.where(is_valid()).select(
+        "full_name",
+        F.struct("comment_id", "comment_author", "comment_body", "comment_score").alias("latest"),
+        digest(F.col("comment_body")).alias("first_body_key"),
+        seq.alias("first_seq"),
+        seq.alias("last_seq"),
+        F.lit(1).cast("long").alias("deliveries"),
     )
-    edited = digest(F.col("latest.comment_body")) != F.col("first_body_key")
-    states = history.select(
-        "full_name", "latest.*", "first_seq", "last_seq", "deliveries", edited.alias("edited")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with job.detached(_combined(batch)) as recent:
+            whole = _combined(recent.unionByName(histories.look_up(recent, batch_id)))
+            edited = digest(F.col("latest.comment_body")) != F.col("first_body_key")
+            states = whole.withColumn("edited", edited).select(
+                "full_name", "latest.*", "first_seq", "last_seq", "deliveries", "edited"
+            )
+            together(
+                job.spark,
+                lambda: state_table(job).upsert(states, batch_id),
+                lambda: histories.add(recent, batch_id),
+            )
+
+    with open_bucketed(job.spark, job.path("histories"), HISTORY_SCHEMA, "full_name") as histories:
+        job.run(sightings, handle)
+
+
+def _combined(histories: DataFrame) -> DataFrame:
+    """One history per comment, from any number of partial ones in any order."""
+    return histories.groupBy("full_name").agg(
+        F.max_by("latest", "last_seq").alias("latest"),
+        F.min_by("first_body_key", "first_seq").alias("first_body_key"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("deliveries").alias("deliveries"),
     )
-    job.run(states, state_table(job).upsert, "update")

@@ -321,3 +321,19 @@ def test_state_stays_flat_and_rows_a_month_late_still_count_once(spark, tables,
     state = spark.read.format("statestore")
     sizes = [state.load(f"{tmp_path}/out/restart", batchId=n).count() for n in (1, 4, 5)]
     assert sizes == [40, 40, 22]
+
+
+def test_comment_histories_need_no_stream_state(spark, tables, tmp_path):
+    def version(seq, body, days=0):
+        return delivery(seq, body, comment_id="1", received_at=NOON + timedelta(days))
+
+    feed = Feed(spark, tables(), tmp_path, "forum_comments")
+    feed.land([version(5, "edited"), version(6, "edited"), delivery(7, "other")])
+    feed.land([version(9, "original", days=30)])
+    feed.land([version(2, "original"), version(8, "stale")])
+    states = feed.run(streams.comment_state_upsert)
+    assert_rows(
+        states.select("comment_body", "first_seq", "last_seq", "deliveries", "edited"),
+        [("original", 2, 9, 5, False), ("other", 7, 7, 1, False)],
+    )
+    assert not (tmp_path / "out" / "restart" / "state").exists()
