@@ -5,7 +5,8 @@ votes for its *diagonal*, the document position minus the template position. The
 fall on one diagonal, and inserted or deleted words move the rest to a neighbouring one. So the
 diagonals around each peak are merged into a span, which is verified by its edit distance in words.
 
-Votes carry the few words that verification needs. The texts are read once and never shuffled.
+Votes carry the few words that verification needs, so texts are not shuffled. Only a span with a
+long stretch in which no k-gram matches has its words read again from the text.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from buzztape.functions.evaluation import once
 from buzztape.llm.license_templates import BASE, NOTICE, TEMPLATES, Template
 from buzztape.llm.runtime import settle
+from buzztape.operators.joins import dimension_join, lookup_join
 
 # In lower-cased text: digits, a-z and every character outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The last vote of a run carries this many further words. Any beyond them count as changed.
+# The last vote of a run carries this many further words. Any beyond them are read again.
 REACH = 12
 UNSEEN = "?"
 
@@ -95,7 +97,8 @@ def scan(
     ballots = settle(_ballots(docs, known, widths)).rows
     documents = ballots.where("is_first").select("row", "doc_id", "n_words").distinct()
     candidates = _merge_diagonals(ballots.where(F.isnotnull("template")))
-    return LicenseScan(documents, _best_notices(_verify(candidates, known, longest)))
+    verified = _verify(_with_gaps_read(_with_words(candidates), docs), known, longest)
+    return LicenseScan(documents, _best_notices(verified))
 
 
 def words(text: Column) -> Column:
@@ -161,7 +164,10 @@ def _ballots(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFr
         )
     )
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words")
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        _text_hash(),
+        words(F.col("text")).alias("words"),
     )
     position = F.col("position")
     run_goes_on = F.get("words", position + width) == F.col("next_word")
@@ -186,7 +192,7 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     count = F.count("*")
     diagonals = (
         votes.withColumn("diagonal", position - offset)
-        .groupBy("row", "doc_id", "template", "max_edits", "min_votes", "diagonal")
+        .groupBy("row", "doc_id", "text_hash", "template", "max_edits", "min_votes", "diagonal")
         .agg(
             count.alias("votes"),
             F.struct(F.min(offset), -count, F.min(position).alias("at")).alias("head"),
@@ -211,19 +217,54 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
         )
         .where(F.col("is_peak") & (F.col("votes") >= F.col("min_votes")))
         .where(F.col("start") < F.col("stop"))
-        .select("row", "doc_id", "template", "start", "stop", "pieces")
+        .select("row", "doc_id", "text_hash", "template", "start", "stop", "pieces")
     )
 
 
-def _verify(candidates: DataFrame, templates: DataFrame, longest: int) -> DataFrame:
-    """Put each span's words together from its votes, and keep it if few enough edits remain."""
-    alphabet = F.split(F.lit("".join(chr(_FIRST_LETTER + n) for n in range(longest + 1))), "")
+def _with_words(candidates: DataFrame) -> DataFrame:
+    """Put each span's words together from its votes, as `found`. Those in a gap are UNSEEN."""
 
     def up_to_next(piece: Column, number: Column) -> Column:
         gap = F.get("pieces", number + 1)["position"] - piece["position"]
         padded = F.concat(piece["seen"], F.array_repeat(F.lit(UNSEEN), gap))
         return F.coalesce(F.slice(padded, 1, gap), piece["seen"])
 
+    start, stop = F.col("start"), F.col("stop")
+    skipped = start - F.col("pieces")[0]["position"]
+    found = F.slice(F.flatten(F.transform("pieces", up_to_next)), skipped + 1, stop - start)
+    in_order = candidates.withColumn("pieces", once(F.sort_array(F.flatten("pieces"))))
+    return in_order.withColumn("found", found).drop("pieces")
+
+
+def _with_gaps_read(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Take the words of the spans that have gaps from their texts, once for all copies of one."""
+    has_gap, place = F.array_contains("found", UNSEEN), ["text_hash", "start", "stop"]
+    spans = settle(candidates, with_gaps=F.count_if(has_gap))
+    if not spans.totals["with_gaps"]:
+        return spans.rows
+    incomplete = spans.rows.where(has_gap).drop("found")
+    places = settle(incomplete.select(*place).distinct()).rows
+    cuts = F.collect_list(F.struct("start", "stop"))
+    wanted = places.groupBy("text_hash").agg(cuts.alias("cuts"))
+    found = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start"))
+    read = settle(
+        dimension_join(docs.select(_text_hash(), "text"), wanted, ["text_hash"], elements=places)
+        .select("text_hash", "cuts", once(words(F.col("text"))).alias("words"))
+        .select("text_hash", "words", F.inline("cuts"))
+        .select(*place, found.alias("found"))
+        .dropDuplicates(place)
+    ).rows
+    return spans.rows.where(~has_gap).unionByName(lookup_join(incomplete, read, place, "inner"))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
+def _verify(candidates: DataFrame, templates: DataFrame, longest: int) -> DataFrame:
+    """Keep the spans whose words are few enough edits away from their template's."""
+    alphabet = F.split(F.lit("".join(chr(_FIRST_LETTER + n) for n in range(longest + 1))), "")
+
     def spelled(sequence: str) -> Column:
         def letter(word: Column) -> Column:
             return F.get(alphabet, F.array_position("words", word).cast("int"))
@@ -231,13 +272,9 @@ def _verify(candidates: DataFrame, templates: DataFrame, longest: int) -> DataFr
         return F.array_join(F.transform(sequence, letter), "")
 
     start, stop = F.col("start"), F.col("stop")
-    skipped = start - F.col("pieces")[0]["position"]
-    found = F.slice(F.flatten(F.transform("pieces", up_to_next)), skipped + 1, stop - start)
     distance = F.levenshtein(spelled("found"), spelled("words"))
     return (
-        candidates.withColumn("pieces", once(F.sort_array(F.flatten("pieces"))))
-        .withColumn("found", once(found))
-        .join(F.broadcast(templates), "template")
+        candidates.join(F.broadcast(templates), "template")
         .withColumn("edits", once(F.when(F.col("found") == F.col("words"), 0).otherwise(distance)))
         .where(F.col("edits") <= F.col("max_edits"))
         .withColumns(

@@ -118,3 +118,22 @@ def test_own_templates_replace_the_default_ones(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert licenses.scan(table(spark, [])).report().collect() == []
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_edits_are_exact_across_a_long_stretch_without_votes(request, session):
+    # A made-up notice, in whose middle every third word is changed so that no 3-gram survives.
+    notice = [f"w{number}" for number in range(100)]
+
+    def edited(edits: int) -> str:
+        changed = range(10, 10 + 3 * edits, 3)
+        return " ".join("x" if place in changed else word for place, word in enumerate(notice))
+
+    texts = [edited(21), edited(1), f"{edited(20)} {'and ' * 50}{edited(15)}", *[edited(20)] * 10]
+    docs = table(request.getfixturevalue(session), numbered(texts))
+    spans = licenses.scan(docs, [Template("long", NOTICE, " ".join(notice))]).spans
+    expected = [(1, 0, 1), (2, 150, 15), *((doc_id, 0, 20) for doc_id in range(2, 13))]
+    assert_rows(
+        spans.select("doc_id", "start", "edits", "wording"),
+        [(*span, edited(span[-1])) for span in expected],
+    )
