@@ -18,6 +18,9 @@ from buzztape.operators.mentions import (
 )
 from buzztape.sources.workspace import stage
 
+# What a hand label is given to.
+EXAMPLE = ["comment_id", "ticker"]
+
 
 def tag_symbols(rows: DataFrame, text: Column, dictionary: DataFrame, model: Tagger) -> DataFrame:
     """One row per occurrence of a dictionary `ticker`, with `is_noun` and `noun_probability`."""
@@ -58,28 +61,34 @@ def gate_scorecard(
     An example is a comment and ticker. Each of `word_lists` gives a column of its name, and
     `tagger_kept` counts the examples in which the ticker, in any case, is tagged as a noun.
     """
-    keys = ["comment_id", "ticker"]
-    labelled = mentions.dropna(subset=keys)
-    texts = labelled.select(*keys, thread_text().alias("text")).distinct()
+    texts = mentions.dropna(subset=EXAMPLE).select(*EXAMPLE, thread_text().alias("text")).distinct()
     word, ticker = F.col("word"), F.col("ticker")
     same_length = F.octet_length(word) == F.octet_length(ticker)
     is_ticker = same_length & (ascii_upper(word) == ascii_upper(ticker))
-    nouns = _read_tokens(texts, F.col("text"), model).where(is_ticker).select(*keys, "is_noun")
+    nouns = _read_tokens(texts, F.col("text"), model).where(is_ticker & F.col("is_noun"))
+    return scorecard(mentions, nouns, "tagger_kept", word_lists)
+
+
+def scorecard(
+    mentions: DataFrame, passed: DataFrame, check: str, word_lists: dict[str, DataFrame]
+) -> DataFrame:
+    """The scorecard of any check. The column named `check` counts the examples in `passed`."""
     label = F.max("stock_label")
     sense = F.when(label == 1, "stock").when(label == 0, "word").otherwise("unlabelled")
     card = stage(
-        labelled.select(*keys, "stock_label")
-        .unionByName(nouns, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(sense.alias("sense"), F.bool_or("is_noun").alias("is_noun"))
+        mentions.dropna(subset=EXAMPLE)
+        .select(*EXAMPLE, "stock_label")
+        .unionByName(passed.select(*EXAMPLE, F.lit(True).alias("passed")), allowMissingColumns=True)
+        .groupBy(*EXAMPLE)
+        .agg(sense.alias("sense"), F.bool_or("passed").alias("passed"))
         .groupBy("ticker", "sense")
-        .agg(F.count("*").alias("examples"), F.count_if("is_noun").alias("tagger_kept"))
+        .agg(F.count("*").alias("examples"), F.count_if("passed").alias(check))
     ).rows
     scored = card
     for name, words in word_lists.items():
         kept = without_words(card, "ticker", words).withColumnRenamed("examples", name)
         scored = scored.join(kept.select("ticker", "sense", name), ["ticker", "sense"], "left")
-    return scored.fillna(0).select("ticker", "sense", "examples", *word_lists, "tagger_kept")
+    return scored.fillna(0).select("ticker", "sense", "examples", *word_lists, check)
 
 
 def _read_tokens(rows: DataFrame, text: Column, model: Tagger) -> DataFrame:

@@ -12,15 +12,15 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzztape.functions.times import day_of
-from buzztape.models import clusters, forecast, nouns, topics, wording
+from buzztape.models import clusters, forecast, nouns, senses, topics, wording
 from buzztape.models.tagger import Tagger, learn_tagger
 from buzztape.operators import mood
 from buzztape.operators.comments import is_valid, with_parents
-from buzztape.operators.mentions import action_sums, thread_text, ticker_dictionary
+from buzztape.operators.mentions import action_sums, listed_symbols, thread_text, ticker_dictionary
 from buzztape.operators.rows import fill_cores
 from buzztape.sources.model_store import has_version, latest_version, save_version
 from buzztape.sources.sinks import read_written, replace_partitions
@@ -169,6 +169,52 @@ def noun_gate_scorecard(
     return nouns.gate_scorecard(mentions, model, words)
 
 
+def sense_gated_mentions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Extract the tickers that are used as stocks and not as words, with no labels or word list.
+
+    One row per delivery and ticker that it or its parent, each read uncut, uses as a stock.
+    """
+    dictionary = listed_symbols(read_table(spark, data_dir, "ticker_listings"))
+    model = _saved_senses(_comment_bodies(spark, data_dir), dictionary, model_dir)
+    deliveries = read_table(spark, data_dir, "forum_comments")
+    records = with_parents(deliveries, fields=("body",), whole_bodies=True)
+    keys = ["arrival_seq", "comment_id", "created_utc"]
+    judged = model.judge(records.select(*keys, _each_body()), keys, dictionary)
+    return judged.where(F.col("stock_uses") > 0)
+
+
+def sense_gate_scorecard(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Measure against hand labels, which it never sees, what the sense model lets through."""
+    mentions = read_table(spark, data_dir, "stored_mentions")
+    dictionary = stage(mentions.select("ticker").dropna().distinct()).rows
+    model = _saved_senses(mentions.select("comment_body").distinct(), dictionary, model_dir)
+    texts = mentions.select("comment_id", F.col("ticker").alias("stored"), _each_body()).dropna()
+    passed = model.judge(texts.distinct(), ["comment_id", "stored"], dictionary).where(
+        (F.col("ticker") == F.col("stored")) & (F.col("stock_uses") > 0)
+    )
+    words = {"list_kept": word_list(spark, data_dir, "non_noun")}
+    return nouns.scorecard(mentions, passed, "model_kept", words)
+
+
+def word_list_review(
+    spark: SparkSession,
+    data_dir: str,
+    list_name: str = "non_noun",
+    min_uses: int = 20,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Suggest symbols to add to a list of ordinary words, or to take off it, from their uses."""
+    dictionary = listed_symbols(read_table(spark, data_dir, "ticker_listings"))
+    bodies = _comment_bodies(spark, data_dir)
+    model = _saved_senses(bodies, dictionary, model_dir)
+    judged = model.judge(bodies.withColumnRenamed("comment_body", "text"), [], dictionary)
+    return senses.review_word_list(judged, word_list(spark, data_dir, list_name), min_uses)
+
+
 def rollup_sentiment_popularity(
     spark: SparkSession,
     data_dir: str,
@@ -230,6 +276,22 @@ def _saved_tagger(comments: DataFrame, model_dir: str | None, retrain: bool = Fa
     return Tagger.load(latest_version(spark, path))
 
 
+def _saved_senses(
+    comments: DataFrame, dictionary: DataFrame, model_dir: str | None
+) -> senses.SenseModel:
+    """The newest sense model in a folder, first learned from the comments if there is none."""
+    spark = comments.sparkSession
+    path = job_folder(spark, "symbol_senses", model_dir)
+    if not has_version(spark, path):
+        texts = comments.select(F.col("comment_body").alias("text"))
+        save_version(spark, senses.learn_senses(texts, dictionary), path)
+    return senses.SenseModel.load(spark, latest_version(spark, path))
+
+
+def _each_body() -> Column:
+    return F.explode(F.array("submission_body", "comment_body")).alias("text")
+
+
 def _store_days(rows: DataFrame, day: date | None, path: str) -> DataFrame:
     """Write all days or one to the table in `path`, and read the whole table back."""
     chosen = rows.where(F.col("day") == day) if day else rows
