@@ -75,7 +75,10 @@ def lookup_join(
         return rows.join(lookup, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(list(hot))
     shuffled = rows.where(~is_hot).join(lookup, list(keys), how)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    # Equal numbers of different types join, but do not hash alike.
+    as_in_rows = (lookup[key.name].try_cast(key.dataType) for key in rows.select(*keys).schema)
+    partners = lookup.where(F.xxhash64(*as_in_rows).isin(list(hot)))
+    in_place = rows.where(is_hot).join(F.broadcast(partners), list(keys), how)
     return shuffled.unionByName(in_place)
 
 

@@ -77,3 +77,9 @@ def test_numbering_is_exact_and_spread_however_the_values_bunch(spark):
     assert count == len(values)
     assert_rows(numbered, [(value, place) for place, value in enumerate(values, 1)])
     assert busiest_task_share(numbered.where("place > 0")) < 0.2
+
+
+def test_a_hot_key_finds_its_partner_of_another_number_type(large_spark):
+    rows = large_spark.createDataFrame([(1,)] * 20 + [(2,)], "key int")
+    lookup = large_spark.createDataFrame([(1, "a"), (2, "b"), (2**40, "c")], "key long, tag string")
+    assert_rows(joins.lookup_join(rows, lookup, ["key"]), [(1, "a")] * 20 + [(2, "b")])
