@@ -159,6 +159,8 @@ NOUNS = """time year month week day night morning evening hour minute way thing
 NOUNS_AND_VERBS = """work call use need help show play run move change watch stop start turn love
     point line report share trade order cost offer fall rise drop cut check return talk bet post
     put pump dump"""
+# In talk about markets these plurals name contracts and figures, and are hardly ever verbs.
+MARKET_PLURALS = "puts calls shares options futures earnings holdings"
 ADJECTIVES = """good better best bad worse worst big small large little new old young great real
     first second long short high higher low lower own other same different right wrong
     whole full free true sure able easy hard early late important possible strong weak happy dead
@@ -193,7 +195,7 @@ SHAPES = {
     r".{3,}(?:al|ic|est|[ae]nt|ary)|.+-.+": "JJ 45 NN 43 NNP 7 VB 5",
     r".{3,}(?:ize|ify|ate)": "VB 60 NN 22 JJ 15 NNP 3",
     r".{3,}er": "NN 68 JJ 17 VB 8 NNP 7",
-    r".{3,}(?:ing|ion|ment|itie|ist|[ae]nce|[eo]r)s": "NNS 94 VBZ 4 NNP 2",
+    r".{3,}(?:ing|ion|ment|itie|ist|[ae]nce|[eo]r)s": "NNS 97 VBZ 1 NNP 2",
     r".{2,}[^isu]s": "NNS 76 VBZ 20 NNP 4",
     r".*": "NN 48 VB 18 JJ 16 NNP 14 RB 2 VBD 2",
 }
@@ -236,6 +238,7 @@ def lexicon() -> dict[str, np.ndarray]:
         "NNS 97 VBZ 3": f"{_with_s(NOUNS)} people men women children",
         "NN 50 VB 50": NOUNS_AND_VERBS,
         "NNS 65 VBZ 35": _with_s(NOUNS_AND_VERBS),
+        "NNS 2000": MARKET_PLURALS,
         "JJ 90 RB 5 NN 3 VB 2": ADJECTIVES,
         "VBL 95 NN 5": LINKING_VERBS,
         "VB 55 VBD 20 VBL 25": "get gets got gotten",

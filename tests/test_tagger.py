@@ -142,6 +142,11 @@ def test_words_outside_the_grammar_are_read_by_context_in_any_case(nouns_in):
     assert nouns_in(spellings) == marks(UNKNOWN_WORDS) * 3
 
 
+def test_contracts_beside_a_ticker_are_nouns(nouns_in):
+    phrases = ["ZVQX/ puts/", "ZVQX/ calls/ for Friday/", "ZVQX/ earnings/ next week/"]
+    assert nouns_in([phrase.replace("/", "") for phrase in phrases]) == marks(phrases)
+
+
 def test_accuracy_on_hand_tagged_sentences(nouns_in):
     truth = np.concatenate(marks(HAND_TAGGED))
     found = np.concatenate(nouns_in([sentence.replace("/", "") for sentence in HAND_TAGGED]))
