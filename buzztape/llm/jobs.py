@@ -15,11 +15,13 @@ from buzztape.llm import (
     exact_dedup,
     importance,
     language_id,
+    license_passages,
     licenses,
     mixing,
     near_dedup,
     prefix_trie,
     sentence_pieces,
+    shared_turns,
     token_counts,
     top_k,
 )
@@ -157,14 +159,34 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefix_trie.with_texts(trie.nodes, numbered)
 
 
+def redundant_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that are a copy or the beginning of another one."""
+    numbered = prefix_trie.number_turns(_read(spark, data_dir, "conversations"))
+    return shared_turns.redundant(prefix_trie.build_trie(prefix_trie.fingerprints(numbered)))
+
+
+def training_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations that are not redundant, with shared openings marked."""
+    numbered = settle(prefix_trie.number_turns(_read(spark, data_dir, "conversations"))).rows
+    return shared_turns.training_turns(numbered)
+
+
 def document_licenses(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
     """The licenses that each document names, or whose notice it holds in at least `percent`."""
     return licenses.scan(_read(spark, data_dir, "documents"), percent=percent).report()
 
 
 def license_spans(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
-    """Every license name and notice in the documents, with its place and wording."""
-    return licenses.scan(_read(spark, data_dir, "documents"), percent=percent).spans.drop("row")
+    """Every license name and notice in the documents, with its place and as it is spelled."""
+    docs = _read(spark, data_dir, "documents")
+    spans = licenses.scan(docs, percent=percent).spans
+    return license_passages.quoted(spans, docs).drop("row", "text_hash")
+
+
+def documents_without_notices(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """The documents with their license notices cut out, so that a model does not learn those."""
+    docs = _read(spark, data_dir, "documents")
+    return license_passages.without_notices(licenses.scan(docs, percent=percent).spans, docs)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

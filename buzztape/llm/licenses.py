@@ -27,6 +27,8 @@ from buzztape.operators.joins import dimension_join, lookup_join
 # In lower-cased text: digits, a-z and every character outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+SPAN = ("label", "kind", "start", "stop", "edits", "similarity", "wording")
+
 # The last vote of a run carries this many further words. Any beyond them are read again.
 REACH = 12
 UNSEEN = "?"
@@ -46,6 +48,7 @@ class LicenseScan:
     Both have doc_id, and a number `row` that tells rows with equal ids apart. A document has
     n_words. A span has the label and kind of its template, `start` and `stop` in words from 0,
     its `edits`, their complement as a share of the template in `similarity`, and its `wording`.
+    By its `text_hash`, `license_passages` finds its place in the text.
     """
 
     documents: DataFrame
@@ -302,5 +305,5 @@ def _best_notices(spans: DataFrame) -> DataFrame:
         .withColumn("passage", F.count_if("is_new").over(in_order))
         .withColumn("rank", F.row_number().over(rivals.orderBy(F.desc("fit"), "template", "start")))
         .where((F.col("kind") != NOTICE) | (F.col("rank") == 1))
-        .select("row", "doc_id", "label", "kind", "start", "stop", "edits", "similarity", "wording")
+        .select("row", "doc_id", "text_hash", *SPAN)
     )
