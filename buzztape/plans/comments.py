@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzztape.operators import comments, company_names, mentions, sketches, symbols
+from buzztape.operators import action_words, comments, company_names, mentions, sketches, symbols
 from buzztape.plans.common import archive_mentions
 from buzztape.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def ticker_actions(spark: SparkSession, data_dir: str, count_first: bool = False
     return mentions.action_counts(archive_mentions(spark, data_dir), count_first=count_first)
 
 
+def action_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the action counts to the words that set them off, such as 'computer' for a put."""
+    return action_words.audit_action_words(archive_mentions(spark, data_dir))
+
+
 def flush_action_counts(
     spark: SparkSession, data_dir: str, flush_size: int = mentions.FLUSH_SIZE
 ) -> DataFrame:

@@ -45,6 +45,28 @@ FROM (
 GROUP BY 1, 2
 """
 
+ACTION_WORD_AUDIT = f"""
+WITH placed AS (
+    SELECT ticker, action, occurrences,
+           regexp_extract_all(concat_ws(' ', submission_body, comment_body), '{TOKEN}') AS words,
+           list_position(words, ticker) AS place
+    FROM {MENTIONS} WHERE action IS NOT NULL
+), traced AS (
+    SELECT *, list_filter(
+        [words[place + 1], CASE WHEN place > 1 THEN words[place - 1] END,
+         CASE WHEN place > 2 THEN words[place - 2] END],
+        lambda near: contains(lower(near), action))[1] AS spelling
+    FROM placed
+), counted AS (
+    SELECT action, upper(spelling) AS word, sum(occurrences)::BIGINT AS occurrences,
+           count(DISTINCT ticker) AS tickers
+    FROM traced GROUP BY 1, 2
+)
+SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY action) AS share,
+       regexp_full_match(word, upper(action) || '(S|ED|T?ING)?') AS is_form
+FROM counted
+"""
+
 FLUSH_ACTION_COUNTS = f"""
 WITH flushes AS (
     SELECT * FROM (

@@ -15,11 +15,20 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzztape.functions.times import day_of
-from buzztape.models import clusters, forecast, nouns, senses, topics, wording
+from buzztape.functions.times import day_of, local_time
+from buzztape.models import (
+    clause_actions,
+    clusters,
+    forecast,
+    lemmas,
+    nouns,
+    senses,
+    topics,
+    wording,
+)
 from buzztape.models.tagger import Tagger, learn_tagger
 from buzztape.operators import mood
-from buzztape.operators.comments import is_valid, with_parents
+from buzztape.operators.comments import first_deliveries, is_valid, with_parents
 from buzztape.operators.mentions import action_sums, listed_symbols, thread_text, ticker_dictionary
 from buzztape.operators.rows import fill_cores
 from buzztape.sources.model_store import has_version, latest_version, save_version
@@ -109,6 +118,31 @@ def comment_sentence_tags(
     return _saved_tagger(bodies, model_dir, retrain).tag_sentences(bodies, "comment_body")
 
 
+def comment_lemmas(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn the lemma of every word of the comments, under each part of speech that it takes."""
+    bodies = _comment_bodies(spark, data_dir)
+    sentences = _saved_tagger(bodies, model_dir).tag_sentences(bodies, "comment_body")
+    return lemmas.learn_lemmas(sentences)
+
+
+def clause_ticker_actions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Count put, call, pump and dump talk by lemma and clause, and set negated talk apart.
+
+    One row per day and ticker. Each comment counts once, as first delivered, whole and without its
+    parent. Comments without an id or a time are left out.
+    """
+    valid = read_table(spark, data_dir, "forum_comments").where(is_valid())
+    day = day_of(local_time(F.col("created_epoch"))).alias("publish_date")
+    comments = stage(first_deliveries(valid, day, "comment_body").dropna()).rows
+    model = _saved_tagger(_comment_bodies(spark, data_dir), model_dir)
+    sentences = stage(model.tag_sentences(fill_cores(comments, "comment_id"), "comment_body")).rows
+    forms = clause_actions.action_forms(lemmas.learn_lemmas(sentences))
+    dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
+    return clause_actions.daily_counts(clause_actions.read_actions(sentences, dictionary, forms))
+
+
 def noun_tagged_actions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
