@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from buzztape.llm import (
     backoff,
     boilerplate,
+    distances,
     divergence,
     exact_dedup,
     importance,
@@ -152,6 +153,11 @@ def source_divergence(
     return divergence.audit(docs, min_documents, top_terms=top_terms)
 
 
+def source_distances(spark: SparkSession, data_dir: str, min_documents: int = 30) -> DataFrame:
+    """Four standard distances between the vocabularies of every two sources of a language."""
+    return distances.source_distances(_read(spark, data_dir, "documents"), min_documents)
+
+
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct opening of the conversations, with its last turn and what sharing it saves."""
     numbered = settle(prefix_trie.number_turns(_read(spark, data_dir, "conversations"))).rows
