@@ -34,7 +34,10 @@ IRREGULAR = """
 
 # 'hoping' is not from 'hop', whose last letter would have been doubled.
 _SHORT_SYLLABLE = r"\A(?:qu|[^aeiou])+[aeiou][^aeiouwxy]"
-_LOST_E = rf"{_SHORT_SYLLABLE}|[cvu]|[^sz][sz]|[bcdfgkptz]l|[^aeiou]at|[dr]g"
+_LOST_E = (
+    rf"{_SHORT_SYLLABLE}|[cvu]|[^sz][sz]|[bcdfgkptz]l|[dr]g|[lp]et"
+    r"|[^aeiou](?:at|id|in|ir|ud|um|ur|ut)"
+)
 _VERBAL = "(?:ed|ing)"
 
 # Endings and what replaces them. Of the stems that the corpus has, or else of all, the first wins.

@@ -20,12 +20,13 @@ BY_RULE = """
     died/VBD/die tried/VBD/try agreed/VBD/agree squeezed/VBD/squeeze doubled/VBD/double
     buying/VBG/buy dumped/VBD/dump bought/VBD/buy 's/BE/be 's/HV/have 's/POS/'s seemed/VBL/seem
     women/NNS/woman thing/NN/thing news/NN/news going/VBG/go quoted/VBD/quote people/NNS/people
+    decided/VBD/decide deleted/VBD/delete diluting/VBG/dilute gained/VBD/gain
 """.split()
 
 # The first rule gets these wrong, and the corpus puts it right.
 BY_CORPUS = """
     movies/NNS/movie buses/NNS/bus wolves/NNS/wolf heroes/NNS/hero changed/VBD/change
-    travelled/VBD/travel niches/NNS/niche decided/VBD/decide
+    travelled/VBD/travel niches/NNS/niche welcomed/VBD/welcome
 """.split()
 
 FORMS = {"puts": "put", "calls": "call", "dump": "dump"}
