@@ -53,6 +53,13 @@ def gated_actions(rows: DataFrame, text: Column, dictionary: DataFrame, model: T
     return with_action(gated).select(*rows.columns, *evidence)
 
 
+def noun_mentions(records: DataFrame, dictionary: DataFrame, model: Tagger) -> DataFrame:
+    """The rows of `comment_mentions`, if only the uses that are read as nouns count."""
+    kept = gated_actions(records, thread_text(), dictionary, model).where("kept")
+    occurrences = F.size("noun_positions").alias("occurrences")
+    return kept.select(*records.columns, "ticker", occurrences, "action")
+
+
 def gate_scorecard(
     mentions: DataFrame, model: Tagger, word_lists: dict[str, DataFrame]
 ) -> DataFrame:

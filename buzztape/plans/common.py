@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from buzztape.operators.comments import with_parents
+from buzztape.models.tagger import Tagger, learn_tagger
+from buzztape.operators.comments import is_valid, with_parents
 from buzztape.operators.mentions import comment_mentions, ticker_dictionary
+from buzztape.operators.rows import fill_cores
 from buzztape.operators.weeks import ReportWeeks
+from buzztape.sources.model_store import has_version, latest_version, save_version
 from buzztape.sources.tables import read_table, word_list
+from buzztape.sources.workspace import job_folder
 
 # No job reads the clock, so that any run can be repeated. Scheduled runs pass their own time.
 DEFAULT_AS_OF = datetime(2021, 2, 1)
@@ -35,3 +40,17 @@ def archive_mentions(spark: SparkSession, data_dir: str, only: Column | None = N
     sides = (archive,) if only is None else (archive.where(only), archive)
     records = with_parents(*sides, fields=("body",))
     return comment_mentions(records, read_dictionary(spark, data_dir))
+
+
+def comment_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = read_table(spark, data_dir, "forum_comments").where(is_valid())
+    return fill_cores(valid.select("arrival_seq", "comment_body"), "arrival_seq")
+
+
+def saved_tagger(comments: DataFrame, model_dir: str | None, retrain: bool = False) -> Tagger:
+    """The newest tagger in a folder. It is first learned from the comments if there is none."""
+    spark = comments.sparkSession
+    path = job_folder(spark, "comment_tagger", model_dir)
+    if retrain or not has_version(spark, path):
+        save_version(spark, learn_tagger(comments, F.col("comment_body")), path)
+    return Tagger.load(latest_version(spark, path))

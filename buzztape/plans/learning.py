@@ -26,11 +26,11 @@ from buzztape.models import (
     topics,
     wording,
 )
-from buzztape.models.tagger import Tagger, learn_tagger
 from buzztape.operators import mood
 from buzztape.operators.comments import first_deliveries, is_valid, with_parents
 from buzztape.operators.mentions import action_sums, listed_symbols, thread_text, ticker_dictionary
 from buzztape.operators.rows import fill_cores
+from buzztape.plans.common import comment_bodies, saved_tagger
 from buzztape.sources.model_store import has_version, latest_version, save_version
 from buzztape.sources.sinks import read_written, replace_partitions
 from buzztape.sources.tables import read_rollup, read_table, word_list
@@ -114,14 +114,14 @@ def comment_sentence_tags(
 
     The other jobs that judge nouns use the model saved here, if given the same `model_dir`.
     """
-    bodies = _comment_bodies(spark, data_dir)
-    return _saved_tagger(bodies, model_dir, retrain).tag_sentences(bodies, "comment_body")
+    bodies = comment_bodies(spark, data_dir)
+    return saved_tagger(bodies, model_dir, retrain).tag_sentences(bodies, "comment_body")
 
 
 def comment_lemmas(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn the lemma of every word of the comments, under each part of speech that it takes."""
-    bodies = _comment_bodies(spark, data_dir)
-    sentences = _saved_tagger(bodies, model_dir).tag_sentences(bodies, "comment_body")
+    bodies = comment_bodies(spark, data_dir)
+    sentences = saved_tagger(bodies, model_dir).tag_sentences(bodies, "comment_body")
     return lemmas.learn_lemmas(sentences)
 
 
@@ -136,7 +136,7 @@ def clause_ticker_actions(
     valid = read_table(spark, data_dir, "forum_comments").where(is_valid())
     day = day_of(local_time(F.col("created_epoch"))).alias("publish_date")
     comments = stage(first_deliveries(valid, day, "comment_body").dropna()).rows
-    model = _saved_tagger(_comment_bodies(spark, data_dir), model_dir)
+    model = saved_tagger(comment_bodies(spark, data_dir), model_dir)
     sentences = stage(model.tag_sentences(fill_cores(comments, "comment_id"), "comment_body")).rows
     forms = clause_actions.action_forms(lemmas.learn_lemmas(sentences))
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
@@ -151,7 +151,7 @@ def noun_tagged_actions(
     The totals per day and ticker replace their days in `output_dir`. Returns the evidence: one row
     per delivery and listed token, whether it was kept or not.
     """
-    model = _saved_tagger(_comment_bodies(spark, data_dir), model_dir)
+    model = saved_tagger(comment_bodies(spark, data_dir), model_dir)
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
     records = with_parents(read_table(spark, data_dir, "forum_comments"), fields=("body",)).select(
         "arrival_seq", day_of("created_utc").alias("publish_date"), thread_text().alias("text")
@@ -178,7 +178,7 @@ def noun_tagged_mentions(
     `noun_probability` is that of the clearest one. A comment and its parent are read uncut.
     """
     deliveries = read_table(spark, data_dir, "forum_comments")
-    model = _saved_tagger(_comment_bodies(spark, data_dir), model_dir)
+    model = saved_tagger(comment_bodies(spark, data_dir), model_dir)
     dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
     records = with_parents(deliveries, fields=("body",), whole_bodies=True)
     return (
@@ -197,7 +197,7 @@ def noun_gate_scorecard(
 ) -> DataFrame:
     """Measure against hand labels what the noun check and the hand-kept word lists let through."""
     mentions = read_table(spark, data_dir, "stored_mentions")
-    model = _saved_tagger(mentions.select("comment_body").distinct(), model_dir)
+    model = saved_tagger(mentions.select("comment_body").distinct(), model_dir)
     lists = {"list_kept": "non_noun", "skip_kept": "skip_wide"}
     words = {column: word_list(spark, data_dir, name) for column, name in lists.items()}
     return nouns.gate_scorecard(mentions, model, words)
@@ -211,7 +211,7 @@ def sense_gated_mentions(
     One row per delivery and ticker that it or its parent, each read uncut, uses as a stock.
     """
     dictionary = listed_symbols(read_table(spark, data_dir, "ticker_listings"))
-    model = _saved_senses(_comment_bodies(spark, data_dir), dictionary, model_dir)
+    model = _saved_senses(comment_bodies(spark, data_dir), dictionary, model_dir)
     deliveries = read_table(spark, data_dir, "forum_comments")
     records = with_parents(deliveries, fields=("body",), whole_bodies=True)
     keys = ["arrival_seq", "comment_id", "created_utc"]
@@ -243,7 +243,7 @@ def word_list_review(
 ) -> DataFrame:
     """Suggest symbols to add to a list of ordinary words, or to take off it, from their uses."""
     dictionary = listed_symbols(read_table(spark, data_dir, "ticker_listings"))
-    bodies = _comment_bodies(spark, data_dir)
+    bodies = comment_bodies(spark, data_dir)
     model = _saved_senses(bodies, dictionary, model_dir)
     judged = model.judge(bodies.withColumnRenamed("comment_body", "text"), [], dictionary)
     return senses.review_word_list(judged, word_list(spark, data_dir, list_name), min_uses)
@@ -296,20 +296,6 @@ def rollup_mood_enrichment(
     )
 
 
-def _comment_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = read_table(spark, data_dir, "forum_comments").where(is_valid())
-    return fill_cores(valid.select("arrival_seq", "comment_body"), "arrival_seq")
-
-
-def _saved_tagger(comments: DataFrame, model_dir: str | None, retrain: bool = False) -> Tagger:
-    """The newest tagger in a folder. It is first learned from the comments if there is none."""
-    spark = comments.sparkSession
-    path = job_folder(spark, "comment_tagger", model_dir)
-    if retrain or not has_version(spark, path):
-        save_version(spark, learn_tagger(comments, F.col("comment_body")), path)
-    return Tagger.load(latest_version(spark, path))
-
-
 def _saved_senses(
     comments: DataFrame, dictionary: DataFrame, model_dir: str | None
 ) -> senses.SenseModel:

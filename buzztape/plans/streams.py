@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzztape.functions.times import EPOCH, moment, seconds_between
+from buzztape.models.nouns import noun_mentions
 from buzztape.operators.alerts import ALERT_THRESHOLD
 from buzztape.operators.comments import decode_events
-from buzztape.operators.mentions import FLUSH_SIZE
-from buzztape.plans.common import read_dictionary
+from buzztape.operators.mentions import FLUSH_SIZE, ticker_dictionary
+from buzztape.plans.common import comment_bodies, read_dictionary, saved_tagger
 from buzztape.sources.folders import exists
 from buzztape.sources.schemas import SCHEMAS
 from buzztape.sources.tables import read_table, table_path
@@ -125,13 +126,30 @@ def stream_collector_flushes(
     The remainder stays buffered across batches and restarts. After an error the stream restarts by
     itself. Returns what each flush stored per day and ticker.
     """
-    if options.restarts is None:
-        options = replace(options, restarts=COLLECTOR_RESTARTS)
-    job, feed = _open_comments(spark, data_dir, options, F.col("arrival_seq"))
+    job, feed = _open_collector(spark, data_dir, options)
     flushes.collect(job, feed, read_dictionary(spark, data_dir), flush_size)
     return flushes.read_summary(job)
 
 
+def stream_noun_collector(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = DEFAULTS,
+    flush_size: int = FLUSH_SIZE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Run the unattended collector with the part-of-speech model in place of the word list.
+
+    The model is the newest in `model_dir`, by default `output_dir`/tagger. If there is none it is
+    learned from the stored comments and saved there, so a resumed job reads with the same one.
+    """
+    job, feed = _open_collector(spark, data_dir, options)
+    model = saved_tagger(comment_bodies(spark, data_dir), model_dir or job.path("tagger"))
+    dictionary = ticker_dictionary(read_table(spark, data_dir, "ticker_listings"))
+    flushes.collect(job, feed, dictionary, flush_size, partial(noun_mentions, model=model))
+    return flushes.read_summary(job)
+
+
 def stream_daily_close(
     spark: SparkSession, data_dir: str, options: StreamOptions = DEFAULTS
 ) -> DataFrame:
@@ -279,3 +297,11 @@ def _open_comments(
         stored = read_table(spark, data_dir, "forum_comments")
         runs = replay_in_order(job, stored, order, "arrival_seq")
     return job, CommentFeed(runs, reduce(DataFrame.union, sources))
+
+
+def _open_collector(
+    spark: SparkSession, data_dir: str, options: StreamOptions
+) -> tuple[StreamJob, CommentFeed]:
+    if options.restarts is None:
+        options = replace(options, restarts=COLLECTOR_RESTARTS)
+    return _open_comments(spark, data_dir, options, F.col("arrival_seq"))

@@ -7,6 +7,8 @@ as its own buffer. A batch counts once its note is written, and until then no re
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,17 @@ ACTION_SCHEMA = """
 """
 
 
-def collect(job: StreamJob, feed: CommentFeed, dictionary: DataFrame, flush_size: int) -> None:
+def collect(
+    job: StreamJob,
+    feed: CommentFeed,
+    dictionary: DataFrame,
+    flush_size: int,
+    find: Callable[[DataFrame, DataFrame], DataFrame] = comment_mentions,
+) -> None:
     """Append each flush to `mentions`, `actions` and `flushes` in the batch that fills it.
 
     Parents are fetched at that time, and a flush is final. A comment that lands behind its turn
-    joins the next flush that is still open.
+    joins the next flush that is still open. `find` gives the mentions of records in a dictionary.
     """
     if flush_size < 1:
         raise ValueError("A flush must hold at least one comment.")
@@ -56,7 +64,7 @@ def collect(job: StreamJob, feed: CommentFeed, dictionary: DataFrame, flush_size
             if last_full > before:
                 full = assigned.where(F.col("flush_no") <= last_full)
                 records = archive.attach(stored_form(full), batch_id)
-                mentions = detach(comment_mentions(records, dictionary))
+                mentions = detach(find(records, dictionary))
                 stored = mentions.select("flush_no", *PAYLOAD_COLUMNS, "ticker").distinct()
                 counts = action_counts(mentions, per=["flush_no"], count_first=False)
                 together(

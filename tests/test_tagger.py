@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import pairwise, product
 
@@ -15,7 +15,8 @@ from buzztape.models import grammar, hmm
 from buzztape.models.sentences import SentenceModel, learn_sentence_model
 from buzztape.models.tagger import Tagger, learn_tagger
 from buzztape.operators.comments import is_valid
-from buzztape.plans import files, learning
+from buzztape.operators.mentions import ACTION_COUNTS, ACTIONS, FLUSH_SIZE
+from buzztape.plans import files, learning, streams
 from buzztape.sources.model_store import latest_version
 from buzztape.sources.tables import read_table
 from tests.compare import assert_rows
@@ -205,3 +206,21 @@ def test_actions_count_only_beside_nouns(spark, tables, sample_tags, tmp_path):
     )
     totals = [("A", 0, 1, 0, 0, day), ("PLAN", 2, 0, 0, 0, day), ("ZVQX", 0, 0, 0, 0, day)]
     assert_rows(spark.read.parquet(str(tmp_path)), totals)
+
+
+def test_the_collector_counts_the_nouns_of_the_batch_job(spark, sample_dir, sample_tags, tmp_path):
+    valid = read_table(spark, sample_dir, "forum_comments").where(is_valid())
+    arrivals = sorted(row.arrival_seq for row in valid.select("arrival_seq").collect())
+    flushed = arrivals[: len(arrivals) // FLUSH_SIZE * FLUSH_SIZE]
+    flush_of, counters = {seq: n // FLUSH_SIZE + 1 for n, seq in enumerate(flushed)}, {}
+    evidence = learning.noun_tagged_actions(spark, sample_dir, sample_tags[1]).where("kept")
+    for row in evidence.dropna(subset="publish_date").orderBy("arrival_seq").collect():
+        key = flush_of.get(row.arrival_seq), row.publish_date, row.ticker
+        opens = key not in counters
+        counters.setdefault(key, Counter())[row.action] += row.action_count - opens
+    expected = [(*key, *(own[x] for x in ACTIONS)) for key, own in counters.items() if key[0]]
+    options = streams.StreamOptions(output_dir=str(tmp_path))
+    for _ in range(2):
+        stored = streams.stream_noun_collector(spark, sample_dir, options, model_dir=sample_tags[1])
+        counts = stored.select("flush_no", "publish_date", "ticker", *ACTION_COUNTS).dropna()
+        assert_rows(counts, expected)
