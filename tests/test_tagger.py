@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -20,7 +21,7 @@ from buzztape.plans import files, learning, streams
 from buzztape.sources.model_store import latest_version
 from buzztape.sources.tables import read_table
 from tests.compare import assert_rows
-from tests.helpers import delivery, evaluate, listed
+from tests.helpers import delivery, evaluate, listed, plan_of
 
 # Tokens stand between spaces, and sentences between bars.
 HAND_CUT = {
@@ -87,6 +88,14 @@ def marks(sentences: list[str]) -> list[list[bool]]:
     return [[word.endswith("/") for word in sentence.split()] for sentence in sentences]
 
 
+def jumbled_texts(count: int) -> list[str]:
+    """Made-up strings of everything that bears on where sentences and tokens end."""
+    words = "PLAN plan A a the We Inc Dr U.S. n't don 's 3 5 café 🚀 BRK.B".split()
+    parts = [*words, *" " * 8, *".!?,:()-'’\"\n\r\t\v\x85\xa0\u3000\u0301。」…"]
+    chance = random.Random(0)
+    return ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(count)]
+
+
 def test_decoding_and_expected_counts_equal_a_sum_over_all_paths():
     chance, states = np.random.default_rng(0), 3
     lengths, weights = np.array([3, 1, 5, 2, 5]), chance.random(5)
@@ -109,6 +118,54 @@ def test_decoding_and_expected_counts_equal_a_sum_over_all_paths():
     assert np.allclose(found.transition_counts(weights), counts)
 
 
+def test_ruling_out_states_keeps_every_best_path():
+    chance, transitions = np.random.default_rng(0), grammar.transitions()
+    lengths, chances = chance.integers(1, 40, 400), grammar.tag_chances(sorted(grammar.lexicon()))
+    emissions = chance.choice(chances, lengths.sum())
+    sequences = np.split(emissions, np.cumsum(lengths)[:-1])
+    singly = [hmm.best_states(transitions, own, np.array([len(own)])) for own in sequences]
+    assert list(hmm.best_states(transitions, emissions, lengths)) == list(np.concatenate(singly))
+
+
+def test_passing_over_plain_words_cuts_as_trying_every_rule_does(spark):
+    model, texts = SentenceModel(), [*jumbled_texts(3000), "a, b " * 20_000]
+
+    def by_every_rule(text):
+        token = F.lit(rf"(?U)\G\s*+({model._token().partition('|')[2]})")
+        pieces = F.split(text, model._boundary())
+        sentences = F.transform(pieces, lambda piece: F.regexp_extract_all(piece, token))
+        return F.filter(sentences, lambda tokens: F.size(tokens) > 0)
+
+    assert evaluate(spark, texts, model.cut) == evaluate(spark, texts, by_every_rule)
+    assert "split(" not in plan_of(spark.range(1).select(model.cut(F.col("id").cast("string"))))
+
+
+def test_asking_for_symbols_gives_the_readings_of_the_whole_text(spark, sample_tags):
+    model, symbols = Tagger.load(latest_version(spark, sample_tags[1])), ["PLAN", "A", "\u3000"]
+    rows = spark.createDataFrame(enumerate([*jumbled_texts(500), ""]), "number int, text string")
+    whole, asked = (model.with_nouns(rows, F.col("text"), x).collect() for x in (None, symbols))
+    for every, some in zip(sorted(whole), sorted(asked), strict=True):
+        held = set(every.search_tokens) & set(symbols)
+        for name in ("is_noun", "noun_probability"):
+            pairs = zip(every.search_tokens, every[name], strict=True)
+            assert some[name] == [value if word.upper() in held else None for word, value in pairs]
+
+
+@pytest.mark.parametrize("job", [learning.noun_tagged_mentions])
+def test_replies_to_one_parent_are_read_by_many_tasks(spark, tables, sample_tags, monkeypatch, job):
+    tasks, with_nouns = [], Tagger.with_nouns
+
+    def counting_tasks(model, rows, *arguments, **options):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return with_nouns(model, rows, *arguments, **options)
+
+    monkeypatch.setattr(Tagger, "with_nouns", counting_tasks)
+    feed = [delivery(seq, "shares of ZVQX", parent_id="0") for seq in range(100)]
+    data_dir = tables(forum_comments=feed, ticker_listings=listed("ZVQX"))
+    assert job(spark, data_dir, sample_tags[1]).count() == 100
+    assert min(tasks) > 1
+
+
 def test_hand_cut_sentences(spark):
     expected = [[part.split() for part in cut.split("|") if part] for cut in HAND_CUT.values()]
     assert evaluate(spark, [*HAND_CUT, None], SentenceModel().cut) == [*expected, []]
