@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from buzztape.models import grammar, hmm
+from buzztape.functions.text import TOKEN
+from buzztape.models import grammar, hmm, nouns
 from buzztape.models.sentences import SentenceModel, learn_sentence_model
 from buzztape.models.tagger import Tagger, learn_tagger
 from buzztape.operators.comments import is_valid
@@ -151,7 +152,7 @@ def test_asking_for_symbols_gives_the_readings_of_the_whole_text(spark, sample_t
             assert some[name] == [value if word.upper() in held else None for word, value in pairs]
 
 
-@pytest.mark.parametrize("job", [learning.noun_tagged_mentions])
+@pytest.mark.parametrize("job", [learning.noun_tagged_mentions, learning.noun_tagged_actions])
 def test_replies_to_one_parent_are_read_by_many_tasks(spark, tables, sample_tags, monkeypatch, job):
     tasks, with_nouns = [], Tagger.with_nouns
 
@@ -265,6 +266,14 @@ def test_actions_count_only_beside_nouns(spark, tables, sample_tags, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), totals)
 
 
+def test_actions_take_one_ticker_search_and_no_probabilities(spark, tables, sample_tags):
+    model = Tagger.load(latest_version(spark, sample_tags[1]))
+    rows = read_table(spark, tables(forum_comments=[delivery(1)]), "forum_comments")
+    dictionary, text = spark.sql("SELECT 'ZVQX' AS ticker"), F.col("comment_body")
+    assert plan_of(nouns.gated_actions(rows, text, dictionary, model)).count(TOKEN) == 1
+    assert "noun_probability" not in model.with_nouns(rows, text, probabilities=False).columns
+
+
 def test_the_collector_counts_the_nouns_of_the_batch_job(spark, sample_dir, sample_tags, tmp_path):
     valid = read_table(spark, sample_dir, "forum_comments").where(is_valid())
     arrivals = sorted(row.arrival_seq for row in valid.select("arrival_seq").collect())
