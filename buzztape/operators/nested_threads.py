@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from buzztape.functions.text import digest
 from buzztape.operators.rows import sums_before
 from buzztape.operators.threads import climb_to_roots
-from buzztape.sources.workspace import stage
+from buzztape.sources.workspace import DENSE, stage
 
 # All up to the next brace that stands outside a string, or else the rest of the line.
 _PIECE = r'(?s)\G(?:(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]|.+)'
@@ -45,7 +45,7 @@ def expand_threads(lines: DataFrame) -> DataFrame:
     was fetched twice counts once. Since a thread must come back whole, ValueError is raised for a
     broken line and for placeholders and pages that do not pair up.
     """
-    objects = stage(_objects(lines), unreadable=F.min(F.left("unreadable", F.lit(100))))
+    objects = stage(_objects(lines), DENSE, unreadable=F.min(F.left("unreadable", F.lit(100))))
     if objects.totals["unreadable"] is not None:
         raise ValueError(f"A thread is not valid JSON near: {objects.totals['unreadable']}")
     _check_pages(objects.rows)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from buzztape.operators.comments import first_deliveries, stored_body
 from buzztape.operators.joins import is_few, lookup_join
 from buzztape.operators.mentions import find_tickers
-from buzztape.sources.workspace import stage
+from buzztape.sources.workspace import DENSE, stage
 
 # Once few comments are left, a pass costs little but its start-up, and takes several hops at once.
 HOPS_WHEN_FEW = 5
@@ -40,13 +40,23 @@ def climb_to_roots(comments: DataFrame, **folds: Callable[[Column, Column], Colu
         *folds,
     )
     folded = [fold(F.col(x), F.col("ancestor")[x]).alias(x) for x, fold in folds.items()]
-    table, climbed_before, settled = stage(start, climbing=F.count("above")), None, []
+    table, climbed_before, settled = stage(start, DENSE, climbing=F.count("above")), None, []
+    ends = []
     while True:
         settled.append(table.rows.where(F.isnull("above")))
         climbers, climbing = table.rows.where(F.isnotnull("above")), table.totals["climbing"]
         if climbing in (0, climbed_before):
             break
-        known = _union([*settled, climbers]).select(
+        ends.append(settled[-1])
+        wanted = climbers.select(F.col("above").alias("comment_id"))
+        if is_few(climbers, climbing):
+            reached = _union(ends).join(F.broadcast(wanted), "comment_id", "left_semi")
+        else:
+            # Pointers are only ever copied, so a comment that none points at is not needed again.
+            reached = _union(ends).join(wanted.distinct(), "comment_id", "left_semi")
+            reached = stage(reached, DENSE).rows
+            ends = [reached]
+        known = reached.unionByName(climbers).select(
             F.col("comment_id").alias("above"),
             F.struct("root", "depth", "above", *folds).alias("ancestor"),
         )
@@ -58,7 +68,7 @@ def climb_to_roots(comments: DataFrame, **folds: Callable[[Column, Column], Colu
                 "ancestor.above",
                 *folded,
             )
-        table, climbed_before = stage(climbers, climbing=F.count("above")), climbing
+        table, climbed_before = stage(climbers, DENSE, climbing=F.count("above")), climbing
     endless = climbers.select("comment_id", *folds)
     return _union(settled).drop("above").unionByName(endless, allowMissingColumns=True)
 

@@ -12,7 +12,7 @@ from buzztape.sources.model_store import latest_version
 from buzztape.sources.sinks import read_written
 from buzztape.sources.tables import read_table, word_list
 from buzztape.sources.text_files import read_listings, read_symbol_files
-from buzztape.sources.workspace import job_folder
+from buzztape.sources.workspace import DENSE, job_folder
 from buzztape.streaming.event_log import Consumer, EventLog
 
 
@@ -51,7 +51,7 @@ def expand_thread_files(
 ) -> DataFrame:
     """Expand a folder of nested JSON threads into the flat table `output_dir`/comments."""
     lines = spark.read.option("recursiveFileLookup", True).text(data_dir)
-    return _stored(expand_threads(lines), "comments", output_dir)
+    return _stored(expand_threads(lines), "comments", output_dir, DENSE)
 
 
 def tag_text_table(
@@ -69,7 +69,9 @@ def consume_event_log(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     return consumer.received()
 
 
-def _stored(rows: DataFrame, table: str, output_dir: str | None) -> DataFrame:
+def _stored(
+    rows: DataFrame, table: str, output_dir: str | None, codec: str | None = None
+) -> DataFrame:
     path = f"{job_folder(rows.sparkSession, table, output_dir)}/{table}"
-    rows.write.parquet(path, "overwrite")
+    rows.write.parquet(path, "overwrite", compression=codec)
     return read_written(rows.sparkSession, path, rows.schema)

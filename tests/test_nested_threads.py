@@ -8,6 +8,8 @@ from collections import deque
 
 import pytest
 
+from buzztape.operators import threads
+from buzztape.operators.joins import lookup_join
 from buzztape.plans import files
 from tests.compare import assert_rows
 from tests.helpers import side_by_side
@@ -89,3 +91,20 @@ def test_a_thread_that_cannot_come_back_whole_is_an_error(spark, tmp_path_factor
     for line, complaint in DAMAGED.items():
         with pytest.raises(ValueError, match=complaint):
             outcomes[line].result()
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_long_chain_does_not_drag_the_settled_comments_along(request, monkeypatch, session):
+    sizes = []
+
+    def counting_join(rows, lookup, *arguments, **options):
+        sizes.append(lookup.count())
+        return lookup_join(rows, lookup, *arguments, **options)
+
+    monkeypatch.setattr(threads, "lookup_join", counting_join)
+    links = [(n, n - 1 if 0 < n < 12 else None) for n in range(500)]
+    comments = request.getfixturevalue(session).createDataFrame(links, ["comment_id", "parent_id"])
+    found = threads.climb_to_roots(comments).select("comment_id", "root.comment_id", "depth")
+    expected = [(n, 0, n) if n < 12 else (n, n, 0) for n in range(500)]
+    assert_rows(found.toDF("comment_id", "root_id", "depth"), expected)
+    assert max(sizes) <= 12
