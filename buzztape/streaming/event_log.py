@@ -18,8 +18,8 @@ from buzztape.operators.comments import EVENT_SCHEMA, keyed_events
 from buzztape.operators.rows import last_per_key, sums_before, with_ranges
 from buzztape.sources.bucketed import open_bucketed
 from buzztape.sources.notes import Notes
-from buzztape.sources.sinks import append_batch, no_rows, read_batches, write_folders
-from buzztape.sources.workspace import stage
+from buzztape.sources.sinks import LOG_CODEC, append_batch, no_rows, read_batches, write_folders
+from buzztape.sources.workspace import DENSE, stage
 from buzztape.streaming.archive import CommentFeed, kept_records, open_archive
 from buzztape.streaming.runner import StreamJob
 
@@ -69,7 +69,7 @@ class EventLog:
             .drop("range", "earlier")
             .sortWithinPartitions("shard", "first_offset", "shard_offset")
         )
-        write_folders(records, self.path, ["shard", "first_offset"], "json")
+        write_folders(records, self.path, ["shard", "first_offset"], "json", compression=LOG_CODEC)
         added = dict(sharded.groupBy("shard").count().collect())
         self.batches.write(batch_id, [end + added.get(shard, 0) for shard, end in enumerate(ends)])
 
@@ -128,12 +128,14 @@ class Consumer:
         with open_bucketed(self.log.spark, f"{self.path}/keys", KEY_SCHEMA, "key") as keys:
             while any(offset < end for offset, end in zip(after, ends, strict=True)):
                 until = [min(end, offset + step_records) for offset, end in zip(after, ends)]
-                records = stage(_in_slabs(self.log.read(after, until)))
-                slabs = stage(_slab_totals(records.rows, keys.look_up(records.rows, step)))
-                append_batch(_in_key_order(records.rows, slabs.rows), f"{self.path}/received", step)
+                records = _in_slabs(self.log.read(after, until))
+                places = stage(records.select("key", "slab", "shard_offset", "arrival_seq"), DENSE)
+                slabs = stage(_slab_totals(places.rows, keys.look_up(places.rows, step)), DENSE)
+                received = _in_key_order(records, slabs.rows)
+                append_batch(received, f"{self.path}/received", step, compression=DENSE)
                 keys.add(last_per_key(slabs.rows, ["key"], "records"), step)
                 self.offsets.write(step, until)
-                records.discard()
+                places.discard()
                 slabs.discard()
                 step, after = step + 1, until
 

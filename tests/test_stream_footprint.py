@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buzztape.operators.joins import without_repeats
 from buzztape.plans import streams
 from buzztape.sources.workspace import stage
-from buzztape.streaming import runner
+from buzztape.streaming import event_log, runner
 from tests.compare import assert_rows
 from tests.helpers import delivery, listed
 
@@ -49,3 +49,20 @@ def test_the_collector_stores_a_joined_batch_once(spark, tables, tmp_path, monke
     assert staged.count("submission_body") == staged.count("ticker") == 1
     assert 0 < bytes_in(tmp_path / "events") < 100 * len(FEED)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_the_sharded_log_is_compressed_and_not_copied_to_be_read(spark, tmp_path, monkeypatch):
+    staged, value = staged_by(event_log, monkeypatch), f'{{"comment_body": "{"up " * 100}"}}'
+    events = spark.range(2000).select(
+        F.col("id").alias("arrival_seq"),
+        (F.col("id") % 7).cast("string").alias("event_key"),
+        F.lit(value).alias("event_value"),
+    )
+    log = event_log.EventLog(spark, f"{tmp_path}/log")
+    log.append(events, 0, 2)
+    consumer = event_log.Consumer(log, f"{tmp_path}/reader")
+    consumer.catch_up()
+    received = consumer.received().select("arrival_seq", "key_position", "event_value")
+    assert_rows(received, [(seq, seq // 7 + 1, value) for seq in range(2000)])
+    assert 0 < bytes_in(tmp_path / "log") < 2000 * len(value) / 4
+    assert staged and "event_value" not in staged
