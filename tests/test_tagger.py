@@ -141,6 +141,12 @@ def test_passing_over_plain_words_cuts_as_trying_every_rule_does(spark):
     assert "split(" not in plan_of(spark.range(1).select(model.cut(F.col("id").cast("string"))))
 
 
+def test_lines_hold_the_tokens_of_the_sentences(spark):
+    model, texts = SentenceModel(), [*jumbled_texts(3000), *HAND_CUT, "a b " * 20_000, None]
+    expected = [list(map(" ".join, cut)) for cut in evaluate(spark, texts, model.cut)]
+    assert evaluate(spark, texts, model.lines) == expected
+
+
 def test_asking_for_symbols_gives_the_readings_of_the_whole_text(spark, sample_tags):
     model, symbols = Tagger.load(latest_version(spark, sample_tags[1])), ["PLAN", "A", "\u3000"]
     rows = spark.createDataFrame(enumerate([*jumbled_texts(500), ""]), "number int, text string")
