@@ -16,7 +16,7 @@ from buzztape.functions.text import TOKEN
 from buzztape.models import grammar, hmm, nouns
 from buzztape.models.sentences import SentenceModel, learn_sentence_model
 from buzztape.models.tagger import Tagger, learn_tagger
-from buzztape.operators.comments import is_valid
+from buzztape.operators.comments import is_valid, with_parents
 from buzztape.operators.mentions import ACTION_COUNTS, ACTIONS, FLUSH_SIZE
 from buzztape.plans import files, learning, streams
 from buzztape.sources.model_store import latest_version
@@ -272,6 +272,21 @@ def test_actions_count_only_beside_nouns(spark, tables, sample_tags, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), totals)
 
 
+def test_odd_white_space_is_read_with_the_token_after_it(spark, sample_tags):
+    model = Tagger.load(latest_version(spark, sample_tags[1]))
+    rows = spark.createDataFrame([("the \xa0  \u3000PLAN (failed) \xa0",)], "text string")
+    read = model.with_nouns(rows, F.col("text")).first()
+    assert read.is_noun == [False, True, True, True, False, False]
+
+
+def test_the_collector_sends_whole_sentences_to_the_model(spark, tables, sample_tags):
+    model = Tagger.load(latest_version(spark, sample_tags[1]))
+    rows = read_table(spark, tables(forum_comments=[delivery(1)]), "forum_comments")
+    found = nouns.noun_mentions(with_parents(rows), spark.sql("SELECT 'ZVQX' AS ticker"), model)
+    (call,) = (node for node in plan_of(found).split("\n\n") if re.match(r"\S+ ArrowEval", node))
+    assert "lambdafunction(concat_ws(" in call
+
+
 def test_actions_take_one_ticker_search_and_no_probabilities(spark, tables, sample_tags):
     model = Tagger.load(latest_version(spark, sample_tags[1]))
     rows = read_table(spark, tables(forum_comments=[delivery(1)]), "forum_comments")
