@@ -65,9 +65,11 @@ def learn_lemmas(sentences: DataFrame) -> DataFrame:
     left out, and no sentences give no rows.
     """
     tagged = sentences.select(F.inline_outer(F.arrays_zip("tokens", "tags")))
+    # Uses are counted as spelled first, so only the distinct ones are lower-cased and tested.
+    spellings = stage(tagged.groupBy("tokens", "tags").count()).rows
     forms = stage(
-        tagged.groupBy(lowered(F.col("tokens")).alias("word"), F.col("tags").alias("tag"))
-        .agg(F.count("*").alias("uses"))
+        spellings.groupBy(lowered(F.col("tokens")).alias("word"), F.col("tags").alias("tag"))
+        .agg(F.sum("count").alias("uses"))
         .where(F.col("word").rlike(r"\p{L}"))
     ).rows
     stems = (

@@ -7,9 +7,10 @@ from datetime import date
 
 import pytest
 
-from buzztape.models import clause_actions
+from buzztape.models import clause_actions, lemmas
 from buzztape.models.lemmas import learn_lemmas
 from buzztape.plans import comments, learning
+from buzztape.sources.workspace import stage
 from tests.compare import assert_rows
 from tests.helpers import delivery, listed, plan_of
 
@@ -83,6 +84,14 @@ def test_lemmas_count_their_uses(spark):
     assert learn_lemmas(sentences(spark, [])).isEmpty()
 
 
+def test_only_distinct_spellings_are_lower_cased_and_tested(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lemmas, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    assert lemmas_of(spark, ["Puts/NNS PUTS/NNS 42/CD"]) == {"puts/NNS/put"}
+    (per_token,) = (plan for plan in plans if "Generate" in plan)
+    assert "lower(" not in per_token and "RLIKE" not in per_token
+
+
 @pytest.mark.parametrize("session", ["spark", "large_spark"])
 def test_clauses_equal_a_plain_reading(request, session):
     chance = random.Random(0)
