@@ -122,6 +122,14 @@ def test_daily_counts_by_clause(spark, tables):
     assert_rows(learning.clause_ticker_actions(spark, data_dir), expected)
 
 
+def test_comments_are_tagged_in_even_tasks_without_a_stored_copy(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(learning, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    learning.clause_ticker_actions(spark, tables(forum_comments=FEED))
+    (tagging,) = plans
+    assert "REPARTITION_BY_NUM" in tagging and "ArrowEvalPython" in tagging
+
+
 def test_the_audit_names_the_word_behind_each_count(spark, tables):
     data_dir = tables(forum_comments=FEED, ticker_listings=listed("ZVQX"))
     assert_rows(
