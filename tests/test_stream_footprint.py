@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -66,3 +67,15 @@ def test_the_sharded_log_is_compressed_and_not_copied_to_be_read(spark, tmp_path
     assert_rows(received, [(seq, seq // 7 + 1, value) for seq in range(2000)])
     assert 0 < bytes_in(tmp_path / "log") < 2000 * len(value) / 4
     assert staged and "event_value" not in staged
+
+
+def test_compressed_events_are_read_beside_older_plain_ones(spark, tables, tmp_path):
+    older = tmp_path / "events" / "batch_id=99"
+    older.mkdir(parents=True)
+    record = {"arrival_seq": -1, "event_value": '{"comment_body": "plain"}'}
+    (older / "older.json").write_text(json.dumps(record))
+    options = streams.StreamOptions(output_dir=str(tmp_path))
+    events = streams.keyed_json_events(spark, tables(forum_comments=FEED), options)
+    expected = [(-1, "plain", None), *((seq, "AB calls", str(seq // 10)) for seq in range(2000))]
+    assert_rows(events.select("arrival_seq", "comment_body", "submission_id"), expected)
+    assert 0 < bytes_in(tmp_path / "events") < 100 * len(FEED)
