@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from buzztape.operators.joins import without_repeats
+from buzztape.operators.joins import repeated_join, without_repeats
 from buzztape.plans import streams
+from buzztape.sources import bucketed
 from buzztape.sources.workspace import stage
 from buzztape.streaming import event_log, runner
 from tests.compare import assert_rows
-from tests.helpers import delivery, listed
+from tests.helpers import delivery, listed, plan_of
 
 FEED = [delivery(seq, "AB calls", parent_id=str(seq // 10)) for seq in range(2000)]
 
@@ -79,3 +80,44 @@ def test_compressed_events_are_read_beside_older_plain_ones(spark, tables, tmp_p
     expected = [(-1, "plain", None), *((seq, "AB calls", str(seq // 10)) for seq in range(2000))]
     assert_rows(events.select("arrival_seq", "comment_body", "submission_id"), expected)
     assert 0 < bytes_in(tmp_path / "events") < 100 * len(FEED)
+
+
+def test_texts_reach_the_log_without_a_staged_copy(spark, tables, tmp_path, monkeypatch):
+    staged = staged_by(runner, monkeypatch)
+    options = streams.StreamOptions(output_dir=str(tmp_path))
+    events = streams.keyed_json_events(spark, tables(forum_comments=FEED), options)
+    assert_rows(events.select("comment_body", "submission_body"), [("AB calls",) * 2] * len(FEED))
+    assert staged == ["parent_id", "day"]
+    stored = spark.read.parquet(f"{tmp_path}/replies").columns
+    assert not {"received_at", "link_id", "created_epoch"} & set(stored)
+
+
+@pytest.mark.parametrize(("buckets_per_batch_and_core", "waves"), [(32, 3), (2, 2)])
+def test_buckets_grow_with_the_backlog_up_to_one_batch(
+    spark, tables, tmp_path, monkeypatch, buckets_per_batch_and_core, waves
+):
+    data_dir, cores = tables(forum_comments=FEED), spark.sparkContext.defaultParallelism
+    bucket_bytes = Path(data_dir, "forum_comments.parquet").stat().st_size // (3 * cores) + 1
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", buckets_per_batch_and_core * bucket_bytes)
+    options = streams.StreamOptions(output_dir=str(tmp_path))
+    events = streams.keyed_json_events(spark, data_dir, options)
+    expected = [(seq, str(seq // 10)) for seq in range(len(FEED))]
+    assert_rows(events.select("arrival_seq", "submission_id"), expected)
+    assert [path.name for path in (tmp_path / "archive").iterdir()] == [f"buckets={waves * cores}"]
+
+
+def test_hot_keys_are_counted_without_reading_the_wide_rows(large_spark):
+    keys = large_spark.range(100).withColumn("key", F.lit("hot"))
+    unreadable = keys.where(F.isnull(F.assert_true(F.col("id") < 0)))
+    join = repeated_join(unreadable, ["key"], "id", row_keys=keys)
+    assert "slice" in plan_of(join(keys.select("key").distinct()))
+
+
+def test_a_lookup_finds_keys_with_more_prefixes_than_ranges(spark, tmp_path):
+    keys = [("",), *((f"{chr(0x4E00 + number)}{number}",) for number in range(400))]
+    with bucketed.open_bucketed(spark, f"{tmp_path}/table", "key string", "key") as table:
+        table.add(spark.createDataFrame(keys, "key string"), 0)
+        for wanted in (keys[::2], keys[:3], []):
+            asked = spark.createDataFrame([*wanted, *wanted, (None,)], "key string")
+            assert_rows(table.look_up(asked, 1), wanted)
